@@ -9,27 +9,17 @@ class Files:
     """Hadoop file system calls for paths of any scheme."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._jvm = spark._jvm
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def _resolve(self, location: str):
-        path = self._path_class(location)
-        return path.getFileSystem(self._settings), path
-
-    def names(self, folder: str, pattern: str = "*") -> list[str]:
-        """The names in ``folder`` that match a glob pattern."""
-        return sorted(status.getPath().getName() for status in self._matches(folder, pattern))
-
-    def count(self, folder: str, pattern: str = "*") -> int:
-        """How many names in ``folder`` match a glob pattern."""
-        return len(self._matches(folder, pattern))
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The paths that match a glob pattern, with their sizes in bytes."""
+        return {found.getPath().toString(): found.getLen() for found in self._matches(pattern)}
 
-    def _matches(self, folder: str, pattern: str):
-        system, path = self._resolve(folder)
-        if not system.exists(path):
-            return []
-        return system.listStatus(path, self._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    def last_name(self, pattern: str) -> str | None:
+        """Of the files that match a glob pattern, the name that sorts last."""
+        found = self._matches(pattern)
+        return found[-1].getPath().getName() if found else None
 
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
@@ -57,3 +47,11 @@ class Files:
         """Delete a file or folder that the running job made itself."""
         system, path = self._resolve(location)
         system.delete(path, True)
+
+    def _matches(self, pattern: str):
+        system, path = self._resolve(pattern)
+        return system.globStatus(path) or []
+
+    def _resolve(self, location: str):
+        path = self._path_class(location)
+        return path.getFileSystem(self._settings), path

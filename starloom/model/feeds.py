@@ -21,6 +21,9 @@ class Feed:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    def field(self, name: str) -> Field:
+        return self.fields[self.columns.index(name)]
+
     @property
     def as_text(self) -> Table:
         """The records as delivered: every field is text and may be null."""

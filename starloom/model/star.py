@@ -14,24 +14,28 @@ from starloom.model.table import MONEY, Field, Table, foreign_key, serial, text
 # The end date of a version that still holds.
 OPEN_END = datetime(9999, 12, 31, tzinfo=timezone.utc)
 
-# The two partitions of the product dimension. A merge rewrites only the first.
-CURRENT, PAST = "current", "past"
+SOURCE_PREFIX = "src_"
 
 # The number of the release that added a fact.
 _LOAD_RUN = Field("load_run", "int", required=True)
 
 
-def source_column(shop_table: Table) -> str:
-    """The warehouse column that carries the ids of ``shop_table``."""
-    return f"src_{shop_table.key}"
+def source_id(table: Table) -> str:
+    """The column of a warehouse table that carries shop ids."""
+    return next(name for name in table.columns if name.startswith(SOURCE_PREFIX))
 
 
-def _source_id(shop_table: Table) -> Field:
-    return Field(source_column(shop_table), "bigint")
+def shop_id(source_column: str) -> str:
+    """What the shop calls the ids in a ``src_`` column."""
+    return source_column.removeprefix(SOURCE_PREFIX)
+
+
+def _carried_id(shop_table: Table) -> Field:
+    return Field(f"{SOURCE_PREFIX}{shop_table.key}", "bigint")
 
 
 def _dimension(name: str, shop_table: Table) -> Table:
-    return Table(name, (*shop_table.fields, _source_id(shop_table)), shop_table.natural_key)
+    return Table(name, (*shop_table.fields, _carried_id(shop_table)), shop_table.natural_key)
 
 
 DIM_CATEGORY = _dimension("dim_category", shop.CATEGORIES)
@@ -39,27 +43,18 @@ DIM_SUPPLIER = _dimension("dim_supplier", shop.SUPPLIERS)
 DIM_CUSTOMER = _dimension("dim_customer", shop.CUSTOMERS)
 DIM_EMPLOYEE = _dimension("dim_employee", shop.EMPLOYEES)
 
-# The product dimension of a warehouse that keeps no history yet.
-UNVERSIONED_DIM_PRODUCT = Table(
-    "dim_product",
+# A version holds from start_date up to, not including, end_date. product_id is the same for all
+# versions of a product; product_scd_id names one of them.
+PRODUCT_VERSIONS = Table(
+    "product_versions",
     (
+        serial("product_scd_id"),
         serial("product_id"),
         foreign_key("category_id", "dim_category"),
         foreign_key("supplier_id", "dim_supplier"),
         text("product_name", 64, required=True),
         text("product_description"),
         Field("price", MONEY, required=True),
-    ),
-    natural_key="product_name",
-)
-
-# A version holds from start_date up to, not including, end_date. product_id is the same for all
-# versions of a product; product_scd_id names one of them.
-PRODUCT_VERSIONS = Table(
-    "product_versions",
-    (
-        serial("product_scd_id"),
-        *UNVERSIONED_DIM_PRODUCT.fields,
         Field("start_date", "timestamp"),
         Field("end_date", "timestamp"),
         Field("current_flag", "boolean", default=True),
@@ -72,12 +67,11 @@ DIM_PRODUCT = Table(
     "dim_product",
     (
         *PRODUCT_VERSIONS.fields,
-        _source_id(shop.PRODUCTS),
+        _carried_id(shop.PRODUCTS),
         text("origin"),
         Field("origin_id", "bigint"),
     ),
     natural_key="product_name",
-    partition_by=f"IF(current_flag, '{CURRENT}', '{PAST}')",
 )
 
 DIM_DATE = Table(
@@ -104,7 +98,7 @@ FACT_ORDERS = Table(
         Field("product_scd_id", "bigint", references="dim_product"),
         foreign_key("order_date_id", "dim_date", "date_id"),
         Field("total_amount", MONEY, required=True),
-        _source_id(shop.ORDERS),
+        _carried_id(shop.ORDERS),
         _LOAD_RUN,
     ),
 )
@@ -116,7 +110,7 @@ FACT_SHIPMENTS = Table(
         foreign_key("order_id", "fact_orders"),
         foreign_key("shipment_date_id", "dim_date", "date_id"),
         text("status", 32, required=True),
-        _source_id(shop.SHIPMENTS),
+        _carried_id(shop.SHIPMENTS),
         _LOAD_RUN,
     ),
 )
@@ -128,7 +122,7 @@ FACT_INVENTORY = Table(
         foreign_key("product_id", "dim_product"),
         Field("quantity", "int", required=True),
         text("location", 64, required=True),
-        _source_id(shop.INVENTORY),
+        _carried_id(shop.INVENTORY),
         _LOAD_RUN,
     ),
 )
@@ -159,3 +153,17 @@ PRODUCT_UPDATES = Table(
         Field("logged_ts", "timestamp", required=True),
     ),
 )
+
+# Prices and descriptions over time, restated so that they have no gaps and no overlaps.
+PRICE_HISTORY = Table(
+    "price_history",
+    (
+        Field("product_id", "bigint", required=True),
+        Field("version_no", "int", required=True),
+        Field("price", MONEY, required=True),
+        text("product_description"),
+        Field("start_date", "timestamp", required=True),
+        Field("end_date", "timestamp", required=True),
+        Field("current_flag", "boolean", required=True),
+    ),
+)

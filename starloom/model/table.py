@@ -44,17 +44,11 @@ def foreign_key(name: str, table: str, parent_column: str | None = None) -> Fiel
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table.
-
-    ``natural_key`` is the column on which rows of different systems are matched.
-    ``partition_by`` is a SQL expression; rows with the same value are stored, and can be read
-    or replaced, together.
-    """
+    """A stored table. Rows of different systems are matched on its ``natural_key`` column."""
 
     name: str
     fields: tuple[Field, ...]
     natural_key: str | None = None
-    partition_by: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -74,9 +68,13 @@ class Table:
         return self.fields[0].name if self.fields[0].serial else None
 
     @property
-    def parents(self) -> set[str]:
-        """The names of the tables that this one refers to."""
-        return {field.references for field in self.fields if field.references}
+    def attributes(self) -> list[str]:
+        """The columns that say what a row is, as opposed to those that number it."""
+        return [field.name for field in self.fields if not field.serial]
+
+    @property
+    def foreign_keys(self) -> list[Field]:
+        return [field for field in self.fields if field.references]
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Bring ``rows`` into this layout by column name, filling in what may be left out."""

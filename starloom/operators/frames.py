@@ -1,18 +1,28 @@
-"""Small conveniences for building DataFrames."""
+"""Small conveniences for building and sizing DataFrames."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of all frames, with columns matched by name and missing ones null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions)
+
+
+def labels_where(conditions: Mapping[str, Column]) -> Column:
+    """An array of the labels whose condition is true, in the given order."""
+    return F.array_compact(F.array([F.when(holds, label) for label, holds in conditions.items()]))
 
 
 def array_literal(values: Sequence, element_type: str) -> Column:
@@ -21,12 +31,21 @@ def array_literal(values: Sequence, element_type: str) -> Column:
 
 
 def small_frame(spark: SparkSession, rows: Sequence[dict], schema: str) -> DataFrame:
-    """A few rows of plain values as a DataFrame that, unlike ``createDataFrame``'s, is of a size
-    the planner knows and is read without Python workers."""
+    """A few rows of plain values as a DataFrame.
+
+    Unlike with ``createDataFrame``, the planner knows it to be small and no Python worker starts.
+    """
     return spark.range(1, numPartitions=1).select(
         F.inline(array_literal(rows, f"struct<{schema}>"))
     )
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether the planner's size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= limit
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

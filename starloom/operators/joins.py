@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import shuffle_partitions, small_frame
+from starloom.operators.frames import is_small, shuffle_partitions, small_frame
 from starloom.operators.skew import hot_keys, key_hash
 
 # Joins that keep or drop each left row by itself, so that right rows may be copied.
@@ -21,15 +21,8 @@ _LEFT_SIDED = ("inner", "left", "left_semi", "left_anti")
 # More pieces than tasks, so that the pieces of a hot key land evenly.
 _PIECES_PER_TASK = 4
 
-# A key with more rows than this is split when its rows are paired with each other.
-PAIRING_BLOCK_ROWS = 500
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+# A key with more rows than this is split when both sides of a join have many rows per key.
+BLOCK_ROWS = 500
 
 
 def lookup(
@@ -39,21 +32,26 @@ def lookup(
     how: str = "inner",
     *,
     where: Column | None = None,
-    skewed_like: DataFrame | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
-    A table of a checked, small size is broadcast. Otherwise both sides are shuffled, with the hot
-    keys of ``rows`` spread over several tasks. ``where`` is a further join condition. If ``rows``
-    is costly to compute, pass the table that it derives from as ``skewed_like``, and the hot keys
-    are looked for there.
+    A table of a checked, small size is broadcast. For a small batch of rows, a large table is
+    first narrowed to the batch's keys, so it is scanned but not shuffled. Otherwise both sides are
+    shuffled, with the hot keys of ``rows`` spread over several tasks.
+
+    ``where`` is a further join condition. If ``rows`` is costly to compute, pass the table that it
+    has its keys from as ``keys_from``, and the keys are inspected there.
     """
-    keys = _as_list(on)
     if how not in _LEFT_SIDED:
         raise ValueError(f"how must be one of {_LEFT_SIDED}, not {how!r}")
-    if fits_broadcast(table):
+    keys = _as_list(on)
+    origin = rows if keys_from is None else keys_from
+    if is_small(table):
         return _join(rows, F.broadcast(table), keys, how, where)
-    hot = hot_keys(rows if skewed_like is None else skewed_like, keys)
+    if is_small(origin):
+        return _join(rows, _narrowed(table, origin, keys), keys, how, where)
+    hot = hot_keys(origin, keys)
     if not hot:
         return _join(rows, table, keys, how, where)
     rows, table = _salted(rows, table, keys, hot)
@@ -69,7 +67,7 @@ def blocked_join(
     small next to the output, so the number of tasks is fixed rather than left to its size.
     """
     keys = _as_list(on)
-    hot = hot_keys(left, keys, PAIRING_BLOCK_ROWS)
+    hot = hot_keys(left, keys, BLOCK_ROWS)
     if not hot:
         return _join(left, right, keys, "inner", where)
     tasks, blocks = shuffle_partitions(left.sparkSession), [*keys, "_salt"]
@@ -78,10 +76,39 @@ def blocked_join(
 
 
 def missing_from(rows: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
-    """The distinct ``rows`` that equal no ``stored`` row in ``identity``, null equal to null."""
+    """The ``rows`` that equal no ``stored`` row in ``identity``, null being equal to null.
+
+    ``identity`` must be unique among ``rows``.
+    """
     packed = F.struct(*identity).alias("_identity")
-    known = stored.select(packed).distinct()
-    return rows.select("*", packed).join(known, "_identity", "left_anti").drop("_identity")
+    offered, known = rows.select("*", packed), stored.select(packed)
+    if not is_small(known) and is_small(rows):
+        known = _narrowed(known, offered, ["_identity"])
+    return offered.join(known.distinct(), "_identity", "left_anti").drop("_identity")
+
+
+def with_unseen_id(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose id no ``stored`` row has. Ids are unique on both sides, nulls aside."""
+    known = within_range_of(stored.select(column), rows, column)
+    if not is_small(known) and is_small(rows):
+        known = _narrowed(known, rows, [column])
+    return rows.join(known, column, "left_anti")
+
+
+def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Leave out ``stored`` rows that cannot match ``rows`` in ``column``, judging by its range.
+
+    The filter reaches the scan. Where ids rise with time, the Parquet statistics then spare a new
+    batch from reading old files.
+    """
+    if is_small(stored):
+        return stored
+    ((low, high),) = rows.agg(F.min(column), F.max(column)).collect()
+    return stored.where(F.col(column).between(low, high))
+
+
+def _narrowed(table: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
+    return table.join(small.select(*keys), keys, "left_semi")
 
 
 def _salted(
@@ -91,12 +118,13 @@ def _salted(
     spark = left.sparkSession
     most = _PIECES_PER_TASK * shuffle_partitions(spark)
     sizes = [{"_hash": value, "_pieces": min(pieces, most)} for value, pieces in hot.items()]
-    at_most_hot_keys = F.broadcast(small_frame(spark, sizes, "_hash bigint, _pieces int"))
-    hashed = key_hash([F.col(key).cast(left.schema[key].dataType) for key in keys])
+    # Bounded by MOST_HOT_KEYS rows.
+    listed = F.broadcast(small_frame(spark, sizes, "_hash bigint, _pieces int"))
+    hashed = key_hash([F.col(key).cast(left.schema[key].dataType.toNullable()) for key in keys])
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.withColumn("_hash", hashed).join(at_most_hot_keys, "_hash", "left")
+        sized = side.withColumn("_hash", hashed).join(listed, "_hash", "left")
         return sized.select(*side.columns, salt.alias("_salt"))
 
     # The partition id parts rows that are equal in every column.

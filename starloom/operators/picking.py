@@ -18,9 +18,13 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
 
 
-def first_match(table: DataFrame, name: str, key: str) -> DataFrame:
-    """The lowest ``key`` for each ``name``, so that a lookup by name never multiplies rows."""
-    return table.groupBy(name).agg(F.min(key).alias(key))
+def first_match(table: DataFrame, name: str | list[str], key: str, *carried: str) -> DataFrame:
+    """The lowest ``key`` for each ``name``, so that a lookup by name never multiplies rows.
+
+    The ``carried`` columns come from the row with that key.
+    """
+    others = [F.min_by(column, key).alias(column) for column in carried]
+    return table.groupBy(name).agg(F.min(key).alias(key), *others)
 
 
 def pick_one(rows: DataFrame, identity: Sequence[str], seed: int) -> Row | None:

@@ -12,6 +12,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.files import Files
+from starloom.operators.frames import is_small
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -40,6 +41,11 @@ def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_if_large(rows: DataFrame, purpose: str = "rows") -> DataFrame:
+    """For rows that are used several times: computing small ones again is cheaper than a write."""
+    return rows if is_small(rows) else materialize(rows, purpose)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop the tables that :func:`materialize` writes inside the block when the block ends."""

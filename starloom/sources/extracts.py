@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.model import shop
 from starloom.model.table import Table
 
+# The moment that the extracts show. Jobs on a folder of extracts take it as their load time.
+TAKEN_AT = datetime(2025, 1, 1, tzinfo=timezone.utc)
+
 
 class Source(Protocol):
     """Anything that hands out tables: :class:`Extracts`, a ``Database`` or a ``Store``."""

@@ -1,7 +1,7 @@
 """Parquet tables that change together or not at all.
 
 Plain Parquet has no transactions, so a run never touches a published file. It writes new folders
-and then publishes a release: one small JSON file that lists the folders of every table. Readers
+and then publishes a release: one small JSON file that lists what each table consists of. Readers
 follow the latest release, and a run that fails or is killed has published nothing::
 
     <location>/_releases/0000000002.json
@@ -14,19 +14,21 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.files import Files
 from starloom.model.table import Table
+from starloom.operators.frames import is_small
+from starloom.operators.joins import within_range_of
 from starloom.scratch import new_folder, scratch_scope
 
-_PARTITION = "part"
-_UNPARTITIONED = ""
+# Compaction merges the files below this size.
+SMALL_FILE_BYTES = 32 << 20
 
 
 class ConcurrentRunError(RuntimeError):
@@ -37,16 +39,13 @@ class ConcurrentRunError(RuntimeError):
 class _Contents:
     """What a release says about one table."""
 
-    columns: list[str]
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    schema: str
+    # Whole folders and single files, relative to the store's location.
+    parts: list[str] = field(default_factory=list)
     # The highest value of each serial column, apart from the folders still to be scanned for it.
     last_keys: dict[str, int] = field(default_factory=dict)
     unscanned: list[str] = field(default_factory=list)
 
-    def folders_of(self, partitions: Collection[str] | None = None) -> list[str]:
-        chosen = self.folders if partitions is None else partitions
-        return [folder for name in chosen for folder in self.folders.get(name, [])]
-
 
 class Release:
     """The tables as one run left them. ``marks`` record which loads and batches are in them."""
@@ -54,33 +53,40 @@ class Release:
     def __init__(self, store: Store, number: int, document: dict) -> None:
         self.spark = store.spark
         self.number = number
-        self.marks: dict[str, int] = document["marks"]
+        self.marks: dict[str, int] = dict(document["marks"])
         self._location = store.location
         self._tables = {name: _Contents(**held) for name, held in document["tables"].items()}
 
+    @property
+    def table_names(self) -> list[str]:
+        return sorted(self._tables)
+
     def holds(self, table: Table) -> bool:
         """Whether the table has been written, in this layout, even if with no rows."""
-        return table.name in self._tables and self._tables[table.name].columns == table.columns
+        return table.name in self._tables and self._tables[table.name].schema == table.schema
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table or some of its partitions; empty if it has never been written."""
-        return self._scan(table, self._contents(table).folders_of(partitions))
+    def read(self, table: Table) -> DataFrame:
+        """The table's rows; none if it has never been written."""
+        return self._scan(table, self._contents(table).parts)
 
-    def folders(self) -> set[str]:
-        """The data folders of this release, relative to the store's location."""
-        return {folder for held in self._tables.values() for folder in held.folders_of()}
+    def read_named(self, name: str) -> DataFrame:
+        """A table in whatever layout it was stored."""
+        contents = self._tables[name]
+        return self.spark.read.schema(contents.schema).parquet(*self._paths(contents.parts))
 
     def _contents(self, table: Table) -> _Contents:
-        contents = self._tables.get(table.name, _Contents(table.columns))
-        if contents.columns != table.columns:
-            raise ValueError(f"{table.name} is stored with other columns: {contents.columns}")
+        contents = self._tables.get(table.name, _Contents(table.schema))
+        if contents.schema != table.schema:
+            raise ValueError(f"{table.name} is stored in another layout: {contents.schema}")
         return contents
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, table: Table, parts: Collection[str]) -> DataFrame:
+        if not parts:
             return table.empty(self.spark)
-        paths = [f"{self._location}/{folder}" for folder in folders]
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return self.spark.read.schema(table.schema).parquet(*self._paths(parts))
+
+    def _paths(self, parts: Collection[str]) -> list[str]:
+        return [f"{self._location}/{part}" for part in parts]
 
 
 class Run(Release):
@@ -93,64 +99,94 @@ class Run(Release):
         super().__init__(store, number, document)
         self.written: dict[Table, list[str]] = {}
         self._files = store.files
-        self._made: list[str] = []
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table and return them as stored."""
-        return self.replace(table, rows, partitions=())
+        return self._write(table, rows, self._contents(table))
 
-    def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
-    ) -> DataFrame:
-        """Put ``rows`` in the place of the given partitions, or of the whole table.
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Start the table anew with ``rows``, in any layout, and return them as stored."""
+        return self._write(table, rows, _Contents(table.schema))
 
-        Rows that belong to other partitions are added to those. Returns the rows as stored.
+    def upsert(self, table: Table, rows: DataFrame, key: str) -> None:
+        """Add ``rows`` in the place of the stored rows with the same unique ``key``."""
+        keys, rows = rows.select(key), table.conform(rows)
+        self.rewrite(table, keys, lambda held: held.join(keys, key, "left_anti").unionByName(rows))
+
+    def rewrite(
+        self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """Replace the files that hold any of ``keys`` by what ``change`` makes of their rows.
+
+        ``keys`` has one column, in which no value of the table is hot. The new files are sorted
+        by it, so that a later change to nearby keys again touches only a few of them. A small
+        table is not searched but rewritten whole.
         """
-        contents = _Contents(table.columns) if partitions is None else self._contents(table)
-        new = self._write(table, rows)
-        for name in partitions or ():
-            contents.folders.pop(name, None)
-        for name, folder in new.items():
-            contents.folders.setdefault(name, []).append(folder)
-        if table.serials:
-            contents.unscanned.extend(new.values())
-        self._tables[table.name] = contents
-        self.written.setdefault(table, []).extend(new.values())
-        return self._scan(table, list(new.values()))
+        (key,) = keys.columns
+        stored = self.read(table)
+        if is_small(stored):
+            touched = self._contents(table).parts
+        else:
+            placed = within_range_of(stored.select(key, "_metadata.file_path"), keys, key)
+            holding = placed.join(keys, key, "left_semi").select("file_path").distinct()
+            touched = [_relative(row.file_path) for row in holding.collect()]
+        rows = change(self._take_out(table, touched))
+        self.append(table, rows if is_small(rows) else rows.orderBy(key))
+
+    def compact(self, table: Table) -> None:
+        """Merge the table's small files, which pile up when it is loaded in many small runs."""
+        sizes = self._data_files(self._contents(table).parts)
+        small = [name for name, size in sizes.items() if size < SMALL_FILE_BYTES]
+        if len(small) > 1:
+            self.append(table, self._take_out(table, small).orderBy(*table.columns))
 
     def added(self, table: Table) -> DataFrame:
         """The table's rows that this run wrote."""
-        live = set(self._contents(table).folders_of())
-        return self._scan(table, [name for name in self.written.get(table, []) if name in live])
+        return self._scan(table, self._parts_in(table, self.written.get(table, [])))
 
     def last_keys(self, table: Table) -> dict[str, int]:
         """The highest value of each serial column, at least 0. No folder is scanned twice."""
         contents = self._contents(table)
         last = {name: contents.last_keys.get(name, 0) for name in table.serials}
-        unscanned = sorted(set(contents.unscanned) & set(contents.folders_of()))
+        unscanned = self._parts_in(table, contents.unscanned)
         if unscanned:
-            highest = [F.max(name).alias(name) for name in last]
-            found = self._scan(table, unscanned).agg(*highest).first()
-            last = {name: max(known, found[name] or 0) for name, known in last.items()}
+            (found,) = self._scan(table, unscanned).groupBy().max(*last).collect()
+            last = {name: max(last[name], value or 0) for name, value in zip(last, found)}
         contents.last_keys, contents.unscanned = last, []
         return last
 
-    def _write(self, table: Table, rows: DataFrame) -> dict[str, str]:
+    def _write(self, table: Table, rows: DataFrame, contents: _Contents) -> DataFrame:
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        path = f"{self._location}/{folder}"
-        self._made.append(path)
-        rows = table.conform(rows)
-        if table.partition_by is None:
-            rows.write.parquet(path)
-            return {_UNPARTITIONED: folder}
-        labelled = rows.withColumn(_PARTITION, F.expr(table.partition_by))
-        labelled.write.partitionBy(_PARTITION).parquet(path)
-        names = self._files.names(path, f"{_PARTITION}=*")
-        return {name.removeprefix(f"{_PARTITION}="): f"{folder}/{name}" for name in names}
+        self.written.setdefault(table, []).append(folder)
+        table.conform(rows).write.parquet(f"{self._location}/{folder}")
+        contents.parts.append(folder)
+        if table.serials:
+            contents.unscanned.append(folder)
+        self._tables[table.name] = contents
+        return self._scan(table, [folder])
+
+    def _take_out(self, table: Table, parts: Collection[str]) -> DataFrame:
+        """Leave the given parts out of this release, and return their rows."""
+        contents = self._contents(table)
+        opened = {dirname(part) for part in parts}.intersection(contents.parts)
+        listed = set(contents.parts).difference(opened).union(self._data_files(opened))
+        contents.parts = sorted(listed.difference(parts))
+        return self._scan(table, parts)
+
+    def _parts_in(self, table: Table, folders: Collection[str]) -> list[str]:
+        chosen = set(folders)
+        return [part for part in self._contents(table).parts if {part, dirname(part)} & chosen]
+
+    def _data_files(self, parts: Collection[str]) -> dict[str, int]:
+        sizes = {}
+        for path in self._paths(parts):
+            sizes |= self._files.sizes(path if path.endswith(".parquet") else f"{path}/*.parquet")
+        return {_relative(path): size for path, size in sizes.items()}
 
     def _discard(self) -> None:
-        for path in self._made:
-            self._files.remove(path)
+        for folders in self.written.values():
+            for path in self._paths(folders):
+                self._files.remove(path)
 
     def _publish(self, target: str) -> None:
         tables = {name: asdict(contents) for name, contents in self._tables.items()}
@@ -188,17 +224,20 @@ class Store:
         Staging and other intermediate tables of the block are dropped either way.
         """
         latest = self._latest_number()
-        run = Run(self, latest + 1, self._document(latest))
+        before = self._document(latest)
+        run = Run(self, latest + 1, before)
         try:
             with scratch_scope(self.spark):
                 yield run
         except BaseException:
             run._discard()
             raise
-        run._publish(self._release_path(run.number))
+        if run.written or run.marks != before["marks"]:
+            run._publish(self._release_path(run.number))
 
     def _latest_number(self) -> int:
-        return self.files.count(f"{self.location}/_releases", "*.json")
+        name = self.files.last_name(f"{self.location}/_releases/*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def _release_path(self, number: int) -> str:
         return f"{self.location}/_releases/{number:010d}.json"
@@ -207,3 +246,8 @@ class Store:
         if number == 0:
             return {"marks": {}, "tables": {}}
         return json.loads(self.files.read_text(self._release_path(number)))
+
+
+def _relative(data_file: str) -> str:
+    """A data file's path as ``<table>/<folder>/<file>``."""
+    return "/".join(data_file.split("/")[-3:])
