@@ -12,7 +12,7 @@ from starloom.model.table import MONEY
 
 _DECIMAL = r"\A[+-]?[0-9]+(?:\.[0-9]+)?\z"
 _INTEGER = r"\A[+-]?[0-9]+\z"
-_MONTH_DAY_YEAR = r"\A([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z"
+_MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
 
 
 def parse_money(text: Column) -> Column:
@@ -27,5 +27,6 @@ def parse_int(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """A real day written M/d/yyyy, whatever the session's time zone and parser policy."""
-    year_month_day = F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
+    month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_month_day = F.concat_ws("-", F.substring_index(text, "/", -1), month_day)
     return F.when(text.rlike(_MONTH_DAY_YEAR), year_month_day.try_cast("date"))

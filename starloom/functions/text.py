@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
+from unicodedata import normalize
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The small Latin letters that have an accent, and the same letters without it.
+_UNACCENTED = {
+    letter: normalize("NFD", letter)[0]
+    for letter in map(chr, range(0xC0, 0x250))
+    if normalize("NFD", letter)[0] in ascii_lowercase
+}
+
 
 def trimmed(value: Column | str) -> Column:
     """Without the spaces (U+0020 only) at both ends; null if nothing else is there."""
@@ -15,7 +23,9 @@ def trimmed(value: Column | str) -> Column:
 
 def cut(value: Column, length: int | None) -> Column:
     """The first ``length`` code points, as a cast to ``VARCHAR(length)`` keeps them."""
-    return value if length is None else F.substring(value, 1, length)
+    if length is None:
+        return value
+    return F.when(F.octet_length(value) > length, F.substring(value, 1, length)).otherwise(value)
 
 
 def ascii_lower(value: Column | str) -> Column:
@@ -28,6 +38,22 @@ def single_spaced(value: Column | str) -> Column:
     return F.trim(F.regexp_replace(value, " {2,}", " "))
 
 
-def digits(value: Column | str) -> Column:
-    """Only the digits 0-9."""
-    return F.regexp_replace(value, "[^0-9]", "")
+def match_key(value: Column | str) -> Column:
+    """A name or email as it is compared: trimmed and with A-Z in lower case; null if blank."""
+    return ascii_lower(trimmed(value))
+
+
+def phone_key(value: Column | str) -> Column:
+    """A phone number's digits; null for a dummy number, which has none but zeros."""
+    return F.when(F.regexp_like(value, F.lit("[1-9]")), F.regexp_replace(value, "[^0-9]", ""))
+
+
+def folded(value: Column | str) -> Column:
+    """Only the letters and digits, in lower case and without accents; null if there are none."""
+    plain = F.translate(F.lower(value), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
+    return F.nullif(F.regexp_replace(plain, r"[^\p{L}\p{N}]", ""), F.lit(""))
+
+
+def words(value: Column | str) -> Column:
+    """The runs of letters and digits, of any script, in lower case."""
+    return F.regexp_extract_all(F.lower(value), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

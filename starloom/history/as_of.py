@@ -36,22 +36,34 @@ def catalog_as_of(versions: DataFrame, moments: Sequence[datetime]) -> DataFrame
     return last_per_key(covering, ["as_of", "product_id"], _PRECEDENCE).drop("start_date")
 
 
-def with_list_price(orders: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add the ``product_scd_id`` and ``list_price`` that applied at 00:00 UTC of the order date.
+def daily_spans(versions: DataFrame, *columns: str) -> DataFrame:
+    """The days at whose 00:00 UTC each version applies, with its id and the given columns.
 
-    Overlaps are resolved among the versions first. The far more numerous orders then pass through
-    a single join, which cannot multiply them, and need no aggregation afterwards.
+    A span runs from ``first_day`` up to, not including, ``end_day``, both counted from 1970. A
+    product's spans never overlap.
     """
     spans = versions.select(
         "product_id",
         F.coalesce(next_midnight("start_date"), F.lit(-_NO_LIMIT)).alias("first_day"),
         F.coalesce(next_midnight("end_date"), F.lit(_NO_LIMIT)).alias("end_day"),
-        F.struct(*_PRECEDENCE, "price").alias("value"),
-    )
-    prices = without_overlaps(spans, "product_id").selectExpr(
-        "product_id", "first_day", "end_day", "value.product_scd_id", "value.price AS list_price"
+        F.struct(*_PRECEDENCE, *columns).alias("value"),
     )
+    resolved = without_overlaps(spans, "product_id").select("*", "value.*")
+    return materialize(resolved.drop("value", "start_date"), "version-spans")
+
+
+def with_span(orders: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Add the columns of the one span of :func:`daily_spans` that holds each order's date."""
     day = F.unix_date("order_date")
     covered = (F.col("first_day") <= day) & (day < F.col("end_day"))
-    priced = lookup(orders, materialize(prices, "prices"), "product_id", "left", where=covered)
-    return priced.select(*orders.columns, "product_scd_id", "list_price")
+    return lookup(orders, spans, "product_id", how, where=covered)
+
+
+def with_list_price(orders: DataFrame, versions: DataFrame) -> DataFrame:
+    """Add the ``product_scd_id`` and ``list_price`` that applied at 00:00 UTC of the order date.
+
+    Overlaps are resolved among the versions first. The far more numerous orders then pass through
+    a single join, which cannot multiply them, and need no aggregation afterwards.
+    """
+    priced = with_span(orders, daily_spans(versions, "price"), "left")
+    return priced.select(*orders.columns, "product_scd_id", F.col("price").alias("list_price"))

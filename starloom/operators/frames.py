@@ -20,6 +20,19 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions)
 
 
+def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly values that a filter is going to test.
+
+    Spark pushes a filter below a projection by copying the projection's expressions into it, so
+    they would run twice. It leaves a filter on the output of a generator where it is.
+    """
+    if not columns:
+        return rows
+    values = F.struct([value.alias(name) for name, value in columns.items()])
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.select(*kept, F.inline(F.array(values)))
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition is true, in the given order."""
     return F.array_compact(F.array([F.when(holds, label) for label, holds in conditions.items()]))
@@ -47,5 +60,14 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(size)) <= limit
 
 
+def spread(scan: DataFrame, *identity: str) -> DataFrame:
+    """Deal out a scan that has far fewer splits than there are cores, ahead of costly work."""
+    spark = scan.sparkSession
+    tasks = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    if scan.rdd.getNumPartitions() * 2 >= tasks:
+        return scan
+    return scan.repartition(tasks, *identity)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -14,7 +14,7 @@ from starloom.plans.feed_load import FeedLoad
 from starloom.quality.constraints import checked_run
 from starloom.sources.csv import Delivery
 from starloom.sources.store import Run, Store
-from starloom.staging.cleaning import Staged, stage, stage_delivery
+from starloom.staging.cleaning import Staged, stage
 
 # Makes the load for a run and its accepted sales and party records.
 LoadFactory = Callable[[Run, DataFrame, DataFrame], FeedLoad]
@@ -28,21 +28,21 @@ def load_csv_once(store: Store, sales_path: str, party_path: str, make_load: Loa
     with checked_run(store) as run:
         if mark in run.marks:
             return
-        staged = together(
-            spark, lambda: stage_delivery(sales, SALES), lambda: stage_delivery(parties, PARTIES)
-        )
-        _load(run, *staged, make_load)
+        _load(run, sales.scan(SALES.columns), parties.scan(PARTIES.columns), make_load)
         run.marks[mark] = run.number
 
 
 def load_records(store: Store, sales: DataFrame, parties: DataFrame, make_load: LoadFactory) -> None:
     """Load feed records that are at hand as text."""
     with checked_run(store) as run:
-        staged = together(store.spark, lambda: stage(sales, SALES), lambda: stage(parties, PARTIES))
-        _load(run, *staged, make_load)
+        _load(run, sales, parties, make_load)
 
 
-def _load(run: Run, sales: Staged, parties: Staged, make_load: LoadFactory) -> None:
+def _load(run: Run, sales_text: DataFrame, party_text: DataFrame, make_load: LoadFactory) -> None:
+    sales, parties = together(
+        run.spark, lambda: stage(sales_text, SALES), lambda: stage(party_text, PARTIES)
+    )
+
     def keep_rejects(feed: Feed, staged: Staged) -> None:
         unseen = missing_from(staged.rejected, run.read(feed.rejects), feed.as_text.columns)
         run.append(feed.rejects, unseen)

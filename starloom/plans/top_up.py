@@ -10,6 +10,7 @@ Shop ids mean nothing in the warehouse. They are translated through *key maps*:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import for_each, together
 from starloom.history.merging import merge_snapshot_into
-from starloom.history.versions import opened_at, product_keys_by
+from starloom.history.versions import open_versions, opened_at, product_keys_by
 from starloom.model import shop, star
 from starloom.model.table import Table
 from starloom.operators.joins import lookup, with_unseen_id
@@ -102,20 +103,20 @@ def add_products(run: Run, products: DataFrame, load_time: datetime) -> DataFram
 
 def add_orders(run: Run, orders: DataFrame, *key_maps: DataFrame) -> DataFrame:
     """Add the new orders whose customer and product the ``key_maps`` know, and their dates."""
-    new = _new_facts(run, star.FACT_ORDERS, orders)
-    return _append_dated(run, star.FACT_ORDERS, translate(new, *key_maps), "order_date")
+    new = translate(new_facts(run, star.FACT_ORDERS, orders), *key_maps)
+    return append_dated(run, star.FACT_ORDERS, materialize(new, "new-orders"), "order_date")
 
 
 def add_shipments(run: Run, shipments: DataFrame) -> DataFrame:
     """Add the new shipments that have a date and a loaded order, and their dates."""
-    new = _new_facts(run, star.FACT_SHIPMENTS, shipments.dropna(subset="shipment_date"))
-    order_keys = run.read(star.FACT_ORDERS).select("src_order_id", "order_id")
-    return _append_dated(run, star.FACT_SHIPMENTS, translate(new, order_keys), "shipment_date")
+    dated = new_facts(run, star.FACT_SHIPMENTS, shipments.dropna(subset="shipment_date"))
+    new = translate(dated, run.read(star.FACT_ORDERS).select("src_order_id", "order_id"))
+    return append_dated(run, star.FACT_SHIPMENTS, materialize(new, "new-shipments"), "shipment_date")
 
 
 def add_inventory(run: Run, inventory: DataFrame, product_keys: DataFrame) -> DataFrame:
     """Add the new inventory rows whose product is known."""
-    new = translate(_new_facts(run, star.FACT_INVENTORY, inventory), product_keys)
+    new = translate(new_facts(run, star.FACT_INVENTORY, inventory), product_keys)
     return append_keyed(run, star.FACT_INVENTORY, new, ["src_inventory_id"])
 
 
@@ -145,36 +146,51 @@ def shared_keys(members: DataFrame, key: str, *carried: str) -> DataFrame:
     return members.select(F.col(key).alias(f"{star.SOURCE_PREFIX}{key}"), key, *carried)
 
 
+def shared_order_keys(source: Source) -> tuple[DataFrame, DataFrame]:
+    """The customer and product key maps of such a warehouse. Only open versions take orders."""
+    current = open_versions(source.read(star.PRODUCT_VERSIONS), [])
+    return (
+        shared_keys(source.read(shop.CUSTOMERS), "customer_id"),
+        shared_keys(current, "product_id", "product_scd_id"),
+    )
+
+
 def translate(rows: DataFrame, *key_maps: DataFrame) -> DataFrame:
     """Replace shop ids by warehouse keys, leaving out the rows that have an unknown id."""
     source_ids = [keys.columns[0] for keys in key_maps]
-    renamed = rows.withColumnsRenamed({star.shop_id(name): name for name in source_ids})
-    translated = renamed
-    for source_id, keys in zip(source_ids, key_maps):
-        translated = lookup(translated, keys, source_id, keys_from=renamed)
-    return translated.drop(*source_ids)
+    return with_warehouse_keys(rows, key_maps, "inner").drop(*source_ids)
 
 
-def _read_shop(source: Source) -> dict[Table, DataFrame]:
-    """A live database is read once, so that all steps see the same rows and it is spared."""
-    if isinstance(source, Database):
-        frames = for_each(source.spark, lambda table: materialize(source.read(table)), shop.TABLES)
-        return dict(zip(shop.TABLES, frames))
-    return {table: source.read(table) for table in shop.TABLES}
+def with_warehouse_keys(rows: DataFrame, key_maps: Sequence[DataFrame], how: str) -> DataFrame:
+    """Move the shop ids to ``src_`` columns, and join the keys that they stand for."""
+    source_ids = [keys.columns[0] for keys in key_maps]
+    joined = renamed = rows.withColumnsRenamed({star.shop_id(name): name for name in source_ids})
+    for source_id, keys in zip(source_ids, key_maps):
+        joined = lookup(joined, keys, source_id, how, keys_from=renamed)
+    return joined
 
 
-def _new_facts(run: Run, fact: Table, shop_rows: DataFrame) -> DataFrame:
+def new_facts(release: Release, fact: Table, shop_rows: DataFrame) -> DataFrame:
+    """The shop rows whose id no stored fact carries, with that id in its ``src_`` column."""
     source_id = star.source_id(fact)
     offered = shop_rows.withColumnRenamed(fact.key, source_id)
-    return with_unseen_id(offered, run.read(fact), source_id)
+    return with_unseen_id(offered, release.read(fact), source_id)
 
 
-def _append_dated(run: Run, fact: Table, rows: DataFrame, date_column: str) -> DataFrame:
-    rows = materialize(rows, fact.name)
+def append_dated(run: Run, fact: Table, rows: DataFrame, date_column: str) -> DataFrame:
+    """Add the missing dates to the calendar, and then the facts. ``rows`` is read twice."""
     add_dates(run, rows, date_column)
     return append_keyed(run, fact, with_date_id(run, rows, date_column), [star.source_id(fact)])
 
 
+def _read_shop(source: Source) -> dict[Table, DataFrame]:
+    """A live database is read once, so that all steps see the same rows and it is spared."""
+    if isinstance(source, Database):
+        frames = for_each(source.spark, lambda table: materialize(source.read(table)), shop.TABLES)
+        return dict(zip(shop.TABLES, frames))
+    return {table: source.read(table) for table in shop.TABLES}
+
+
 def _follow_product_changes(run: Run, products: DataFrame, load_time: datetime) -> None:
     """Of several shop products that stand for one warehouse product, the oldest speaks for it."""
     keys = key_map(run, star.DIM_PRODUCT, products).drop("product_scd_id")

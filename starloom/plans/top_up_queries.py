@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.history.versions import import_versions, open_versions
+from starloom.history.versions import import_versions
 from starloom.model import shop, star
 from starloom.model.feeds import PARTIES, SALES
 from starloom.model.table import Field, Table, serial
@@ -111,12 +111,10 @@ def increment_dim_product(spark: SparkSession, folder: str) -> DataFrame:
 def increment_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the order facts in two runs, resolving customer, current product version and date."""
     source, warehouse = Extracts(spark, folder), Store.fresh(spark, "warehouse")
-    current = open_versions(source.read(star.PRODUCT_VERSIONS), [])
-    product_keys = top_up.shared_keys(current, "product_id", "product_scd_id")
-    customer_keys = top_up.shared_keys(source.read(shop.CUSTOMERS), "customer_id")
+    key_maps = top_up.shared_order_keys(source)
     for orders in _as_seen_by_two_runs(source.read(shop.ORDERS)):
         with checked_run(warehouse) as run:
-            top_up.add_orders(run, orders, customer_keys, product_keys)
+            top_up.add_orders(run, orders, *key_maps)
     facts = run.read(star.FACT_ORDERS)
     names = {shop.CUSTOMERS: ["email"], star.PRODUCT_VERSIONS: ["product_name"]}
     return with_date(run, with_parents(source, facts, names), "order_date", keys_from=facts).select(

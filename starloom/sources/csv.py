@@ -27,6 +27,7 @@ DEFAULT_WHOLE_FILE_BYTES = 512 << 20
 MALFORMED = "malformed_record"
 
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
+_WHOLE_FILES = {"header": True, "multiLine": True, **_DIALECT}
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
 _SPLIT = ("file_name", "split")
 
@@ -60,22 +61,30 @@ class Delivery:
 
         For callers that stage the records anyway, and then apply :func:`with_line_numbers`.
         """
-        schema = ", ".join(f"{name} string" for name in (*columns, MALFORMED))
         limit = int(self.spark.conf.get(WHOLE_FILE_BYTES, str(DEFAULT_WHOLE_FILE_BYTES)))
         oversized = F.col("_metadata.file_size") > limit
-        reader = self.spark.read.schema(schema).options(header=True, multiLine=True, **_DIALECT)
-        records = (
-            reader.csv(self.path)
-            .where(~oversized)
-            .select(_file_name(), F.monotonically_increasing_id().alias("line_no"), "*")
-        )
+        whole = self.spark.read.csv(self.path, _schema(columns), **_WHOLE_FILES).where(~oversized)
+        records = in_file_order(whole.select(_file_name(), "*"))
         if self.largest_file <= limit:
             return records
         lines = self.spark.read.text(self.path, lineSep="\n").where(oversized)
-        fields = F.inline(F.array(F.from_csv("record", schema, _DIALECT)))
+        fields = F.inline(F.array(F.from_csv("record", _schema(columns), _DIALECT)))
         return records.unionByName(_records_of(lines).select("file_name", "line_no", fields))
 
 
+def csv_stream(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The records of the files that land at ``path``: ``file_name``, ``columns``, :data:`MALFORMED`."""
+    return spark.readStream.csv(path, _schema(columns), **_WHOLE_FILES).select(_file_name(), "*")
+
+
+def in_file_order(records: DataFrame) -> DataFrame:
+    """Give freshly read records a ``line_no`` that rises by one within a file, if they lack it."""
+    if "line_no" in records.columns:
+        return records
+    fields = [name for name in records.columns if name != "file_name"]
+    return records.select("file_name", F.monotonically_increasing_id().alias("line_no"), *fields)
+
+
 def with_line_numbers(staged: DataFrame) -> DataFrame:
     """Shift the ``line_no`` of scanned and stored records, so that each file's header is line 1."""
     firsts = staged.groupBy("file_name").agg(F.min("line_no").alias("_first"))
@@ -83,12 +92,16 @@ def with_line_numbers(staged: DataFrame) -> DataFrame:
     return lookup(staged, firsts, "file_name", "left").withColumn("line_no", shifted).drop("_first")
 
 
-def malformation(expected_fields: int) -> Column:
-    """'too_short' or 'too_long' for a malformed record, otherwise null."""
-    commas = F.regexp_count(F.regexp_replace(MALFORMED, _QUOTED_FIELD, ""), F.lit(","))
+def malformation(record: Column | str, expected_fields: int) -> Column:
+    """'too_short' or 'too_long' for the text of a malformed record; null for null."""
+    commas = F.regexp_count(F.regexp_replace(record, _QUOTED_FIELD, ""), F.lit(","))
     return F.when(commas + 1 < expected_fields, "too_short").when(commas.isNotNull(), "too_long")
 
 
+def _schema(columns: Sequence[str]) -> str:
+    return ", ".join(f"{name} string" for name in (*columns, MALFORMED))
+
+
 def _file_name() -> Column:
     return F.col("_metadata.file_path").alias("file_name")
 

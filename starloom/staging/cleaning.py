@@ -16,9 +16,9 @@ from starloom.functions.parsing import parse_date, parse_int, parse_money
 from starloom.functions.text import cut, trimmed
 from starloom.model.feeds import Feed
 from starloom.model.table import MONEY, Field
-from starloom.operators.frames import any_of
+from starloom.operators.frames import any_of, computed_once, spread
 from starloom.scratch import materialize
-from starloom.sources.csv import MALFORMED, Delivery, malformation, with_line_numbers
+from starloom.sources.csv import MALFORMED, in_file_order, malformation, with_line_numbers
 from starloom.sources.store import Run
 
 _PARSERS = {MONEY: parse_money, "int": parse_int, "date": parse_date}
@@ -30,47 +30,61 @@ class Staged(NamedTuple):
     rejected: DataFrame
 
 
-def cleaned(field: Field) -> Column:
-    """The field's text as a value of its declared type; null if it is blank or invalid."""
-    text = trimmed(field.name)
-    value = cut(text, field.length) if field.type == "string" else _PARSERS[field.type](text)
-    return value.alias(field.name)
+def cleaned_text(field: Field) -> Column:
+    """A text field, trimmed and cut to its declared length; null if it is blank."""
+    return cut(trimmed(field.name), field.length).alias(field.name)
 
 
 def judge(records: DataFrame, feed: Feed) -> DataFrame:
     """Type every record, in one pass and without a shuffle.
 
-    Beside the typed fields stand ``rejected`` and, where that is true, a ``rejection`` struct of
-    the fields as delivered and their ``problems``.
+    Beside the typed fields stand ``rejected`` and, where that is true, the record as delivered in
+    the struct ``raw``. Naming the problems is left to :func:`rejected`, which sees only those few.
     """
-    from_csv = MALFORMED in records.columns
-    typed = records.select(
-        *[name for name in records.columns if name not in feed.columns],
-        F.struct(*feed.columns).alias("raw"),
-        *map(cleaned, feed.fields),
+    malformed = [MALFORMED] if MALFORMED in records.columns else []
+    texts = records.select(
+        "file_name",
+        "line_no",
+        F.struct(*feed.columns, *malformed).alias("raw"),
+        *[trimmed(name).alias(name) for name in feed.columns],
     )
-    findings = [_finding(field) for field in feed.fields if field.required or field.type in _PARSERS]
-    rejected = any_of(fails for fails, _ in findings)
-    problems = F.concat(*[F.when(fails, problem).otherwise(F.array()) for fails, problem in findings])
-    if from_csv:
-        # The fields of a malformed record may be shifted, so nothing is said about them.
-        malformed = F.col(MALFORMED).isNotNull()
-        as_a_whole = _problem("*", F.col(MALFORMED), malformation(len(feed.fields)))
-        rejected, problems = malformed | rejected, F.when(malformed, as_a_whole).otherwise(problems)
-    rejection = F.when(rejected, F.col("raw").withField("problems", problems))
-    return typed.select(
-        *feed.as_typed.columns, rejected.alias("rejected"), rejection.alias("rejection")
+    parsed = {
+        field.name: _PARSERS[field.type](F.col(field.name))
+        for field in feed.fields
+        if field.type in _PARSERS
+    }
+    shortened = {
+        field.name: cut(F.col(field.name), field.length) for field in feed.fields if field.length
+    }
+    unfit = any_of(map(_fails, _checked_fields(feed)))
+    if malformed:
+        unfit |= F.isnotnull(f"raw.{MALFORMED}")
+    return (
+        computed_once(texts, parsed)
+        .withColumn("rejected", unfit)
+        .withColumns({**shortened, "raw": F.when(F.col("rejected"), F.col("raw"))})
+        .select(*feed.as_typed.columns, "rejected", "raw")
     )
 
 
 def accepted(judged: DataFrame) -> DataFrame:
     """The typed records that can be loaded."""
-    return judged.where(~F.col("rejected")).drop("rejected", "rejection")
+    return judged.where("NOT rejected").drop("rejected", "raw")
 
 
-def rejected(judged: DataFrame) -> DataFrame:
+def rejected(judged: DataFrame, feed: Feed) -> DataFrame:
     """The other records, as delivered, with their ``problems``."""
-    return judged.where("rejected").select("file_name", "line_no", "rejection.*")
+    found = [F.when(_fails(field), _problem_with(field)) for field in _checked_fields(feed)]
+    problems = F.array_compact(F.array(found))
+    if MALFORMED in judged.schema["raw"].dataType.names:
+        # The fields of a malformed record may be shifted, so nothing is said about them.
+        record = F.col("raw")[MALFORMED]
+        as_a_whole = _problem("*", record, malformation(record, len(feed.fields)))
+        problems = F.when(record.isNotNull(), F.array(as_a_whole)).otherwise(problems)
+    delivered = [f"raw.{name}" for name in feed.columns]
+    return judged.where("rejected").select(
+        "file_name", "line_no", *delivered, problems.alias("problems")
+    )
 
 
 def loadable(records: DataFrame, feed: Feed) -> DataFrame:
@@ -79,31 +93,42 @@ def loadable(records: DataFrame, feed: Feed) -> DataFrame:
 
 
 def stage(records: DataFrame, feed: Feed) -> Staged:
-    """Judge the records into a staging table, so that the many tables of a load parse them once."""
-    judged = materialize(judge(records, feed), f"{feed.name}-staging")
-    return Staged(accepted(judged), rejected(judged))
+    """Judge the records into a staging table, so that the many tables of a load parse them once.
 
-
-def stage_delivery(delivery: Delivery, feed: Feed) -> Staged:
-    """Stage CSV files in a single pass. Only the rejected records are given line numbers."""
-    judged = materialize(judge(delivery.scan(feed.columns), feed), f"{feed.name}-staging")
-    return Staged(accepted(judged).drop("line_no"), rejected(with_line_numbers(judged)))
+    Records that come straight from CSV files have no ``line_no`` yet. Only the rejected ones are
+    given theirs.
+    """
+    dealt = spread(in_file_order(records), "file_name", "line_no")
+    judged = materialize(judge(dealt, feed), f"{feed.name}-staging")
+    if MALFORMED not in records.columns:
+        return Staged(accepted(judged), rejected(judged, feed))
+    return Staged(accepted(judged).drop("line_no"), rejected(with_line_numbers(judged), feed))
 
 
 def quarantine(run: Run, records: DataFrame, feed: Feed) -> DataFrame:
     """Store the rejected records whole, and list their problems, one per row, for the sender."""
-    stored = run.append(feed.rejects, rejected(judge(records, feed)))
-    return stored.select(F.lit(feed.name).alias("feed"), "file_name", "line_no", F.inline("problems"))
+    stored = run.append(feed.rejects, rejected(judge(records, feed), feed))
+    return stored.select(
+        F.lit(feed.name).alias("feed"), "file_name", "line_no", F.inline("problems")
+    )
+
+
+def _checked_fields(feed: Feed) -> list[Field]:
+    return [field for field in feed.fields if field.required or field.type in _PARSERS]
+
+
+def _fails(field: Field) -> Column:
+    """Whether a typed field keeps its record from loading."""
+    unset = F.isnull(field.name)
+    return unset if field.required else unset & trimmed(f"raw.{field.name}").isNotNull()
 
 
-def _finding(field: Field) -> tuple[Column, Column]:
-    """Whether the field keeps its record from loading, and the problem to report if so."""
-    raw, unset = F.col("raw")[field.name], F.col(field.name).isNull()
-    filled = trimmed(raw).isNotNull()
-    reason = F.when(filled, _REASONS.get(field.type)).otherwise("missing")
-    return unset if field.required else unset & filled, _problem(field.name, raw, reason)
+def _problem_with(field: Field) -> Column:
+    raw = F.col(f"raw.{field.name}")
+    reason = F.when(trimmed(raw).isNotNull(), _REASONS.get(field.type)).otherwise("missing")
+    return _problem(field.name, raw, reason)
 
 
 def _problem(column_name: str, raw_value: Column, reason: Column) -> Column:
     named = F.lit(column_name).alias("column_name")
-    return F.array(F.struct(named, raw_value.alias("raw_value"), reason.alias("reason")))
+    return F.struct(named, raw_value.alias("raw_value"), reason.alias("reason"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import trimmed
 from starloom.model.feeds import Feed
 from starloom.operators.frames import shuffle_partitions, small_frame, union_all
-from starloom.staging.cleaning import cleaned
+from starloom.staging.cleaning import cleaned_text
 
 # A frequent-items sketch with n counters is off by at most 3.5 / n of the rows.
 _SKETCH_COUNTERS = 4096
@@ -140,7 +140,7 @@ def dominant_values(
 
     lane = F.spark_partition_id() % shuffle_partitions(records.sparkSession)
     return (
-        records.select(lane.alias("lane"), *[cleaned(feed.field(name)) for name in columns])
+        records.select(lane.alias("lane"), *[cleaned_text(feed.field(name)) for name in columns])
         .groupBy("lane")
         .agg(F.count("*").alias("rows"), *sketches("approx_top_k_accumulate"))
         .agg(F.sum("rows").alias("rows"), *sketches("approx_top_k_combine"))

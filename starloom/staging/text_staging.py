@@ -33,7 +33,7 @@ def stage_text(
     good = Table(name, (*POSITION, *map(text, columns)))
     bad = Table(f"{name}_malformed", (*good.fields, text(MALFORMED), text("reason")))
     with store.run() as run:
-        records = delivery.read(columns).withColumn("reason", malformation(len(columns)))
+        records = delivery.read(columns).withColumn("reason", malformation(MALFORMED, len(columns)))
         staged, malformed = together(
             store.spark,
             lambda: run.replace(good, records.where(F.col(MALFORMED).isNull())),
