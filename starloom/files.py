@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -9,34 +11,29 @@ class Files:
     """Hadoop file system calls for paths of any scheme."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def sizes(self, pattern: str) -> dict[str, int]:
-        """The paths that match a glob pattern, with their sizes in bytes."""
-        return {found.getPath().toString(): found.getLen() for found in self._matches(pattern)}
+    def exists(self, location: str) -> bool:
+        system, path = self._resolve(location)
+        return system.exists(path)
 
     def last_name(self, pattern: str) -> str | None:
         """Of the files that match a glob pattern, the name that sorts last."""
-        found = self._matches(pattern)
+        system, path = self._resolve(pattern)
+        found = system.globStatus(path)
         return found[-1].getPath().getName() if found else None
 
     def read_text(self, location: str) -> str:
         system, path = self._resolve(location)
-        stream = system.open(path)
-        try:
+        with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, location: str, text: str) -> None:
         """Create a new file; an existing one is never overwritten."""
         system, path = self._resolve(location)
-        stream = system.create(path, False)
-        try:
+        with closing(system.create(path, False)) as stream:
             stream.write(bytearray(text.encode()))
-        finally:
-            stream.close()
 
     def rename(self, source: str, target: str) -> bool:
         """Give a file a name that is not taken yet, and tell whether that worked."""
@@ -48,10 +45,6 @@ class Files:
         system, path = self._resolve(location)
         system.delete(path, True)
 
-    def _matches(self, pattern: str):
-        system, path = self._resolve(pattern)
-        return system.globStatus(path) or []
-
     def _resolve(self, location: str):
         path = self._path_class(location)
         return path.getFileSystem(self._settings), path

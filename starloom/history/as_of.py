@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import next_midnight
-from starloom.operators.joins import lookup
 from starloom.operators.picking import last_per_key
-from starloom.operators.spans import without_overlaps
+from starloom.operators.spans import span_lookup, without_overlaps
 from starloom.scratch import materialize
 
 _PRECEDENCE = ("start_date", "product_scd_id")
@@ -54,9 +53,7 @@ def daily_spans(versions: DataFrame, *columns: str) -> DataFrame:
 
 def with_span(orders: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Add the columns of the one span of :func:`daily_spans` that holds each order's date."""
-    day = F.unix_date("order_date")
-    covered = (F.col("first_day") <= day) & (day < F.col("end_day"))
-    return lookup(orders, spans, "product_id", how, where=covered)
+    return span_lookup(orders, spans, "product_id", F.unix_date("order_date"), how)
 
 
 def with_list_price(orders: DataFrame, versions: DataFrame) -> DataFrame:

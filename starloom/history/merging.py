@@ -22,7 +22,7 @@ from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup, with_unseen_id
 from starloom.operators.keys import with_dense_key
 from starloom.operators.picking import last_per_key
-from starloom.quality.constraints import checked_run
+from starloom.quality.gate import checked_run
 from starloom.scratch import materialize
 from starloom.sources.store import Release, Run, Store
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.model.star import DIM_PRODUCT, OPEN_END
 from starloom.operators.keys import key_offset
-from starloom.quality.constraints import checked_run
+from starloom.quality.gate import checked_run
 from starloom.sources.store import Store
 
 # What a version says about its product. Only price and description have a history.

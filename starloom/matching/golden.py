@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.text import folded, match_key, phone_key, trimmed
+from starloom.functions.text import folded, phone_key, trimmed
 from starloom.operators.components import links_by_value, with_group_id
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
@@ -70,21 +70,20 @@ def golden_records(people: DataFrame) -> DataFrame:
 
 def _links(records: DataFrame) -> DataFrame:
     """Every rule is an equality of derived values, so no two records are ever compared."""
-    contacts = F.create_map(
-        *(F.lit("email"), match_key("email")),
-        *(F.lit("phone"), phone_key("phone")),
-        *(F.lit("address"), folded("address")),
-    )
-    reached = records.select(
+    comparable = records.select(
         "record_id",
-        folded("first_name").alias("given"),
-        folded("last_name").alias("family"),
-        F.explode(contacts).alias("kind", "contact"),
+        F.coalesce(folded("first_name"), F.lit("")).alias("given"),
+        F.coalesce(folded("last_name"), F.lit("")).alias("family"),
+        F.lower("email").alias("email"),
+        phone_key("phone").alias("phone"),
+        folded("address").alias("address"),
+    )
+    reached = (
+        materialize(comparable, "contacts")
+        .unpivot(["record_id", "given", "family"], None, "kind", "contact")
+        .dropna()
+        .withColumn("family", F.when(F.col("kind") == "email", "").otherwise(F.col("family")))
     )
-    reached = materialize(reached.dropna(), "contacts")
-    family = F.when(F.col("kind") == "email", "").otherwise(F.col("family"))
-    reached = reached.withColumn("family", family)
-
     name = F.xxhash64("given", "family")
     disputed = reached.groupBy("kind", "contact").agg((F.min(name) < F.max(name)).alias("varies"))
     slips = F.concat(

@@ -9,7 +9,7 @@ from starloom.functions.text import ascii_lower, single_spaced
 from starloom.model.feeds import SALES
 from starloom.operators.joins import blocked_join, lookup
 from starloom.operators.similarity import GRAM_LENGTH, similar_pairs
-from starloom.scratch import materialize
+from starloom.scratch import materialize_if_large
 from starloom.staging.cleaning import cleaned_text
 
 
@@ -32,9 +32,8 @@ def near_duplicates(products: DataFrame, threshold: float) -> DataFrame:
     """
     name = single_spaced(ascii_lower("product_name"))
     named = products.select("product_id", name.alias("text")).where(F.length("text") >= GRAM_LENGTH)
-    names = materialize(
-        named.groupBy("text").agg(F.min("product_id").alias("id"), F.count("*").alias("bearers"))
-    )
+    named = materialize_if_large(named, "names")
+    names = named.groupBy("text").agg(F.min("product_id").alias("id"), F.count("*").alias("bearers"))
     repeated = names.where("bearers > 1").select("text", "text", F.lit(1.0))
     pairs = similar_pairs(names, threshold).select("text_a", "text_b", "similarity").union(repeated)
     with_first = blocked_join(named.toDF("one", "text_a"), pairs, "text_a")

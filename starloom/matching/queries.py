@@ -1,39 +1,39 @@
-"""The matching jobs, run on a folder of extracts."""
+"""The matching jobs, run on a folder of extracts, a loaded shop or the warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.inputs import read_tables
 from starloom.matching.golden import golden_records, resolve_people
 from starloom.matching.identity import customer_groups, supplier_groups
 from starloom.matching.products import near_duplicates, resolve_names
 from starloom.model.feeds import SALES
 from starloom.model.shop import CUSTOMERS, ORDERS, PRODUCTS, SUPPLIERS
-from starloom.sources.extracts import read_extracts
 from starloom.staging.queries import party_feed_typed
 
 
 def product_name_first_match(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve each staged product name to one shop product, showing unknown and ambiguous ones."""
-    return resolve_names(*read_extracts(spark, folder, SALES.as_text, PRODUCTS))
+    return resolve_names(*read_tables(spark, folder, SALES.as_text, PRODUCTS))
 
 
 def near_duplicate_products(spark: SparkSession, folder: str, threshold: float = 0.8) -> DataFrame:
     """The pairs of products whose names are nearly the same."""
-    return near_duplicates(*read_extracts(spark, folder, PRODUCTS), threshold)
+    return near_duplicates(*read_tables(spark, folder, PRODUCTS), threshold)
 
 
 def supplier_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The supplier rows that are one firm, linked by name or contact through any number of steps."""
-    return supplier_groups(*read_extracts(spark, folder, SUPPLIERS))
+    return supplier_groups(*read_tables(spark, folder, SUPPLIERS))
 
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The customer rows that are one person, linked by email or phone, and that person's orders."""
-    return customer_groups(*read_extracts(spark, folder, CUSTOMERS, ORDERS))
+    return customer_groups(*read_tables(spark, folder, CUSTOMERS, ORDERS))
 
 
 def customer_golden_records(spark: SparkSession, folder: str) -> DataFrame:
     """One best record per person in feed and shop, despite misspellings, moves and new emails."""
-    (customers,) = read_extracts(spark, folder, CUSTOMERS)
+    (customers,) = read_tables(spark, folder, CUSTOMERS)
     return golden_records(resolve_people(party_feed_typed(spark, folder), customers))

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 MONEY = "decimal(10,2)"
 MONEY_TOTAL = "decimal(20,2)"
@@ -27,7 +26,11 @@ class Field:
     references: str | None = None
     parent_column: str | None = None
     serial: bool = False
-    default: bool | int | str | None = None
+    default: bool | int | None = None
+
+    @property
+    def parent_key(self) -> str:
+        return self.parent_column or self.name
 
 
 def text(name: str, length: int | None = None, *, required: bool = False) -> Field:
@@ -76,18 +79,20 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.references]
 
+    def without_lengths(self) -> Table:
+        return replace(self, fields=tuple(replace(field, length=None) for field in self.fields))
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Bring ``rows`` into this layout by column name, filling in what may be left out."""
         given = set(rows.columns)
-        return rows.select([self._value(field, given) for field in self.fields])
+        return rows.selectExpr([self._value(field, given) for field in self.fields])
 
     def empty(self, spark: SparkSession) -> DataFrame:
         nulls = [f"CAST(NULL AS {field.type}) AS {field.name}" for field in self.fields]
         return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
-    def _value(self, field: Field, given: set[str]) -> Column:
-        if field.name in given:
-            return F.expr(f"CAST({field.name} AS {field.type}) AS {field.name}")
-        if field.required and field.default is None:
+    def _value(self, field: Field, given: set[str]) -> str:
+        value = field.name if field.name in given else field.default
+        if value is None and field.required:
             raise ValueError(f"{self.name} needs a column {field.name}")
-        return F.lit(field.default).cast(field.type).alias(field.name)
+        return f"CAST({'NULL' if value is None else value} AS {field.type}) AS {field.name}"

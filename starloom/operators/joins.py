@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import is_small, shuffle_partitions, small_frame
+from starloom.operators.frames import small_frame
+from starloom.operators.sizes import is_small, shuffle_partitions
 from starloom.operators.skew import hot_keys, key_hash
 
 # Joins that keep or drop each left row by itself, so that right rows may be copied.
@@ -36,9 +37,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
-    A table of a checked, small size is broadcast. For a small batch of rows, a large table is
-    first narrowed to the batch's keys, so it is scanned but not shuffled. Otherwise both sides are
-    shuffled, with the hot keys of ``rows`` spread over several tasks.
+    A table of a checked, small size is broadcast. Otherwise both sides are shuffled, with the hot
+    keys of ``rows`` spread over several tasks. For a small batch of rows the table is first
+    narrowed to the batch's keys, so most of it is scanned but not shuffled.
 
     ``where`` is a further join condition. If ``rows`` is costly to compute, pass the table that it
     has its keys from as ``keys_from``, and the keys are inspected there.
@@ -50,7 +51,7 @@ def lookup(
     if is_small(table):
         return _join(rows, F.broadcast(table), keys, how, where)
     if is_small(origin):
-        return _join(rows, _narrowed(table, origin, keys), keys, how, where)
+        table = _narrowed(table, origin, keys)
     hot = hot_keys(origin, keys)
     if not hot:
         return _join(rows, table, keys, how, where)
@@ -89,10 +90,15 @@ def missing_from(rows: DataFrame, stored: DataFrame, identity: Sequence[str]) ->
 
 def with_unseen_id(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
     """The ``rows`` whose id no ``stored`` row has. Ids are unique on both sides, nulls aside."""
-    known = within_range_of(stored.select(column), rows, column)
-    if not is_small(known) and is_small(rows):
-        known = _narrowed(known, rows, [column])
-    return rows.join(known, column, "left_anti")
+    return rows.join(likely_matches(stored.select(column), rows, column), column, "left_anti")
+
+
+def likely_matches(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """At least the ``stored`` rows that match ``rows`` in ``column``, found without a shuffle."""
+    if is_small(stored):
+        return stored
+    nearby = within_range_of(stored, rows, column)
+    return _narrowed(nearby, rows, [column]) if is_small(rows) else nearby
 
 
 def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
@@ -120,7 +126,8 @@ def _salted(
     sizes = [{"_hash": value, "_pieces": min(pieces, most)} for value, pieces in hot.items()]
     # Bounded by MOST_HOT_KEYS rows.
     listed = F.broadcast(small_frame(spark, sizes, "_hash bigint, _pieces int"))
-    hashed = key_hash([F.col(key).cast(left.schema[key].dataType.toNullable()) for key in keys])
+    types = left.schema.toNullable()
+    hashed = key_hash([F.col(key).cast(types[key].dataType) for key in keys])
     pieces = F.coalesce("_pieces", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:

@@ -19,6 +19,7 @@ from starloom.operators.joins import blocked_join, lookup
 from starloom.scratch import materialize
 
 GRAM_LENGTH = 3
+_EVERY_GRAM = "(?s)(?=(...))."
 
 # The chance that a pair right at the threshold is missed. It falls quickly for closer pairs.
 MISS_RATE = 0.002
@@ -30,13 +31,12 @@ CROWDED_BUCKET = 100
 def similar_pairs(texts: DataFrame, threshold: float, crowded: int = CROWDED_BUCKET) -> DataFrame:
     """The pairs ``id_a < id_b``, with both texts, whose ``similarity`` reaches ``threshold``.
 
-    ``texts`` holds a unique ``id`` and a ``text`` of at least three code points. It is read several
-    times, and should hold each text once.
+    ``texts`` holds a unique ``id`` and a unique ``text`` of at least three code points.
     """
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie between 0 and 1, not {threshold}")
-    sets = texts.select("id", _grams("text").alias("grams"))
-    buckets = _buckets("grams", *_band_layout(texts.count(), threshold))
+    sets = materialize(texts.select("id", "text", _grams("text").alias("grams")), "grams")
+    buckets = _buckets("grams", *_band_layout(sets.count(), threshold))
     placed = materialize(sets.select("id", F.explode(buckets).alias("bucket")), "buckets")
     sizes = placed.groupBy("bucket").count().where("count > 1")
     shared = materialize(lookup(placed, sizes, "bucket"), "shared-buckets")
@@ -48,17 +48,20 @@ def similar_pairs(texts: DataFrame, threshold: float, crowded: int = CROWDED_BUC
     met = blocked_join(left, right, "bucket", F.col("id_a") < F.col("id_b"))
     compared = candidates = materialize(met.select("id_a", "id_b").distinct(), "candidates")
     for side in "ab":
-        named = texts.selectExpr(f"id AS id_{side}", f"text AS text_{side}")
+        named = sets.toDF(*[f"{name}_{side}" for name in sets.columns])
         compared = lookup(compared, named, f"id_{side}", keys_from=candidates)
-    both = _grams("text_a"), _grams("text_b")
-    similarity = F.size(F.array_intersect(*both)) / F.size(F.array_union(*both))
-    scored = computed_once(compared, {"similarity": similarity})
-    return scored.where(F.col("similarity") >= threshold)
+    return (
+        computed_once(compared, {"common": F.size(F.array_intersect("grams_a", "grams_b"))})
+        .withColumn("similarity", F.expr("common / (size(grams_a) + size(grams_b) - common)"))
+        .where(F.col("similarity") >= threshold)
+        .select("id_a", "id_b", "text_a", "text_b", "similarity")
+    )
 
 
 def _grams(text: str) -> Column:
-    overlapping = F.lit(f"(?s)(?=(.{{{GRAM_LENGTH}}})).")
-    return F.array_distinct(F.regexp_extract_all(text, overlapping, 1))
+    """The distinct trigrams, as 64-bit hashes, which are much cheaper to compare than text."""
+    found = F.regexp_extract_all(text, F.lit(_EVERY_GRAM), 1)
+    return F.array_distinct(F.transform(found, lambda gram: F.xxhash64(gram)))
 
 
 def _band_layout(texts: int, threshold: float) -> tuple[int, int]:
@@ -72,6 +75,7 @@ def _band_layout(texts: int, threshold: float) -> tuple[int, int]:
 
 
 def _buckets(grams: str, bands: int, width: int) -> Column:
+    """One key per band: the sum of the gram hashes' minima under ``width`` random permutations."""
     odd_factors = np.random.default_rng(0).integers(2**64, size=(bands, width), dtype=np.uint64) | 1
 
     @F.arrow_udf("array<bigint>")
@@ -85,7 +89,7 @@ def _buckets(grams: str, bands: int, width: int) -> Column:
         starts = np.arange(0, keys.size + 1, bands, dtype=np.int32)
         return pa.ListArray.from_arrays(starts, keys.T.ravel().view(np.int64))
 
-    return band_keys(F.transform(grams, lambda gram: F.xxhash64(gram)))
+    return band_keys(grams)
 
 
 def _divided(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:

@@ -1,22 +1,29 @@
-"""Resolve overlapping spans of days, so that a lookup by day finds at most one row."""
+"""Spans of days per key, and lookups by key and day.
+
+A span runs from ``first_day`` up to, not including, ``end_day``; both are day numbers.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import shuffle_partitions
+from starloom.operators.joins import lookup
+from starloom.operators.skew import hot_keys, key_hash
+
+# A key with more spans than this has them looked up by day instead of tried one by one.
+MANY_SPANS = 100
 
 
 def without_overlaps(spans: DataFrame, key: str) -> DataFrame:
     """Cut each key's spans so that every day keeps only the greatest ``value`` that covers it.
 
-    Spans run from ``first_day`` up to, not including, ``end_day``. The days on which a key's spans
-    begin or end divide its time into steps. A span bids for each step that it covers, which is one
-    unless it overlaps others, and the greatest bid wins. The only window is over a key's distinct
-    days, so the calendar bounds it however many spans the key has.
+    The days on which a key's spans begin or end divide its time into steps. The spans that begin on
+    one day make one bid for each step that they cover, which is a single one unless spans overlap,
+    and the greatest bid wins. All windows run over distinct days, so the calendar bounds them
+    however many spans a key has.
     """
-    spans = spans.where(F.col("first_day") < F.col("end_day"))
+    spans = spans.where("first_day < end_day")
     in_time = Window.partitionBy(key).orderBy("first_day")
     steps = (
         spans.select(key, F.explode(F.array("first_day", "end_day")).alias("first_day"))
@@ -24,16 +31,36 @@ def without_overlaps(spans: DataFrame, key: str) -> DataFrame:
         .withColumn("step", F.row_number().over(in_time))
         .withColumn("end_day", F.lead("first_day").over(in_time))
     )
-    first_steps = steps.selectExpr(key, "first_day", "step AS first_step")
-    last_steps = steps.selectExpr(key, "end_day", "step AS last_step")
+    longest_first = Window.partitionBy(key, "first_day").orderBy(F.desc("end_day"))
+    after_shorter = F.coalesce(F.lead("last_step").over(longest_first) + 1, "first_step")
     winners = (
         spans.groupBy(key, "first_day", "end_day")
         .agg(F.max("value").alias("value"))
-        .join(last_steps, [key, "end_day"])
-        .repartition(shuffle_partitions(spans.sparkSession), key, "first_day")
-        .join(first_steps, [key, "first_day"])
+        .join(steps.selectExpr(key, "end_day", "step AS last_step"), [key, "end_day"])
+        .join(steps.selectExpr(key, "first_day", "step AS first_step"), [key, "first_day"])
+        .withColumns({"first_step": after_shorter, "value": F.max("value").over(longest_first)})
         .select(key, F.explode(F.sequence("first_step", "last_step")).alias("step"), "value")
         .groupBy(key, "step")
         .agg(F.max("value").alias("value"))
     )
     return winners.join(steps, [key, "step"]).drop("step")
+
+
+def span_lookup(rows: DataFrame, spans: DataFrame, key: str, day: Column, how: str) -> DataFrame:
+    """Join each row to the span of its key that holds its ``day``. The spans must not overlap.
+
+    Usually a row tries its key's few spans in turn. Spans of the keys that have many are spelled
+    out day by day, so that a key that is hot on both sides does not cost rows times spans.
+    """
+    covered = (F.col("first_day") <= day) & (day < F.col("end_day"))
+    busy = list(hot_keys(spans, [key], MANY_SPANS))
+    if not busy:
+        return lookup(rows, spans, key, how, where=covered)
+    ((first, last),) = rows.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).collect()
+    is_busy = key_hash([key]).isin(busy)
+    days = F.sequence(F.greatest("first_day", F.lit(first)), F.least(F.col("end_day") - 1, F.lit(last)))
+    spelled_out = spans.where((F.col("first_day") <= last) & (F.col("end_day") > first)).withColumn(
+        "_day", F.explode(F.when(is_busy, days).otherwise(F.lit([0])))
+    )
+    dated = rows.withColumn("_day", F.when(is_busy, day).otherwise(0))
+    return lookup(dated, spelled_out, [key, "_day"], how, where=covered).drop("_day")

@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import shuffle_partitions
+from starloom.operators.sizes import shuffle_partitions
 from starloom.operators.skew import hot_keys, key_hash
 from starloom.scratch import materialize
 

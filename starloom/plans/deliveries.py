@@ -11,7 +11,7 @@ from starloom.concurrency import for_each, together
 from starloom.model.feeds import PARTIES, SALES, Feed
 from starloom.operators.joins import missing_from
 from starloom.plans.feed_load import FeedLoad
-from starloom.quality.constraints import checked_run
+from starloom.quality.gate import checked_run
 from starloom.sources.csv import Delivery
 from starloom.sources.store import Run, Store
 from starloom.staging.cleaning import Staged, stage
@@ -25,7 +25,7 @@ def load_csv_once(store: Store, sales_path: str, party_path: str, make_load: Loa
     spark = store.spark
     sales, parties = for_each(spark, partial(Delivery.at, spark), [sales_path, party_path])
     mark = f"csv-{sales.fingerprint}-{parties.fingerprint}"
-    with checked_run(store) as run:
+    with checked_run(store, lengths=True) as run:
         if mark in run.marks:
             return
         _load(run, sales.scan(SALES.columns), parties.scan(PARTIES.columns), make_load)
@@ -34,7 +34,7 @@ def load_csv_once(store: Store, sales_path: str, party_path: str, make_load: Loa
 
 def load_records(store: Store, sales: DataFrame, parties: DataFrame, make_load: LoadFactory) -> None:
     """Load feed records that are at hand as text."""
-    with checked_run(store) as run:
+    with checked_run(store, lengths=True) as run:
         _load(run, sales, parties, make_load)
 
 

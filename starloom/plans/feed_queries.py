@@ -23,7 +23,7 @@ from starloom.plans.feed_load import DEFAULT_SEED, FeedLoad
 from starloom.plans.inspection import control_totals, with_parents
 from starloom.plans.shop_load import ShopLoad, starter_orders
 from starloom.plans.warehouse_load import WarehouseLoad, load_warehouse
-from starloom.quality.constraints import checked_run
+from starloom.quality.gate import checked_run
 from starloom.scratch import materialize, new_folder
 from starloom.sources.extracts import TAKEN_AT, Extracts, read_extracts
 from starloom.sources.store import Run, Store
@@ -192,7 +192,7 @@ def starter_orders_top_100(spark: SparkSession, folder: str) -> DataFrame:
 def _load_one(
     add: Callable[[Run, Table, DataFrame], DataFrame], table: Table, records: DataFrame
 ) -> DataFrame:
-    with checked_run(Store.fresh(records.sparkSession, table.name)) as run:
+    with checked_run(Store.fresh(records.sparkSession, table.name), lengths=True) as run:
         return add(run, table, records)
 
 
@@ -200,6 +200,6 @@ def _load_one(
 def _loading(spark: SparkSession, folder: str, kind: type[FeedLoad], *more) -> Iterator[FeedLoad]:
     """Stage both feeds for a load whose steps the block chooses."""
     extracts = Extracts(spark, folder)
-    with checked_run(Store.fresh(spark, "load")) as run:
+    with checked_run(Store.fresh(spark, "load"), lengths=True) as run:
         sales, parties = for_each(spark, lambda feed: stage(extracts.read(feed.as_text), feed), FEEDS)
         yield kind(run, sales.accepted, parties.accepted, DEFAULT_SEED, *more)

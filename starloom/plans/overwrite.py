@@ -10,7 +10,7 @@ from starloom.model.table import Table
 from starloom.operators.joins import lookup
 from starloom.operators.picking import last_per_key
 from starloom.plans.appending import append_keyed
-from starloom.quality.constraints import checked_run
+from starloom.quality.gate import checked_run
 from starloom.scratch import materialize_if_large
 from starloom.sources.store import Release, Store
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ def load_shop_from_csv(
 ) -> Store:
     """Load both feeds into the shop at ``location``, publishing everything or nothing."""
     store = Store(spark, location)
-    load_csv_once(store, sales_path, party_path, lambda *staged: ShopLoad(*staged, seed))
+    load_csv_once(store, sales_path, party_path, partial(ShopLoad, seed=seed))
     return store
 
 

@@ -25,7 +25,7 @@ from starloom.operators.joins import lookup, with_unseen_id
 from starloom.operators.picking import first_match, last_per_key
 from starloom.plans.appending import append_keyed
 from starloom.plans.calendar import add_dates, with_date_id
-from starloom.quality.constraints import checked_run
+from starloom.quality.gate import checked_run
 from starloom.scratch import materialize
 from starloom.sources.database import Database
 from starloom.sources.extracts import Source

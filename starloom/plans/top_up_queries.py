@@ -17,7 +17,6 @@ from starloom.history.versions import import_versions
 from starloom.model import shop, star
 from starloom.model.feeds import PARTIES, SALES
 from starloom.model.table import Field, Table, serial
-from starloom.operators.joins import lookup
 from starloom.operators.picking import last_per_key
 from starloom.plans import feed_load, top_up
 from starloom.plans.appending import append_densely_keyed, append_keyed
@@ -25,7 +24,7 @@ from starloom.plans.calendar import with_date
 from starloom.plans.inspection import row_counts, with_parents
 from starloom.plans.overwrite import member_changes, upsert_members
 from starloom.plans.warehouse_load import load_warehouse
-from starloom.quality.constraints import checked_run
+from starloom.quality.gate import checked_run
 from starloom.scratch import new_folder
 from starloom.sources.extracts import TAKEN_AT, Extracts, read_extracts
 from starloom.sources.store import Run, Store

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from starloom.sources.store import Store
 # What tells one order of the feed from another.
 _ORDER = ["product_id", "order_date_id", "total_amount"]
 
+_ALL_DATES = ("order_date", "shipment_date")
+
 
 def load_warehouse(
     sales_feed: DataFrame,
@@ -29,12 +33,16 @@ def load_warehouse(
     load_time: datetime,
     location: str,
     seed: int = DEFAULT_SEED,
+    *,
+    calendar_from: Sequence[str] = _ALL_DATES,
 ) -> Store:
-    """Load staged text into the warehouse at ``location``, publishing everything or nothing."""
+    """Load staged text into the warehouse at ``location``, publishing everything or nothing.
+
+    With ``calendar_from=["order_date"]``, shipments on days without an order are left out.
+    """
     store = Store(sales_feed.sparkSession, location)
-    load_records(
-        store, sales_feed, party_feed, lambda *staged: WarehouseLoad(*staged, seed, load_time)
-    )
+    make_load = partial(WarehouseLoad, seed=seed, load_time=load_time, calendar_from=calendar_from)
+    load_records(store, sales_feed, party_feed, make_load)
     return store
 
 
@@ -48,9 +56,8 @@ def load_warehouse_from_csv(
 ) -> Store:
     """Like :func:`load_warehouse`, straight from the CSV files."""
     store = Store(spark, location)
-    load_csv_once(
-        store, sales_path, party_path, lambda *staged: WarehouseLoad(*staged, seed, load_time)
-    )
+    make_load = partial(WarehouseLoad, seed=seed, load_time=load_time)
+    load_csv_once(store, sales_path, party_path, make_load)
     return store
 
 
@@ -64,6 +71,7 @@ class WarehouseLoad(FeedLoad):
     INVENTORY = star.FACT_INVENTORY
 
     load_time: datetime
+    calendar_from: Sequence[str] = _ALL_DATES
 
     def product_state(self) -> dict[str, Column]:
         return {**opened_at(F.lit(self.load_time)), "origin": F.lit("feed")}
@@ -72,11 +80,10 @@ class WarehouseLoad(FeedLoad):
         return product_keys_by(self.run.read(star.DIM_PRODUCT), "product_name")
 
     def add_order_parents(self) -> None:
-        """The calendar takes shipment dates too, or shipments on days without orders were lost."""
         together(
             self.run.spark,
             super().add_order_parents,
-            lambda: add_dates(self.run, self.sales, "order_date", "shipment_date"),
+            lambda: add_dates(self.run, self.sales, *self.calendar_from),
         )
 
     def add_orders(self, sold: DataFrame) -> DataFrame:

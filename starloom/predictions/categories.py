@@ -1,10 +1,15 @@
-"""Suggest a product's category from its name, description and price, by naive Bayes."""
+"""Suggest a product's category from its name, description and price, by weighted naive Bayes.
+
+Brands, colours and stock phrases occur in every category, and their chance variation would drown
+the few words that tell. So each term is weighted by how much it binds products to one category.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.concurrency import together
 from starloom.functions.money import price_band
 from starloom.functions.scores import exact_sum
 from starloom.functions.text import words
@@ -12,45 +17,71 @@ from starloom.operators.joins import lookup
 from starloom.scratch import materialize
 
 # A category's own term frequencies are blended with those of this many average products.
-_PRIOR_PRODUCTS = 50
+_PRIOR_PRODUCTS = 10
+
+# Keeps a term that only a few products share from getting a high weight.
+_PRIOR_PAIRS = 3
+
+# Terms of less weight are left out of the model. They are the common ones, and most of the work.
+_LEAST_WEIGHT = 0.15
 
 
 def suggest_categories(known: DataFrame, new: DataFrame) -> DataFrame:
-    """``predicted_category_id`` for each ``product_id`` of ``new``, learned from ``known``.
+    """Add ``predicted_category_id`` to the ``new`` products, learned from the ``known`` ones.
 
-    A product without any known term gets the largest category, and null if there is none.
+    A product without any telling term gets the largest category, and null if there is none.
     """
-    sizes = materialize(known.groupBy("category_id").agg(F.count("*").alias("size")), "categories")
-    largest = F.max_by("category_id", F.struct("size", -F.col("category_id")))
-    ((products, fallback),) = sizes.agg(F.zeroifnull(F.sum("size")), largest).collect()
-    counts = known.select("category_id", _terms()).groupBy("term", "category_id").count()
-    counts = materialize(counts, "term-counts")
-    overall = counts.groupBy("term").agg(F.sum("count").alias("overall"))
+    sizes, counts = together(
+        known.sparkSession,
+        lambda: materialize(known.groupBy("category_id").agg(F.count("*").alias("size"))),
+        lambda: materialize(_terms(known, "category_id").groupBy("term", "category_id").count()),
+    )
+    ((products, pairs, fallback),) = sizes.agg(
+        F.zeroifnull(F.sum("size")), F.zeroifnull(F.sum(_pairs(F.col("size")))), _best(F.col("size"))
+    ).collect()
+    weights = _term_weights(counts, together_by_chance=pairs / max(products * (products - 1), 1))
+    terms = materialize(lookup(_terms(new, "product_id"), weights, "term"), "terms")
 
     # Smoothed this way, a term that a category lacks costs the same whatever the term. So only
-    # the pairs that were seen need rows, and the cost is charged once per term at the end.
-    surprise = F.col("count") * products / (F.col("overall") * _PRIOR_PRODUCTS)
+    # the pairs that were seen need rows, and the cost is charged for all terms at the end.
+    surprise = F.col("count") / F.col("overall") * products / _PRIOR_PRODUCTS
     unseen = F.log(_PRIOR_PRODUCTS / (F.col("size") + _PRIOR_PRODUCTS))
-    terms = materialize(lookup(new.select("product_id", _terms()), overall, "term"), "terms")
     evidence = (
         lookup(terms, counts, "term")
         .groupBy("product_id", "category_id")
-        .agg(exact_sum(F.log1p(surprise)).alias("evidence"))
+        .agg(exact_sum(F.col("weight") * F.log1p(surprise)).alias("evidence"))
     )
-    score = F.log("size") + F.col("evidence") + F.col("terms") * unseen
+    totals = terms.groupBy("product_id").agg(exact_sum(F.col("weight")).alias("weight"))
     best = (
-        lookup(evidence, sizes, "category_id", keys_from=counts)
-        .join(terms.groupBy("product_id").agg(F.count("*").alias("terms")), "product_id")
+        lookup(evidence.join(totals, "product_id"), sizes, "category_id", keys_from=counts)
         .groupBy("product_id")
-        .agg(F.max_by("category_id", F.struct(score, -F.col("category_id"))).alias("best"))
+        .agg(_best(F.log("size") + F.col("evidence") + F.col("weight") * unseen).alias("best"))
     )
     predicted = F.coalesce("best", F.lit(fallback)).alias("predicted_category_id")
     return new.join(best, "product_id", "left").select(*new.columns, predicted)
 
 
-def _terms() -> Column:
+def _terms(products: DataFrame, kept: str) -> DataFrame:
     """One row for each distinct word of the name and of the description, and for the price band."""
     named = F.transform(words("product_name"), lambda word: F.concat(F.lit("name:"), word))
     described = words(F.coalesce("product_description", F.lit("")))
     priced = F.array(F.concat(F.lit("price:"), price_band("price")))
-    return F.explode(F.array_distinct(F.concat(named, described, priced))).alias("term")
+    terms = F.array_distinct(F.concat(named, described, priced))
+    return products.select(kept, F.explode(terms).alias("term"))
+
+
+def _term_weights(counts: DataFrame, together_by_chance: float) -> DataFrame:
+    """Of the pairs of products that share a term and a category, the part that is not chance."""
+    overall = F.sum("count")
+    observed, expected = F.sum(_pairs(F.col("count"))), _pairs(overall) * together_by_chance
+    weight = 1 - (expected + _PRIOR_PAIRS) / (observed + _PRIOR_PAIRS)
+    weights = counts.groupBy("term").agg(overall.alias("overall"), weight.alias("weight"))
+    return weights.where(F.col("weight") >= _LEAST_WEIGHT)
+
+
+def _pairs(count: Column) -> Column:
+    return count.cast("double") * (count - 1)
+
+
+def _best(score: Column) -> Column:
+    return F.max_by("category_id", F.struct(score, -F.col("category_id")))

@@ -1,4 +1,4 @@
-"""The predictions, run on a folder of extracts.
+"""The predictions, run on a folder of extracts, a loaded shop or the warehouse.
 
 Each is made for a time or for products whose outcome the extracts hold, so it can be judged.
 """
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.history.versions import open_versions
+from starloom.inputs import read_tables
 from starloom.model.shop import ORDERS, PRODUCTS, SHIPMENTS, SUPPLIERS
 from starloom.model.star import PRODUCT_VERSIONS
 from starloom.predictions.categories import suggest_categories
@@ -19,7 +20,6 @@ from starloom.predictions.elasticity import price_elasticities
 from starloom.predictions.lateness import late_risk, with_lateness
 from starloom.predictions.recommendations import recommend
 from starloom.reports.sales import with_category
-from starloom.sources.extracts import read_extracts
 
 MID_YEAR = date(2024, 7, 1)
 YEAR_END_SEASON = date(2024, 11, 4)
@@ -27,7 +27,7 @@ YEAR_END_SEASON = date(2024, 11, 4)
 
 def predict_product_category(spark: SparkSession, folder: str) -> DataFrame:
     """Suggest a category for each shop product that is new to the warehouse."""
-    products, versions = read_extracts(spark, folder, PRODUCTS, PRODUCT_VERSIONS)
+    products, versions = read_tables(spark, folder, PRODUCTS, PRODUCT_VERSIONS)
     known = open_versions(versions)
     new = products.join(known, "product_id", "left_anti")
     return suggest_categories(known, new).selectExpr(
@@ -39,24 +39,24 @@ def forecast_category_orders(
     spark: SparkSession, folder: str, first_day: date = YEAR_END_SEASON, weeks: int = 8
 ) -> DataFrame:
     """Forecast each category's weekly orders, and set the actual numbers beside them."""
-    orders = with_category(*read_extracts(spark, folder, ORDERS, PRODUCTS))
+    orders = with_category(*read_tables(spark, folder, ORDERS, PRODUCTS))
     return weekly_forecast(orders, first_day, weeks)
 
 
 def predict_late_shipments(spark: SparkSession, folder: str, cutoff: date = MID_YEAR) -> DataFrame:
     """Score the risk that each order from ``cutoff`` on ships late."""
-    orders = with_lateness(*read_extracts(spark, folder, ORDERS, SHIPMENTS))
-    return late_risk(orders, *read_extracts(spark, folder, PRODUCTS, SUPPLIERS), cutoff)
+    orders = with_lateness(*read_tables(spark, folder, ORDERS, SHIPMENTS))
+    return late_risk(orders, *read_tables(spark, folder, PRODUCTS, SUPPLIERS), cutoff)
 
 
 def recommend_products(
     spark: SparkSession, folder: str, cutoff: date = MID_YEAR, count: int = 10
 ) -> DataFrame:
     """Recommend to each customer products they have not bought, from the orders before ``cutoff``."""
-    orders, products = read_extracts(spark, folder, ORDERS, PRODUCTS)
+    orders, products = read_tables(spark, folder, ORDERS, PRODUCTS)
     return recommend(with_category(orders.where(F.col("order_date") < cutoff), products), count)
 
 
 def price_change_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate from the product history how each category's demand responds to price changes."""
-    return price_elasticities(*read_extracts(spark, folder, ORDERS, PRODUCT_VERSIONS))
+    return price_elasticities(*read_tables(spark, folder, ORDERS, PRODUCT_VERSIONS))

@@ -2,114 +2,63 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.concurrency import for_each
 from starloom.model.table import Field, Table
-from starloom.operators.frames import any_of, union_all
-from starloom.operators.joins import lookup, within_range_of
-from starloom.sources.store import Run, Store
+from starloom.operators.frames import union_all
+from starloom.operators.joins import lookup
 
 
-class ConstraintError(ValueError):
-    """A run wrote rows that break their table's rules, and was not published."""
-
-    def __init__(self, findings: list[Row]) -> None:
-        self.findings = findings
-        super().__init__(
-            "; ".join(
-                f"{found.table_name}.{found.column_name}: {found.rule} in {found.cases} cases, "
-                f"such as row {found.example_id}"
-                for found in findings
-            )
-        )
-
-
-@contextmanager
-def checked_run(store: Store) -> Iterator[Run]:
-    """A run that is published only if the rows it wrote keep every rule.
-
-    Only those rows are checked, so the cost follows the size of the load and not of the store.
-    Foreign keys to tables that the store does not hold cannot be checked.
-    """
-    with store.run() as run:
-        yield run
-        keyed = [table for table in run.written if table.key]
-        per_table = for_each(run.spark, lambda table: _findings(run, table), keyed)
-        if any(per_table):
-            raise ConstraintError([found for findings in per_table for found in findings])
-
-
-def violations(
-    table: Table, rows: DataFrame, parents: Mapping[str, DataFrame], among: DataFrame | None = None
-) -> DataFrame:
+def violations(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """One row per broken rule: ``table_name``, ``row_id``, ``column_name`` and ``rule``.
 
-    ``parents`` holds the tables referred to, by name. Keys must be unique ``among`` the given
-    rows, which include ``rows``.
+    The rules are 'missing', 'too_long', 'repeated_key' and 'no_parent'. ``parents`` holds the
+    tables referred to, by name; references to any other table are not checked.
     """
-    repeated = (rows if among is None else among).groupBy(table.key).count().where("count > 1")
+    repeated = rows.groupBy(table.key).count().where("count > 1")
     found = [
-        _broken_values(table, rows),
-        repeated.select(table.key, *_rule(table.key, "repeated_key")),
-        *[
-            orphans(table, rows, field, parents[field.references]).select(
-                table.key, *_rule(field.name, "no_parent")
-            )
-            for field in table.foreign_keys
-            if field.references in parents
-        ],
+        broken_values(table, rows),
+        repeated.selectExpr(table.key, *_rule(table.key, "repeated_key")),
     ]
-    return union_all(found).select(
-        F.lit(table.name).alias("table_name"),
-        F.col(table.key).alias("row_id"),
-        "column_name",
-        "rule",
+    for field in table.foreign_keys:
+        if field.references in parents:
+            unmatched = orphans(table, rows, field, parents[field.references])
+            found.append(unmatched.selectExpr(table.key, *_rule(field.name, "no_parent")))
+    return union_all(found).selectExpr(
+        f"'{table.name}' AS table_name", f"{table.key} AS row_id", "column_name", "rule"
     )
 
 
-def orphans(table: Table, rows: DataFrame, field: Field, parent: DataFrame) -> DataFrame:
-    """The key and ``field`` of the rows whose non-null ``field`` finds no row of ``parent``."""
-    children = rows.select(table.key, field.name).where(F.col(field.name).isNotNull())
-    known = parent.select(F.col(field.parent_column or field.name).alias(field.name))
-    if (field.parent_column or field.name) != parent.columns[0]:
-        known = known.distinct()
-    return lookup(children, known, field.name, "left_anti")
+def summarise(found: DataFrame) -> DataFrame:
+    """The number of :func:`violations` per column and rule, each with one row as an example."""
+    return found.groupBy("table_name", "column_name", "rule").agg(
+        F.count("*").alias("cases"), F.min("row_id").alias("example_id")
+    )
 
 
-def _broken_values(table: Table, rows: DataFrame) -> DataFrame:
-    broken = {}
-    for field in table.fields:
-        value = F.col(field.name)
-        if field.required:
-            broken[field.name, "missing"] = value.isNull()
-        if field.length:
-            broken[field.name, "too_long"] = F.length(value) > field.length
-        if field.serial:
-            broken[field.name, "not_positive"] = value <= 0
-    listed = [F.when(holds, F.struct(*_rule(*names))) for names, holds in broken.items()]
-    return rows.where(any_of(broken.values())).select(
-        table.key, F.inline(F.array_compact(F.array(listed)))
+def broken_values(table: Table, rows: DataFrame) -> DataFrame:
+    """The key, ``column_name`` and ``rule`` of each value that is missing or too long."""
+    broken = {(f.name, "missing"): f"{f.name} IS NULL" for f in table.fields if f.required}
+    broken |= {
+        (f.name, "too_long"): f"length({f.name}) > {f.length}" for f in table.fields if f.length
+    }
+    listed = [f"IF({holds}, ({', '.join(_rule(*rule))}), NULL)" for rule, holds in broken.items()]
+    return rows.where(" OR ".join(broken.values())).selectExpr(
+        table.key, f"inline(array_compact(array({', '.join(listed)})))"
     )
 
 
-def _rule(column_name: str, rule: str) -> tuple[Column, Column]:
-    return F.lit(column_name).alias("column_name"), F.lit(rule).alias("rule")
+def orphans(table: Table, rows: DataFrame, field: Field, parent: DataFrame) -> DataFrame:
+    """The key and ``field`` of the rows whose non-null ``field`` finds no row of ``parent``."""
+    children = rows.select(table.key, field.name).dropna(subset=field.name)
+    known = parent.select(F.col(field.parent_key).alias(field.name))
+    if field.parent_key != parent.columns[0]:
+        known = known.distinct()
+    return lookup(children, known, field.name, "left_anti")
 
 
-def _findings(run: Run, table: Table) -> list[Row]:
-    """At most one row per column and rule."""
-    added = run.added(table)
-    held = {field.references for field in table.foreign_keys}.intersection(run.table_names)
-    parents = {name: run.read_named(name) for name in held}
-    neighbours = within_range_of(run.read(table).select(table.key), added, table.key)
-    return (
-        violations(table, added, parents, among=neighbours)
-        .groupBy("table_name", "column_name", "rule")
-        .agg(F.count("*").alias("cases"), F.min("row_id").alias("example_id"))
-        .collect()
-    )
+def _rule(column_name: str, rule: str) -> tuple[str, str]:
+    return f"'{column_name}' AS column_name", f"'{rule}' AS rule"

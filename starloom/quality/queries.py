@@ -1,4 +1,4 @@
-"""The checks, run on a folder of extracts."""
+"""The checks, run on a folder of extracts, a loaded shop or the warehouse."""
 
 from __future__ import annotations
 
@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.concurrency import for_each
+from starloom.inputs import open_source, read_tables
 from starloom.model import shop, star
 from starloom.model.table import Table
 from starloom.operators.frames import union_all
 from starloom.quality import shop_checks
-from starloom.sources.extracts import Extracts, read_extracts
+from starloom.quality.constraints import summarise, violations
+from starloom.sources.extracts import Extracts
 
 
 def check_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The names, emails and contacts that are not unique in the shop, though loads match on them."""
-    source = Extracts(spark, folder)
+    source = open_source(spark, folder)
     tables = [table for table in shop.TABLES if table.natural_key]
     return _per_table(
         spark, tables, lambda table: shop_checks.repeated_natural_keys(table, source.read(table))
@@ -26,7 +28,7 @@ def check_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_fact_grain(spark: SparkSession, folder: str) -> DataFrame:
     """The orders, shipments and inventory rows that were entered twice under different ids."""
-    source = Extracts(spark, folder)
+    source = open_source(spark, folder)
     tables = [shop.ORDERS, shop.SHIPMENTS, shop.INVENTORY]
     return _per_table(
         spark, tables, lambda table: shop_checks.twice_entered(table, source.read(table))
@@ -35,20 +37,28 @@ def check_fact_grain(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The shop rows that point to a row that does not exist."""
-    source = Extracts(spark, folder)
+    source = open_source(spark, folder)
     tables = [table for table in shop.TABLES if table.foreign_keys]
     return _per_table(spark, tables, lambda table: shop_checks.broken_references(source, table))
 
 
+def check_table_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the shop's rows break each declared key, required column, length and reference."""
+    source = open_source(spark, folder)
+    rows = {table.name: source.read(table) for table in shop.TABLES}
+    found = for_each(spark, lambda table: violations(table, rows[table.name], rows), shop.TABLES)
+    return summarise(union_all(found))
+
+
 def check_stock_against_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The products whose stock figure disagrees with the sum of their inventory rows."""
-    products, inventory = read_extracts(spark, folder, shop.PRODUCTS, shop.INVENTORY)
+    products, inventory = read_tables(spark, folder, shop.PRODUCTS, shop.INVENTORY)
     return shop_checks.stock_differences(products, inventory)
 
 
 def reconcile_products(spark: SparkSession, folder: str) -> DataFrame:
     """Where the warehouse's current products have drifted from the shop's."""
-    products, versions = read_extracts(spark, folder, shop.PRODUCTS, star.PRODUCT_VERSIONS)
+    products, versions = read_tables(spark, folder, shop.PRODUCTS, star.PRODUCT_VERSIONS)
     return shop_checks.product_drift(products, versions)
 
 

@@ -1,9 +1,10 @@
-"""The reports, run on a folder of extracts."""
+"""The reports, run on a folder of extracts, a loaded shop or the warehouse."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.inputs import open_source, read_tables
 from starloom.model.shop import (
     CATEGORIES,
     CUSTOMERS,
@@ -16,71 +17,71 @@ from starloom.model.shop import (
 from starloom.model.star import PRODUCT_VERSIONS
 from starloom.reports import baskets, customers, sales, shipping, stock
 from starloom.reports.order_details import publish_order_details
-from starloom.sources.extracts import TAKEN_AT, Extracts, read_extracts
+from starloom.sources.extracts import TAKEN_AT
 from starloom.sources.store import Store
 
 
 def star_order_details(spark: SparkSession, folder: str) -> DataFrame:
     """Publish one wide row per order, with customer, product, category, supplier and calendar."""
-    return publish_order_details(Extracts(spark, folder), Store.fresh(spark, "reports"))
+    return publish_order_details(open_source(spark, folder), Store.fresh(spark, "reports"))
 
 
 def revenue_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and buyers by category, year and quarter, with subtotals and a total."""
-    return sales.revenue_by_level(*read_extracts(spark, folder, ORDERS, PRODUCTS, CATEGORIES))
+    return sales.revenue_by_level(*read_tables(spark, folder, ORDERS, PRODUCTS, CATEGORIES))
 
 
 def top_products_per_category(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
     """Each category's best-selling products per year."""
-    return sales.best_sellers(*read_extracts(spark, folder, ORDERS, PRODUCTS), count)
+    return sales.best_sellers(*read_tables(spark, folder, ORDERS, PRODUCTS), count)
 
 
 def weekly_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each category's weekly revenue, against the week before and over four weeks."""
-    return sales.weekly_trend(*read_extracts(spark, folder, ORDERS, PRODUCTS))
+    return sales.weekly_trend(*read_tables(spark, folder, ORDERS, PRODUCTS))
 
 
 def approx_distinct_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of each category's distinct buyers, by month and over all time."""
-    return sales.estimated_buyers(*read_extracts(spark, folder, ORDERS, PRODUCTS))
+    return sales.estimated_buyers(*read_tables(spark, folder, ORDERS, PRODUCTS))
 
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of the median and upper quantiles of order amounts per category and year."""
-    return sales.estimated_amount_quantiles(*read_extracts(spark, folder, ORDERS, PRODUCTS))
+    return sales.estimated_amount_quantiles(*read_tables(spark, folder, ORDERS, PRODUCTS))
 
 
 def customer_value(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's recency, frequency and spend, and their rank by spend."""
-    return customers.value_summary(*read_extracts(spark, folder, CUSTOMERS, ORDERS), TAKEN_AT.date())
+    return customers.value_summary(*read_tables(spark, folder, CUSTOMERS, ORDERS), TAKEN_AT.date())
 
 
 def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     """How many of each month's new customers buy again in later months, and for how much."""
-    return customers.cohorts(*read_extracts(spark, folder, ORDERS))
+    return customers.cohorts(*read_tables(spark, folder, ORDERS))
 
 
 def order_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
     """How far every order's shipping has come, and how long it took."""
-    return shipping.fulfilment(*read_extracts(spark, folder, ORDERS, SHIPMENTS))
+    return shipping.fulfilment(*read_tables(spark, folder, ORDERS, SHIPMENTS))
 
 
 def supplier_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     """How fast the orders for each supplier's products are shipped."""
-    return shipping.lead_times(*read_extracts(spark, folder, ORDERS, SHIPMENTS, PRODUCTS, SUPPLIERS))
+    return shipping.lead_times(*read_tables(spark, folder, ORDERS, SHIPMENTS, PRODUCTS, SUPPLIERS))
 
 
 def inventory_valuation(spark: SparkSession, folder: str) -> DataFrame:
     """The value of the stock per location and category, at the warehouse's current prices."""
-    return stock.valuation(*read_extracts(spark, folder, INVENTORY, PRODUCT_VERSIONS))
+    return stock.valuation(*read_tables(spark, folder, INVENTORY, PRODUCT_VERSIONS))
 
 
 def stock_cover(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
     """How many days each selling product's stock will last at its recent pace."""
-    tables = read_extracts(spark, folder, PRODUCTS, INVENTORY, ORDERS)
+    tables = read_tables(spark, folder, PRODUCTS, INVENTORY, ORDERS)
     return stock.cover(*tables, TAKEN_AT.date(), days)
 
 
 def products_bought_together(spark: SparkSession, folder: str, min_baskets: int = 3) -> DataFrame:
     """The pairs of products ordered on the same day, and how much more often than by chance."""
-    return baskets.frequent_pairs(*read_extracts(spark, folder, ORDERS), min_baskets)
+    return baskets.frequent_pairs(*read_tables(spark, folder, ORDERS), min_baskets)

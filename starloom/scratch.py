@@ -12,7 +12,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.files import Files
-from starloom.operators.frames import is_small
+from starloom.operators.sizes import is_small
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 

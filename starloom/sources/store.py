@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.files import Files
 from starloom.model.table import Table
-from starloom.operators.frames import is_small
 from starloom.operators.joins import within_range_of
+from starloom.operators.sizes import is_small
 from starloom.scratch import new_folder, scratch_scope
 
 # Compaction merges the files below this size.
@@ -99,9 +99,10 @@ class Run(Release):
         super().__init__(store, number, document)
         self.written: dict[Table, list[str]] = {}
         self._files = store.files
+        self._made: list[str] = []
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table and return them as stored."""
+        """Add ``rows`` to the table and return them as stored. Adding none changes nothing."""
         return self._write(table, rows, self._contents(table))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -128,7 +129,7 @@ class Run(Release):
             touched = self._contents(table).parts
         else:
             placed = within_range_of(stored.select(key, "_metadata.file_path"), keys, key)
-            holding = placed.join(keys, key, "left_semi").select("file_path").distinct()
+            holding = placed.join(keys.distinct(), key, "left_semi").select("file_path").distinct()
             touched = [_relative(row.file_path) for row in holding.collect()]
         rows = change(self._take_out(table, touched))
         self.append(table, rows if is_small(rows) else rows.orderBy(key))
@@ -144,6 +145,9 @@ class Run(Release):
         """The table's rows that this run wrote."""
         return self._scan(table, self._parts_in(table, self.written.get(table, [])))
 
+    def wrote_all_of(self, name: str) -> bool:
+        return set(self._paths(self._tables[name].parts)) <= set(self._made)
+
     def last_keys(self, table: Table) -> dict[str, int]:
         """The highest value of each serial column, at least 0. No folder is scanned twice."""
         contents = self._contents(table)
@@ -157,13 +161,19 @@ class Run(Release):
 
     def _write(self, table: Table, rows: DataFrame, contents: _Contents) -> DataFrame:
         folder = f"{table.name}/{uuid.uuid4().hex}"
+        (path,) = self._paths([folder])
+        self._made.append(path)
+        table.conform(rows).write.parquet(path)
+        stored = self._scan(table, [folder])
+        if contents.parts and stored.isEmpty():
+            self._files.remove(path)
+            return table.empty(self.spark)
         self.written.setdefault(table, []).append(folder)
-        table.conform(rows).write.parquet(f"{self._location}/{folder}")
         contents.parts.append(folder)
         if table.serials:
             contents.unscanned.append(folder)
         self._tables[table.name] = contents
-        return self._scan(table, [folder])
+        return stored
 
     def _take_out(self, table: Table, parts: Collection[str]) -> DataFrame:
         """Leave the given parts out of this release, and return their rows."""
@@ -178,21 +188,25 @@ class Run(Release):
         return [part for part in self._contents(table).parts if {part, dirname(part)} & chosen]
 
     def _data_files(self, parts: Collection[str]) -> dict[str, int]:
-        sizes = {}
-        for path in self._paths(parts):
-            sizes |= self._files.sizes(path if path.endswith(".parquet") else f"{path}/*.parquet")
-        return {_relative(path): size for path, size in sizes.items()}
+        if not parts:
+            return {}
+        listing = self.spark.read.load(self._paths(parts), "binaryFile").select("path", "length")
+        return {_relative(path): size for path, size in listing.collect()}
+
+    def _visible_state(self) -> tuple[dict, dict]:
+        return dict(self.marks), {name: list(held.parts) for name, held in self._tables.items()}
 
     def _discard(self) -> None:
-        for folders in self.written.values():
-            for path in self._paths(folders):
-                self._files.remove(path)
+        for path in self._made:
+            self._files.remove(path)
 
     def _publish(self, target: str) -> None:
         tables = {name: asdict(contents) for name, contents in self._tables.items()}
         draft = f"{target}.{uuid.uuid4().hex}.draft"
+        self._made.append(draft)
         self._files.write_text(draft, json.dumps({"marks": self.marks, "tables": tables}))
         if not self._files.rename(draft, target):
+            self._discard()
             raise ConcurrentRunError(f"{target} was published by another run")
 
 
@@ -224,15 +238,15 @@ class Store:
         Staging and other intermediate tables of the block are dropped either way.
         """
         latest = self._latest_number()
-        before = self._document(latest)
-        run = Run(self, latest + 1, before)
+        run = Run(self, latest + 1, self._document(latest))
+        before = run._visible_state()
         try:
             with scratch_scope(self.spark):
                 yield run
         except BaseException:
             run._discard()
             raise
-        if run.written or run.marks != before["marks"]:
+        if run._visible_state() != before:
             run._publish(self._release_path(run.number))
 
     def _latest_number(self) -> int:

@@ -7,6 +7,7 @@ number or date is invalid. Otherwise it is rejected as a whole, with every probl
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,8 @@ from starloom.functions.parsing import parse_date, parse_int, parse_money
 from starloom.functions.text import cut, trimmed
 from starloom.model.feeds import Feed
 from starloom.model.table import MONEY, Field
-from starloom.operators.frames import any_of, computed_once, spread
+from starloom.operators.frames import any_of, computed_once
+from starloom.operators.sizes import spread
 from starloom.scratch import materialize
 from starloom.sources.csv import MALFORMED, in_file_order, malformation, with_line_numbers
 from starloom.sources.store import Run
@@ -92,14 +94,14 @@ def loadable(records: DataFrame, feed: Feed) -> DataFrame:
     return accepted(judge(records, feed))
 
 
-def stage(records: DataFrame, feed: Feed) -> Staged:
+def stage(records: DataFrame, feed: Feed, without: Sequence[str] = ()) -> Staged:
     """Judge the records into a staging table, so that the many tables of a load parse them once.
 
-    Records that come straight from CSV files have no ``line_no`` yet. Only the rejected ones are
-    given theirs.
+    ``without`` names optional text fields that the load has no use for. Of records that come
+    straight from CSV files, only the rejected ones are given their ``line_no``.
     """
     dealt = spread(in_file_order(records), "file_name", "line_no")
-    judged = materialize(judge(dealt, feed), f"{feed.name}-staging")
+    judged = materialize(judge(dealt, feed).drop(*without), f"{feed.name}-staging")
     if MALFORMED not in records.columns:
         return Staged(accepted(judged), rejected(judged, feed))
     return Staged(accepted(judged).drop("line_no"), rejected(with_line_numbers(judged), feed))

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starloom.functions.text import trimmed
 from starloom.model.feeds import Feed
-from starloom.operators.frames import shuffle_partitions, small_frame, union_all
+from starloom.operators.frames import small_frame, union_all
+from starloom.operators.sizes import shuffle_partitions
 from starloom.staging.cleaning import cleaned_text
 
 # A frequent-items sketch with n counters is off by at most 3.5 / n of the rows.

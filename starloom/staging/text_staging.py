@@ -17,7 +17,8 @@ from starloom.sources.store import Store
 
 def read_trimmed(delivery: Delivery, columns: Sequence[str]) -> DataFrame:
     """The records' fields without outer spaces. A record of the wrong width fails the read."""
-    complaint = F.concat_ws(": ", F.lit("Malformed CSV record"), "file_name", MALFORMED)
+    # Naming all columns keeps Spark from pruning any, in which case it would not count the fields.
+    complaint = F.concat_ws(", ", F.lit("Malformed CSV record"), "file_name", *columns)
     sound = F.assert_true(F.col(MALFORMED).isNull(), complaint).isNull()
     return delivery.scan(columns).where(sound).select([trimmed(c).alias(c) for c in columns])
 

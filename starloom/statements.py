@@ -9,16 +9,20 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_INCLUDE = re.compile(r"\{\{ (\w+/\w+) \}\}")
+_PACKAGE = Path(__file__).parent
+_INCLUDE = re.compile(r"\{\{ (\w+)/(\w+) \}\}")
 
 
-def statement(name: str) -> str:
-    """The statement ``<package>/<name>``, such as ``reports/revenue_rollup``."""
-    package, stem = name.split("/")
-    return read_statement(Path(__file__).parent / package / "sql" / f"{stem}.sql")
+def statements() -> dict[str, str]:
+    """All statements, named for what they compute."""
+    return {path.stem: read_statement(path) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
 
 
 def read_statement(path: Path) -> str:
     """A SQL file, with each ``{{ package/name }}`` replaced by that statement as a subquery."""
-    text = path.read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda included: f"(\n{statement(included[1])})", text)
+
+    def subquery(included: re.Match) -> str:
+        package, name = included.groups()
+        return "(\n" + read_statement(_PACKAGE / package / "sql" / f"{name}.sql") + ")"
+
+    return _INCLUDE.sub(subquery, path.read_text(encoding="utf-8"))

@@ -34,7 +34,7 @@ def ingest_sales(records: DataFrame, store: Store, interval: str | None = None)
 
 
 def _ingest(run: Run, batch: DataFrame) -> None:
-    staged = stage(batch, SALES)
+    staged = stage(batch, SALES, without=["category_description", "product_description"])
     orders = (
         staged.accepted.withColumnRenamed("order_total_amount", "total_amount")
         .groupBy(_ORDER)
