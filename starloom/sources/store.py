@@ -111,6 +111,8 @@ class Run(Release):
 
     def upsert(self, table: Table, rows: DataFrame, key: str) -> None:
         """Add ``rows`` in the place of the stored rows with the same unique ``key``."""
+        if self.holds(table) and rows.isEmpty():
+            return
         keys, rows = rows.select(key), table.conform(rows)
         self.rewrite(table, keys, lambda held: held.join(keys, key, "left_anti").unionByName(rows))
 

@@ -44,28 +44,17 @@ def judge(records: DataFrame, feed: Feed) -> DataFrame:
     the struct ``raw``. Naming the problems is left to :func:`rejected`, which sees only those few.
     """
     malformed = [MALFORMED] if MALFORMED in records.columns else []
-    texts = records.select(
-        "file_name",
-        "line_no",
-        F.struct(*feed.columns, *malformed).alias("raw"),
-        *[trimmed(name).alias(name) for name in feed.columns],
-    )
-    parsed = {
-        field.name: _PARSERS[field.type](F.col(field.name))
-        for field in feed.fields
-        if field.type in _PARSERS
-    }
-    shortened = {
-        field.name: cut(F.col(field.name), field.length) for field in feed.fields if field.length
-    }
+    parsers = {f"_{f.name}": _PARSERS[f.type] for f in feed.fields if f.type in _PARSERS}
+    texts = records.withColumns({f"_{name}": trimmed(name) for name in feed.columns})
+    typed = computed_once(texts, {name: parse(F.col(name)) for name, parse in parsers.items()})
+    fields = [cut(F.col(f"_{f.name}"), f.length).alias(f.name) for f in feed.fields]
     unfit = any_of(map(_fails, _checked_fields(feed)))
     if malformed:
         unfit |= F.isnotnull(f"raw.{MALFORMED}")
     return (
-        computed_once(texts, parsed)
+        typed.select("file_name", "line_no", *fields, F.struct(feed.columns + malformed).alias("raw"))
         .withColumn("rejected", unfit)
-        .withColumns({**shortened, "raw": F.when(F.col("rejected"), F.col("raw"))})
-        .select(*feed.as_typed.columns, "rejected", "raw")
+        .withColumn("raw", F.when(F.col("rejected"), F.col("raw")))
     )
 
 

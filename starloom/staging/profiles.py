@@ -144,8 +144,8 @@ def dominant_values(
         records.select(lane.alias("lane"), *[cleaned_text(feed.field(name)) for name in columns])
         .groupBy("lane")
         .agg(F.count("*").alias("rows"), *sketches("approx_top_k_accumulate"))
+        .groupBy(F.lit(feed.name))
         .agg(F.sum("rows").alias("rows"), *sketches("approx_top_k_combine"))
-        .where(F.col("rows") > 0)
         .select("rows", *sketches("approx_top_k_estimate"))
         .unpivot("rows", list(columns), "column_name", "frequent")
         .select("rows", "column_name", F.inline("frequent"))
