@@ -218,7 +218,8 @@ def _parser() -> ArgumentParser:
         options.set_defaults(command=command)
         for argument in arguments:
             options.add_argument(argument, **_ARGUMENTS[argument])
-    commands.add_parser("list", help="List the queries that 'run' takes.").set_defaults(command=None)
+    listing = commands.add_parser("list", help="List the queries that 'run' takes.")
+    listing.set_defaults(command=None)
     return parser
 
 

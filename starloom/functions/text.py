@@ -49,9 +49,9 @@ def phone_key(value: Column | str) -> Column:
 
 
 def folded(value: Column | str) -> Column:
-    """Only the letters and digits, in lower case and without accents; null if there are none."""
+    """Only the letters and digits, in lower case and without accents."""
     plain = F.translate(F.lower(value), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
-    return F.nullif(F.regexp_replace(plain, r"[^\p{L}\p{N}]", ""), F.lit(""))
+    return F.regexp_replace(plain, r"[^\p{L}\p{N}]", "")
 
 
 def words(value: Column | str) -> Column:

@@ -30,6 +30,7 @@ from starloom.sources.store import Release, Run, Store
 APPLIED_UPDATES = Table("applied_updates", (Field("update_id", "bigint", required=True),))
 
 _UPDATED = ("category_id", "supplier_id", "product_description", "price")
+_SET_WHEN_OPENED = ("product_scd_id", "start_date", "origin", "origin_id")
 _VERSION = [name for name in DIM_PRODUCT.columns if name not in ("product_id", "product_scd_id")]
 
 
@@ -142,7 +143,7 @@ def _continued(current: DataFrame, updates: DataFrame) -> DataFrame:
         .drop("start_date")
         .join(_packed(touched), "product_id")
         .withColumn("end_date", F.expr("IF(current_flag, stored.end_date, end_date)"))
-        .select("*", *[f"stored.{c}" for c in ("product_scd_id", "start_date", "origin", "origin_id")])
+        .select("*", *[f"stored.{name}" for name in _SET_WHEN_OPENED])
     )
     return union_all([opened, carried_on]).select(DIM_PRODUCT.columns)
 
@@ -159,7 +160,8 @@ def _revised(proposals: DataFrame, *, null_safe: bool) -> DataFrame:
     """
     stored, proposed = F.col("stored"), F.struct(*ATTRIBUTES)
     versioned = stored.isNull() | needs_version(stored, proposed, null_safe=null_safe)
-    closed = stored.withField("end_date", F.col("change_ts")).withField("current_flag", F.lit(False))
+    closed = stored.withField("end_date", F.col("change_ts"))
+    closed = closed.withField("current_flag", F.lit(False))
     overwritten = stored
     for name in ATTRIBUTES:
         overwritten = overwritten.withField(name, F.col(name))

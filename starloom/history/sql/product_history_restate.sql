@@ -9,7 +9,8 @@ WITH states AS (
 counted AS (
     SELECT *
     FROM states
-    QUALIFY row_number() OVER (PARTITION BY product_id, start_date ORDER BY weight DESC, id DESC) = 1
+    WINDOW rivals AS (PARTITION BY product_id, start_date ORDER BY weight DESC, id DESC)
+    QUALIFY row_number() OVER rivals = 1
 ),
 changes AS (
     SELECT *

@@ -33,7 +33,7 @@ def needs_version(old: Column, new: Column, *, null_safe: bool = False) -> Colum
     A description that appears or vanishes counts as a change only with ``null_safe``.
     """
     before, after = old["product_description"], new["product_description"]
-    described = ~before.eqNullSafe(after) if null_safe else F.coalesce(before != after, F.lit(False))
+    described = ~before.eqNullSafe(after) if null_safe else (before != after).eqNullSafe(True)
     return (old["price"] != new["price"]) | described
 
 

@@ -1,4 +1,4 @@
-"""Let reports, checks and models read a folder of extracts, a loaded shop or the warehouse alike."""
+"""Let reports, checks and models read extracts, a loaded shop or the warehouse alike."""
 
 from __future__ import annotations
 

@@ -1,9 +1,9 @@
 """One best record per person, from the customers of the party feed and of the shop.
 
 Two records are the same person if they share an email, a phone or an address *and* bear the same
-name, give or take one slip of the keyboard. With a shared email the first name is enough, since
-surnames change. Links chain, so a person is followed through a move, then a new email, then a new
-phone. The name keeps apart people who merely share a household or a placeholder.
+name, give or take one slip of the keyboard. Surnames change, so with the same email and a second
+shared detail the first name is enough. Links chain, so a person is followed through a move, then a
+new email, then a new phone. The name keeps apart those who share a household or a placeholder.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from starloom.scratch import materialize
 # In a shorter name, one letter more or less makes another name rather than a misspelling.
 _SHORTEST_MISSPELT_NAME = 5
 
+_CONTACT = ["kind", "contact"]
+
 
 def resolve_people(parties: DataFrame, customers: DataFrame) -> DataFrame:
     """The distinct customer records of typed party records and shop rows, with their ``person_id``.
@@ -31,12 +33,9 @@ def resolve_people(parties: DataFrame, customers: DataFrame) -> DataFrame:
     from_feed = parties.groupBy(*CUSTOMER_FIELDS).agg(
         F.count("*").alias("feed_rows"), F.max(F.struct("file_name", "line_no")).alias("last_seen")
     )
-    records = (
-        union_all([from_feed, customers])
-        .withColumn("record_id", key_offset(["customer_id", "last_seen"]))
-        .withColumns({name: trimmed(F.regexp_replace(name, r"\s+", " ")) for name in CUSTOMER_FIELDS})
-    )
-    records = materialize(records, "customer-records")
+    tidied = {name: trimmed(F.regexp_replace(name, r"\s+", " ")) for name in CUSTOMER_FIELDS}
+    keyed = {"record_id": key_offset(["customer_id", "last_seen"])}
+    records = materialize(union_all([from_feed, customers]).withColumns(tidied | keyed), "records")
     people = with_group_id(records, "record_id", _links(records))
     return materialize(people.withColumnRenamed("group_id", "person_id"), "people")
 
@@ -72,28 +71,34 @@ def _links(records: DataFrame) -> DataFrame:
     """Every rule is an equality of derived values, so no two records are ever compared."""
     comparable = records.select(
         "record_id",
-        F.coalesce(folded("first_name"), F.lit("")).alias("given"),
-        F.coalesce(folded("last_name"), F.lit("")).alias("family"),
+        folded("first_name").alias("given"),
+        folded("last_name").alias("family"),
         F.lower("email").alias("email"),
         phone_key("phone").alias("phone"),
         folded("address").alias("address"),
     )
-    reached = (
-        materialize(comparable, "contacts")
-        .unpivot(["record_id", "given", "family"], None, "kind", "contact")
-        .dropna()
-        .withColumn("family", F.when(F.col("kind") == "email", "").otherwise(F.col("family")))
-    )
+    comparable = materialize(comparable, "comparable")
+    reached = comparable.unpivot(["record_id", "given", "family"], None, *_CONTACT)
+    reached = reached.where("contact <> ''")
+    renamed = comparable.unpivot(["record_id", "given", "email"], ["phone", "address"], *_CONTACT)
+    rules = (reached, renamed.where("contact <> ''"), _with_slips(reached))
+    return union_all(links_by_value(values, "record_id") for values in rules)
+
+
+def _with_slips(reached: DataFrame) -> DataFrame:
+    """For the contacts that come with several names, each name with one slip in either part."""
     name = F.xxhash64("given", "family")
-    disputed = reached.groupBy("kind", "contact").agg((F.min(name) < F.max(name)).alias("varies"))
+    disputed = reached.groupBy(_CONTACT).agg((F.min(name) < F.max(name)).alias("varies"))
     slips = F.concat(
         F.transform(_slips("given"), lambda given: F.concat_ws(" ", given, "family")),
         F.transform(_slips("family"), lambda family: F.concat_ws(" ", "given", family)),
     )
-    misspelt = lookup(reached, disputed.where("varies"), ["kind", "contact"], "left_semi").select(
-        "record_id", "kind", "contact", F.explode(slips)
+    spellings = (
+        lookup(reached, disputed.where("varies"), _CONTACT, "left_semi")
+        .groupBy(*_CONTACT, "given", "family")
+        .agg(F.min("record_id").alias("record_id"))
     )
-    return links_by_value(reached, "record_id").union(links_by_value(misspelt, "record_id"))
+    return materialize(spellings.select("record_id", F.explode(slips), *_CONTACT), "spellings")
 
 
 def _slips(name: str) -> Column:

@@ -33,7 +33,9 @@ def near_duplicates(products: DataFrame, threshold: float) -> DataFrame:
     name = single_spaced(ascii_lower("product_name"))
     named = products.select("product_id", name.alias("text")).where(F.length("text") >= GRAM_LENGTH)
     named = materialize_if_large(named, "names")
-    names = named.groupBy("text").agg(F.min("product_id").alias("id"), F.count("*").alias("bearers"))
+    names = named.groupBy("text").agg(
+        F.min("product_id").alias("id"), F.count("*").alias("bearers")
+    )
     repeated = names.where("bearers > 1").select("text", "text", F.lit(1.0))
     pairs = similar_pairs(names, threshold).select("text_a", "text_b", "similarity").union(repeated)
     with_first = blocked_join(named.toDF("one", "text_a"), pairs, "text_a")

@@ -24,7 +24,7 @@ def near_duplicate_products(spark: SparkSession, folder: str, threshold: float =
 
 
 def supplier_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The supplier rows that are one firm, linked by name or contact through any number of steps."""
+    """The supplier rows that are one firm, linked by a chain of shared names or contacts."""
     return supplier_groups(*read_tables(spark, folder, SUPPLIERS))
 
 

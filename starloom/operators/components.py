@@ -81,7 +81,7 @@ def _leader_election(links_at_once: int) -> Callable[[Iterator], Iterator]:
     """The task's part. It is a closure, so that it reaches workers that lack this package."""
 
     def elect(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        a, b, priority_a, priority_b = (c.to_numpy() for c in pa.Table.from_batches(batches).columns)
+        a, b, priority_a, priority_b = map(np.asarray, pa.Table.from_batches(batches).columns)
         # The hash of a single bigint has no collisions, so this numbers the nodes by priority.
         _, first, ends = np.unique(
             np.concatenate([priority_a, priority_b]), return_index=True, return_inverse=True

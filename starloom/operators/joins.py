@@ -67,13 +67,15 @@ def blocked_join(
     The matches of a large key are computed block by block in different tasks. The input is then
     small next to the output, so the number of tasks is fixed rather than left to its size.
     """
-    keys = _as_list(on)
-    hot = hot_keys(left, keys, BLOCK_ROWS)
-    if not hot:
-        return _join(left, right, keys, "inner", where)
-    tasks, blocks = shuffle_partitions(left.sparkSession), [*keys, "_salt"]
-    left, right = (side.repartition(tasks, *blocks) for side in _salted(left, right, keys, hot))
-    return _join(left, right.hint("merge"), blocks, "inner", where).drop("_salt")
+    keys, tasks = _as_list(on), shuffle_partitions(left.sparkSession)
+    if is_small(right):
+        dealt = left.repartition(tasks, *left.columns)
+        return _join(dealt, F.broadcast(right), keys, "inner", where)
+    if hot := hot_keys(left, keys, BLOCK_ROWS):
+        left, right = _salted(left, right, keys, hot)
+        keys = [*keys, "_salt"]
+    left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+    return _join(left, right.hint("merge"), keys, "inner", where).drop("_salt")
 
 
 def missing_from(rows: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
@@ -134,8 +136,10 @@ def _salted(
         sized = side.withColumn("_hash", hashed).join(listed, "_hash", "left")
         return sized.select(*side.columns, salt.alias("_salt"))
 
-    # The partition id parts rows that are equal in every column.
-    spread = F.pmod(F.hash(*left.columns, F.spark_partition_id()), pieces)
+    # A retried task deals its rows out as before. Two columns tell most rows apart and leave the
+    # others free to be pruned; the partition id parts rows that are equal in both.
+    leading = [name for name in left.columns if name not in keys][:2]
+    spread = F.pmod(F.hash(*leading, F.spark_partition_id()), pieces)
     return (
         with_salt(left, F.when(pieces > 1, spread).otherwise(0)),
         with_salt(right, F.explode(F.sequence(F.lit(0), pieces - 1))),

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 _LEAST_TASK_BYTES = 256 << 10
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def is_small(rows: DataFrame, share: float = 1) -> bool:
+    """Whether ``rows`` is within that ``share`` of ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= max(limit, 0)
+    return _estimated_bytes(rows) <= share * max(limit, 0)
 
 
 def spread(scan: DataFrame, *identity: str) -> DataFrame:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.operators.sizes import is_small, shuffle_partitions
+
 # Session setting: a key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = "spark.starloom.hotKeyRows"
-DEFAULT_HOT_KEY_ROWS = 5_000
 
 # Only the largest keys are spread. Any other holds less than a thousandth of the rows.
 MOST_HOT_KEYS = 1_000
@@ -17,6 +18,9 @@ MOST_HOT_KEYS = 1_000
 # A key right at the threshold is expected to show this many rows in the estimate.
 _ROWS_SEEN_AT_THRESHOLD = 50
 
+# One task gets through this share of the broadcast threshold faster than a job can inspect it.
+_NOT_WORTH_A_LOOK = 0.1
+
 
 def key_hash(keys: Sequence[Column | str]) -> Column:
     return F.xxhash64(*keys)
@@ -29,7 +33,9 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int | None = None)
     or taken for hot by mistake, gives the same results.
     """
     if threshold is None:
-        threshold = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(DEFAULT_HOT_KEY_ROWS)))
+        if is_small(rows, _NOT_WORTH_A_LOOK):
+            return {}
+        threshold = _hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _ROWS_SEEN_AT_THRESHOLD / threshold)
     largest = (
         rows.select(key_hash(keys).alias("hash"))
@@ -41,3 +47,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int | None = None)
         .limit(MOST_HOT_KEYS)
     )
     return {row.hash: row.pieces for row in largest.collect()}
+
+
+def _hot_key_rows(spark: SparkSession) -> int:
+    """By default the threshold rises with the cluster, so that the sample stays small."""
+    return int(spark.conf.get(HOT_KEY_ROWS, None) or max(5_000, 100 * shuffle_partitions(spark)))

@@ -58,7 +58,7 @@ def span_lookup(rows: DataFrame, spans: DataFrame, key: str, day: Column, how: s
         return lookup(rows, spans, key, how, where=covered)
     ((first, last),) = rows.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).collect()
     is_busy = key_hash([key]).isin(busy)
-    days = F.sequence(F.greatest("first_day", F.lit(first)), F.least(F.col("end_day") - 1, F.lit(last)))
+    days = F.expr(f"sequence(greatest(first_day, {first}), least(end_day - 1, {last}))")
     spelled_out = spans.where((F.col("first_day") <= last) & (F.col("end_day") > first)).withColumn(
         "_day", F.explode(F.when(is_busy, days).otherwise(F.lit([0])))
     )

@@ -30,7 +30,9 @@ def append_keyed(run: Run, table: Table, rows: DataFrame, identity: Sequence[str
     return run.append(table, numbered.withColumns(keys))
 
 
-def append_densely_keyed(run: Run, table: Table, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def append_densely_keyed(
+    run: Run, table: Table, rows: DataFrame, order: Sequence[str]
+) -> DataFrame:
     """Like :func:`append_keyed`, but the keys rise by one in ``order``, for one more pass."""
     numbered = with_dense_key(rows, table.key, order, after=run.last_keys(table)[table.key])
     return run.append(table, numbered.withColumn("load_run", F.lit(run.number)))

@@ -32,7 +32,9 @@ def load_csv_once(store: Store, sales_path: str, party_path: str, make_load: Loa
         run.marks[mark] = run.number
 
 
-def load_records(store: Store, sales: DataFrame, parties: DataFrame, make_load: LoadFactory) -> None:
+def load_records(
+    store: Store, sales: DataFrame, parties: DataFrame, make_load: LoadFactory
+) -> None:
     """Load feed records that are at hand as text."""
     with checked_run(store, lengths=True) as run:
         _load(run, sales, parties, make_load)

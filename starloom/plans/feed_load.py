@@ -8,6 +8,7 @@ lowest id, and a lookup never multiplies rows.
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -61,7 +62,7 @@ def add_employees(run: Run, table: Table, parties: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class FeedLoad:
+class FeedLoad(ABC):
     """One run's accepted, typed records, and the steps that turn them into tables.
 
     A subclass names the tables and says how its orders and shipments are stored.
@@ -128,11 +129,13 @@ class FeedLoad:
         """Add what orders refer to, products aside."""
         add_customers(self.run, self.CUSTOMERS, self.parties)
 
+    @abstractmethod
     def add_orders(self, sold: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """Add one order per distinct product, date and amount, and return them as stored."""
 
+    @abstractmethod
     def add_shipments(self, sold: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """Add one shipment per distinct order, date and status, and return them as stored."""
 
     def product_state(self) -> dict[str, Column]:
         """The columns of a new product that the feeds have no field for."""

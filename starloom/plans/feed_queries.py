@@ -7,18 +7,20 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.concurrency import for_each, together
+from starloom.concurrency import together
 from starloom.model import shop, star
-from starloom.model.feeds import FEEDS, PARTIES, SALES
+from starloom.model.feeds import PARTIES, SALES
 from starloom.model.table import Table
 from starloom.operators.joins import lookup
 from starloom.operators.picking import draw_for_each
 from starloom.plans import feed_load
 from starloom.plans.calendar import add_dates, with_date
+from starloom.plans.deliveries import LoadFactory
 from starloom.plans.feed_load import DEFAULT_SEED, FeedLoad
 from starloom.plans.inspection import control_totals, with_parents
 from starloom.plans.shop_load import ShopLoad, starter_orders
@@ -30,6 +32,10 @@ from starloom.sources.store import Run, Store
 from starloom.staging.cleaning import stage
 from starloom.staging.queries import party_feed_typed, sales_feed_typed
 
+_SHOP = partial(ShopLoad, seed=DEFAULT_SEED)
+_WAREHOUSE = partial(WarehouseLoad, seed=DEFAULT_SEED, load_time=TAKEN_AT)
+_CATALOGUE = [name for name in SALES.columns if name.startswith(("category_", "product_"))]
+
 
 def warehouse_full_load(spark: SparkSession, folder: str) -> DataFrame:
     """Build all nine star tables from the feeds, and return their row counts and totals."""
@@ -74,7 +80,7 @@ def load_dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_shop_products(spark: SparkSession, folder: str) -> DataFrame:
     """Load the shop's products, and return them with the names of category and supplier."""
-    with _loading(spark, folder, ShopLoad) as load:
+    with _loading(spark, folder, _SHOP, catalogue_only=True) as load:
         products = load.add_catalogue()
     names = {shop.CATEGORIES: ["category_name"], shop.SUPPLIERS: ["supplier_name"]}
     return with_parents(load.run, products, names).select(
@@ -92,7 +98,7 @@ def load_shop_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Load the distinct stock counts, each tied to one product of its name."""
-    with _loading(spark, folder, ShopLoad) as load:
+    with _loading(spark, folder, _SHOP) as load:
         inventory = load.add_inventory(load.resolved_sales())
     named = with_parents(load.run, inventory, {shop.PRODUCTS: ["product_name"]})
     return named.select("inventory_id", "product_id", "product_name", "quantity", "location")
@@ -100,7 +106,7 @@ def load_inventory(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_shop_orders_and_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Load the shop's orders, each with a random customer, and return their shipments."""
-    with _loading(spark, folder, ShopLoad) as load:
+    with _loading(spark, folder, _SHOP) as load:
         sold, _ = together(spark, load.resolved_sales, load.add_order_parents)
         orders, shipments = load.add_orders(sold), load.add_shipments(sold)
     names = {shop.CUSTOMERS: ["email"], shop.PRODUCTS: ["product_name"]}
@@ -118,7 +124,7 @@ def load_shop_orders_and_shipments(spark: SparkSession, folder: str) -> DataFram
 
 def load_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Load the product dimension for the first time, each product as one open version."""
-    with _loading(spark, folder, WarehouseLoad, TAKEN_AT) as load:
+    with _loading(spark, folder, _WAREHOUSE, catalogue_only=True) as load:
         products = load.add_catalogue()
     names = {star.DIM_CATEGORY: ["category_name"], star.DIM_SUPPLIER: ["supplier_name"]}
     return with_parents(load.run, products, names).select(
@@ -138,7 +144,7 @@ def load_dim_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Load the order facts, and return them with what the dimensions give for their keys."""
-    with _loading(spark, folder, WarehouseLoad, TAKEN_AT) as load:
+    with _loading(spark, folder, _WAREHOUSE) as load:
         sold, _ = together(spark, load.resolved_sales, load.add_order_parents)
         orders = load.add_orders(sold)
     names = {star.DIM_CUSTOMER: ["email"], star.DIM_PRODUCT: ["product_name"]}
@@ -157,7 +163,7 @@ def load_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_fact_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Load the shipment facts, and return each with its order and its calendar day."""
-    with _loading(spark, folder, WarehouseLoad, TAKEN_AT) as load:
+    with _loading(spark, folder, _WAREHOUSE) as load:
         sold, _ = together(spark, load.resolved_sales, load.add_order_parents)
         orders, shipments = load.add_orders(sold), load.add_shipments(sold)
     named = with_parents(load.run, orders, {star.DIM_PRODUCT: ["product_name"]})
@@ -175,7 +181,9 @@ def load_fact_shipments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def assign_random_suppliers(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+def assign_random_suppliers(
+    spark: SparkSession, folder: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Draw a supplier for each product, repeatably, for feeds that don't say who supplies what."""
     products, suppliers = read_extracts(spark, folder, shop.PRODUCTS, shop.SUPPLIERS)
     candidates = suppliers.select("supplier_id", "supplier_name")
@@ -197,9 +205,13 @@ def _load_one(
 
 
 @contextmanager
-def _loading(spark: SparkSession, folder: str, kind: type[FeedLoad], *more) -> Iterator[FeedLoad]:
-    """Stage both feeds for a load whose steps the block chooses."""
-    extracts = Extracts(spark, folder)
+def _loading(
+    spark: SparkSession, folder: str, make_load: LoadFactory, *, catalogue_only: bool = False
+) -> Iterator[FeedLoad]:
+    """Stage the sales, or only their products, for a load whose steps the block chooses."""
     with checked_run(Store.fresh(spark, "load"), lengths=True) as run:
-        sales, parties = for_each(spark, lambda feed: stage(extracts.read(feed.as_text), feed), FEEDS)
-        yield kind(run, sales.accepted, parties.accepted, DEFAULT_SEED, *more)
+        if catalogue_only:
+            sales = materialize(sales_feed_typed(spark, folder).select(_CATALOGUE).distinct())
+        else:
+            sales = stage(Extracts(spark, folder).read(SALES.as_text), SALES).accepted
+        yield make_load(run, sales, party_feed_typed(spark, folder))

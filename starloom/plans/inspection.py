@@ -24,7 +24,9 @@ def control_totals(release: Release, tables: Sequence[Table]) -> DataFrame:
     def measured(table: Table) -> DataFrame:
         measure = next((name for name in _MEASURES if name in table.columns), "NULL")
         return release.read(table).selectExpr(
-            f"'{table.name}' AS table_name", "1 AS row", f"CAST({measure} AS decimal(12,2)) AS value"
+            f"'{table.name}' AS table_name",
+            "1 AS row",
+            f"CAST({measure} AS decimal(12,2)) AS value",
         )
 
     return (

@@ -1,6 +1,7 @@
 SELECT
     inventory_id AS src_inventory_id,
-    if(product_id IN (SELECT product_id FROM product_versions WHERE current_flag), 1, 2) AS load_run,
+    if(product_id IN (SELECT product_id FROM product_versions WHERE current_flag), 1, 2)
+        AS load_run,
     product_id,
     quantity,
     location

@@ -69,7 +69,8 @@ def top_up_warehouse(
             lambda: load_dimension(shop.CUSTOMERS, star.DIM_CUSTOMER),
             lambda: add_members(run, star.DIM_EMPLOYEE, tables[shop.EMPLOYEES]),
         )
-        together(spark, load_sales, lambda: add_inventory(run, tables[shop.INVENTORY], product_keys))
+        inventory = tables[shop.INVENTORY]
+        together(spark, load_sales, lambda: add_inventory(run, inventory, product_keys))
 
 
 def add_members(
@@ -104,14 +105,14 @@ def add_products(run: Run, products: DataFrame, load_time: datetime) -> DataFram
 def add_orders(run: Run, orders: DataFrame, *key_maps: DataFrame) -> DataFrame:
     """Add the new orders whose customer and product the ``key_maps`` know, and their dates."""
     new = translate(new_facts(run, star.FACT_ORDERS, orders), *key_maps)
-    return append_dated(run, star.FACT_ORDERS, materialize(new, "new-orders"), "order_date")
+    return append_dated(run, star.FACT_ORDERS, materialize(new, "orders"), "order_date")
 
 
 def add_shipments(run: Run, shipments: DataFrame) -> DataFrame:
     """Add the new shipments that have a date and a loaded order, and their dates."""
     dated = new_facts(run, star.FACT_SHIPMENTS, shipments.dropna(subset="shipment_date"))
     new = translate(dated, run.read(star.FACT_ORDERS).select("src_order_id", "order_id"))
-    return append_dated(run, star.FACT_SHIPMENTS, materialize(new, "new-shipments"), "shipment_date")
+    return append_dated(run, star.FACT_SHIPMENTS, materialize(new, "shipments"), "shipment_date")
 
 
 def add_inventory(run: Run, inventory: DataFrame, product_keys: DataFrame) -> DataFrame:
@@ -179,6 +180,8 @@ def new_facts(release: Release, fact: Table, shop_rows: DataFrame) -> DataFrame:
 
 def append_dated(run: Run, fact: Table, rows: DataFrame, date_column: str) -> DataFrame:
     """Add the missing dates to the calendar, and then the facts. ``rows`` is read twice."""
+    if run.holds(fact) and rows.isEmpty():
+        return fact.empty(run.spark)
     add_dates(run, rows, date_column)
     return append_keyed(run, fact, with_date_id(run, rows, date_column), [star.source_id(fact)])
 

@@ -13,7 +13,7 @@ from starloom.concurrency import together
 from starloom.functions.money import price_band
 from starloom.functions.scores import exact_sum
 from starloom.functions.text import words
-from starloom.operators.joins import lookup
+from starloom.operators.joins import blocked_join, lookup
 from starloom.scratch import materialize
 
 # A category's own term frequencies are blended with those of this many average products.
@@ -37,7 +37,9 @@ def suggest_categories(known: DataFrame, new: DataFrame) -> DataFrame:
         lambda: materialize(_terms(known, "category_id").groupBy("term", "category_id").count()),
     )
     ((products, pairs, fallback),) = sizes.agg(
-        F.zeroifnull(F.sum("size")), F.zeroifnull(F.sum(_pairs(F.col("size")))), _best(F.col("size"))
+        F.zeroifnull(F.sum("size")),
+        F.zeroifnull(F.sum(_pairs(F.col("size")))),
+        _best(F.col("size")),
     ).collect()
     weights = _term_weights(counts, together_by_chance=pairs / max(products * (products - 1), 1))
     terms = materialize(lookup(_terms(new, "product_id"), weights, "term"), "terms")
@@ -47,7 +49,7 @@ def suggest_categories(known: DataFrame, new: DataFrame) -> DataFrame:
     surprise = F.col("count") / F.col("overall") * products / _PRIOR_PRODUCTS
     unseen = F.log(_PRIOR_PRODUCTS / (F.col("size") + _PRIOR_PRODUCTS))
     evidence = (
-        lookup(terms, counts, "term")
+        blocked_join(terms, counts, "term")
         .groupBy("product_id", "category_id")
         .agg(exact_sum(F.col("weight") * F.log1p(surprise)).alias("evidence"))
     )

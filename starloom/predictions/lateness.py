@@ -43,7 +43,8 @@ def late_risk(
 ) -> DataFrame:
     """The ``risk`` of each order from ``cutoff`` on, learned from ``late`` of the earlier ones."""
     orders = materialize(orders.select("order_id", "product_id", "order_date", "late"), "lateness")
-    orders = orders.withColumns({"weekday": F.weekday("order_date"), "month": F.month("order_date")})
+    periods = {"weekday": F.weekday("order_date"), "month": F.month("order_date")}
+    orders = orders.withColumns(periods)
     past = orders.where((F.col("order_date") < cutoff) & F.isnotnull("late"))
     past = past.withColumns({"orders": F.lit(1), "delays": F.col("late").cast("int")})
     by_day = materialize(_totals(past, "weekday", "month"), "lateness-by-day")
@@ -52,7 +53,7 @@ def late_risk(
 
     coming = orders.where(F.col("order_date") >= cutoff)
     scored = lookup(coming, _product_rates(past, products, suppliers, usual), "product_id", "left")
-    for period in ("weekday", "month"):
+    for period in periods:
         scored = lookup(scored, _rates(by_day, period, usual), period, "left")
     risk = _combined(usual, "product_id_rate", "weekday_rate", "month_rate")
     return scored.select("order_id", "late", risk.alias("risk"))
@@ -62,7 +63,8 @@ def _product_rates(
     past: DataFrame, products: DataFrame, suppliers: DataFrame, usual: Column
 ) -> DataFrame:
     countries = suppliers.select("supplier_id", "country")
-    catalogue = products.select("product_id", "supplier_id", price_band("price").alias("price_band"))
+    band = price_band("price").alias("price_band")
+    catalogue = products.select("product_id", "supplier_id", band)
     tally = materialize(
         lookup(catalogue, countries, "supplier_id", "left")
         .join(_totals(past, "product_id"), "product_id", "left")

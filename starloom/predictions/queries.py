@@ -52,7 +52,7 @@ def predict_late_shipments(spark: SparkSession, folder: str, cutoff: date = MID_
 def recommend_products(
     spark: SparkSession, folder: str, cutoff: date = MID_YEAR, count: int = 10
 ) -> DataFrame:
-    """Recommend to each customer products they have not bought, from the orders before ``cutoff``."""
+    """Recommend to each customer products that they have not bought yet."""
     orders, products = read_tables(spark, folder, ORDERS, PRODUCTS)
     return recommend(with_category(orders.where(F.col("order_date") < cutoff), products), count)
 

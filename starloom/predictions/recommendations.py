@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import together
 from starloom.functions.scores import exact_sum
-from starloom.operators.joins import lookup
+from starloom.operators.joins import blocked_join, lookup
 from starloom.operators.keys import with_dense_key
 from starloom.operators.timeline import Timeline
 from starloom.scratch import materialize
@@ -41,7 +41,7 @@ def recommend(orders: DataFrame, count: int) -> DataFrame:
     nominees = _nominees(steps, chart, _NOMINEES_PER_PLACE * count)
     tastes = bought.groupBy("customer_id", "category_id").count()
     scored = (
-        lookup(tastes, nominees, "category_id", keys_from=bought)
+        blocked_join(tastes, nominees, "category_id")
         .selectExpr("customer_id", "product_id", "count * chance AS score", "false AS owned")
         .union(bought.selectExpr("customer_id", "product_id", "0.0D", "true"))
         .groupBy("customer_id", "product_id")
@@ -77,7 +77,9 @@ def _nominees(steps: DataFrame, chart: DataFrame, count: int) -> DataFrame:
     """For each category, the products with the best ``chance`` of being bought next to it."""
     sizes = chart.groupBy("category_id").agg(F.sum("buyers").alias("purchases"))
     leaders = _best(chart, "category_id", F.col("buyers"), count).join(sizes, "category_id")
-    shares = leaders.selectExpr("category_id AS target", "product_id", "buyers / purchases AS share")
+    shares = leaders.selectExpr(
+        "category_id AS target", "product_id", "buyers / purchases AS share"
+    )
     reached = lookup(lookup(steps, sizes, "category_id"), shares, "target", keys_from=steps)
     reached = reached.selectExpr("category_id", "product_id", "share * count / purchases AS chance")
     return materialize(_best(reached, "category_id", F.col("chance"), count), "nominees")

@@ -69,10 +69,11 @@ def _broken_keys(run: Run, added: dict[Table, DataFrame]) -> DataFrame:
     primary = {(table.name, table.key) for table in added}
     used = defaultdict(list)
     for table, rows in added.items():
-        used[table.name, table.key].append(rows.selectExpr(f"{table.key} AS value", "false AS foreign"))
+        keys = rows.selectExpr(f"{table.key} AS value", "false AS refers")
+        used[table.name, table.key].append(keys)
         for field in table.foreign_keys:
             if field.references in run.table_names:
-                values = rows.selectExpr(f"{field.name} AS value", "true AS foreign")
+                values = rows.selectExpr(f"{field.name} AS value", "true AS refers")
                 used[field.references, field.parent_key].append(values)
     tallies = []
     for number, ((name, column), frames) in enumerate(used.items()):
@@ -81,7 +82,7 @@ def _broken_keys(run: Run, added: dict[Table, DataFrame]) -> DataFrame:
             held = likely_matches(held, values, "value")
         key = f"{number} AS key", f"{(name, column) in primary} AS is_primary", "value"
         tallies.append(held.selectExpr(*key, "1 AS holders"))
-        tallies.append(values.where("foreign AND value IS NOT NULL").selectExpr(*key, "0 AS holders"))
+        tallies.append(values.where("refers").dropna().selectExpr(*key, "0 AS holders"))
     return (
         union_all(tallies)
         .groupBy("key", "is_primary", "value")

@@ -18,7 +18,7 @@ from starloom.sources.extracts import Extracts
 
 
 def check_natural_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """The names, emails and contacts that are not unique in the shop, though loads match on them."""
+    """The names, emails and contacts that repeat in the shop, though loads match on them."""
     source = open_source(spark, folder)
     tables = [table for table in shop.TABLES if table.natural_key]
     return _per_table(

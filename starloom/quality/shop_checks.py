@@ -40,7 +40,7 @@ def repeated_natural_keys(table: Table, rows: DataFrame) -> DataFrame:
 
 def twice_entered(table: Table, rows: DataFrame) -> DataFrame:
     """The rows that repeat, in all but their id, a row with a lower id."""
-    entries = rows.select(F.col(table.key).alias("row_id"), F.struct(table.attributes).alias("entry"))
+    entries = rows.select(table.key, F.struct(table.attributes)).toDF("row_id", "entry")
     twins = (
         entries.groupBy("entry")
         .agg(F.min("row_id").alias("original_id"), F.count("*").alias("copies"))

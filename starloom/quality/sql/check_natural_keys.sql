@@ -8,7 +8,7 @@ WITH held (table_name, key_value, row_count, first_id, last_id, conflicting) AS
     FROM shop_suppliers GROUP BY supplier_name
     UNION ALL
     SELECT 'shop_products', product_name, count(*), min(product_id), max(product_id),
-        count(DISTINCT row(category_id, supplier_id, product_description, price, stock_quantity)) > 1
+        count(DISTINCT (category_id, supplier_id, product_description, price, stock_quantity)) > 1
     FROM shop_products GROUP BY product_name
     UNION ALL
     SELECT 'shop_customers', email, count(*), min(customer_id), max(customer_id),

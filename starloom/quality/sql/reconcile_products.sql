@@ -10,7 +10,8 @@ SELECT
         if(s.category_id IS DISTINCT FROM v.category_id, 'category_id', NULL),
         if(s.supplier_id IS DISTINCT FROM v.supplier_id, 'supplier_id', NULL),
         if(s.product_name IS DISTINCT FROM v.product_name, 'product_name', NULL),
-        if(s.product_description IS DISTINCT FROM v.product_description, 'product_description', NULL),
+        CASE WHEN s.product_description IS DISTINCT FROM v.product_description
+            THEN 'product_description' END,
         if(s.price IS DISTINCT FROM v.price, 'price', NULL)
     ) END AS differing,
     s.price AS shop_price,

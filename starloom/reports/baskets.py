@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import BLOCK_ROWS, blocked_join, lookup
-from starloom.scratch import materialize
+from starloom.operators.joins import blocked_join, lookup
+from starloom.scratch import materialize, materialize_if_large
 
 _BASKET = ["customer_id", "order_date"]
 _PAIR = ["product_a", "product_b"]
@@ -34,12 +34,13 @@ def frequent_pairs(
     support = items.groupBy("product_id").count().where(F.col("count") >= min_baskets)
     frequent = lookup(items, support, "product_id", "left_semi")
     if largest <= bulk_products:
-        pairs = _counted_pairs(frequent, largest)
+        pairs = _counted_pairs(frequent)
     else:
-        bulk = lookup(frequent, sizes.where(F.col("size") > bulk_products), _BASKET, keys_from=items)
+        bulk_sizes = sizes.where(F.col("size") > bulk_products)
+        bulk = lookup(frequent, bulk_sizes, _BASKET, keys_from=items)
         skipped = materialize(_largest_per_product(bulk, min_baskets - 1), "skipped-items")
-        kept = materialize(frequent.join(skipped, items.columns, "left_anti"), "paired-items")
-        pairs = _completed(materialize(_counted_pairs(kept, largest), "pairs"), skipped, items)
+        met = _counted_pairs(frequent.join(skipped, items.columns, "left_anti"))
+        pairs = _completed(materialize(met, "pairs"), skipped, items)
     pairs = materialize(pairs.where(F.col("baskets_both") >= min_baskets), "frequent-pairs")
     described = pairs
     for side in "ab":
@@ -50,13 +51,10 @@ def frequent_pairs(
     return described.select(*_PAIR, "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
-def _counted_pairs(items: DataFrame, largest_basket: int) -> DataFrame:
+def _counted_pairs(items: DataFrame) -> DataFrame:
+    items = materialize_if_large(items, "paired-items")
     left, right = (items.withColumnRenamed("product_id", name) for name in _PAIR)
-    ascending = F.col("product_a") < F.col("product_b")
-    if largest_basket <= BLOCK_ROWS:
-        met = left.join(right, _BASKET).where(ascending)
-    else:
-        met = blocked_join(left, right, _BASKET, ascending)
+    met = blocked_join(left, right, _BASKET, F.col("product_a") < F.col("product_b"))
     return met.groupBy(_PAIR).agg(F.count("*").alias("baskets_both"))
 
 
@@ -79,7 +77,8 @@ def _completed(pairs: DataFrame, skipped: DataFrame, items: DataFrame) -> DataFr
         skipped.withColumnRenamed("product_id", "skipper"),
         "skipper",
     )
-    shared = lookup(questions, items, items.columns, "left_semi").select(*_PAIR, *_BASKET).distinct()
+    confirmed = lookup(questions, items, items.columns, "left_semi")
+    shared = confirmed.select(*_PAIR, *_BASKET).distinct()
     return (
         pairs.union(shared.select(*_PAIR, F.lit(1)))
         .groupBy(_PAIR)

@@ -36,7 +36,7 @@ def publish_order_details(source: Source, target: Store) -> DataFrame:
     """Replace the table by the orders all of whose references exist, and return it as stored.
 
     Categories and suppliers are joined to the products first, so that the orders pass through two
-    joins instead of four.
+    joins instead of four. Files are sorted by date, so that a report on a period skips most pages.
     """
     names = {shop.CATEGORIES: ["category_name"], shop.SUPPLIERS: ["supplier_name", "country"]}
     products = with_parents(source, source.read(shop.PRODUCTS), names).select(
@@ -46,4 +46,5 @@ def publish_order_details(source: Source, target: Store) -> DataFrame:
     with target.run() as run:
         placed = with_parents(source, orders, {shop.CUSTOMERS: ["email"]})
         details = lookup(placed, materialize(products, "catalogue"), "product_id", keys_from=orders)
-        return run.replace(ORDER_DETAILS, details.withColumns(calendar_attributes("order_date")))
+        by_date = details.sortWithinPartitions("order_date")
+        return run.replace(ORDER_DETAILS, by_date.withColumns(calendar_attributes("order_date")))

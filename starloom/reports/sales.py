@@ -49,15 +49,15 @@ def revenue_by_level(orders: DataFrame, products: DataFrame, categories: DataFra
             }
         )
     )
-    depth = F.grouping_id().cast("int")
+    rolled_up = F.bit_count(F.grouping_id())
     buyers = F.array(F.count("*"), *map(F.count_if, ("new_in_year", "new_in_category", "new")))
     return (
         marked.rollup(*levels)
         .agg(
-            F.get(F.lit(["quarter", "year", "category", "total"]), F.bit_count(depth)).alias("level"),
+            F.get(F.lit(["quarter", "year", "category", "total"]), rolled_up).alias("level"),
             F.sum("orders").alias("order_count"),
             money_total("amount").alias("revenue"),
-            F.get(buyers, F.bit_count(depth)).alias("buyers"),
+            F.get(buyers, rolled_up).alias("buyers"),
         )
         .select("level", *levels, "order_count", "revenue", "buyers")
     )
@@ -78,7 +78,13 @@ def best_sellers(orders: DataFrame, products: DataFrame, count: int) -> DataFram
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= count)
         .select(
-            "year", "category_id", "position", "product_id", "product_name", "revenue", "order_count"
+            "year",
+            "category_id",
+            "position",
+            "product_id",
+            "product_name",
+            "revenue",
+            "order_count",
         )
     )
 
@@ -133,7 +139,7 @@ def estimated_buyers(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def estimated_amount_quantiles(orders: DataFrame, products: DataFrame) -> DataFrame:
-    """The median and upper quantiles of the amounts per category and year, from mergeable sketches."""
+    """The median and upper quantiles of the amounts per category and year, from sketches."""
     quantiles = F.percentile_approx("total_amount", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
     return (
         with_category(orders, products)

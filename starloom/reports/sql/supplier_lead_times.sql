@@ -2,7 +2,8 @@ WITH waits AS (
     SELECT
         order_id,
         product_id,
-        CAST(min(shipment_date - order_date) FILTER (shipment_date >= order_date) AS INTEGER) AS days
+        CAST(min(shipment_date - order_date) FILTER (shipment_date >= order_date) AS INTEGER)
+            AS days
     FROM shop_orders
     LEFT JOIN shop_shipments USING (order_id)
     GROUP BY ALL

@@ -32,7 +32,7 @@ def valuation(inventory: DataFrame, versions: DataFrame) -> DataFrame:
 def cover(
     products: DataFrame, inventory: DataFrame, orders: DataFrame, today: date, days: int
 ) -> DataFrame:
-    """For each product sold in the ``days`` before ``today``, how long its stock lasts at that pace.
+    """For each product sold in the ``days`` before ``today``, how long its stock will last.
 
     Orders carry no quantity, so the units sold are the takings, net of refunds, over the price.
     """

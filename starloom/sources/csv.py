@@ -73,7 +73,7 @@ class Delivery:
 
 
 def csv_stream(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The records of the files that land at ``path``: ``file_name``, ``columns``, :data:`MALFORMED`."""
+    """The records that land at ``path``: ``file_name``, ``columns`` and :data:`MALFORMED`."""
     return spark.readStream.csv(path, _schema(columns), **_WHOLE_FILES).select(_file_name(), "*")
 
 
@@ -85,11 +85,15 @@ def in_file_order(records: DataFrame) -> DataFrame:
     return records.select("file_name", F.monotonically_increasing_id().alias("line_no"), *fields)
 
 
-def with_line_numbers(staged: DataFrame) -> DataFrame:
-    """Shift the ``line_no`` of scanned and stored records, so that each file's header is line 1."""
+def with_line_numbers(staged: DataFrame, only: str = "true") -> DataFrame:
+    """Shift the ``line_no`` of scanned and stored records, so that each file's header is line 1.
+
+    ``only`` is a condition for the records that are wanted back.
+    """
     firsts = staged.groupBy("file_name").agg(F.min("line_no").alias("_first"))
     shifted = F.col("line_no") - F.col("_first") + 2
-    return lookup(staged, firsts, "file_name", "left").withColumn("line_no", shifted).drop("_first")
+    placed = lookup(staged.where(only), firsts, "file_name", "left")
+    return placed.withColumn("line_no", shifted).drop("_first")
 
 
 def malformation(record: Column | str, expected_fields: int) -> Column:

@@ -8,7 +8,7 @@ number or date is invalid. Otherwise it is rejected as a whole, with every probl
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +27,22 @@ _PARSERS = {MONEY: parse_money, "int": parse_int, "date": parse_date}
 _REASONS = {MONEY: "bad_money", "int": "bad_int", "date": "bad_date"}
 
 
-class Staged(NamedTuple):
-    accepted: DataFrame
-    rejected: DataFrame
+@dataclass(frozen=True)
+class Staged:
+    """A staging table. Of records straight from CSV files, only the rejected get a ``line_no``."""
+
+    judged: DataFrame
+    feed: Feed
+    from_csv: bool
+
+    @property
+    def accepted(self) -> DataFrame:
+        return accepted(self.judged.drop("line_no") if self.from_csv else self.judged)
+
+    @property
+    def rejected(self) -> DataFrame:
+        numbered = with_line_numbers(self.judged, only="rejected") if self.from_csv else self.judged
+        return rejected(numbered, self.feed)
 
 
 def cleaned_text(field: Field) -> Column:
@@ -48,11 +61,12 @@ def judge(records: DataFrame, feed: Feed) -> DataFrame:
     texts = records.withColumns({f"_{name}": trimmed(name) for name in feed.columns})
     typed = computed_once(texts, {name: parse(F.col(name)) for name, parse in parsers.items()})
     fields = [cut(F.col(f"_{f.name}"), f.length).alias(f.name) for f in feed.fields]
+    as_delivered = F.struct(feed.columns + malformed).alias("raw")
     unfit = any_of(map(_fails, _checked_fields(feed)))
     if malformed:
         unfit |= F.isnotnull(f"raw.{MALFORMED}")
     return (
-        typed.select("file_name", "line_no", *fields, F.struct(feed.columns + malformed).alias("raw"))
+        typed.select("file_name", "line_no", *fields, as_delivered)
         .withColumn("rejected", unfit)
         .withColumn("raw", F.when(F.col("rejected"), F.col("raw")))
     )
@@ -86,14 +100,11 @@ def loadable(records: DataFrame, feed: Feed) -> DataFrame:
 def stage(records: DataFrame, feed: Feed, without: Sequence[str] = ()) -> Staged:
     """Judge the records into a staging table, so that the many tables of a load parse them once.
 
-    ``without`` names optional text fields that the load has no use for. Of records that come
-    straight from CSV files, only the rejected ones are given their ``line_no``.
+    ``without`` names optional text fields that the load has no use for.
     """
     dealt = spread(in_file_order(records), "file_name", "line_no")
     judged = materialize(judge(dealt, feed).drop(*without), f"{feed.name}-staging")
-    if MALFORMED not in records.columns:
-        return Staged(accepted(judged), rejected(judged, feed))
-    return Staged(accepted(judged).drop("line_no"), rejected(with_line_numbers(judged), feed))
+    return Staged(judged, feed, from_csv=MALFORMED in records.columns)
 
 
 def quarantine(run: Run, records: DataFrame, feed: Feed) -> DataFrame:

@@ -88,12 +88,14 @@ def truncations(records: DataFrame, feed: Feed) -> DataFrame:
 def resent_records(records: DataFrame, feed: Feed) -> DataFrame:
     """Per file: the records that are new, repeated within it, or known from an earlier file.
 
-    Records are compared by a SHA-256 digest of their trimmed fields, so that 32 bytes are shuffled
-    for each instead of its text.
+    Records are compared by a SHA-256 digest of their trimmed fields and those fields' lengths, so
+    that 32 bytes are shuffled for each instead of its text.
     """
-    digest = F.unhex(F.sha2(F.to_json(F.array(*map(trimmed, feed.columns))), 256))
+    spelled = F.concat_ws(",", *map(F.octet_length, feed.columns), *feed.columns)
     originals = (
-        records.groupBy(digest.alias("record"), "file_name")
+        records.fillna("", feed.columns)
+        .withColumns({name: F.trim(name) for name in feed.columns})
+        .groupBy(F.unhex(F.sha2(spelled, 256)).alias("record"), "file_name")
         .count()
         .groupBy("record")
         .agg(F.min(F.struct("file_name", "count")).alias("first"))

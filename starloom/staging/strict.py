@@ -33,9 +33,9 @@ def load_files_strictly(store: Store, records: DataFrame, feed: Feed) -> None:
     so no file is ever stored twice or in half.
     """
     with store.run() as run:
-        judged = judge(records, feed).drop("rejection")
         done = run.read(FILE_OUTCOMES).where("loaded")
-        verdicts = judged.groupBy("file_name").agg(
+        by_file = judge(records, feed).groupBy("file_name")
+        verdicts = by_file.agg(
             F.count("*").alias("row_count"),
             F.count_if("rejected").alias("bad_rows"),
             F.min(F.when(F.col("rejected"), F.col("line_no"))).alias("first_bad_line"),
@@ -44,8 +44,8 @@ def load_files_strictly(store: Store, records: DataFrame, feed: Feed) -> None:
         )
         outcomes = run.append(FILE_OUTCOMES, verdicts.join(done, "file_name", "left_anti"))
         clean_files = outcomes.where("loaded").select("file_name")
-        clean = lookup(judged, clean_files, "file_name", "left_semi", keys_from=records)
-        run.append(feed.as_typed, clean)
+        clean = lookup(records, clean_files, "file_name", "left_semi")
+        run.append(feed.as_typed, judge(clean, feed))
 
 
 def file_report(release: Release, feed: Feed) -> DataFrame:

@@ -54,14 +54,22 @@ def order_outcomes(warehouse: Release, customers: DataFrame) -> DataFrame:
         "order_id AS src_order_id", "reason AS outcome", "order_date", "total_amount"
     )
     return union_all([with_date(warehouse, named, "order_date", keys_from=facts), parked]).select(
-        "src_order_id", "outcome", "order_id", "email", "product_scd_id", "order_date", "total_amount"
+        "src_order_id",
+        "outcome",
+        "order_id",
+        "email",
+        "product_scd_id",
+        "order_date",
+        "total_amount",
     )
 
 
 def _add_known(run: Run, orders: DataFrame, key_maps: tuple[DataFrame, DataFrame]) -> DataFrame:
     """Add the orders that can be loaded and are not yet, and return those that cannot."""
-    resolved = materialize(with_warehouse_keys(new_facts(run, FACT_ORDERS, orders), key_maps, "left"))
-    reason = F.when(F.isnull("customer_id"), "no_customer").when(F.isnull("product_id"), "no_product")
+    new = new_facts(run, FACT_ORDERS, orders)
+    resolved = materialize(with_warehouse_keys(new, key_maps, "left"), "orders")
+    reason = F.when(F.isnull("customer_id"), "no_customer")
+    reason = reason.when(F.isnull("product_id"), "no_product")
     append_dated(run, FACT_ORDERS, resolved.where(reason.isNull()), "order_date")
     shop_ids = [F.col(f"src_{key}").alias(key) for key in ("order_id", "customer_id", "product_id")]
     return resolved.where(reason.isNotNull()).select(

@@ -29,7 +29,7 @@ _ORDER = ["product_name", "order_date", "total_amount"]
 
 
 def ingest_sales(records: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Quarantine the bad records of a sales stream, and store each order once, however often sent."""
+    """Quarantine a sales stream's bad records, and store each order once, however often sent."""
     return start_load(records, store, FEED_ORDERS.name, _ingest, interval)
 
 

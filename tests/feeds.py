@@ -9,7 +9,8 @@ from tests.support import frame
 
 
 def sale(product="Ink", day="1/3/2024", amount="25", shipped="1/4/2024", price="12.5") -> tuple:
-    return ("Paints", " Wet, mostly", product, None, price, "2", "2", " A", day, amount, shipped, "Sent")
+    catalogue = ("Paints", " Wet, mostly", product, None, price, "2")
+    return (*catalogue, "2", " A", day, amount, shipped, "Sent")
 
 
 def party(name="Ada") -> tuple:

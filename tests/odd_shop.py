@@ -18,7 +18,8 @@ from tests.support import utc
 HOT_PRODUCT = "Velmora Gouache Pan Tin Ochre"
 LONG = "🎨" * 63
 
-NAMES = ["Easel", "easel", " Easel ", "Ink", "Ínk", "I\u0301nk", "\tInk", "ab", f"{LONG} x", f"{LONG} y"]
+NAMES = ["Easel", "easel", " Easel ", "Ink", "Ínk", "Ínk", "\tInk", "ab"]
+NAMES += [f"{LONG} x", f"{LONG} y"]
 TEXTS = [None, "", "  ", "plain", "Plain", ' 12", flat', "two\nlines", "back\\slash\\", "工房" * 900]
 EMAILS = [f"{name}@example.org" for name in ("ann", "Ann", " ann", "bo", "cy", "di", "ÉD", "éd")]
 PHONES = [None, "", "000-000-0000", "(010) 22", "010-22", "01022, 7", "555", "n/a"]
@@ -27,9 +28,10 @@ BAD_MONEY = [None, " ", "99999999.995", "1e3", ".5", "5.", "1,5", "12\n", "\t3",
 GOOD_INTS = ["1", " 2 ", "+2", "-3", "0", "2147483647", "-2147483648"]
 BAD_INTS = [None, "2147483648", "1.0", "1 0", "-"]
 GOOD_DATES = ["1/3/2021", " 01/03/2021", "12/30/2024", "2/29/2024", "10/1/2024", "1/1/1500"]
-BAD_DATES = ["2/29/2023", "13/1/2024", "1/3/24", "2024-01-03", "1/3/2024 ", "001/3/2024", "0/1/2024"]
+BAD_DATES = ["2/29/2023", "13/1/2024", "1/3/24", "2024-01-03", "1/3/2024\t", "001/3/2024", "0/1/24"]
 AMOUNTS = [Decimal(text) for text in ("0", "-4.10", "12.50", "12.50", "29.99", "99999999.99")]
-DAYS = [date(2021, 1, 3), date(2022, 1, 1), date(2024, 6, 30), date(2024, 10, 1), date(2024, 12, 30)]
+DAYS = [date(2021, 1, 3), date(2022, 1, 1)]
+DAYS += [date(2024, 6, 30), date(2024, 10, 1), date(2024, 12, 30)]
 MOMENTS = [utc(2021, 1, 3), utc(2022, 1, 1), utc(2022, 1, 1, 0, 0, 0, 1), utc(2024, 9, 30, 23)]
 LATER = [*MOMENTS, utc(2025, 1, 1), utc(2025, 2, 1), utc(2025, 2, 2)]
 

@@ -51,7 +51,7 @@ def write_extracts(folder: Path, tables: Mapping[Table, Iterable[Sequence]]) ->
     return str(folder)
 
 
-def write_csv(path: Path, records: Sequence[Sequence], width: int = 12, line_end: str = "\n") -> str:
+def write_csv(path: Path, records: Sequence, width: int = 12, line_end: str = "\n") -> str:
     """A file as senders write it: with a byte-order mark, and a header of their own."""
     path.parent.mkdir(exist_ok=True)
     with path.open("w", encoding="utf-8-sig", newline="") as file:

@@ -19,7 +19,8 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 
 def test_load_reprice_stream_and_query(spark, tmp_path, capsys):
-    sales, parties = write_csv(tmp_path / "s.csv", [sale()]), write_csv(tmp_path / "p.csv", [party()])
+    sales = write_csv(tmp_path / "sales.csv", [sale()])
+    parties = write_csv(tmp_path / "parties.csv", [party()])
     shop_at, star_at, output = (str(tmp_path / name) for name in ("shop", "star", "output"))
     main(["load-all", sales, parties, shop_at, star_at, "--at", "2025-01-01"])
     assert "fact_shipments" in capsys.readouterr().out
@@ -30,7 +31,8 @@ def test_load_reprice_stream_and_query(spark, tmp_path, capsys):
 
     (known,) = values(Store(spark, shop_at).read(shop.ORDERS))
     fresh = (-1, known[1], known[2], date(2025, 3, 1), Decimal(14))
-    landing = write_extracts(tmp_path / "landing", {shop.ORDERS: [known, fresh, (-2, 0, *fresh[2:])]})
+    arrivals = [known, fresh, (-2, 0, *fresh[2:])]
+    landing = write_extracts(tmp_path / "landing", {shop.ORDERS: arrivals})
     main(["stream-facts", landing, shop_at, star_at])
     assert values(Store(spark, star_at).read(star.FACT_ORDERS), "total_amount") == [(14,), (25,)]
     assert values(Store(spark, star_at).read(PARKED_ORDERS), "reason") == [("no_customer",)]

@@ -20,7 +20,8 @@ CASES = {
             "99999999.994": Decimal("99999999.99"),
             "0." + "4" * 60: Decimal("0.44"),
             "0" * 60 + "1": Decimal("1.00"),
-            **dict.fromkeys(["99999999.995", "9" * 60, "1e3", ".5", "5.", "1\n", "\t1", "１", "NaN"]),
+            **dict.fromkeys(["99999999.995", "9" * 60]),
+            **dict.fromkeys(["1e3", ".5", "5.", "1\n", "\t1", "１", "NaN"]),
         },
     ),
     "int": (

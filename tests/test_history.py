@@ -7,7 +7,7 @@ import pytest
 from starloom.history import merging
 from starloom.history.queries import product_scd2_migrate
 from starloom.history.versions import import_versions, start_history
-from starloom.model import shop
+from starloom.model.shop import PRODUCTS
 from starloom.model.star import DIM_PRODUCT, OPEN_END, PRODUCT_UPDATES, PRODUCT_VERSIONS
 from starloom.sources.extracts import Extracts
 from tests.odd_shop import HOT_PRODUCT, odd_tables
@@ -46,9 +46,9 @@ def test_updates_apply_as_if_one_at_a_time(spark, store, seed):
 
 
 MERGES = {
-    "every update": lambda store, source: merging.apply_updates(store, source.read(PRODUCT_UPDATES)),
-    "last update": lambda store, source: merging.merge_latest(store, source.read(PRODUCT_UPDATES)),
-    "snapshot": lambda store, source: merging.merge_snapshot(store, source.read(shop.PRODUCTS), NOW),
+    "all": lambda store, source: merging.apply_updates(store, source.read(PRODUCT_UPDATES)),
+    "latest": lambda store, source: merging.merge_latest(store, source.read(PRODUCT_UPDATES)),
+    "snapshot": lambda store, source: merging.merge_snapshot(store, source.read(PRODUCTS), NOW),
     "one price": lambda store, _: merging.reprice(store, HOT_PRODUCT, Decimal("29.99"), NOW),
 }
 
@@ -69,9 +69,10 @@ def test_merge_is_one_release_with_new_ids_on_top_and_a_rerun_is_none(
 
 def test_migration_keeps_products_and_opens_one_version_each(spark, store, odd_extracts):
     migrated = product_scd2_migrate(spark, odd_extracts)
-    products = Extracts(spark, odd_extracts).read(shop.PRODUCTS).drop("stock_quantity")
+    products = Extracts(spark, odd_extracts).read(PRODUCTS).drop("stock_quantity")
     assert values(migrated, *products.columns) == values(products)
-    assert set(values(migrated, "start_date", "end_date", "current_flag")) == {(NOW, OPEN_END, True)}
+    periods = values(migrated, "start_date", "end_date", "current_flag")
+    assert set(periods) == {(NOW, OPEN_END, True)}
 
     import_versions(store, migrated)
     start_history(store, utc(2030, 1, 1))

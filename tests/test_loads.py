@@ -17,7 +17,6 @@ from starloom.plans.warehouse_load import load_warehouse
 from starloom.reports.queries import top_products_per_category
 from starloom.scratch import SHARED_FOLDER
 from starloom.sources.extracts import Extracts
-from starloom.sources.store import Store
 from starloom.staging.strict import file_report, load_files_strictly
 from tests.feeds import delivered, party, sale
 from tests.support import frame, utc, values, write_csv, write_extracts
@@ -40,7 +39,8 @@ def staging_tables(spark):
 
 @pytest.fixture
 def csv_paths(tmp_path):
-    sales = [sale(), sale(amount="25.00"), sale(shipped=""), sale(day="2/30/2024", price=""), ("x",)]
+    bad = [sale(day="2/30/2024", price=""), ("x",)]
+    sales = [sale(), sale(amount="25.00"), sale(shipped=""), *bad]
     return write_csv(tmp_path / "sales.csv", sales), write_csv(tmp_path / "party.csv", [party()])
 
 
@@ -73,7 +73,8 @@ def test_restart_between_the_two_loads_does_not_repeat_the_first(
         chain.load_feeds_to_star(*arguments)
     monkeypatch.setattr(ShopLoad, "add_all", lambda _: pytest.fail("The shop was loaded again"))
     warehouse = chain.load_feeds_to_star(*arguments)
-    assert counts(warehouse, star.TABLES) == {table.name: 1 for table in star.TABLES} | {"dim_date": 2}
+    one_each = {table.name: 1 for table in star.TABLES}
+    assert counts(warehouse, star.TABLES) == one_each | {"dim_date": 2}
     for location in arguments[3:5]:
         report = top_products_per_category(spark, location)
         assert values(report, "year", "product_name", "revenue") == [(2024, "Ink", 25)]
@@ -109,7 +110,7 @@ def test_calendar_of_order_dates_leaves_out_shipments_on_other_days(spark, store
     sales = delivered(spark, SALES, one=[sale(), sale(shipped="1/3/2024")])
     parties = delivered(spark, PARTIES, one=[party()])
     load_warehouse(sales, parties, NOW, store.location, calendar_from=["order_date"])
-    assert counts(store, [star.DIM_DATE, star.FACT_SHIPMENTS]) == {"dim_date": 1, "fact_shipments": 1}
+    assert store.read(star.DIM_DATE).count() == store.read(star.FACT_SHIPMENTS).count() == 1
 
 
 def test_strict_load_takes_a_corrected_file_and_never_one_twice(spark, store):
@@ -136,7 +137,7 @@ def small_shop(spark, folder, price, customers):
     return Extracts(spark, write_extracts(folder, tables))
 
 
-def test_top_up_waits_for_parents_and_never_changes_stored_facts(spark, store, tmp_path, monkeypatch):
+def test_top_up_waits_for_parents_and_keeps_stored_facts(spark, store, tmp_path, monkeypatch):
     early = small_shop(spark, tmp_path / "early", price=5, customers=[1])
     top_up.top_up_warehouse(early, store, NOW)
     first = values(store.read(star.FACT_ORDERS))
@@ -165,7 +166,8 @@ def test_top_up_waits_for_parents_and_never_changes_stored_facts(spark, store, t
 
 
 def test_new_rows_that_share_a_key_can_be_cut_to_the_first(spark, store):
-    staff = [(key, "Bo", "Test", "Clerk", contact) for key, contact in enumerate(["x", "x", None, None])]
+    contacts = ["x", "x", None, None]
+    staff = [(key, "Bo", "Test", "Clerk", contact) for key, contact in enumerate(contacts)]
     with store.run() as run:
         added = top_up.add_members(
             run, star.DIM_EMPLOYEE, frame(spark, shop.EMPLOYEES, staff), one_per_key=True

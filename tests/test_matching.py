@@ -28,7 +28,8 @@ def all_similar_pairs(names, threshold=0.8):
 
 def test_near_duplicates_among_odd_names(either_spark):
     long = "🎨 Collector's Édition\nGouache Pan Tin"
-    names = [long, f"{long}s", long.replace("É", "é"), "Ink Pad", " INK  PAD ", "ink pad", "ab", "ab"]
+    names = [long, f"{long}s", long.replace("É", "é")]
+    names += ["Ink Pad", " INK  PAD ", "ink pad", "ab", "ab"]
     names = list(enumerate([*names, "", "aaa", "aaaa", "abcdef", "abcdefg", "\tInk Pad", long]))
     products = frame(either_spark, "product_id bigint, product_name string", names)
     assert values(near_duplicates(products, 0.8)) == all_similar_pairs(names)
@@ -64,14 +65,16 @@ def people(spark):
         ("2022.csv", 4, "Rene\u0301e\t", "Oak", "r@one.example", None, "7 Mill Lane"),
     ]
     customers = [
-        (1, "Marianne", "Brook", "M@new.example", "555-0202", "9 Quay Yard"),
+        (1, "Marianne", "Brook", "M@new.example", "555 01 01", "9 Quay Yard"),
         (2, "Mariane", "Brook", "mb@new.example", "000-000-0000", "9 quay yard"),
         (3, "Renée", "Oak", "r@two.example", None, "7 Mill Lane"),
         (4, "Jon", "Ash", "a@one.example", "000-000-0000", None),
         (5, "Jon", "Ash", "a@two.example", "000-000-0000", None),
         (6, "Jan", "Ash", "a@two.example", None, None),
+        (7, "Jon", "Elm", "a@two.example", "000-000-0000", None),
     ]
-    return resolve_people(frame(spark, PARTIES.as_typed, feed), frame(spark, shop.CUSTOMERS, customers))
+    parties = frame(spark, PARTIES.as_typed, feed)
+    return resolve_people(parties, frame(spark, shop.CUSTOMERS, customers))
 
 
 def test_golden_records_follow_people_and_keep_households_and_namesakes_apart(people):
@@ -79,7 +82,8 @@ def test_golden_records_follow_people_and_keep_households_and_namesakes_apart(pe
         ("Jan", "Ash", "a@two.example", None, None, 6, 1, 0),
         ("Jon", "Ash", "a@one.example", None, None, 4, 1, 0),
         ("Jon", "Ash", "a@two.example", None, None, 5, 1, 0),
-        ("Marianne", "Holt", "mb@new.example", "555-0202", "9 quay yard", 1, 2, 3),
+        ("Jon", "Elm", "a@two.example", None, None, 7, 1, 0),
+        ("Marianne", "Holt", "mb@new.example", "555 01 01", "9 quay yard", 1, 2, 3),
         ("Piet", "Holt", "m@old.example", "555-0101", "1 Elm Row", None, 0, 1),
         ("Renée", "Oak", "r@two.example", None, "7 Mill Lane", 3, 1, 1),
     ]
@@ -87,5 +91,5 @@ def test_golden_records_follow_people_and_keep_households_and_namesakes_apart(pe
 
 def test_every_shop_row_maps_to_one_person(people):
     person_of = values(people.dropna(subset="customer_id"), "customer_id", "person_id")
-    assert [key for key, _ in person_of] == [1, 2, 3, 4, 5, 6]
+    assert [key for key, _ in person_of] == [1, 2, 3, 4, 5, 6, 7]
     assert person_of[0][1] == person_of[1][1]

@@ -39,7 +39,8 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     rows = session.range(200_000).selectExpr("id", "IF(id % 4 = 0, id, 1) AS key")
     joined = lookup(rows, session.range(200_000).toDF("key"), "key")
-    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 90_000
+    tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    assert max(size for _, size in tasks) < 90_000
 
 
 def test_blocked_join_equals_a_plain_join(either_spark):
@@ -90,7 +91,8 @@ def test_draws_are_even_despite_gaps_and_repeatable(spark):
     drawn = values(draw_for_each(spark.range(4000), ["id"], candidates, "candidate", 42))
     assert all(880 < count < 1120 for count in Counter(choice for _, choice in drawn).values())
     shuffled = spark.range(4000).repartition(3)
-    assert values(draw_for_each(shuffled, ["id"], candidates.repartition(2), "candidate", 42)) == drawn
+    again = draw_for_each(shuffled, ["id"], candidates.repartition(2), "candidate", 42)
+    assert values(again) == drawn
     assert draw_for_each(shuffled, ["id"], candidates.limit(0), "candidate", 42).isEmpty()
 
 

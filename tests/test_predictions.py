@@ -38,7 +38,8 @@ def test_most_suggested_categories_are_right(score):
 
 def test_forecast_beats_the_mean_of_the_last_eight_weeks(score):
     relative_error = """
-        SELECT sum(abs(actual_orders - forecast_orders)) / sum(abs(actual_orders - coalesce(mean, 0)))
+        SELECT sum(abs(actual_orders - forecast_orders))
+            / sum(abs(actual_orders - coalesce(mean, 0)))
         FROM result LEFT JOIN (
             SELECT category_id, count(*) / 8 AS mean
             FROM shop_orders JOIN shop_products USING (product_id)
@@ -62,14 +63,16 @@ def test_recommendations_beat_the_best_sellers(score):
             SELECT DISTINCT customer_id, product_id, order_date < DATE '2024-07-01' AS early
             FROM shop_orders SEMI JOIN shop_products USING (product_id)),
         past AS (FROM sold WHERE early),
-        chart AS (SELECT product_id, count(*) AS n FROM past GROUP BY 1 ORDER BY n DESC, 1 LIMIT 500),
+        chart AS (
+            SELECT product_id, count(*) AS n FROM past GROUP BY 1 ORDER BY n DESC, 1 LIMIT 500),
         offers AS (
             SELECT customer_id, product_id, false AS ours
             FROM (SELECT DISTINCT customer_id FROM past) JOIN chart ON true
             ANTI JOIN past USING (customer_id, product_id)
             QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY n DESC, product_id) <= 10
             UNION ALL SELECT customer_id, product_id, true FROM result)
-        SELECT count(DISTINCT customer_id) FILTER (ours) / count(DISTINCT customer_id) FILTER (NOT ours)
+        SELECT count(DISTINCT customer_id) FILTER (ours)
+            / count(DISTINCT customer_id) FILTER (NOT ours)
         FROM offers JOIN sold USING (customer_id, product_id) WHERE NOT early"""
     assert score(queries.recommend_products, relative_hits) > 1.5
 
@@ -89,7 +92,8 @@ def unmoved(spark, at_scale, odd_extracts, tmp_path):
 
 def test_suggestions_ignore_the_shops_category(unmoved):
     refiled = {PRODUCTS: [(key, 404, *rest) for key, _, *rest in TABLES[PRODUCTS]]}
-    found = unmoved(queries.predict_product_category, refiled, "product_id", "predicted_category_id")
+    columns = "product_id", "predicted_category_id"
+    found = unmoved(queries.predict_product_category, refiled, *columns)
     current = [version for version in TABLES[PRODUCT_VERSIONS] if version[-1]]
     assert {row[0] for row in found} == {p[0] for p in TABLES[PRODUCTS]} - {v[1] for v in current}
     assert {row[1] for row in found} <= {version[2] for version in current}
@@ -141,7 +145,7 @@ def test_planted_elasticities_are_recovered_despite_growth(spark):
         bounds = [None, start + timedelta(change), None]
         for period, price in enumerate(prices):
             described = (category, 1, "Ink", None, Decimal(price))
-            versions.append((2 * product + period, product, *described, *bounds[period : period + 2]))
+            versions.append((len(versions), product, *described, *bounds[period : period + 2]))
         for day in range(100):
             rate = (5 + day / 10) * (prices[day >= change] / 10) ** planted[category]
             demand.append((product, start.date() + timedelta(day), int(random.poisson(rate))))

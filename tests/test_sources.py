@@ -1,4 +1,4 @@
-"""CSV files, databases and catalogs. All records, the damaged ones too, are made up for the test."""
+"""CSV files, databases and catalogs. All records, damaged or not, are made up for the test."""
 
 import uuid
 from datetime import date
@@ -78,7 +78,7 @@ ORDER_IDS = [-(10**12), *range(-20, 60), 10**6, *range(10**15, 10**15 + 40)]
 def database(spark):
     """The in-process Derby that ships with Spark. Its password is made up for the test."""
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
-    orders = [(key, key % 3, 1, date(2023 + key % 2, 12, 31), Decimal("-0.01")) for key in ORDER_IDS]
+    orders = [(n, n % 3, 1, date(2023 + n % 2, 12, 31), Decimal("-0.01")) for n in ORDER_IDS]
     for table, rows in {shop.ORDERS: orders, shop.CUSTOMERS: [(1, "A", "B", " é🎨@x ")]}.items():
         frame(spark, table, rows).coalesce(1).write.jdbc(f"{url};create=true", table.name)
     return Database(spark, url, {"user": "app", "password": "made-up-secret"}, rows_per_query=10)

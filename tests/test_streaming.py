@@ -44,7 +44,8 @@ def replay(store, tmp_path, monkeypatch):
             rename(*paths)
             raise ConnectionError("A made-up crash")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        crashing = pytest.raises(StreamingQueryException, match="made-up")
+        with monkeypatch.context() as patch, crashing:
             patch.setattr(store.files, "rename", rename_and_crash)
             start().awaitTermination()
 
