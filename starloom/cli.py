@@ -23,6 +23,7 @@ from starloom.plans.chain import load_feeds_to_star
 from starloom.plans.feed_load import DEFAULT_SEED
 from starloom.plans.inspection import control_totals
 from starloom.plans.order_extract import ORDER_EXTRACT, extract_orders
+from starloom.plans.overwrite import upsert_members
 from starloom.plans.shop_load import load_shop_from_csv
 from starloom.plans.top_up import key_map, top_up_warehouse
 from starloom.plans.warehouse_load import load_warehouse_from_csv
@@ -30,10 +31,11 @@ from starloom.queries import QUERIES
 from starloom.scratch import scratch_scope
 from starloom.session import build_session
 from starloom.sources.catalog import attach_release
-from starloom.sources.csv import csv_stream
+from starloom.sources.csv import Delivery, csv_stream
 from starloom.sources.database import Database
 from starloom.sources.extracts import Source
 from starloom.sources.store import Store
+from starloom.staging.strict import file_report, load_files_strictly
 from starloom.streaming import facts, history, overdue, sales, totals
 from starloom.streaming.batches import landing_stream
 
@@ -103,6 +105,14 @@ def load_all(spark: SparkSession, args: Namespace) -> None:
     _show_totals(load_feeds_to_star(spark, *paths, args.at, args.seed), star.TABLES)
 
 
+@_command("sales", "store")
+def load_strictly(spark: SparkSession, args: Namespace) -> None:
+    """Store the typed records of the sales files that have no bad one."""
+    store = Store(spark, args.store)
+    load_files_strictly(store, Delivery.at(spark, args.sales).read(SALES.columns), SALES)
+    file_report(store.release(), SALES).orderBy("loaded", "file_name").show(truncate=False)
+
+
 @_command("source", "warehouse", "--at", "--track-changes")
 def top_up(spark: SparkSession, args: Namespace) -> None:
     """Add to the warehouse what the shop has and it lacks."""
@@ -111,6 +121,14 @@ def top_up(spark: SparkSession, args: Namespace) -> None:
     _show_totals(store, star.TABLES)
 
 
+@_command("source", "warehouse")
+def refresh_customers(spark: SparkSession, args: Namespace) -> None:
+    """Overwrite changed customer details in the warehouse, and add new emails."""
+    store = Store(spark, args.warehouse)
+    upsert_members(store, star.DIM_CUSTOMER, _source(spark, args.source).read(shop.CUSTOMERS))
+    _show_totals(store, [star.DIM_CUSTOMER])
+
+
 @_command("updates", "warehouse", "--latest-only")
 def apply_updates(spark: SparkSession, args: Namespace) -> None:
     """Merge a change log, which uses the warehouse's ids, into the product dimension."""
@@ -198,6 +216,14 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args.output)
 
 
+@_command("store")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that many small loads leave in a shop or warehouse."""
+    with Store(spark, args.store).run() as upkeep:
+        for table in filter(upkeep.holds, (*shop.TABLES, *star.TABLES)):
+            upkeep.compact(table)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     if args.command is None:

@@ -30,7 +30,8 @@ def cut(value: Column, length: int | None) -> Column:
 
 def ascii_lower(value: Column | str) -> Column:
     """With A-Z in lower case. Other letters stay, so no locale or Unicode version plays a part."""
-    return F.translate(value, ascii_uppercase, ascii_lowercase)
+    letter_by_letter = F.translate(value, ascii_uppercase, ascii_lowercase)
+    return F.when(_is_ascii(value), F.lower(value)).otherwise(letter_by_letter)
 
 
 def single_spaced(value: Column | str) -> Column:
@@ -50,10 +51,16 @@ def phone_key(value: Column | str) -> Column:
 
 def folded(value: Column | str) -> Column:
     """Only the letters and digits, in lower case and without accents."""
-    plain = F.translate(F.lower(value), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
+    unaccented = F.translate(F.lower(value), "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
+    plain = F.when(_is_ascii(value), F.lower(value)).otherwise(unaccented)
     return F.regexp_replace(plain, r"[^\p{L}\p{N}]", "")
 
 
 def words(value: Column | str) -> Column:
     """The runs of letters and digits, of any script, in lower case."""
     return F.regexp_extract_all(F.lower(value), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _is_ascii(value: Column | str) -> Column:
+    """Most text is, and can skip ``translate``, which is slow."""
+    return F.octet_length(value) == F.length(value)

@@ -34,11 +34,12 @@ _SET_WHEN_OPENED = ("product_scd_id", "start_date", "origin", "origin_id")
 _VERSION = [name for name in DIM_PRODUCT.columns if name not in ("product_id", "product_scd_id")]
 
 
-def apply_updates(warehouse: Store, updates: DataFrame) -> None:
+def apply_updates(warehouse: Store, updates: DataFrame, *, null_safe: bool = False) -> None:
     """Apply every update in turn, with a new version for each change of price or description.
 
     An update is skipped if its product has no open version, or if it precedes that version;
-    :func:`~starloom.history.replay.restate_history` puts those in their place.
+    :func:`~starloom.history.replay.restate_history` puts those in their place. A description that
+    comes or goes is a change only with ``null_safe``.
     """
     with checked_run(warehouse) as run:
         current = open_versions(run.read(DIM_PRODUCT), _VERSION)
@@ -50,7 +51,7 @@ def apply_updates(warehouse: Store, updates: DataFrame) -> None:
         due = materialize(due.drop("start_date"), "due-updates")
         together(
             run.spark,
-            lambda: _store_versions(run, _continued(current, due)),
+            lambda: _store_versions(run, _continued(current, due, null_safe)),
             lambda: run.append(APPLIED_UPDATES, due),
         )
 
@@ -128,13 +129,14 @@ def merge_report(before: Release, after: Release) -> DataFrame:
     )
 
 
-def _continued(current: DataFrame, updates: DataFrame) -> DataFrame:
+def _continued(current: DataFrame, updates: DataFrame, null_safe: bool) -> DataFrame:
     """The open versions that ``updates`` touch, as those leave them, and the versions they open."""
     touched = current.join(updates.select("product_id").distinct(), "product_id", "left_semi")
     touched = materialize(touched, "touched-versions")
     # Without a time and an update id, an open version leads its product's updates.
     states = touched.select("product_id", "src_product_id", *ATTRIBUTES)
-    versions = materialize(replay_updates(union_all([states, updates])), "replayed")
+    replayed = replay_updates(union_all([states, updates]), null_safe=null_safe)
+    versions = materialize(replayed, "replayed")
     opened = versions.dropna(subset="update_id").selectExpr(
         "*", "'update' AS origin", "update_id AS origin_id"
     )

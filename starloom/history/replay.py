@@ -13,7 +13,7 @@ from starloom.scratch import materialize_if_large
 _TRACKED = ("price", "product_description")
 
 
-def replay_updates(updates: DataFrame) -> DataFrame:
+def replay_updates(updates: DataFrame, *, null_safe: bool = False) -> DataFrame:
     """The versions that distinct updates leave when applied by ``change_ts`` and ``update_id``.
 
     An update holds all values after it, so whether it opens a version depends only on the update
@@ -25,8 +25,8 @@ def replay_updates(updates: DataFrame) -> DataFrame:
         Timeline.of(updates, "product_id", ["change_ts", "update_id"])
         .with_neighbours(*_TRACKED, "change_ts")
         .with_columns(
-            is_first=previous.isNull() | needs_version(previous, this),
-            is_last=following.isNull() | needs_version(this, following),
+            is_first=previous.isNull() | needs_version(previous, this, null_safe=null_safe),
+            is_last=following.isNull() | needs_version(this, following, null_safe=null_safe),
             **lasting_until(following["change_ts"]),
         )
         .where(F.col("is_first") | F.col("is_last"))

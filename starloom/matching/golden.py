@@ -77,11 +77,17 @@ def _links(records: DataFrame) -> DataFrame:
         phone_key("phone").alias("phone"),
         folded("address").alias("address"),
     )
-    comparable = materialize(comparable, "comparable")
-    reached = comparable.unpivot(["record_id", "given", "family"], None, *_CONTACT)
-    reached = reached.where("contact <> ''")
-    renamed = comparable.unpivot(["record_id", "given", "email"], ["phone", "address"], *_CONTACT)
-    rules = (reached, renamed.where("contact <> ''"), _with_slips(reached))
+    # An email together with a second detail is a contact of its own, under which no surname counts.
+    reached = (
+        materialize(comparable, "comparable")
+        .replace("", None, "address")
+        .withColumn("email_and_phone", F.concat("email", "phone"))
+        .withColumn("email_and_address", F.concat("email", "address"))
+        .unpivot(["record_id", "given", "family"], None, *_CONTACT)
+        .dropna(subset="contact")
+        .withColumn("family", F.expr("IF(startswith(kind, 'email_and'), '', family)"))
+    )
+    rules = (reached, _with_slips(reached))
     return union_all(links_by_value(values, "record_id") for values in rules)
 
 

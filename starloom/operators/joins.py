@@ -111,7 +111,9 @@ def within_range_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFram
     """
     if is_small(stored):
         return stored
-    ((low, high),) = rows.agg(F.min(column), F.max(column)).collect()
+    # The bounds travel as text, because PySpark cannot hand every valid date back to Spark.
+    (bounds,) = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).collect()
+    low, high = (F.lit(bound).cast(rows.schema[column].dataType) for bound in bounds)
     return stored.where(F.col(column).between(low, high))
 
 

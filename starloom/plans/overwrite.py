@@ -11,7 +11,7 @@ from starloom.operators.joins import lookup
 from starloom.operators.picking import last_per_key
 from starloom.plans.appending import append_keyed
 from starloom.quality.gate import checked_run
-from starloom.scratch import materialize_if_large
+from starloom.scratch import materialize
 from starloom.sources.store import Release, Store
 
 
@@ -26,10 +26,10 @@ def upsert_members(warehouse: Store, dimension: Table, shop_rows: DataFrame) ->
     with checked_run(warehouse) as run:
         stored = run.read(dimension)
         offered = shop_rows.dropna(subset=name).withColumnRenamed(dimension.key, source_id)
-        newest = materialize_if_large(last_per_key(offered, [name], [source_id]), "newest")
+        newest = materialize(last_per_key(offered, [name], [source_id]), "newest")
         held = stored.select(dimension.key, name, F.struct(details).alias("held"))
         changed = lookup(held, newest, name).where(F.col("held") != F.struct(details)).drop("held")
-        run.upsert(dimension, materialize_if_large(changed, "changed"), dimension.key)
+        run.upsert(dimension, materialize(changed, "changed"), dimension.key)
         unknown = newest.join(stored.select(name).distinct(), name, "left_anti")
         append_keyed(run, dimension, unknown, [source_id])
 

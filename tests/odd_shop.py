@@ -27,7 +27,7 @@ GOOD_MONEY = ["12.5", " 12.50", "+7", "-1.005", "0.004", "99999999.994", "007.10
 BAD_MONEY = [None, " ", "99999999.995", "1e3", ".5", "5.", "1,5", "12\n", "\t3", "１２", "NaN"]
 GOOD_INTS = ["1", " 2 ", "+2", "-3", "0", "2147483647", "-2147483648"]
 BAD_INTS = [None, "2147483648", "1.0", "1 0", "-"]
-GOOD_DATES = ["1/3/2021", " 01/03/2021", "12/30/2024", "2/29/2024", "10/1/2024", "1/1/1500"]
+GOOD_DATES = ["1/3/2021", " 01/03/2021", "12/30/2024", "2/29/2024", "10/1/2024", "1/1/0024"]
 BAD_DATES = ["2/29/2023", "13/1/2024", "1/3/24", "2024-01-03", "1/3/2024\t", "001/3/2024", "0/1/24"]
 AMOUNTS = [Decimal(text) for text in ("0", "-4.10", "12.50", "12.50", "29.99", "99999999.99")]
 DAYS = [date(2021, 1, 3), date(2022, 1, 1)]

@@ -74,13 +74,11 @@ def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches(result: DataFrame, statement: str, folder: str | Path) -> pa.Table:
-    """Compare all the columns that the statement gives, and return the whole result."""
+def assert_matches(result: pa.Table, statement: str, folder: str | Path) -> None:
+    """Compare all the columns that the statement gives."""
     cursor = duck(folder).execute(statement)
     columns = [column[0] for column in cursor.description]
-    found = result.toArrow()
-    assert _tally(values(found, *columns)) == _tally(cursor.fetchall())
-    return found
+    assert _tally(values(result, *columns)) == _tally(cursor.fetchall())
 
 
 def plan_of(rows: DataFrame, capsys) -> str:

@@ -39,3 +39,30 @@ def test_load_reprice_stream_and_query(spark, tmp_path, capsys):
 
     main(["run", "customer_value", star_at])
     assert "39.00" in capsys.readouterr().out
+
+
+def test_every_other_command_fills_its_tables(spark, odd_extracts, tmp_path):
+    sales = write_csv(tmp_path / "sales" / "1.csv", [sale()]).removesuffix("1.csv")
+    parties = write_csv(tmp_path / "parties.csv", [party()])
+    orders, shipments, updates = (
+        f"{odd_extracts}/{name}*" for name in ("shop_orders", "shop_shipments", "product_updates")
+    )
+    store = Store(spark, str(tmp_path / "store"))
+    commands = {
+        "fact_orders": ["load-warehouse", sales, parties],
+        "sales_records": ["load-strictly", sales],
+        "feed_orders": ["stream-sales", sales],
+        "product_history": ["stream-history", updates],
+        "daily_revenue": ["stream-revenue", orders, odd_extracts],
+        "overdue_orders": ["stream-overdue", orders, shipments],
+        "shipment_status": ["stream-status", shipments],
+        "dim_customer": ["refresh-customers", odd_extracts],
+        "fact_inventory": ["top-up", odd_extracts],
+        "dim_product": ["compact"],
+    }
+    for number, (table, command) in enumerate(commands.items(), 1):
+        main([*command, store.location])
+        assert store.release().number == number and not store.release().read_named(table).isEmpty()
+    main(["extract", odd_extracts, store.location, "2024-01-01", "2024-12-31"])
+    main(["apply-updates", updates, store.location])
+    assert {"order_extract", "applied_updates"} <= set(store.release().table_names)

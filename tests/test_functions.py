@@ -47,7 +47,7 @@ CASES = {
     "cut": (lambda text: cut(text, 2), {"🎨é工": "🎨é", "🎨": "🎨", "a b": "a ", None: None}),
     "match_key": (match_key, {" AnN ": "ann", "ÉD": "Éd", " ": None}),
     "phone_key": (phone_key, {"(010) 2-2": "01022", "000-000": None, "n/a": None}),
-    "folded": (folded, {"Ré-né\t": "rene", "Re\u0301ne\u0301": "rene", "工房 7": "工房7", "?": None}),
+    "folded": (folded, {"Ré-né\t": "rene", "Re\u0301ne\u0301": "rene", "工房 7": "工房7", "?": ""}),
     "words": (words, {'Größe, 12" Pad': ["größe", "12", "pad"], "": []}),
 }
 

@@ -16,7 +16,7 @@ from tests.support import frame, utc, values
 NOW = utc(2025, 1, 1)
 
 
-def one_at_a_time(version_rows, update_rows):
+def one_at_a_time(version_rows, update_rows, null_safe):
     versions = [dict(zip(PRODUCT_VERSIONS.columns, row)) for row in sorted(version_rows)]
     current = {version["product_id"]: version for version in versions if version["current_flag"]}
     updates = [dict(zip(PRODUCT_UPDATES.columns, row)) for row in set(update_rows)]
@@ -26,7 +26,7 @@ def one_at_a_time(version_rows, update_rows):
             continue
         new = {name: value for name, value in update.items() if name in version}
         texts = {version["product_description"], new["product_description"]}
-        if version["price"] == new["price"] and (None in texts or len(texts) == 1):
+        if version["price"] == new["price"] and len(texts if null_safe else texts - {None}) < 2:
             version.update(new)
             continue
         versions.append(version | new | {"start_date": time, "end_date": OPEN_END})
@@ -35,13 +35,14 @@ def one_at_a_time(version_rows, update_rows):
     return [tuple(version.values())[1:] for version in versions]
 
 
-@pytest.mark.parametrize("seed", [2, 3])
-def test_updates_apply_as_if_one_at_a_time(spark, store, seed):
+@pytest.mark.parametrize("seed, null_safe", [(2, False), (3, False), (3, True)])
+def test_updates_apply_as_if_one_at_a_time(spark, store, seed, null_safe):
     tables = odd_tables(seed)
     import_versions(store, frame(spark, PRODUCT_VERSIONS, tables[PRODUCT_VERSIONS]))
-    merging.apply_updates(store, frame(spark, PRODUCT_UPDATES, tables[PRODUCT_UPDATES]))
+    updates = frame(spark, PRODUCT_UPDATES, tables[PRODUCT_UPDATES])
+    merging.apply_updates(store, updates, null_safe=null_safe)
     by_id = values(store.read(DIM_PRODUCT), *PRODUCT_VERSIONS.columns)
-    expected = one_at_a_time(tables[PRODUCT_VERSIONS], tables[PRODUCT_UPDATES])
+    expected = one_at_a_time(tables[PRODUCT_VERSIONS], tables[PRODUCT_UPDATES], null_safe)
     assert [row[1:] for row in by_id] == expected
 
 

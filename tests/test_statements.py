@@ -1,4 +1,6 @@
-"""Every query that SQL can state returns what its statement returns."""
+"""Every query returns what its SQL statement does. Those without one must take empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,7 +9,6 @@ from starloom.statements import statements
 from tests.support import assert_matches
 
 STATEMENTS = statements()
-STATED = [name for name in QUERIES if name in STATEMENTS]
 
 # The new keys, which the statements leave out.
 SURROGATE_KEYS = {
@@ -33,40 +34,42 @@ SURROGATE_KEYS = {
     "upsert_dim_customer": "customer_id",
 }
 
-
-def check(session, folder, name):
-    result = assert_matches(QUERIES[name](session, str(folder)), STATEMENTS[name], folder)
-    assert result.num_rows > 0
-    if name in SURROGATE_KEYS:
-        keys = result[SURROGATE_KEYS[name]].to_pylist()
-        assert min(keys) > 0 and len(set(keys)) == len(keys)
-
-
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_extracts(spark, data_dir, name):
-    check(spark, data_dir / "sf0.01", name)
+# The odd rows run with broadcasts off and hot keys split, as large tables do.
+CASES = [
+    (name, data)
+    for data in ("sample", "odd", "empty")
+    for name in QUERIES
+    if name in STATEMENTS or data == "empty"
+]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_hot_keys_and_no_broadcasts(at_scale, odd_extracts, name):
-    check(at_scale, odd_extracts, name)
+@pytest.fixture(scope="module")
+def results(request, spark, at_scale, data_dir, odd_extracts, empty_extracts):
+    """The selected cases' results. They are computed side by side, as none fills the cores."""
+    inputs = {
+        "sample": (spark, str(data_dir / "sf0.01")),
+        "odd": (at_scale, odd_extracts),
+        "empty": (spark, empty_extracts),
+    }
 
+    def run(name, data):
+        session, folder = inputs[data]
+        return QUERIES[name](session, folder).toArrow(), folder
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATEMENTS])
-def test_queries_without_a_statement_take_empty_tables(spark, empty_extracts, name):
-    assert QUERIES[name](spark, empty_extracts).collect() == []
+    selected = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(5)
+    yield {item.name: pool.submit(run, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "feed_column_profile",
-        "shop_source_import",
-        "starter_orders_top_100",
-        "product_scd2_apply",
-        "revenue_rollup",
-        "supplier_identity_groups",
-    ],
-)
-def test_on_empty_tables(spark, empty_extracts, name):
-    assert_matches(QUERIES[name](spark, empty_extracts), STATEMENTS[name], empty_extracts)
+@pytest.mark.parametrize("name, data", CASES)
+def test_query(request, results, name, data):
+    result, folder = results[request.node.name].result()
+    if name not in STATEMENTS:
+        assert result.num_rows == 0
+        return
+    assert_matches(result, STATEMENTS[name], folder)
+    assert result.num_rows > 0 or data == "empty"
+    if name in SURROGATE_KEYS:
+        keys = result[SURROGATE_KEYS[name]].to_pylist()
+        assert len({key for key in keys if key > 0}) == len(keys)

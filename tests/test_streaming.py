@@ -131,7 +131,7 @@ def test_orders_become_facts_or_wait_until_their_parents_are_known(store, replay
 def test_sales_files_are_ingested_once_and_bad_records_quarantined(store, tmp_path):
     deliveries = [
         {"1.csv": [sale(), sale(amount="25.0")], "2.csv": [sale(), sale(day="soon")]},
-        {"3.csv": [sale(shipped="3/1/2024"), sale(day="1/1/2020"), ("cut", "off")]},
+        {"3.csv": [sale(shipped="3/1/2024"), sale(day="1/1/0020"), ("cut", "off")]},
     ]
     for files in deliveries:
         for name, records in files.items():
@@ -140,7 +140,7 @@ def test_sales_files_are_ingested_once_and_bad_records_quarantined(store, tmp_pa
         sales.ingest_sales(records, store).awaitTermination()
     orders = store.read(sales.FEED_ORDERS)
     assert values(orders.selectExpr("order_date", "total_amount", "right(first_file, 5)")) == [
-        (date(2020, 1, 1), Decimal(25), "3.csv"),
+        (date(20, 1, 1), Decimal(25), "3.csv"),
         (date(2024, 1, 3), Decimal(25), "1.csv"),
     ]
     rejects = store.read(SALES.rejects)
