@@ -7,6 +7,7 @@ published together, and only the files that hold a changed version are written a
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 from decimal import Decimal
 
@@ -17,7 +18,7 @@ from starloom.concurrency import together
 from starloom.history.replay import replay_updates
 from starloom.history.versions import ATTRIBUTES, needs_version, open_versions, opened_at
 from starloom.model.star import DIM_PRODUCT
-from starloom.model.table import MONEY, Field, Table
+from starloom.model.table import Field, Table
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup, with_unseen_id
 from starloom.operators.keys import with_dense_key
@@ -90,22 +91,32 @@ def merge_snapshot_into(run: Run, products: DataFrame, load_time: datetime) -> N
     _store_versions(run, _revised(proposals, null_safe=False))
 
 
-def reprice(warehouse: Store, product_name: str, price: Decimal, time: datetime) -> None:
-    """Give every current version of that name a successor with the new price."""
-    new_price = F.lit(price).cast(MONEY)
+def update_products(
+    warehouse: Store, where: Column, values: Mapping[str, Column], time: datetime
+) -> None:
+    """Like SQL's ``UPDATE ... SET values WHERE ...`` on the current versions, but keeping history.
+
+    The new values may be computed from the old ones.
+    """
+    if unknown := sorted(set(values).difference(ATTRIBUTES)):
+        raise ValueError(f"Only {ATTRIBUTES} can be updated, not {unknown}")
+    typed = {name: value.cast(DIM_PRODUCT.type_of(name)) for name, value in values.items()}
+    cause = {"origin": F.lit("successor"), "origin_id": F.col("product_scd_id")}
     with checked_run(warehouse) as run:
-        named = run.read(DIM_PRODUCT).where(F.col("product_name") == product_name)
-        proposals = _packed(named.where("current_flag")).select(
-            "*",
-            *[f"stored.{name}" for name in ATTRIBUTES if name != "price"],
-            new_price.alias("price"),
-            F.lit(time).alias("change_ts"),
-            F.lit("successor").alias("origin"),
-            F.col("stored.product_scd_id").alias("origin_id"),
+        proposals = (
+            run.read(DIM_PRODUCT)
+            .where(where & F.col("current_flag"))
+            .withColumn("stored", F.struct(DIM_PRODUCT.columns))
+            .withColumns({**typed, **cause, "change_ts": F.lit(time)})
         )
         _store_versions(run, _revised(proposals, null_safe=False))
 
 
+def reprice(warehouse: Store, product_name: str, price: Decimal, time: datetime) -> None:
+    """Give every current version of that name a successor with the new price."""
+    update_products(warehouse, F.col("product_name") == product_name, {"price": F.lit(price)}, time)
+
+
 def merge_report(before: Release, after: Release) -> DataFrame:
     """The open version of each product that had one before, and what happened in between."""
     filing = F.struct("category_id", "supplier_id")

@@ -67,8 +67,10 @@ def product_keys_by(versions: DataFrame, column: str) -> DataFrame:
 def import_versions(warehouse: Store, versions: DataFrame) -> None:
     """Take over a history that was kept elsewhere, as it is, faults included."""
     origin = {"origin": F.lit("stored"), "origin_id": F.col("product_scd_id")}
+    versions, current = versions.withColumns(origin), F.col("current_flag").eqNullSafe(True)
     with warehouse.run() as run:
-        run.replace(DIM_PRODUCT, versions.withColumns(origin))
+        run.replace(DIM_PRODUCT, versions.where(current))
+        run.append(DIM_PRODUCT, versions.where(~current))
 
 
 def start_history(warehouse: Store, load_time: datetime) -> None:

@@ -63,6 +63,7 @@ PRODUCT_VERSIONS = Table(
 )
 
 # origin and origin_id tell what opened a version: for instance 'update' and the update's id.
+# Closed versions never change, so in files of their own they are never written again.
 DIM_PRODUCT = Table(
     "dim_product",
     (
@@ -72,6 +73,7 @@ DIM_PRODUCT = Table(
         Field("origin_id", "bigint"),
     ),
     natural_key="product_name",
+    clustered_by=("current_flag",),
 )
 
 DIM_DATE = Table(

@@ -47,11 +47,16 @@ def foreign_key(name: str, table: str, parent_column: str | None = None) -> Fiel
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Rows of different systems are matched on its ``natural_key`` column."""
+    """A stored table.
+
+    Rows of different systems are matched on its ``natural_key`` column. When files are written
+    again, rows that differ in the ``clustered_by`` columns are kept apart.
+    """
 
     name: str
     fields: tuple[Field, ...]
     natural_key: str | None = None
+    clustered_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -79,6 +84,9 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.references]
 
+    def type_of(self, name: str) -> str:
+        return self.fields[self.columns.index(name)].type
+
     def without_lengths(self) -> Table:
         return replace(self, fields=tuple(replace(field, length=None) for field in self.fields))
 

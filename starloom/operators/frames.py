@@ -33,6 +33,11 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(values)))
 
 
+def in_both_orders(one: str, other: str) -> Column:
+    """A generator of two rows: the two columns as they are, and swapped."""
+    return F.stack(F.lit(2), one, other, other, one)
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the labels whose condition is true, in the given order."""
     return F.array_compact(F.array([F.when(holds, label) for label, holds in conditions.items()]))

@@ -14,7 +14,7 @@ from starloom.functions.money import price_band
 from starloom.functions.scores import exact_sum
 from starloom.functions.text import words
 from starloom.operators.joins import blocked_join, lookup
-from starloom.scratch import materialize
+from starloom.scratch import materialize, materialize_if_large
 
 # A category's own term frequencies are blended with those of this many average products.
 _PRIOR_PRODUCTS = 10
@@ -78,7 +78,7 @@ def _term_weights(counts: DataFrame, together_by_chance: float) -> DataFrame:
     observed, expected = F.sum(_pairs(F.col("count"))), _pairs(overall) * together_by_chance
     weight = 1 - (expected + _PRIOR_PAIRS) / (observed + _PRIOR_PAIRS)
     weights = counts.groupBy("term").agg(overall.alias("overall"), weight.alias("weight"))
-    return weights.where(F.col("weight") >= _LEAST_WEIGHT)
+    return materialize_if_large(weights.where(F.col("weight") >= _LEAST_WEIGHT), "weights")
 
 
 def _pairs(count: Column) -> Column:

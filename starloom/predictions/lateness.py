@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.money import price_band
 from starloom.functions.scores import logistic, logit
 from starloom.operators.joins import lookup
-from starloom.scratch import materialize
+from starloom.scratch import materialize, materialize_if_large
 
 # An order is late if it is first shipped more than this many days after it was placed.
 DAYS_ALLOWED = 3
@@ -86,7 +86,7 @@ def _totals(tally: DataFrame, *groups: str) -> DataFrame:
 
 
 def _rates(tally: DataFrame, group: str, wider: Column) -> DataFrame:
-    return _totals(tally, group).select(group, _rate(group, wider))
+    return materialize_if_large(_totals(tally, group).select(group, _rate(group, wider)), "rates")
 
 
 def _rate(group: str, wider: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import together
 from starloom.functions.scores import exact_sum
+from starloom.operators.frames import in_both_orders
 from starloom.operators.joins import blocked_join, lookup
 from starloom.operators.keys import with_dense_key
 from starloom.operators.timeline import Timeline
@@ -61,16 +62,10 @@ def recommend(orders: DataFrame, count: int) -> DataFrame:
 
 def _category_steps(bought: DataFrame) -> DataFrame:
     """How often a purchase in ``category_id`` comes directly before or after one in ``target``."""
-    ends = ("category_id", "previous.category_id")
-    both_ways = F.array(
-        [
-            F.struct(F.col(one).alias("category_id"), F.col(other).alias("target"))
-            for one, other in (ends, ends[::-1])
-        ]
-    )
+    both_ways = in_both_orders("category_id", "previous.category_id").alias("category_id", "target")
     timeline = Timeline.of(bought, "customer_id", ["since", "product_id"])
     moves = timeline.with_neighbours("category_id").where(F.isnotnull("previous"))
-    return materialize(moves.select(F.inline(both_ways)).groupBy("category_id", "target").count())
+    return materialize(moves.select(both_ways).groupBy("category_id", "target").count())
 
 
 def _nominees(steps: DataFrame, chart: DataFrame, count: int) -> DataFrame:

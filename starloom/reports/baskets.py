@@ -11,9 +11,10 @@ Counting the pairs in a basket takes the square of its size, so three exact step
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import in_both_orders
 from starloom.operators.joins import blocked_join, lookup
 from starloom.scratch import materialize, materialize_if_large
 
@@ -21,66 +22,69 @@ _BASKET = ["customer_id", "order_date"]
 _PAIR = ["product_a", "product_b"]
 
 # A basket with more products than this is a bulk order.
-BULK_PRODUCTS = 50
+BULK_PRODUCTS = 100
 
+# Looking a pair up in the skipped baskets costs about as much as counting it this many times.
+LOOKUP_COST = 4
 
-def frequent_pairs(
-    orders: DataFrame, min_baskets: int, bulk_products: int = BULK_PRODUCTS
-) -> DataFrame:
+
+def frequent_pairs(orders: DataFrame, min_baskets: int) -> DataFrame:
     """The pairs of products that share at least ``min_baskets`` baskets, with their lift."""
     items = materialize(orders.select(*_BASKET, "product_id").distinct(), "basket-items")
-    sizes = items.groupBy(_BASKET).agg(F.count("*").alias("size"))
-    ((baskets, largest),) = sizes.agg(F.count("*"), F.zeroifnull(F.max("size"))).collect()
+    extent = _extent(items)
     support = items.groupBy("product_id").count().where(F.col("count") >= min_baskets)
-    frequent = lookup(items, support, "product_id", "left_semi")
-    if largest <= bulk_products:
-        pairs = _counted_pairs(frequent)
+    support = materialize_if_large(support, "support")
+    frequent = materialize_if_large(lookup(items, support, "product_id", "left_semi"), "frequent")
+    if extent.largest > BULK_PRODUCTS:
+        pairs = _counted_around_bulk(frequent, min_baskets)
     else:
-        bulk_sizes = sizes.where(F.col("size") > bulk_products)
-        bulk = lookup(frequent, bulk_sizes, _BASKET, keys_from=items)
-        skipped = materialize(_largest_per_product(bulk, min_baskets - 1), "skipped-items")
-        met = _counted_pairs(frequent.join(skipped, items.columns, "left_anti"))
-        pairs = _completed(materialize(met, "pairs"), skipped, items)
-    pairs = materialize(pairs.where(F.col("baskets_both") >= min_baskets), "frequent-pairs")
-    described = pairs
+        pairs = _counted(frequent)
+    described = pairs = materialize(pairs.where(F.col("baskets_both") >= min_baskets), "pairs")
     for side in "ab":
         counts = support.toDF(f"product_{side}", f"baskets_{side}")
         described = lookup(described, counts, f"product_{side}", keys_from=pairs)
     chance = F.col("baskets_a").cast("double") * F.col("baskets_b")
-    lift = F.col("baskets_both").cast("double") * baskets / chance
+    lift = F.col("baskets_both").cast("double") * extent.baskets / chance
     return described.select(*_PAIR, "baskets_both", "baskets_a", "baskets_b", lift.alias("lift"))
 
 
-def _counted_pairs(items: DataFrame) -> DataFrame:
-    items = materialize_if_large(items, "paired-items")
+def _sizes(items: DataFrame) -> DataFrame:
+    return items.groupBy(_BASKET).agg(F.count("*").alias("size"))
+
+
+def _extent(items: DataFrame) -> Row:
+    """The number of ``baskets``, the size of the ``largest``, and the ``work`` of pairing all."""
+    figures = _sizes(items).selectExpr(
+        "count(*) AS baskets", "max(size) AS largest", "sum(double(size) * (size - 1)) AS work"
+    )
+    return figures.fillna(0).first()
+
+
+def _counted(items: DataFrame) -> DataFrame:
     left, right = (items.withColumnRenamed("product_id", name) for name in _PAIR)
     met = blocked_join(left, right, _BASKET, F.col("product_a") < F.col("product_b"))
     return met.groupBy(_PAIR).agg(F.count("*").alias("baskets_both"))
 
 
-def _largest_per_product(items: DataFrame, count: int) -> DataFrame:
+def _counted_around_bulk(items: DataFrame, min_baskets: int) -> DataFrame:
+    """Exact counts of at least the frequent pairs, skipping bulk baskets if that saves work."""
+    bulk = materialize(_sizes(items).where(F.col("size") > BULK_PRODUCTS), "bulk-baskets")
     by_size = Window.partitionBy("product_id").orderBy(F.desc("size"), *_BASKET)
-    ranked = items.withColumn("place", F.row_number().over(by_size))
-    return ranked.where(F.col("place") <= count).select(*_BASKET, "product_id")
-
-
-def _completed(pairs: DataFrame, skipped: DataFrame, items: DataFrame) -> DataFrame:
-    """Add to each pair's count the baskets that hold both products but that one of them skipped."""
-    both_ways = F.array(
-        [
-            F.struct(F.col(one).alias("skipper"), F.col(other).alias("product_id"))
-            for one, other in (_PAIR, _PAIR[::-1])
-        ]
-    )
-    questions = lookup(
-        pairs.select(*_PAIR, F.inline(both_ways)),
-        skipped.withColumnRenamed("product_id", "skipper"),
-        "skipper",
-    )
-    confirmed = lookup(questions, items, items.columns, "left_semi")
-    shared = confirmed.select(*_PAIR, *_BASKET).distinct()
+    ranked = lookup(items, bulk, _BASKET).withColumn("place", F.row_number().over(by_size))
+    skipped = materialize(ranked.where(F.col("place") < min_baskets).select(items.columns))
+    kept = materialize(items.join(skipped, items.columns, "left_anti"))
+    if _extent(kept).work * LOOKUP_COST > _extent(items).work:
+        return _counted(items)
+    met = materialize(_counted(kept), "met-pairs")
     return (
-        pairs.union(shared.select(*_PAIR, F.lit(1)))
+        met.union(_shared_but_skipped(met, skipped, items).select(*_PAIR, F.lit(1)))
         .groupBy(_PAIR)
         .agg(F.sum("baskets_both").alias("baskets_both"))
     )
+
+
+def _shared_but_skipped(pairs: DataFrame, skipped: DataFrame, items: DataFrame) -> DataFrame:
+    """Each pair's baskets that hold both products, but that one of the two skipped."""
+    both_ways = pairs.select(*_PAIR, in_both_orders(*_PAIR).alias("skipper", "product_id"))
+    questions = lookup(both_ways, skipped.withColumnRenamed("product_id", "skipper"), "skipper")
+    return lookup(questions, items, items.columns, "left_semi").select(*_PAIR, *_BASKET).distinct()

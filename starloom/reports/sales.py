@@ -10,11 +10,11 @@ from starloom.functions.money import money_total
 from starloom.model.table import MONEY_TOTAL
 from starloom.operators.joins import lookup
 
-# 2**14 registers give a standard error of 0.8%, in at most 8 KB per sketch.
-_SKETCH_BITS = 14
+# 2**13 registers give a standard error of 1.2%, in about 4 KB per sketch.
+_SKETCH_BITS = 13
 
 # An estimated quantile is off by at most one in this many ranks.
-_QUANTILE_ACCURACY = 5_000
+_QUANTILE_ACCURACY = 2_000
 
 
 def with_category(orders: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:

@@ -42,7 +42,10 @@ def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
 
 
 def materialize_if_large(rows: DataFrame, purpose: str = "rows") -> DataFrame:
-    """For rows that are used several times: computing small ones again is cheaper than a write."""
+    """For rows that are used several times, or are likely much smaller than the planner thinks.
+
+    Rows that are known to be small are cheaper to compute again than to write.
+    """
     return rows if is_small(rows) else materialize(rows, purpose)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.scratch import materialize
+from starloom.scratch import materialize, materialize_if_large
 
 # Session setting: a file of more bytes than this is read by several tasks.
 WHOLE_FILE_BYTES = "spark.starloom.csv.wholeFileBytes"
@@ -90,7 +90,7 @@ def with_line_numbers(staged: DataFrame, only: str = "true") -> DataFrame:
 
     ``only`` is a condition for the records that are wanted back.
     """
-    firsts = staged.groupBy("file_name").agg(F.min("line_no").alias("_first"))
+    firsts = materialize_if_large(staged.groupBy("file_name").agg(F.min("line_no").alias("_first")))
     shifted = F.col("line_no") - F.col("_first") + 2
     placed = lookup(staged.where(only), firsts, "file_name", "left")
     return placed.withColumn("line_no", shifted).drop("_first")

@@ -134,14 +134,15 @@ class Run(Release):
             holding = placed.join(keys.distinct(), key, "left_semi").select("file_path").distinct()
             touched = [_relative(row.file_path) for row in holding.collect()]
         rows = change(self._take_out(table, touched))
-        self.append(table, rows if is_small(rows) else rows.orderBy(key))
+        self.append(table, rows if is_small(rows) else rows.orderBy(*table.clustered_by, key))
 
     def compact(self, table: Table) -> None:
         """Merge the table's small files, which pile up when it is loaded in many small runs."""
         sizes = self._data_files(self._contents(table).parts)
         small = [name for name, size in sizes.items() if size < SMALL_FILE_BYTES]
         if len(small) > 1:
-            self.append(table, self._take_out(table, small).orderBy(*table.columns))
+            rows = self._take_out(table, small)
+            self.append(table, rows.orderBy(*table.clustered_by, *table.columns))
 
     def added(self, table: Table) -> DataFrame:
         """The table's rows that this run wrote."""

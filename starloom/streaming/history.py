@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.concurrency import together
 from starloom.history.replay import replay_updates
 from starloom.model.star import PRODUCT_UPDATES
 from starloom.model.table import MONEY, Field, Table, text
 from starloom.operators.joins import lookup, with_unseen_id
-from starloom.scratch import materialize
+from starloom.scratch import materialize, materialize_if_large
 from starloom.sources.store import Run, Store
 from starloom.streaming.batches import start_load
 
@@ -51,10 +52,15 @@ def _merge(run: Run, batch: DataFrame) -> None:
 
     def from_restart(updates: DataFrame) -> DataFrame:
         since = F.struct("change_ts", "update_id") >= F.col("restart")
-        return lookup(updates, restarts, "product_id", "left_semi", where=since)
+        tails = lookup(updates, restarts, "product_id", "left_semi", where=since)
+        return materialize_if_large(tails, "tails")
 
-    stale = from_restart(openers).select("update_id")
-    replayed = replay_updates(from_restart(run.read(PRODUCT_UPDATES)).drop("logged_ts"))
+    log = run.read(PRODUCT_UPDATES).drop("logged_ts")
+    stale, replayed = together(
+        run.spark,
+        lambda: from_restart(openers).select("update_id"),
+        lambda: materialize_if_large(replay_updates(from_restart(log)), "replayed"),
+    )
     run.rewrite(
         PRODUCT_HISTORY,
         stale,

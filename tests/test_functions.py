@@ -1,5 +1,8 @@
-from datetime import date
-from decimal import Decimal
+import re
+from contextlib import suppress
+from datetime import date, datetime
+from decimal import ROUND_HALF_UP, Decimal
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,3 +75,26 @@ def test_next_midnight_is_utc_in_any_time_zone(at_scale):
     moments = [utc(1970, 1, 2), utc(1970, 1, 2, 0, 0, 0, 1), utc(1969, 12, 30, 12)]
     rows = frame(at_scale, "moment timestamp", zip(moments))
     assert rows.select(next_midnight("moment")).collect() == [(1,), (2,), (-1,)]
+
+
+def test_parsers_agree_with_python_on_random_text(spark):
+    def money(text):
+        if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", text):
+            rounded = Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            return rounded if abs(rounded) < 10**8 else None
+
+    def integer(text):
+        if re.fullmatch(r"[+-]?[0-9]+", text) and -(2**31) <= int(text) < 2**31:
+            return int(text)
+
+    def day(text):
+        if re.fullmatch(r"[0-9/]+", text):
+            with suppress(ValueError):
+                return datetime.strptime(text, "%m/%d/%Y").date()
+
+    random = Random(11)
+    pieces = ["0", "1", "5", "9", "99999", "2/", "02/", "29/", "31/", "1900", "2000", *".-+e \n"]
+    texts = {"".join(random.choices(pieces, k=random.randint(1, 6))) for _ in range(60_000)}
+    parsed = [parse(F.col("text")) for parse in (parse_money, parse_int, parse_date)]
+    found = frame(spark, "text string", zip(texts)).repartition(2).select("text", *parsed)
+    assert set(found.collect()) == {(text, money(text), integer(text), day(text)) for text in texts}

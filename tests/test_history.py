@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.history import merging
 from starloom.history.queries import product_scd2_migrate
@@ -10,6 +11,7 @@ from starloom.history.versions import import_versions, start_history
 from starloom.model.shop import PRODUCTS
 from starloom.model.star import DIM_PRODUCT, OPEN_END, PRODUCT_UPDATES, PRODUCT_VERSIONS
 from starloom.sources.extracts import Extracts
+from starloom.sources.store import Store
 from tests.odd_shop import HOT_PRODUCT, odd_tables
 from tests.support import frame, utc, values
 
@@ -78,3 +80,32 @@ def test_migration_keeps_products_and_opens_one_version_each(spark, store, odd_e
     import_versions(store, migrated)
     start_history(store, utc(2030, 1, 1))
     assert store.release().number == 1
+
+
+def test_merge_leaves_the_files_of_closed_versions_alone(at_scale, odd_extracts, tmp_path):
+    store = Store(at_scale, str(tmp_path))
+    import_versions(store, Extracts(at_scale, odd_extracts).read(PRODUCT_VERSIONS))
+
+    def closed_versions():
+        closed = store.read(DIM_PRODUCT).where("NOT current_flag")
+        return set(values(closed.select("product_scd_id", "_metadata.file_path")))
+
+    before = closed_versions()
+    merging.reprice(store, HOT_PRODUCT, Decimal(1), NOW)
+    assert before < closed_versions()
+
+
+def test_update_versions_a_new_price_and_overwrites_a_new_supplier(spark, store):
+    opened = utc(2024, 1, 1), OPEN_END, True
+    versions = [(key, key, 1, 1, "Ink", None, Decimal(key - 1), *opened) for key in (1, 2, 3)]
+    import_versions(store, frame(spark, PRODUCT_VERSIONS, versions))
+    changes = {"price": F.expr("price * 1.105"), "supplier_id": F.lit(9)}
+    merging.update_products(store, F.expr("product_id < 3"), changes, NOW)
+    assert values(store.read(DIM_PRODUCT), "product_id", "price", "supplier_id", "end_date") == [
+        (1, 0, 9, OPEN_END),
+        (2, 1, 1, NOW),
+        (2, Decimal("1.11"), 9, OPEN_END),
+        (3, 2, 1, OPEN_END),
+    ]
+    with pytest.raises(ValueError, match="end_date"):
+        merging.update_products(store, F.lit(True), {"end_date": F.lit(NOW)}, NOW)

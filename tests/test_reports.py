@@ -63,12 +63,14 @@ def test_dominant_names_are_all_found_and_well_estimated(spark, folder):
         assert key[1] and true[key] >= total / 200 and abs(estimate - true[key]) <= total / 1000
 
 
-@pytest.mark.parametrize("min_baskets", [1, 3])
-def test_skipping_bulk_baskets_changes_no_count(spark, min_baskets):
+@pytest.mark.parametrize("min_baskets, lookup_cost", [(1, 0), (3, 0), (3, 1000)])
+def test_skipping_bulk_baskets_changes_no_count(spark, monkeypatch, min_baskets, lookup_cost):
+    monkeypatch.setattr("starloom.reports.baskets.BULK_PRODUCTS", 5)
+    monkeypatch.setattr("starloom.reports.baskets.LOOKUP_COST", lookup_cost)
     random = Random(4)
     baskets = [sorted(random.sample(range(40), size)) for size in [30, 30, 25, 12, 9, *[3, 1] * 30]]
     orders = [(0, n, item, date(2024, 1, 1)) for n, basket in enumerate(baskets) for item in basket]
-    found = frequent_pairs(frame(spark, shop.ORDERS, orders * 2), min_baskets, bulk_products=5)
+    found = frequent_pairs(frame(spark, shop.ORDERS, orders * 2), min_baskets)
     together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     assert values(found, "product_a", "product_b", "baskets_both") == sorted(
         (*pair, count) for pair, count in together.items() if count >= min_baskets
