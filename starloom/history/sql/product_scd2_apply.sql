@@ -1,3 +1,4 @@
+-- Without the columns that depend on new keys or random picks.
 WITH opened AS {{ history/open_versions }},
 states AS (
     SELECT 'stored' AS origin, product_scd_id AS origin_id, * EXCLUDE (product_scd_id)

@@ -1,3 +1,4 @@
+-- Without the columns that depend on new keys or random picks.
 WITH latest AS (
     SELECT *
     FROM {{ history/distinct_updates }}

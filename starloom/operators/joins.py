@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import small_frame
-from starloom.operators.sizes import is_small, shuffle_partitions
+from starloom.operators.sizes import is_small, shuffle_partitions, task_count
 from starloom.operators.skew import hot_keys, key_hash
 
 # Joins that keep or drop each left row by itself, so that right rows may be copied.
@@ -64,10 +64,9 @@ def blocked_join(
 ) -> DataFrame:
     """An inner join in which both sides may have many rows per key.
 
-    The matches of a large key are computed block by block in different tasks. The input is then
-    small next to the output, so the number of tasks is fixed rather than left to its size.
+    The matches of a large key are computed block by block, in different tasks.
     """
-    keys, tasks = _as_list(on), shuffle_partitions(left.sparkSession)
+    keys, tasks = _as_list(on), task_count(left)
     if is_small(right):
         dealt = left.repartition(tasks, *left.columns)
         return _join(dealt, F.broadcast(right), keys, "inner", where)

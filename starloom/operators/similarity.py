@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.frames import computed_once
 from starloom.operators.joins import blocked_join, lookup
-from starloom.operators.sizes import shuffle_partitions
+from starloom.operators.sizes import task_count
 from starloom.scratch import materialize
 
 GRAM_LENGTH = 3
@@ -36,7 +36,7 @@ def similar_pairs(texts: DataFrame, threshold: float, crowded: int = CROWDED_BUC
     """
     if not 0 < threshold < 1:
         raise ValueError(f"threshold must lie between 0 and 1, not {threshold}")
-    dealt = texts.repartition(shuffle_partitions(texts.sparkSession), "id")
+    dealt = texts.repartition(task_count(texts), "id")
     sets = materialize(dealt.select("id", "text", _grams("text").alias("grams")), "grams")
     buckets = _buckets("grams", *_band_layout(sets.count(), threshold))
     placed = materialize(sets.select("id", F.explode(buckets).alias("bucket")), "buckets")

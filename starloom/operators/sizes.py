@@ -23,6 +23,13 @@ def spread(scan: DataFrame, *identity: str) -> DataFrame:
     return scan.repartition(tasks, *identity)
 
 
+def task_count(rows: DataFrame) -> int:
+    """For work that grows beyond its input, which adaptive execution would give too few tasks."""
+    spark = rows.sparkSession
+    most = shuffle_partitions(spark)
+    return min(most, spark.sparkContext.defaultParallelism) if is_small(rows) else most
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

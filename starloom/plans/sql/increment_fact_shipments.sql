@@ -1,3 +1,4 @@
+-- Without the columns that depend on new keys or random picks.
 SELECT
     shipment_id AS src_shipment_id,
     if(order_date < DATE '2024-10-01', 1, 2) AS load_run,

@@ -1,3 +1,4 @@
+-- Without the columns that depend on new keys or random picks.
 SELECT DISTINCT
     * EXCLUDE (stock_quantity),
     TIMESTAMP '2025-01-01' AS start_date,

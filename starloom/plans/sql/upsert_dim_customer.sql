@@ -1,3 +1,4 @@
+-- Without the columns that depend on new keys or random picks.
 WITH fed AS (
     SELECT email, struct_pack(first_name, last_name, phone, address) AS earlier
     FROM {{ staging/party_feed_typed }}

@@ -20,7 +20,7 @@ def violations(table: Table, rows: DataFrame, parents: Mapping[str, DataFrame])
     """
     repeated = rows.groupBy(table.key).count().where("count > 1")
     found = [
-        broken_values(table, rows),
+        _broken_values(table, rows),
         repeated.selectExpr(table.key, *_rule(table.key, "repeated_key")),
     ]
     for field in table.foreign_keys:
@@ -39,16 +39,15 @@ def summarise(found: DataFrame) -> DataFrame:
     )
 
 
-def broken_values(table: Table, rows: DataFrame) -> DataFrame:
-    """The key, ``column_name`` and ``rule`` of each value that is missing or too long."""
-    broken = {(f.name, "missing"): f"{f.name} IS NULL" for f in table.fields if f.required}
-    broken |= {
-        (f.name, "too_long"): f"length({f.name}) > {f.length}" for f in table.fields if f.length
-    }
-    listed = [f"IF({holds}, ({', '.join(_rule(*rule))}), NULL)" for rule, holds in broken.items()]
-    return rows.where(" OR ".join(broken.values())).selectExpr(
-        table.key, f"inline(array_compact(array({', '.join(listed)})))"
-    )
+def value_faults(table: Table) -> dict[tuple[str, str], str]:
+    """By column and rule, the SQL condition under which a value is missing or too long."""
+    faults = {}
+    for field in table.fields:
+        if field.required:
+            faults[field.name, "missing"] = f"{field.name} IS NULL"
+        if field.length:
+            faults[field.name, "too_long"] = f"length({field.name}) > {field.length}"
+    return faults
 
 
 def orphans(table: Table, rows: DataFrame, field: Field, parent: DataFrame) -> DataFrame:
@@ -60,5 +59,13 @@ def orphans(table: Table, rows: DataFrame, field: Field, parent: DataFrame) -> D
     return lookup(children, known, field.name, "left_anti")
 
 
+def _broken_values(table: Table, rows: DataFrame) -> DataFrame:
+    faults = value_faults(table)
+    listed = [f"IF({holds}, ({', '.join(_rule(*rule))}), NULL)" for rule, holds in faults.items()]
+    return rows.where(" OR ".join(faults.values())).selectExpr(
+        table.key, f"inline(array_compact(array({', '.join(listed)})))"
+    )
+
+
 def _rule(column_name: str, rule: str) -> tuple[str, str]:
     return f"'{column_name}' AS column_name", f"'{rule}' AS rule"

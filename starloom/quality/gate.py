@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from starloom.concurrency import together
 from starloom.model.table import Table
 from starloom.operators.frames import union_all
 from starloom.operators.joins import likely_matches
-from starloom.quality.constraints import broken_values, summarise, violations
+from starloom.quality.constraints import summarise, value_faults, violations
 from starloom.sources.store import Run, Store
 
 
+class _KeyColumn(NamedTuple):
+    table: str
+    column: str
+
+
 class ConstraintError(ValueError):
     """A run wrote rows that break their table's rules, and was not published."""
 
@@ -46,46 +50,55 @@ def checked_run(store: Store, *, lengths: bool = False) -> Iterator[Run]:
             for table in run.written
             if table.key
         }
-        if added and not _is_sound(run, added):
+        if added and not _faults(run, added).isEmpty():
             stored = {name: run.read_named(name) for name in run.table_names}
             found = union_all(violations(table, stored[table.name], stored) for table in added)
             raise ConstraintError(summarise(found).collect())
 
 
-def _is_sound(run: Run, added: dict[Table, DataFrame]) -> bool:
-    def values_are_sound() -> bool:
-        broken = (broken_values(table, rows).select("rule") for table, rows in added.items())
-        return union_all(broken).count() == 0
-
-    return all(together(run.spark, values_are_sound, lambda: _broken_keys(run, added).isEmpty()))
-
-
-def _broken_keys(run: Run, added: dict[Table, DataFrame]) -> DataFrame:
+def _faults(run: Run, added: dict[Table, DataFrame]) -> DataFrame:
     """The key values that no row holds, and the primary keys that several do.
 
-    All keys of all tables are tallied in one aggregation. It needs no join, and a value that
-    millions of facts refer to leaves each task once.
+    Every added row counts as a holder of its own keys and asks for those that it refers to. A row
+    with a faulty value asks for a key that does not exist. So one scan of each table and one
+    aggregation check all rules, and a key that millions of facts refer to leaves each task once.
     """
-    primary = {(table.name, table.key) for table in added}
-    used = defaultdict(list)
-    for table, rows in added.items():
-        keys = rows.selectExpr(f"{table.key} AS value", "false AS refers")
-        used[table.name, table.key].append(keys)
-        for field in table.foreign_keys:
-            if field.references in run.table_names:
-                values = rows.selectExpr(f"{field.name} AS value", "true AS refers")
-                used[field.references, field.parent_key].append(values)
-    tallies = []
-    for number, ((name, column), frames) in enumerate(used.items()):
-        values, held = union_all(frames), run.read_named(name).selectExpr(f"{column} AS value")
-        if not run.wrote_all_of(name):
-            held = likely_matches(held, values, "value")
-        key = f"{number} AS key", f"{(name, column) in primary} AS is_primary", "value"
-        tallies.append(held.selectExpr(*key, "1 AS holders"))
-        tallies.append(values.where("refers").dropna().selectExpr(*key, "0 AS holders"))
+    primary = [_KeyColumn(table.name, table.key) for table in added]
+    references = {table: _references(table, run) for table in added}
+    keys = list(dict.fromkeys([*primary, *(k for to in references.values() for k in to.values())]))
+
+    def tally_added(table: Table) -> DataFrame:
+        entries = [
+            *(f"{n}, {key.column}, 1" for n, key in enumerate(keys) if key.table == table.name),
+            *(f"{keys.index(key)}, {column}, 0" for column, key in references[table].items()),
+            f"-1, IF({' OR '.join(value_faults(table).values())}, 0L, NULL), 0",
+        ]
+        stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (key, value, holders)"
+        return added[table].selectExpr(stacked)
+
+    def tally_earlier(key: _KeyColumn) -> DataFrame:
+        used = union_all(
+            rows.selectExpr(f"{column} AS value")
+            for (table, rows), own in zip(added.items(), primary)
+            for column, target in {table.key: own, **references[table]}.items()
+            if target == key
+        )
+        held = f"{keys.index(key)} AS key", f"{key.column} AS value", "1 AS holders"
+        return likely_matches(run.earlier(key.table).selectExpr(*held), used, "value")
+
+    continued = [key for key in keys if run.continues(key.table)]
     return (
-        union_all(tallies)
-        .groupBy("key", "is_primary", "value")
+        union_all([*map(tally_added, added), *map(tally_earlier, continued)])
+        .where("value IS NOT NULL")
+        .groupBy("key", "value")
         .agg(F.sum("holders").alias("holders"))
-        .where("holders = 0 OR holders > 1 AND is_primary")
+        .where(f"holders = 0 OR holders > 1 AND key < {len(primary)}")
     )
+
+
+def _references(table: Table, run: Run) -> dict[str, _KeyColumn]:
+    return {
+        field.name: _KeyColumn(field.references, field.parent_key)
+        for field in table.foreign_keys
+        if field.references in run.table_names
+    }

@@ -25,18 +25,25 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/starloom-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
-    """Write ``rows`` to the shared folder and return the written table.
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A :func:`new_folder` that goes when the enclosing :func:`scratch_scope` ends.
 
-    This cuts the lineage, fixes values that depend on partitioning, and gives the planner the
-    true size. Inside :func:`scratch_scope` the table lasts until the scope ends. Outside it
-    stays, because a lazy result may still read it.
+    Outside any scope it stays, because a lazy result may still read it.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    made = _scope.get()
+    folder, made = new_folder(spark, purpose), _scope.get()
     if made is not None:
         made.append(folder)
+    return folder
+
+
+def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
+    """Write ``rows`` to a :func:`scratch_folder` and return the written table.
+
+    This cuts the lineage and fixes values that depend on partitioning. Unlike a checkpoint, it
+    also gives the planner the true size, and lets readers skip columns.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -51,7 +58,7 @@ def materialize_if_large(rows: DataFrame, purpose: str = "rows") -> DataFrame:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Drop the tables that :func:`materialize` writes inside the block when the block ends."""
+    """Drop the scratch folders that the block makes when it ends."""
     made: list[str] = []
     token = _scope.set(made)
     try:

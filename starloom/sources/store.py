@@ -148,8 +148,13 @@ class Run(Release):
         """The table's rows that this run wrote."""
         return self._scan(table, self._parts_in(table, self.written.get(table, [])))
 
-    def wrote_all_of(self, name: str) -> bool:
-        return set(self._paths(self._tables[name].parts)) <= set(self._made)
+    def continues(self, name: str) -> bool:
+        """Whether the table still has files from earlier runs."""
+        return bool(self._earlier_paths(name))
+
+    def earlier(self, name: str) -> DataFrame:
+        """The rows in those files."""
+        return self.spark.read.schema(self._tables[name].schema).parquet(*self._earlier_paths(name))
 
     def last_keys(self, table: Table) -> dict[str, int]:
         """The highest value of each serial column, at least 0. No folder is scanned twice."""
@@ -186,6 +191,10 @@ class Run(Release):
         contents.parts = sorted(listed.difference(parts))
         return self._scan(table, parts)
 
+    def _earlier_paths(self, name: str) -> list[str]:
+        made, paths = set(self._made), self._paths(self._tables[name].parts)
+        return [path for path in paths if not {path, dirname(path)} & made]
+
     def _parts_in(self, table: Table, folders: Collection[str]) -> list[str]:
         chosen = set(folders)
         return [part for part in self._contents(table).parts if {part, dirname(part)} & chosen]

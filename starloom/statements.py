@@ -18,6 +18,11 @@ def statements() -> dict[str, str]:
     return {path.stem: read_statement(path) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
 
 
+def is_complete(statement: str) -> bool:
+    """Whether the statement gives every column of its query."""
+    return not statement.startswith("-- Without the columns")
+
+
 def read_statement(path: Path) -> str:
     """A SQL file, with each ``{{ package/name }}`` replaced by that statement as a subquery."""
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.model import shop
 from starloom.model.table import MONEY, Table
+from starloom.statements import is_complete
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -78,6 +79,7 @@ def assert_matches(result: pa.Table, statement: str, folder: str | Path) -> None
     """Compare all the columns that the statement gives."""
     cursor = duck(folder).execute(statement)
     columns = [column[0] for column in cursor.description]
+    assert (columns == result.column_names) == is_complete(statement)
     assert _tally(values(result, *columns)) == _tally(cursor.fetchall())
 
 
