@@ -26,7 +26,10 @@ _EVERY_GRAM = "(?s)(?=(...))."
 MISS_RATE = 0.002
 
 # A bucket with more texts than this is divided further before they are compared.
-CROWDED_BUCKET = 100
+CROWDED_BUCKET = 50
+
+# Keeps floating point from cutting off a gram that lies right on a bound.
+_ROUNDING = 1e-9
 
 
 def similar_pairs(texts: DataFrame, threshold: float, crowded: int = CROWDED_BUCKET) -> DataFrame:
@@ -38,17 +41,7 @@ def similar_pairs(texts: DataFrame, threshold: float, crowded: int = CROWDED_BUC
         raise ValueError(f"threshold must lie between 0 and 1, not {threshold}")
     dealt = texts.repartition(task_count(texts), "id")
     sets = materialize(dealt.select("id", "text", _grams("text").alias("grams")), "grams")
-    buckets = _buckets("grams", *_band_layout(sets.count(), threshold))
-    placed = materialize(sets.select("id", F.explode(buckets).alias("bucket")), "buckets")
-    sizes = placed.groupBy("bucket").count().where("count > 1")
-    shared = materialize(lookup(placed, sizes, "bucket"), "shared-buckets")
-    in_crowd = F.col("count") > crowded
-    members = shared.where(~in_crowd).select("id", "bucket")
-    if not shared.where(in_crowd).isEmpty():
-        members = materialize(members.union(_divided(shared.where(in_crowd), sets, threshold)))
-    left, right = (members.withColumnRenamed("id", name) for name in ("id_a", "id_b"))
-    met = blocked_join(left, right, "bucket", F.col("id_a") < F.col("id_b"))
-    compared = candidates = materialize(met.select("id_a", "id_b").distinct(), "candidates")
+    compared = candidates = materialize(_candidates(sets, threshold, crowded), "candidates")
     for side in "ab":
         named = sets.toDF(*[f"{name}_{side}" for name in sets.columns])
         compared = lookup(compared, named, f"id_{side}", keys_from=candidates)
@@ -60,6 +53,21 @@ def similar_pairs(texts: DataFrame, threshold: float, crowded: int = CROWDED_BUC
     )
 
 
+def _candidates(sets: DataFrame, threshold: float, crowded: int) -> DataFrame:
+    """Each member of a bucket meets the bucket's hosts. Unless it is crowded, all are hosts."""
+    buckets = _buckets("grams", *_band_layout(sets.count(), threshold))
+    placed = materialize(sets.select("id", F.explode(buckets).alias("bucket")), "buckets")
+    sizes = placed.groupBy("bucket").count().where("count > 1")
+    shared = materialize(lookup(placed, sizes, "bucket"), "shared-buckets")
+    in_crowd = F.col("count") > crowded
+    members = shared.where(~in_crowd).selectExpr("id", "bucket", "true AS hosts")
+    if not shared.where(in_crowd).isEmpty():
+        members = materialize(members.union(_divided(shared.where(in_crowd), sets, threshold)))
+    hosts = members.where("hosts").selectExpr("id AS host", "bucket")
+    met = blocked_join(members, hosts, "bucket", F.expr("id < host OR NOT hosts"))
+    return met.selectExpr("least(id, host) AS id_a", "greatest(id, host) AS id_b").distinct()
+
+
 def _grams(text: str) -> Column:
     """The distinct trigrams, as 64-bit hashes, which are much cheaper to compare than text."""
     found = F.regexp_extract_all(text, F.lit(_EVERY_GRAM), 1)
@@ -97,15 +105,18 @@ def _buckets(grams: str, bands: int, width: int) -> Column:
 def _divided(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Divide buckets by their texts' rarest grams, which loses no pair.
 
-    A text of n grams shares at least ``threshold * n`` with a similar one. So in any fixed order of
-    grams, the first that two have in common is among the first ``n - threshold * n + 1`` of both.
+    At threshold t, two similar texts share at least t of the longer one's grams, and 2t / (1 + t)
+    of the shorter one's. So the rarest gram that they share still has that part of each text from
+    it on (Xiao et al., "Efficient similarity joins for near duplicate detection"). Texts from one
+    template thus host only under the grams that tell them apart, unless they really are similar.
     """
     involved = sets.join(members.select("id").distinct(), "id")
     held = materialize(involved.selectExpr("id", "size(grams) AS n", "explode(grams) AS gram"))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("count", "gram"))
+    rarer = F.row_number().over(Window.partitionBy("id").orderBy("count", "gram")) - 1
     rarest = (
         lookup(held, held.groupBy("gram").count(), "gram")
-        .withColumn("rank", rank)
-        .where((F.col("n") - F.col("rank") + 1) / F.col("n") >= threshold)
+        .withColumn("rest", (F.col("n") - rarer) / F.col("n") + _ROUNDING)
+        .where(F.col("rest") >= threshold)
     )
-    return members.join(rarest, "id").select("id", F.xxhash64("bucket", "gram"))
+    hosts = F.col("rest") >= 2 * threshold / (1 + threshold)
+    return members.join(rarest, "id").select("id", F.xxhash64("bucket", "gram"), hosts)

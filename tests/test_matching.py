@@ -3,7 +3,6 @@
 import re
 from itertools import combinations
 from random import Random
-from string import ascii_lowercase
 
 import pytest
 
@@ -11,7 +10,8 @@ from starloom.matching.golden import golden_records, resolve_people
 from starloom.matching.products import near_duplicates
 from starloom.model import shop
 from starloom.model.feeds import PARTIES
-from starloom.operators.similarity import similar_pairs
+from starloom.operators.similarity import CROWDED_BUCKET, similar_pairs
+from starloom.scratch import materialize
 from starloom.sources.extracts import Extracts
 from tests.support import frame, values
 
@@ -43,7 +43,7 @@ def test_near_duplicates_among_sample_products(spark, data_dir):
 
 def test_dividing_crowded_buckets_loses_no_pair(spark):
     random = Random(1)
-    endings = {"".join(random.choices(ascii_lowercase[:6], k=5)) for _ in range(300)}
+    endings = {"".join(random.choices("abcdef", k=random.randint(1, 8))) for _ in range(300)}
     names = list(enumerate(f"plain canvas board {ending}" for ending in sorted(endings)))
     texts = frame(spark, "id bigint, text string", names)
     divided, whole = (
@@ -55,6 +55,22 @@ def test_dividing_crowded_buckets_loses_no_pair(spark):
     assert set(divided) <= expected and len(divided) >= 0.95 * len(expected) > 100
 
 
+@pytest.mark.parametrize("crowded", [3, CROWDED_BUCKET])
+def test_names_from_one_template_meet_fewer_than_a_crowd_each(spark, monkeypatch, crowded):
+    candidates = []
+
+    def count_candidates(rows, purpose="rows"):
+        stored = materialize(rows, purpose)
+        if purpose == "candidates":
+            candidates.append(stored.count())
+        return stored
+
+    monkeypatch.setattr("starloom.operators.similarity.materialize", count_candidates)
+    name = "'Plain Canvas Board Wide Ochre ' || left(conv(abs(xxhash64(id)), 10, 36), 7) AS text"
+    similar_pairs(spark.range(3000).selectExpr("id", name), 0.8, crowded)
+    assert candidates[0] < crowded * 3000
+
+
 @pytest.fixture(scope="module")
 def people(spark):
     feed = [

@@ -83,6 +83,19 @@ def test_shipment_status(store, replay):
     assert values(store.read(totals.SHIPMENT_STATUS)) == expected
 
 
+def test_stream_with_an_interval_keeps_running(store, tmp_path):
+    shipments = batches.landing_stream(store.spark, SHIPMENTS, str(tmp_path / "landed-*"))
+    query = totals.track_shipment_status(shipments, store, interval="100 milliseconds")
+    try:
+        for row in [(2, 1, None, "Sent"), (1, 1, None, "Queued")]:
+            pq.write_table(arrow_table(SHIPMENTS, [row]), tmp_path / "arriving")
+            (tmp_path / "arriving").rename(tmp_path / f"landed-{row[0]}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(store.read(totals.SHIPMENT_STATUS)) == [(1, 2, "Sent", None, 2)]
+
+
 def test_overdue_orders(store, replay):
     replay(partial(overdue.track_overdue_orders, store=store), ORDERS, SHIPMENTS)
     shipped = {(order, day) for _, order, day, _ in TABLES[SHIPMENTS]}
