@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.operators.keys import numbered
+from starloom.operators.skew import MOST_HOT_KEYS
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -41,5 +42,8 @@ def draw_for_each(
     depends on the seed, its ``identity`` and the candidates, not on partitioning or row order.
     """
     tickets, count = numbered(candidates, "_ticket", [key], after=-1)
-    drawn = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(max(count, 1)))
-    return lookup(rows.withColumn("_ticket", drawn), tickets, "_ticket").drop("_ticket")
+    ticket = F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(max(count, 1)))
+    drawn = rows.withColumn("_ticket", ticket)
+    # Draws are even, so among many candidates none is hot.
+    join = DataFrame.join if count > MOST_HOT_KEYS else lookup
+    return join(drawn, tickets, "_ticket").drop("_ticket")

@@ -13,11 +13,6 @@ from starloom.operators.keys import key_offset, with_dense_key
 from starloom.sources.store import Run
 
 
-def new_rows(run: Run, table: Table, rows: DataFrame) -> DataFrame:
-    """The distinct ``rows`` that no stored row matches in all of their columns."""
-    return missing_from(rows.distinct(), run.read(table), rows.columns)
-
-
 def append_keyed(run: Run, table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Append ``rows`` with new keys above the table's highest, and return them as stored.
 
@@ -38,6 +33,11 @@ def append_densely_keyed(
     return run.append(table, numbered.withColumn("load_run", F.lit(run.number)))
 
 
+def append_missing(run: Run, table: Table, rows: DataFrame) -> DataFrame:
+    """Append those of the distinct ``rows`` that no stored row matches in all of their columns."""
+    return append_keyed(run, table, missing_from(rows, run.read(table), rows.columns), rows.columns)
+
+
 def append_distinct(run: Run, table: Table, rows: DataFrame) -> DataFrame:
     """Append each of ``rows`` once, unless the table has it already."""
-    return append_keyed(run, table, new_rows(run, table, rows), rows.columns)
+    return append_missing(run, table, rows.distinct())

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import calendar_attributes
 from starloom.model.star import DIM_DATE
-from starloom.operators.joins import lookup
-from starloom.plans.appending import append_keyed, new_rows
+from starloom.operators.joins import lookup, missing_from
+from starloom.plans.appending import append_keyed
 from starloom.sources.store import Release, Run
 
 
 def add_dates(run: Run, rows: DataFrame, *date_columns: str) -> DataFrame:
     """Add the days in the given columns that the calendar lacks."""
     days = rows.select(F.explode(F.array(*date_columns)).alias("date")).dropna()
-    missing = new_rows(run, DIM_DATE, days)
+    missing = missing_from(days.distinct(), run.read(DIM_DATE), ["date"])
     return append_keyed(run, DIM_DATE, missing.withColumns(calendar_attributes("date")), ["date"])
 
 

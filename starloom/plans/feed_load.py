@@ -9,6 +9,7 @@ lowest id, and a lookup never multiplies rows.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -17,15 +18,17 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import together
 from starloom.model.table import Table
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, missing_from
 from starloom.operators.picking import first_match, pick_one
-from starloom.plans.appending import append_distinct, append_keyed, new_rows
+from starloom.plans.appending import append_distinct, append_keyed, append_missing
 from starloom.scratch import materialize
 from starloom.sources.store import Run
 
 DEFAULT_SEED = 42
 
 CUSTOMER_FIELDS = ("first_name", "last_name", "email", "phone", "address")
+ORDER_FIELDS = ("order_date", "total_amount")
+_SHIPMENT_FIELDS = ("shipment_date", "status")
 
 # The tables' names for the sales fields that are called otherwise.
 _SALES_NAMES = {
@@ -82,14 +85,13 @@ class FeedLoad(ABC):
 
     def add_all(self) -> None:
         """Fill every table, each after those that it refers to."""
-        sold, _, _ = together(
+        together(
             self.run.spark,
-            self.resolved_sales,
+            self.add_catalogue,
             self.add_order_parents,
             lambda: add_employees(self.run, self.EMPLOYEES, self.parties),
         )
-        together(self.run.spark, lambda: self.add_orders(sold), lambda: self.add_inventory(sold))
-        self.add_shipments(sold)
+        together(self.run.spark, self.add_orders_and_shipments, self.add_inventory)
 
     def add_catalogue(self) -> DataFrame:
         """Add categories, suppliers and products, and return the added products.
@@ -105,37 +107,37 @@ class FeedLoad(ABC):
         sales = self.sales.withColumnsRenamed(_SALES_NAMES)
         described = [name for name in self.PRODUCTS.columns if name in sales.columns]
         categories = first_match(run.read(self.CATEGORIES), "category_name", "category_id")
-        offered = lookup(sales.select("category_name", *described), categories, "category_name")
-        products = new_rows(run, self.PRODUCTS, offered.drop("category_name"))
+        offered = _resolved(sales, "category_name", described, categories)
+        products = missing_from(offered, run.read(self.PRODUCTS), offered.columns)
         supplied = self.with_one_random(products, self.SUPPLIERS).withColumns(self.product_state())
-        return append_keyed(run, self.PRODUCTS, supplied, products.columns)
+        return append_keyed(run, self.PRODUCTS, supplied, offered.columns)
 
-    def resolved_sales(self) -> DataFrame:
-        """Add the catalogue, and stage the sales with product keys in the place of all long text.
+    def add_inventory(self) -> DataFrame:
+        counts = self.per_product("quantity", "location")
+        return append_missing(self.run, self.INVENTORY, counts.drop("product_scd_id"))
 
-        Inventory, orders and shipments then share a single lookup by name.
-        """
-        self.add_catalogue()
-        facts = ("quantity", "location", "order_date", "total_amount", "shipment_date", "status")
-        sales = self.sales.withColumnsRenamed(_SALES_NAMES).select("product_name", *facts)
-        resolved = lookup(sales, self.product_keys(), "product_name").drop("product_name")
-        return materialize(resolved, "resolved-sales")
+    def add_orders_and_shipments(self) -> tuple[DataFrame, DataFrame]:
+        """Both come from the same records, and share one lookup of their products."""
+        shipments = materialize(self.per_product(*ORDER_FIELDS, *_SHIPMENT_FIELDS), "shipments")
+        orders = shipments.drop(*_SHIPMENT_FIELDS).distinct()
+        return self.add_orders(orders), self.add_shipments(shipments.drop("product_scd_id"))
 
-    def add_inventory(self, sold: DataFrame) -> DataFrame:
-        counts = sold.select("product_id", "quantity", "location")
-        return append_distinct(self.run, self.INVENTORY, counts)
+    def per_product(self, *fields: str) -> DataFrame:
+        """The distinct values of the sales' ``fields``, each with the keys of its product."""
+        sales = self.sales.withColumnsRenamed(_SALES_NAMES)
+        return _resolved(sales, "product_name", fields, self.product_keys())
 
     def add_order_parents(self) -> None:
         """Add what orders refer to, products aside."""
         add_customers(self.run, self.CUSTOMERS, self.parties)
 
     @abstractmethod
-    def add_orders(self, sold: DataFrame) -> DataFrame:
-        """Add one order per distinct product, date and amount, and return them as stored."""
+    def add_orders(self, orders: DataFrame) -> DataFrame:
+        """Add those of the distinct ``orders`` that are new, and return them as stored."""
 
     @abstractmethod
-    def add_shipments(self, sold: DataFrame) -> DataFrame:
-        """Add one shipment per distinct order, date and status, and return them as stored."""
+    def add_shipments(self, shipments: DataFrame) -> DataFrame:
+        """Likewise for the distinct ``shipments``. Each belongs to the order of its own record."""
 
     def product_state(self) -> dict[str, Column]:
         """The columns of a new product that the feeds have no field for."""
@@ -151,3 +153,9 @@ class FeedLoad(ABC):
         if picked is None:
             return rows.limit(0).withColumn(table.key, F.lit(None))
         return rows.withColumn(table.key, F.lit(picked[0]))
+
+
+def _resolved(records: DataFrame, name: str, fields: Sequence[str], keys: DataFrame) -> DataFrame:
+    """Replace a name by its keys. Copies go first, so that none of them reaches the join."""
+    distinct = records.select(name, *fields).distinct()
+    return lookup(distinct, keys, name, keys_from=records).drop(name)

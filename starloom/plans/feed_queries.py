@@ -99,7 +99,8 @@ def load_shop_products(spark: SparkSession, folder: str) -> DataFrame:
 def load_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """Load the distinct stock counts, each tied to one product of its name."""
     with _loading(spark, folder, _SHOP) as load:
-        inventory = load.add_inventory(load.resolved_sales())
+        load.add_catalogue()
+        inventory = load.add_inventory()
     named = with_parents(load.run, inventory, {shop.PRODUCTS: ["product_name"]})
     return named.select("inventory_id", "product_id", "product_name", "quantity", "location")
 
@@ -107,8 +108,8 @@ def load_inventory(spark: SparkSession, folder: str) -> DataFrame:
 def load_shop_orders_and_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Load the shop's orders, each with a random customer, and return their shipments."""
     with _loading(spark, folder, _SHOP) as load:
-        sold, _ = together(spark, load.resolved_sales, load.add_order_parents)
-        orders, shipments = load.add_orders(sold), load.add_shipments(sold)
+        together(spark, load.add_catalogue, load.add_order_parents)
+        orders, shipments = load.add_orders_and_shipments()
     names = {shop.CUSTOMERS: ["email"], shop.PRODUCTS: ["product_name"]}
     return lookup(shipments, with_parents(load.run, orders, names), "order_id").select(
         "shipment_id",
@@ -145,8 +146,8 @@ def load_dim_product(spark: SparkSession, folder: str) -> DataFrame:
 def load_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Load the order facts, and return them with what the dimensions give for their keys."""
     with _loading(spark, folder, _WAREHOUSE) as load:
-        sold, _ = together(spark, load.resolved_sales, load.add_order_parents)
-        orders = load.add_orders(sold)
+        together(spark, load.add_catalogue, load.add_order_parents)
+        orders = load.add_orders(load.per_product(*feed_load.ORDER_FIELDS))
     names = {star.DIM_CUSTOMER: ["email"], star.DIM_PRODUCT: ["product_name"]}
     named = with_parents(load.run, orders, names)
     return with_date(load.run, named, "order_date", keys_from=orders).select(
@@ -164,8 +165,8 @@ def load_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
 def load_fact_shipments(spark: SparkSession, folder: str) -> DataFrame:
     """Load the shipment facts, and return each with its order and its calendar day."""
     with _loading(spark, folder, _WAREHOUSE) as load:
-        sold, _ = together(spark, load.resolved_sales, load.add_order_parents)
-        orders, shipments = load.add_orders(sold), load.add_shipments(sold)
+        together(spark, load.add_catalogue, load.add_order_parents)
+        orders, shipments = load.add_orders_and_shipments()
     named = with_parents(load.run, orders, {star.DIM_PRODUCT: ["product_name"]})
     dated_orders = with_date(load.run, named, "order_date", keys_from=orders)
     dated_shipments = with_date(load.run, shipments, "shipment_date")

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import shop
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, missing_from
 from starloom.operators.picking import draw_for_each, first_match
-from starloom.plans.appending import append_distinct, append_keyed, new_rows
+from starloom.plans.appending import append_keyed, append_missing
 from starloom.plans.deliveries import load_csv_once
 from starloom.plans.feed_load import DEFAULT_SEED, FeedLoad
 from starloom.sources.store import Store
@@ -36,18 +36,18 @@ class ShopLoad(FeedLoad):
     PRODUCTS = shop.PRODUCTS
     INVENTORY = shop.INVENTORY
 
-    def add_orders(self, sold: DataFrame) -> DataFrame:
+    def add_orders(self, orders: DataFrame) -> DataFrame:
         """The feeds don't say who ordered, so each new order gets a random customer."""
-        orders = new_rows(self.run, shop.ORDERS, sold.select(_ORDER))
+        new = missing_from(orders, self.run.read(shop.ORDERS), _ORDER)
         customers = self.run.read(shop.CUSTOMERS).select("customer_id")
-        placed = draw_for_each(orders, _ORDER, customers, "customer_id", self.seed)
+        placed = draw_for_each(new, _ORDER, customers, "customer_id", self.seed)
         return append_keyed(self.run, shop.ORDERS, placed, _ORDER)
 
-    def add_shipments(self, sold: DataFrame) -> DataFrame:
-        """A shipment belongs to the order of its own record. It may have no date yet."""
+    def add_shipments(self, shipments: DataFrame) -> DataFrame:
+        """A shipment may have no date yet."""
         orders = first_match(self.run.read(shop.ORDERS), _ORDER, "order_id")
-        shipments = lookup(sold.select(*_ORDER, "shipment_date", "status"), orders, _ORDER)
-        return append_distinct(self.run, shop.SHIPMENTS, shipments.drop(*_ORDER))
+        tied = lookup(shipments, orders, _ORDER).drop(*_ORDER)
+        return append_missing(self.run, shop.SHIPMENTS, tied)
 
 
 def starter_orders(sales: DataFrame, parties: DataFrame, count: int) -> DataFrame:

@@ -15,7 +15,7 @@ from starloom.history.versions import opened_at, product_keys_by
 from starloom.model import star
 from starloom.operators.joins import lookup, missing_from
 from starloom.operators.picking import first_match
-from starloom.plans.appending import append_distinct, append_keyed
+from starloom.plans.appending import append_keyed, append_missing
 from starloom.plans.calendar import add_dates, with_date_id
 from starloom.plans.deliveries import load_csv_once, load_records
 from starloom.plans.feed_load import DEFAULT_SEED, FeedLoad
@@ -86,19 +86,17 @@ class WarehouseLoad(FeedLoad):
             lambda: add_dates(self.run, self.sales, *self.calendar_from),
         )
 
-    def add_orders(self, sold: DataFrame) -> DataFrame:
+    def add_orders(self, orders: DataFrame) -> DataFrame:
         """The feeds don't say who ordered, so all new orders share one random customer."""
-        ordered = sold.select("product_id", "product_scd_id", "order_date", "total_amount")
-        offered = with_date_id(self.run, ordered, "order_date").distinct()
-        orders = missing_from(offered, self.run.read(star.FACT_ORDERS), _ORDER)
-        placed = self.with_one_random(orders, star.DIM_CUSTOMER)
+        dated = with_date_id(self.run, orders, "order_date", keys_from=self.sales)
+        new = missing_from(dated, self.run.read(star.FACT_ORDERS), _ORDER)
+        placed = self.with_one_random(new, star.DIM_CUSTOMER)
         return append_keyed(self.run, star.FACT_ORDERS, placed, _ORDER)
 
-    def add_shipments(self, sold: DataFrame) -> DataFrame:
-        """A shipment belongs to the order of its own record. Without a date it is no fact yet."""
-        shipped = sold.select("product_id", "order_date", "total_amount", "shipment_date", "status")
-        dated = with_date_id(self.run, shipped, "shipment_date")
-        dated = with_date_id(self.run, dated, "order_date", keys_from=shipped)
+    def add_shipments(self, shipments: DataFrame) -> DataFrame:
+        """Without a date, a shipment is no fact yet."""
+        dated = with_date_id(self.run, shipments, "shipment_date")
+        dated = with_date_id(self.run, dated, "order_date", keys_from=shipments)
         orders = first_match(self.run.read(star.FACT_ORDERS), _ORDER, "order_id")
-        shipments = lookup(dated, orders, _ORDER).drop(*_ORDER)
-        return append_distinct(self.run, star.FACT_SHIPMENTS, shipments)
+        tied = lookup(dated, orders, _ORDER).drop(*_ORDER)
+        return append_missing(self.run, star.FACT_SHIPMENTS, tied)

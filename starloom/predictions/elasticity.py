@@ -28,7 +28,7 @@ def price_elasticities(orders: DataFrame, versions: DataFrame) -> DataFrame:
     Only products that were ordered and had at least two prices take part. Refunds are no demand.
     ``response`` is 'falls' or 'rises' where the direction is clear, and otherwise 'unclear'.
     """
-    demand = orders.where("total_amount >= 0").select("product_id", "order_date")
+    demand = orders.where("total_amount >= 0")
     spans = daily_spans(versions, "category_id", "price").where("price > 0")
     ordered = with_span(demand, spans, "inner").groupBy("product_id", "first_day").count()
     orders_before = _running_total(demand)
