@@ -17,7 +17,7 @@ sequenced AS (
     WHERE start_date IS NOT NULL AND end_date IS NOT NULL
     WINDOW in_time AS (PARTITION BY product_id ORDER BY start_date, product_scd_id)
 ),
-judged AS (
+checked AS (
     SELECT
         product_scd_id,
         product_id,
@@ -34,6 +34,6 @@ judged AS (
     LEFT JOIN sequenced USING (product_scd_id)
 )
 SELECT product_scd_id, product_id, problem
-FROM judged
+FROM checked
 UNPIVOT (found FOR problem IN (COLUMNS(* EXCLUDE (product_scd_id, product_id))))
 WHERE found

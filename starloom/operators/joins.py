@@ -13,15 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import small_frame
-from starloom.operators.sizes import is_small, shuffle_partitions, task_count
-from starloom.operators.skew import hot_keys, key_hash
+from starloom.operators.sizes import is_small, task_count
+from starloom.operators.skew import hot_keys, key_hash, most_pieces
 
 # Joins that keep or drop each left row by itself, so that right rows may be copied.
 _LEFT_SIDED = ("inner", "left", "left_semi", "left_anti")
 
-# More pieces than tasks, so that the pieces of a hot key land evenly.
-_PIECES_PER_TASK = 4
-
 # A key with more rows than this is split when both sides of a join have many rows per key.
 BLOCK_ROWS = 500
 
@@ -125,7 +122,7 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal a hot key's left rows out to its pieces, and copy its right rows to all of them."""
     spark = left.sparkSession
-    most = _PIECES_PER_TASK * shuffle_partitions(spark)
+    most = most_pieces(spark)
     sizes = [{"_hash": value, "_pieces": min(pieces, most)} for value, pieces in hot.items()]
     # Bounded by MOST_HOT_KEYS rows.
     listed = F.broadcast(small_frame(spark, sizes, "_hash bigint, _pieces int"))

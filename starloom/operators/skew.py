@@ -49,6 +49,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int | None = None)
     return {row.hash: row.pieces for row in largest.collect()}
 
 
+def most_pieces(spark: SparkSession) -> int:
+    """A few times more than there are tasks, so that the pieces of a hot key land evenly."""
+    return 4 * shuffle_partitions(spark)
+
+
 def _hot_key_rows(spark: SparkSession) -> int:
     """By default the threshold rises with the cluster, so that the sample stays small."""
     return int(spark.conf.get(HOT_KEY_ROWS, None) or max(5_000, 100 * shuffle_partitions(spark)))

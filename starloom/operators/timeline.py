@@ -8,8 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.operators.sizes import shuffle_partitions
-from starloom.operators.skew import hot_keys, key_hash
+from starloom.operators.skew import hot_keys, key_hash, most_pieces
 from starloom.scratch import materialize
 
 _SLICE = "_slice"
@@ -22,7 +21,7 @@ class Timeline:
 
     A hot key's rows are cut into consecutive slices. Windows run inside a slice, and what a slice
     needs from its neighbours reaches it through a summary of one row per hot key and slice. That
-    summary is broadcast: it has no more rows than there are hot keys plus shuffle partitions.
+    summary is broadcast: its rows are bounded by ``MOST_HOT_KEYS`` plus ``most_pieces``.
     Without hot keys every method is a plain window. All methods share one shuffle.
     """
 
@@ -38,7 +37,7 @@ class Timeline:
         if not hot:
             return cls(whole, key, tuple(order), sliced=False)
         is_hot = key_hash([key]).isin(list(hot))
-        slices = shuffle_partitions(rows.sparkSession)
+        slices = min(sum(hot.values()), most_pieces(rows.sparkSession))
         ranged = rows.where(is_hot).repartitionByRange(slices, key, *order)
         cut = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
         return cls(whole.where(~is_hot).unionByName(cut), key, tuple(order), sliced=True)

@@ -1,6 +1,6 @@
 """The predictions, run on a folder of extracts, a loaded shop or the warehouse.
 
-Each is made for a time or for products whose outcome the extracts hold, so it can be judged.
+Each is made for a time or for products whose outcome the extracts hold, so it can be scored.
 """
 
 from __future__ import annotations

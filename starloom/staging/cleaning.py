@@ -31,18 +31,19 @@ _REASONS = {MONEY: "bad_money", "int": "bad_int", "date": "bad_date"}
 class Staged:
     """A staging table. Of records straight from CSV files, only the rejected get a ``line_no``."""
 
-    judged: DataFrame
+    screened: DataFrame
     feed: Feed
     from_csv: bool
 
     @property
     def accepted(self) -> DataFrame:
-        return accepted(self.judged.drop("line_no") if self.from_csv else self.judged)
+        return accepted(self.screened.drop("line_no") if self.from_csv else self.screened)
 
     @property
     def rejected(self) -> DataFrame:
-        numbered = with_line_numbers(self.judged, only="rejected") if self.from_csv else self.judged
-        return rejected(numbered, self.feed)
+        if self.from_csv:
+            return rejected(with_line_numbers(self.screened, only="rejected"), self.feed)
+        return rejected(self.screened, self.feed)
 
 
 def cleaned_text(field: Field) -> Column:
@@ -50,7 +51,7 @@ def cleaned_text(field: Field) -> Column:
     return cut(trimmed(field.name), field.length).alias(field.name)
 
 
-def judge(records: DataFrame, feed: Feed) -> DataFrame:
+def screen(records: DataFrame, feed: Feed) -> DataFrame:
     """Type every record, in one pass and without a shuffle.
 
     Beside the typed fields stand ``rejected`` and, where that is true, the record as delivered in
@@ -72,44 +73,44 @@ def judge(records: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def accepted(judged: DataFrame) -> DataFrame:
+def accepted(screened: DataFrame) -> DataFrame:
     """The typed records that can be loaded."""
-    return judged.where("NOT rejected").drop("rejected", "raw")
+    return screened.where("NOT rejected").drop("rejected", "raw")
 
 
-def rejected(judged: DataFrame, feed: Feed) -> DataFrame:
+def rejected(screened: DataFrame, feed: Feed) -> DataFrame:
     """The other records, as delivered, with their ``problems``."""
     found = [F.when(_fails(field), _problem_with(field)) for field in _checked_fields(feed)]
     problems = F.array_compact(F.array(found))
-    if MALFORMED in judged.schema["raw"].dataType.names:
+    if MALFORMED in screened.schema["raw"].dataType.names:
         # The fields of a malformed record may be shifted, so nothing is said about them.
         record = F.col("raw")[MALFORMED]
         as_a_whole = _problem("*", record, malformation(record, len(feed.fields)))
         problems = F.when(record.isNotNull(), F.array(as_a_whole)).otherwise(problems)
     delivered = [f"raw.{name}" for name in feed.columns]
-    return judged.where("rejected").select(
+    return screened.where("rejected").select(
         "file_name", "line_no", *delivered, problems.alias("problems")
     )
 
 
 def loadable(records: DataFrame, feed: Feed) -> DataFrame:
     """The accepted records, for callers that have no use for the rejected ones."""
-    return accepted(judge(records, feed))
+    return accepted(screen(records, feed))
 
 
 def stage(records: DataFrame, feed: Feed, without: Sequence[str] = ()) -> Staged:
-    """Judge the records into a staging table, so that the many tables of a load parse them once.
+    """Screen the records into a staging table, so that the many tables of a load parse them once.
 
     ``without`` names optional text fields that the load has no use for.
     """
     dealt = spread(in_file_order(records), "file_name", "line_no")
-    judged = materialize(judge(dealt, feed).drop(*without), f"{feed.name}-staging")
-    return Staged(judged, feed, from_csv=MALFORMED in records.columns)
+    screened = materialize(screen(dealt, feed).drop(*without), f"{feed.name}-staging")
+    return Staged(screened, feed, from_csv=MALFORMED in records.columns)
 
 
 def quarantine(run: Run, records: DataFrame, feed: Feed) -> DataFrame:
     """Store the rejected records whole, and list their problems, one per row, for the sender."""
-    stored = run.append(feed.rejects, rejected(judge(records, feed), feed))
+    stored = run.append(feed.rejects, rejected(screen(records, feed), feed))
     return stored.select(
         F.lit(feed.name).alias("feed"), "file_name", "line_no", F.inline("problems")
     )

@@ -10,9 +10,9 @@ from starloom.model.table import Field, Table, text
 from starloom.operators.joins import lookup
 from starloom.operators.picking import last_per_key
 from starloom.sources.store import Release, Store
-from starloom.staging.cleaning import judge
+from starloom.staging.cleaning import screen
 
-# One row each time a file is judged. A refused file may come again, corrected, under its name.
+# One row each time a file is screened. A refused file may come again, corrected, under its name.
 FILE_OUTCOMES = Table(
     "file_outcomes",
     (
@@ -34,7 +34,7 @@ def load_files_strictly(store: Store, records: DataFrame, feed: Feed) -> None:
     """
     with store.run() as run:
         done = run.read(FILE_OUTCOMES).where("loaded")
-        by_file = judge(records, feed).groupBy("file_name")
+        by_file = screen(records, feed).groupBy("file_name")
         verdicts = by_file.agg(
             F.count("*").alias("row_count"),
             F.count_if("rejected").alias("bad_rows"),
@@ -45,7 +45,7 @@ def load_files_strictly(store: Store, records: DataFrame, feed: Feed) -> None:
         outcomes = run.append(FILE_OUTCOMES, verdicts.join(done, "file_name", "left_anti"))
         clean_files = outcomes.where("loaded").select("file_name")
         clean = lookup(records, clean_files, "file_name", "left_semi")
-        run.append(feed.as_typed, judge(clean, feed))
+        run.append(feed.as_typed, screen(clean, feed))
 
 
 def file_report(release: Release, feed: Feed) -> DataFrame:
