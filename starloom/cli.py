@@ -30,7 +30,7 @@ from starloom.plans.warehouse_load import load_warehouse_from_csv
 from starloom.queries import QUERIES
 from starloom.scratch import scratch_scope
 from starloom.session import build_session
-from starloom.sources.catalog import attach_release
+from starloom.sources.catalog import attach_release, publish_views
 from starloom.sources.csv import Delivery, csv_stream
 from starloom.sources.database import Database
 from starloom.sources.extracts import Source
@@ -63,6 +63,7 @@ _ARGUMENTS = {
     "first_day": {"type": date.fromisoformat},
     "last_day": {"type": date.fromisoformat},
     "query": {"choices": QUERIES, "metavar": "query", "help": "see 'starloom list'"},
+    "schema": {"help": "catalog schema, created if it is missing"},
     "statement": {"help": "Spark SQL over the store's tables"},
     "--at": {"type": _moment, "default": "now", "help": "load time, ISO 8601, UTC unless stated"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "for random suppliers and customers"},
@@ -216,6 +217,12 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args.output)
 
 
+@_command("store", "schema")
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Show the latest release of a store as views in the catalog."""
+    publish_views(Store(spark, args.store).release(), args.schema)
+
+
 @_command("store")
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Merge the small files that many small loads leave in a shop or warehouse."""

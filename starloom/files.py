@@ -18,6 +18,11 @@ class Files:
         system, path = self._resolve(location)
         return system.exists(path)
 
+    def qualified(self, location: str) -> str:
+        """The path with its scheme and from the root, so that it means the same in any session."""
+        system, path = self._resolve(location)
+        return system.makeQualified(path).toString()
+
     def last_name(self, pattern: str) -> str | None:
         """Of the files that match a glob pattern, the name that sorts last."""
         system, path = self._resolve(pattern)

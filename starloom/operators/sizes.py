@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Less input than this is not worth a task of its own.
 _LEAST_TASK_BYTES = 256 << 10
 
+# More input than this comes in many splits anyway.
+_SURELY_SPLIT_BYTES = 512 << 20
+
 
 def is_small(rows: DataFrame, share: float = 1) -> bool:
     """Whether ``rows`` is within that ``share`` of ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -16,9 +19,9 @@ def is_small(rows: DataFrame, share: float = 1) -> bool:
 
 def spread(scan: DataFrame, *identity: str) -> DataFrame:
     """Deal out a scan that has far fewer splits than there are cores, ahead of costly work."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, _estimated_bytes(scan) // _LEAST_TASK_BYTES)
-    if tasks < 4 or tasks < 4 * scan.rdd.getNumPartitions():
+    size = _estimated_bytes(scan)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    if tasks < 4 or size > _SURELY_SPLIT_BYTES or tasks < 4 * scan.rdd.getNumPartitions():
         return scan
     return scan.repartition(tasks, *identity)
 

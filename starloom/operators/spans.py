@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
 from starloom.operators.skew import hot_keys, key_hash
+from starloom.scratch import materialize
 
 # A key with more spans than this has them looked up by day instead of tried one by one.
 MANY_SPANS = 100
@@ -59,8 +60,8 @@ def span_lookup(rows: DataFrame, spans: DataFrame, key: str, day: Column, how: s
     ((first, last),) = rows.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).collect()
     is_busy = key_hash([key]).isin(busy)
     days = F.expr(f"sequence(greatest(first_day, {first}), least(end_day - 1, {last}))")
-    spelled_out = spans.where((F.col("first_day") <= last) & (F.col("end_day") > first)).withColumn(
-        "_day", F.explode(F.when(is_busy, days).otherwise(F.lit([0])))
-    )
+    needed = spans.where(f"first_day <= {last} AND end_day > {first}")
+    each_day = F.explode(F.when(is_busy, days).otherwise(F.lit([0])))
+    spelled_out = materialize(needed.withColumn("_day", each_day), "span-days")
     dated = rows.withColumn("_day", F.when(is_busy, day).otherwise(0))
     return lookup(dated, spelled_out, [key, "_day"], how, where=covered).drop("_day")

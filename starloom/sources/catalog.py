@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from posixpath import commonprefix, dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.files import Files
 from starloom.model.table import Table
 from starloom.operators.frames import any_of, union_all
 from starloom.sources.database import Database
@@ -48,6 +50,18 @@ def attach_release(release: Release) -> None:
         release.read_named(name).createOrReplaceTempView(name)
 
 
+def publish_views(release: Release, schema: str) -> None:
+    """Point one lasting catalog view per table at a release, for tools that know only SQL."""
+    spark = release.spark
+    spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [schema])
+    for name in release.table_names:
+        paths = release.paths_of(name)
+        folder = dirname(commonprefix(paths))
+        parts = ",".join(path.removeprefix(f"{folder}/") for path in paths)
+        files = f"{Files(spark).qualified(folder)}/{{{parts}}}"
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT * FROM parquet.`{files}`")
+
+
 def inspect_schema(spark: SparkSession, schema: str) -> DataFrame:
     """List a schema's tables from the catalog and scan each for its size, id range and nulls."""
     listing = spark.sql("SHOW TABLES IN IDENTIFIER(?)", [schema]).collect()

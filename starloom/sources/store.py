@@ -71,8 +71,11 @@ class Release:
 
     def read_named(self, name: str) -> DataFrame:
         """A table in whatever layout it was stored."""
-        contents = self._tables[name]
-        return self.spark.read.schema(contents.schema).parquet(*self._paths(contents.parts))
+        return self.spark.read.schema(self._tables[name].schema).parquet(*self.paths_of(name))
+
+    def paths_of(self, name: str) -> list[str]:
+        """The folders and files that a table consists of, for readers outside this library."""
+        return self._paths(self._tables[name].parts)
 
     def _contents(self, table: Table) -> _Contents:
         contents = self._tables.get(table.name, _Contents(table.schema))
@@ -192,8 +195,8 @@ class Run(Release):
         return self._scan(table, parts)
 
     def _earlier_paths(self, name: str) -> list[str]:
-        made, paths = set(self._made), self._paths(self._tables[name].parts)
-        return [path for path in paths if not {path, dirname(path)} & made]
+        made = set(self._made)
+        return [path for path in self.paths_of(name) if not {path, dirname(path)} & made]
 
     def _parts_in(self, table: Table, folders: Collection[str]) -> list[str]:
         chosen = set(folders)

@@ -65,4 +65,6 @@ def test_every_other_command_fills_its_tables(spark, odd_extracts, tmp_path):
         assert store.release().number == number and not store.release().read_named(table).isEmpty()
     main(["extract", odd_extracts, store.location, "2024-01-01", "2024-12-31"])
     main(["apply-updates", updates, store.location])
+    main(["publish", store.location, "published"])
+    assert spark.table("published.fact_orders").count() == store.read(star.FACT_ORDERS).count()
     assert {"order_extract", "applied_updates"} <= set(store.release().table_names)

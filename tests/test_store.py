@@ -9,6 +9,7 @@ from starloom.model.table import Table, serial, text
 from starloom.plans.appending import append_keyed
 from starloom.quality.gate import ConstraintError, checked_run
 from starloom.scratch import SHARED_FOLDER, materialize
+from starloom.sources.catalog import publish_views
 from starloom.sources.store import ConcurrentRunError, Store
 from tests.support import frame, values
 
@@ -75,6 +76,19 @@ def test_upsert_writes_only_the_files_that_change(at_scale, tmp_path):
     assert len(before & set(store.read(NOTES).inputFiles())) == 2
 
 
+def test_catalog_views_show_one_release_until_published_again(at_scale, tmp_path):
+    store = Store(at_scale, str(tmp_path / "with space"))
+    add(store, NOTES, [(1, "first")])
+    publish_views(store.release(), "noted")
+    two_files = frame(at_scale, NOTES, [(2, "old"), (3, "old")]).repartitionByRange(2, "note_id")
+    with store.run() as run:
+        run.append(NOTES, two_files)
+        run.upsert(NOTES, frame(at_scale, NOTES, [(3, "new")]), "note_id")
+    assert values(at_scale.table("noted.notes")) == [(1, "first")]
+    publish_views(store.release(), "noted")
+    assert values(at_scale.newSession().table("noted.notes")) == values(store.read(NOTES))
+
+
 def test_compaction_keeps_rows_and_the_key_sequence(spark, store):
     for key in (10**9, 2, 3):
         add(store, NOTES, [(key, "small")])
