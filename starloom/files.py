@@ -23,6 +23,11 @@ class Files:
         system, path = self._resolve(location)
         return system.makeQualified(path).toString()
 
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files that match a glob pattern, sorted."""
+        system, path = self._resolve(pattern)
+        return [found.getPath().getName() for found in system.globStatus(path) or ()]
+
     def last_name(self, pattern: str) -> str | None:
         """Of the files that match a glob pattern, the name that sorts last."""
         system, path = self._resolve(pattern)
