@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from starloom.operators.frames import small_frame
 from starloom.operators.sizes import is_small, task_count
-from starloom.operators.skew import hot_keys, key_hash, most_pieces
+from starloom.operators.skew import crowded_keys, hot_keys, key_hash, most_pieces
+from starloom.scratch import materialize
 
 # Joins that keep or drop each left row by itself, so that right rows may be copied.
 _LEFT_SIDED = ("inner", "left", "left_semi", "left_anti")
@@ -52,7 +53,10 @@ def lookup(
     hot = hot_keys(origin, keys)
     if not hot:
         return _join(rows, table, keys, how, where)
-    rows, table = _salted(rows, table, keys, hot)
+    sizes = [{"_hash": value, "_pieces": pieces} for value, pieces in hot.items()]
+    # Bounded by MOST_HOT_KEYS rows.
+    listed = F.broadcast(small_frame(rows.sparkSession, sizes, "_hash bigint, _pieces bigint"))
+    rows, table = _salted(rows, table, keys, listed)
     return _join(rows, table, [*keys, "_salt"], how, where).drop("_salt")
 
 
@@ -67,8 +71,9 @@ def blocked_join(
     if is_small(right):
         dealt = left.repartition(tasks, *left.columns)
         return _join(dealt, F.broadcast(right), keys, "inner", where)
-    if hot := hot_keys(left, keys, BLOCK_ROWS):
-        left, right = _salted(left, right, keys, hot)
+    crowded = materialize(crowded_keys(left, keys, BLOCK_ROWS), "crowded-keys")
+    if not crowded.isEmpty():
+        left, right = _salted(left, right, keys, crowded)
         keys = [*keys, "_salt"]
     left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
     return _join(left, right.hint("merge"), keys, "inner", where).drop("_salt")
@@ -118,17 +123,12 @@ def _narrowed(table: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _salted(
-    left: DataFrame, right: DataFrame, keys: list[str], hot: dict[int, int]
+    left: DataFrame, right: DataFrame, keys: list[str], listed: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal a hot key's left rows out to its pieces, and copy its right rows to all of them."""
-    spark = left.sparkSession
-    most = most_pieces(spark)
-    sizes = [{"_hash": value, "_pieces": min(pieces, most)} for value, pieces in hot.items()]
-    # Bounded by MOST_HOT_KEYS rows.
-    listed = F.broadcast(small_frame(spark, sizes, "_hash bigint, _pieces int"))
+    """Deal a listed key's left rows out to its pieces, and copy its right rows to all of them."""
     types = left.schema.toNullable()
     hashed = key_hash([F.col(key).cast(types[key].dataType) for key in keys])
-    pieces = F.coalesce("_pieces", F.lit(1))
+    pieces = F.least(F.coalesce("_pieces", F.lit(1)), F.lit(most_pieces(left.sparkSession)))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         sized = side.withColumn("_hash", hashed).join(listed, "_hash", "left")

@@ -26,27 +26,32 @@ def key_hash(keys: Sequence[Column | str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], threshold: int | None = None) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Map the :func:`key_hash` of each hot key to the number of pieces it should be cut into.
 
     Sizes are estimated from a sample. They only steer how work is divided: a key that is missed,
     or taken for hot by mistake, gives the same results.
     """
-    if threshold is None:
-        if is_small(rows, _NOT_WORTH_A_LOOK):
-            return {}
-        threshold = _hot_key_rows(rows.sparkSession)
+    if is_small(rows, _NOT_WORTH_A_LOOK):
+        return {}
+    threshold = _hot_key_rows(rows.sparkSession)
+    largest = crowded_keys(rows, keys, threshold).orderBy(F.desc("_pieces"), "_hash")
+    return dict(largest.limit(MOST_HOT_KEYS).collect())
+
+
+def crowded_keys(rows: DataFrame, keys: Sequence[str], threshold: int) -> DataFrame:
+    """Like :func:`hot_keys`, but all of them, as a table of ``_hash`` and ``_pieces``.
+
+    For work that grows with the square of a key's rows, where the largest keys are not enough.
+    """
     fraction = min(1.0, _ROWS_SEEN_AT_THRESHOLD / threshold)
-    largest = (
-        rows.select(key_hash(keys).alias("hash"))
+    return (
+        rows.select(key_hash(keys).alias("_hash"))
         .sample(fraction, seed=0)
-        .groupBy("hash")
-        .agg(F.ceil(F.count("*") / (threshold * fraction)).alias("pieces"))
-        .where(F.col("pieces") > 1)
-        .orderBy(F.desc("pieces"), "hash")
-        .limit(MOST_HOT_KEYS)
+        .groupBy("_hash")
+        .agg(F.ceil(F.count("*") / (threshold * fraction)).alias("_pieces"))
+        .where("_pieces > 1")
     )
-    return {row.hash: row.pieces for row in largest.collect()}
 
 
 def most_pieces(spark: SparkSession) -> int:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup
-from starloom.operators.skew import hot_keys, key_hash
+from starloom.operators.skew import crowded_keys, key_hash
 from starloom.scratch import materialize
 
 # A key with more spans than this has them looked up by day instead of tried one by one.
@@ -54,14 +54,18 @@ def span_lookup(rows: DataFrame, spans: DataFrame, key: str, day: Column, how: s
     out day by day, so that a key that is hot on both sides does not cost rows times spans.
     """
     covered = (F.col("first_day") <= day) & (day < F.col("end_day"))
-    busy = list(hot_keys(spans, [key], MANY_SPANS))
-    if not busy:
+    busy = materialize(crowded_keys(spans, [key], MANY_SPANS), "crowded-keys")
+    if busy.isEmpty():
         return lookup(rows, spans, key, how, where=covered)
     ((first, last),) = rows.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).collect()
-    is_busy = key_hash([key]).isin(busy)
+
+    def marked(side: DataFrame) -> DataFrame:
+        return lookup(side.withColumn("_hash", key_hash([key])), busy, "_hash", "left")
+
+    is_busy = F.isnotnull("_pieces")
     days = F.expr(f"sequence(greatest(first_day, {first}), least(end_day - 1, {last}))")
     needed = spans.where(f"first_day <= {last} AND end_day > {first}")
     each_day = F.explode(F.when(is_busy, days).otherwise(F.lit([0])))
-    spelled_out = materialize(needed.withColumn("_day", each_day), "span-days")
-    dated = rows.withColumn("_day", F.when(is_busy, day).otherwise(0))
+    spelled_out = materialize(marked(needed).select(*spans.columns, each_day.alias("_day")))
+    dated = marked(rows).select(*rows.columns, F.when(is_busy, day).otherwise(0).alias("_day"))
     return lookup(dated, spelled_out, [key, "_day"], how, where=covered).drop("_day")
