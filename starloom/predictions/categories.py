@@ -22,9 +22,6 @@ _PRIOR_PRODUCTS = 10
 # Keeps a term that only a few products share from getting a high weight.
 _PRIOR_PAIRS = 3
 
-# Terms of less weight are left out of the model. They are the common ones, and most of the work.
-_LEAST_WEIGHT = 0.15
-
 
 def suggest_categories(known: DataFrame, new: DataFrame) -> DataFrame:
     """Add ``predicted_category_id`` to the ``new`` products, learned from the ``known`` ones.
@@ -73,12 +70,15 @@ def _terms(products: DataFrame, kept: str) -> DataFrame:
 
 
 def _term_weights(counts: DataFrame, together_by_chance: float) -> DataFrame:
-    """Of the pairs of products that share a term and a category, the part that is not chance."""
+    """Of the pairs of products that share a term and a category, the part that is not chance.
+
+    A term with no such part has no weight, and needs no row.
+    """
     overall = F.sum("count")
     observed, expected = F.sum(_pairs(F.col("count"))), _pairs(overall) * together_by_chance
     weight = 1 - (expected + _PRIOR_PAIRS) / (observed + _PRIOR_PAIRS)
     weights = counts.groupBy("term").agg(overall.alias("overall"), weight.alias("weight"))
-    return materialize_if_large(weights.where(F.col("weight") >= _LEAST_WEIGHT), "weights")
+    return materialize_if_large(weights.where("weight > 0"), "weights")
 
 
 def _pairs(count: Column) -> Column:

@@ -12,18 +12,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import any_of
 from starloom.scratch import materialize
 
 # The days before a forecast that give the shop's volume.
 _BASE_DAYS = 182
 
-# Where the forecast's first day fell in each of the earlier years that are compared.
-_ANNIVERSARIES = (-365, -730, -1096)
+_DAYS_PER_YEAR = 365.2425
 
 # The number of orders at which a category's own season counts as much as the shop's.
 _CREDIBLE_ORDERS = 1_000
@@ -36,17 +35,17 @@ def weekly_forecast(orders: DataFrame, first_day: date, weeks: int) -> DataFrame
     """
     day = F.datediff("order_date", F.lit(first_day)).alias("day")
     daily = materialize(orders.groupBy("category_id", day).count(), "daily-orders")
-    history = [range(_ANNIVERSARIES[-1] - _BASE_DAYS, 0)]
-    shop = dict(daily.where(_within(history)).groupBy("day").sum("count").collect())
-    share = _own_orders(history) / max(_shop_orders(shop, history), 1)
+    shop = dict(daily.where("day < 0").groupBy("day").sum("count").collect())
+    share = _own_orders(F.col("day") < 0) / max(sum(shop.values()), 1)
 
     def forecast(start: int) -> Column:
-        earlier = [range(year + start, min(year + start + 7, 0)) for year in _ANNIVERSARIES]
+        earlier = [range(year + start, year + start + 7) for year in _anniversaries(shop)]
+        is_earlier = F.col("day").isin([day for week in earlier for day in week if day in shop])
         usual = share * _shop_orders(shop, earlier)
-        own_season = (_own_orders(earlier) + _CREDIBLE_ORDERS) / (usual + _CREDIBLE_ORDERS)
+        own_season = (_own_orders(is_earlier) + _CREDIBLE_ORDERS) / (usual + _CREDIBLE_ORDERS)
         return F.struct(
             F.lit(first_day + timedelta(start)).alias("week_start"),
-            _own_orders([range(start, start + 7)]).alias("actual_orders"),
+            _own_orders(F.col("day").between(start, start + 6)).alias("actual_orders"),
             (share * own_season * _shop_forecast(shop, start)).alias("forecast_orders"),
         )
 
@@ -61,11 +60,17 @@ def weekly_forecast(orders: DataFrame, first_day: date, weeks: int) -> DataFrame
     )
 
 
+def _anniversaries(shop: Mapping[int, int]) -> list[int]:
+    """Where the forecast's first day fell in each earlier year, back to the shop's first order."""
+    years = ceil(-min(shop, default=0) / _DAYS_PER_YEAR)
+    return [-round(year * _DAYS_PER_YEAR) for year in range(1, years + 1)]
+
+
 def _shop_forecast(shop: Mapping[int, int], start: int) -> float:
     """The shop's orders in the week from ``start``. Without an earlier year there is no season."""
     opened = min(shop, default=-1)
-    base_days = min(_BASE_DAYS, _ANNIVERSARIES[0] - opened)
-    years = [year for year in _ANNIVERSARIES if opened + base_days <= year <= -start - 7]
+    base_days = min(_BASE_DAYS, -round(_DAYS_PER_YEAR) - opened)
+    years = [year for year in _anniversaries(shop) if opened + base_days <= year <= -start - 7]
     before = _shop_orders(shop, [range(year - base_days, year) for year in years])
     if not before:
         base_days = min(_BASE_DAYS, -opened)
@@ -78,9 +83,5 @@ def _shop_orders(shop: Mapping[int, int], periods: Sequence[range]) -> int:
     return sum(shop.get(day, 0) for period in periods for day in period)
 
 
-def _own_orders(periods: Sequence[range]) -> Column:
-    return F.sum(F.when(_within(periods), F.col("count")).otherwise(0))
-
-
-def _within(periods: Sequence[range]) -> Column:
-    return any_of(F.expr(f"day >= {period.start} AND day < {period.stop}") for period in periods)
+def _own_orders(on_days: Column) -> Column:
+    return F.sum(F.when(on_days, F.col("count")).otherwise(0))

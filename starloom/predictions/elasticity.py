@@ -9,14 +9,12 @@ the usual tens of percent. Periods without any order count too.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.history.as_of import daily_spans, with_span
-from starloom.operators.frames import array_literal
+from starloom.operators.joins import lookup
+from starloom.scratch import materialize
 
 # An estimate further from 0 than this many standard errors is clear at the 95% level.
 _CLEAR = 1.96
@@ -31,12 +29,8 @@ def price_elasticities(orders: DataFrame, versions: DataFrame) -> DataFrame:
     demand = orders.where("total_amount >= 0")
     spans = daily_spans(versions, "category_id", "price").where("price > 0")
     ordered = with_span(demand, spans, "inner").groupBy("product_id", "first_day").count()
-    orders_before = _running_total(demand)
-    periods = (
-        spans.withColumn("exposure", orders_before("end_day") - orders_before("first_day"))
-        .where("exposure > 0")
-        .join(ordered, ["product_id", "first_day"], "left")
-    )
+    exposed = _with_exposure(spans, demand).where("exposure > 0")
+    periods = exposed.join(ordered, ["product_id", "first_day"], "left")
 
     def mean(value: Column, weight: str) -> Column:
         return F.sum(value * F.col(weight)) / F.sum(weight)
@@ -69,14 +63,13 @@ def price_elasticities(orders: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def _running_total(orders: DataFrame) -> Callable[[str], Column]:
-    """The number of orders before a given day. The table behind it has one entry per day."""
-    daily = dict(orders.groupBy(F.unix_date("order_date")).count().collect())
-    days = range(min(daily, default=0), max(daily, default=0) + 1)
-    totals = list(accumulate((daily.get(day, 0) for day in days), initial=0))
-
-    def before(day: str) -> Column:
-        place = F.least(F.greatest(day, F.lit(days.start)), F.lit(days.stop)) - days.start
-        return F.get(array_literal(totals, "bigint"), place)
-
-    return before
+def _with_exposure(spans: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add the number of all orders within each span, from running totals over the distinct days."""
+    ends = spans.selectExpr("explode(array(first_day, end_day)) AS day", "0 AS orders")
+    daily = ends.union(orders.select(F.unix_date("order_date"), F.lit(1))).groupBy("day")
+    # One row per day that occurs, so the calendar bounds this window.
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    totals = materialize(daily.agg(F.zeroifnull(F.sum(F.sum("orders")).over(earlier)).alias("n")))
+    counted = lookup(spans, totals.toDF("first_day", "before"), "first_day")
+    counted = lookup(counted, totals.toDF("end_day", "by_end"), "end_day", keys_from=spans)
+    return counted.select(*spans.columns, (F.col("by_end") - F.col("before")).alias("exposure"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.history.versions import open_versions
 from starloom.inputs import read_tables
+from starloom.model.channels import MARKETPLACE_ORDERS
 from starloom.model.shop import ORDERS, PRODUCTS, SHIPMENTS, SUPPLIERS
 from starloom.model.star import PRODUCT_VERSIONS
 from starloom.predictions.categories import suggest_categories
@@ -60,3 +61,8 @@ def recommend_products(
 def price_change_effect(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate from the product history how each category's demand responds to price changes."""
     return price_elasticities(*read_tables(spark, folder, ORDERS, PRODUCT_VERSIONS))
+
+
+def marketplace_price_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate how each category's demand responds to prices where buyers compare them."""
+    return price_elasticities(*read_tables(spark, folder, MARKETPLACE_ORDERS, PRODUCT_VERSIONS))

@@ -4,6 +4,10 @@ Most products have too few buyers to learn from, but categories have plenty. So
 from the categories that a customer buys to those that other customers buy next to them, and from
 there to the most popular products of each. Only consecutive purchases are counted, which keeps the
 work linear however much one customer buys.
+
+A product's score is the customer's liking for its category times its share of that category's
+purchases. Within a category, every customer thus ranks the products alike, and the true best of all
+products can be found among a few leaders of a few categories.
 """
 
 from __future__ import annotations
@@ -19,9 +23,6 @@ from starloom.operators.keys import with_dense_key
 from starloom.operators.timeline import Timeline
 from starloom.scratch import materialize
 
-# Each category nominates this many products for every one that is to be recommended.
-_NOMINEES_PER_PLACE = 2
-
 
 def recommend(orders: DataFrame, count: int) -> DataFrame:
     """``count`` products for each customer of ``orders``, which carry their ``category_id``.
@@ -34,20 +35,17 @@ def recommend(orders: DataFrame, count: int) -> DataFrame:
     )
     bought = materialize(bought, "purchases")
     buyers = bought.groupBy("category_id", "product_id").agg(F.count("*").alias("buyers"))
-    chart, steps = together(
+    chart, shelves, steps = together(
         orders.sparkSession,
         lambda: with_dense_key(buyers, "rank", [F.desc("buyers"), "product_id"]),
+        lambda: _shelves(buyers),
         lambda: _category_steps(bought),
     )
-    nominees = _nominees(steps, chart, _NOMINEES_PER_PLACE * count)
-    tastes = bought.groupBy("customer_id", "category_id").count()
+    places = _places_in_reach(bought, steps, shelves.where("place = 1"), count)
     scored = (
-        blocked_join(tastes, nominees, "category_id")
-        .selectExpr("customer_id", "product_id", "count * chance AS score", "false AS owned")
-        .union(bought.selectExpr("customer_id", "product_id", "0.0D", "true"))
-        .groupBy("customer_id", "product_id")
-        .agg(exact_sum(F.col("score")).alias("score"), F.bool_or("owned").alias("owned"))
-        .where("NOT owned")
+        lookup(places, shelves, ["category_id", "place"])
+        .selectExpr("customer_id", "product_id", "liking * share AS score")
+        .join(bought, ["customer_id", "product_id"], "left_anti")
     )
     chosen = materialize(_best(scored, "customer_id", F.col("score"), count), "recommended")
     filled = (
@@ -68,16 +66,51 @@ def _category_steps(bought: DataFrame) -> DataFrame:
     return materialize(moves.select(both_ways).groupBy("category_id", "target").count())
 
 
-def _nominees(steps: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """For each category, the products with the best ``chance`` of being bought next to it."""
-    sizes = chart.groupBy("category_id").agg(F.sum("buyers").alias("purchases"))
-    leaders = _best(chart, "category_id", F.col("buyers"), count).join(sizes, "category_id")
-    shares = leaders.selectExpr(
-        "category_id AS target", "product_id", "buyers / purchases AS share"
+def _shelves(buyers: DataFrame) -> DataFrame:
+    """Each product's ``share`` of its category's ``purchases``, and its ``place`` there from 1."""
+    numbered = with_dense_key(buyers, "number", ["category_id", F.desc("buyers"), "product_id"])
+    categories = numbered.groupBy("category_id").agg(
+        F.min("number").alias("first"), F.sum("buyers").alias("purchases")
+    )
+    placed = lookup(numbered, categories, "category_id").withColumns(
+        {"place": F.expr("number - first + 1"), "share": F.expr("buyers / purchases")}
+    )
+    return materialize(placed, "shelves")
+
+
+def _places_in_reach(
+    bought: DataFrame, steps: DataFrame, leaders: DataFrame, count: int
+) -> DataFrame:
+    """For each customer, the places on the shelves that can be among their ``count`` best.
+
+    Take the categories in the order of their leaders' scores. Every earlier one from which the
+    customer has bought nothing offers a leader that beats all of this category. So only the
+    positions left over can go to it, and only the customer's own purchases can push those down.
+    """
+    tastes = bought.groupBy("customer_id", "category_id").agg(F.count("*").alias("owned"))
+    chances = lookup(steps, leaders, "category_id").selectExpr(
+        "category_id", "target", "count / purchases AS chance"
+    )
+    likings = (
+        blocked_join(tastes, materialize(chances, "chances"), "category_id")
+        .selectExpr("customer_id", "target AS category_id", "0L AS owned", "owned * chance AS part")
+        .union(tastes.withColumn("part", F.lit(0.0)))
+        .groupBy("customer_id", "category_id")
+        .agg(F.sum("owned").alias("owned"), exact_sum(F.col("part")).alias("liking"))
+        .where("liking > 0")
+    )
+    # A customer has one row per category here, however much they buy.
+    best_first = Window.partitionBy("customer_id").orderBy(F.expr("-liking * share"), "product_id")
+    earlier = best_first.rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.count_if(F.col("owned") == 0).over(earlier)
+    reach = (
+        lookup(likings, leaders, "category_id", keys_from=bought)
+        .select("customer_id", "category_id", "liking", "owned", (count - taken).alias("left"))
+        .where("left > 0")
+    )
+    return materialize(reach, "reach").selectExpr(
+        "customer_id", "category_id", "liking", "explode(sequence(1, left + owned)) AS place"
     )
-    reached = lookup(lookup(steps, sizes, "category_id"), shares, "target", keys_from=steps)
-    reached = reached.selectExpr("category_id", "product_id", "share * count / purchases AS chance")
-    return materialize(_best(reached, "category_id", F.col("chance"), count), "nominees")
 
 
 def _popular_fillers(

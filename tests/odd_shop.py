@@ -11,6 +11,7 @@ from decimal import Decimal
 from random import Random
 
 from starloom.model import shop, star
+from starloom.model.channels import GUEST_CHECKOUTS, MARKETPLACE_ORDERS
 from starloom.model.feeds import PARTIES, SALES
 from starloom.model.table import Table
 from tests.support import utc
@@ -141,4 +142,6 @@ def odd_tables(seed: int = 1) -> dict[Table, list[tuple]]:
             ),
         ),
         star.PRODUCT_UPDATES: updates + updates[::7],
+        MARKETPLACE_ORDERS: [(1, 1, 1, DAYS[0], AMOUNTS[2])],
+        GUEST_CHECKOUTS: [(1, NAMES[0], NAMES[1], EMAILS[0], None, None)],
     }

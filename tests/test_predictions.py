@@ -1,6 +1,6 @@
 """Held-out accuracy on the sample extracts, and that no model learns from what it predicts."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from starloom.model.shop import ORDERS, PRODUCTS, SHIPMENTS
 from starloom.model.star import PRODUCT_VERSIONS
 from starloom.predictions import queries
+from starloom.predictions.categories import suggest_categories
 from starloom.predictions.demand import weekly_forecast
 from starloom.predictions.elasticity import price_elasticities
+from starloom.predictions.recommendations import recommend
 from tests.odd_shop import odd_tables
 from tests.support import duck, frame, utc, values, write_extracts
 
@@ -128,6 +130,59 @@ def test_recommendations_ignore_later_orders_and_are_as_many_as_can_be(unmoved):
         assert len({product for _, product in listed} & unbought) == len(listed)
 
 
+def test_recommendations_are_those_of_scoring_every_product(spark):
+    random = np.random.default_rng(3)
+    histories = {0: list(range(0, 420, 7))}
+    for customer in range(1, 400):
+        drawn = (random.random(random.integers(2, 25)) ** 2 * 560).astype(int)
+        histories[customer] = list(dict.fromkeys(drawn.tolist()))
+    rows = [
+        (customer, product, product % 14, date(2024, 1, 1) + timedelta(turn))
+        for customer, products in histories.items()
+        for turn, product in enumerate(products)
+    ]
+    buyers, purchases = Counter(row[1] for row in rows), Counter(row[2] for row in rows)
+    steps = Counter()
+    for products in histories.values():
+        for one, other in zip(products, products[1:]):
+            steps.update([(one % 14, other % 14), (other % 14, one % 14)])
+
+    expected = []
+    for customer, products in histories.items():
+        tastes = Counter(product % 14 for product in products).items()
+        liking = [
+            sum(round(n * (steps[own, to] / purchases[own]) * 1e9) for own, n in tastes) / 1e9
+            for to in range(14)
+        ]
+        unbought = buyers.keys() - set(products)
+        scored = sorted((-liking[p % 14] * (buyers[p] / purchases[p % 14]), p) for p in unbought)
+        expected += [(customer, place, p) for place, (_, p) in enumerate(scored[:10], 1)]
+    layout = "customer_id bigint, product_id bigint, category_id bigint, order_date date"
+    assert values(recommend(frame(spark, layout, rows), 10)) == expected
+
+
+def test_a_term_that_tells_only_a_little_still_decides(spark):
+    layout = "product_id bigint, category_id bigint, product_name string, "
+    layout += "product_description string, price decimal(10,2)"
+    names = [(1, "Soft")] * 40 + [(1, "Hard")] * 60 + [(2, "Soft")] * 60 + [(2, "Hard")] * 40
+    known = frame(spark, layout, [(key, *row, None, Decimal(1)) for key, row in enumerate(names)])
+    new = frame(spark, layout, [(-1, None, "Soft", None, Decimal(1))])
+    assert values(suggest_categories(known, new), "predicted_category_id") == [(2,)]
+
+
+def test_a_category_with_only_very_old_orders_gets_its_share(spark):
+    monday = date(2024, 11, 4)
+    days = [(1, monday - timedelta(3)), (2, monday - timedelta(3_000))]
+    orders = frame(spark, "category_id bigint, order_date date", days)
+    (young,), (old,) = values(weekly_forecast(orders, monday, 1), "forecast_orders")
+    assert young == old > 0
+
+
+def test_marketplace_demand_falls_with_price(score):
+    pooled = "SELECT sum(elasticity / standard_error ** 2) / sum(standard_error ** -2) FROM result"
+    assert score(queries.marketplace_price_effect, pooled) < -0.5
+
+
 def test_forecast_of_a_young_shop_is_its_mean(spark):
     monday = date(2024, 11, 4)
     days = [(1, monday - timedelta(days)) for days in range(1, 22)]
@@ -149,6 +204,7 @@ def test_planted_elasticities_are_recovered_despite_growth(spark):
         for day in range(100):
             rate = (5 + day / 10) * (prices[day >= change] / 10) ** planted[category]
             demand.append((product, start.date() + timedelta(day), int(random.poisson(rate))))
+    demand.append((0, date(9999, 12, 30), 1))
     orders = frame(spark, "product_id bigint, order_date date, sold int", demand).withColumn(
         "total_amount", F.explode(F.array_repeat(F.lit(1), F.col("sold")))
     )
