@@ -1,9 +1,14 @@
 """One best record per person, from the customers of the party feed and of the shop.
 
-Two records are the same person if they share an email, a phone or an address *and* bear the same
-name, give or take one slip of the keyboard. Surnames change, so with the same email and a second
-shared detail the first name is enough. Links chain, so a person is followed through a move, then a
-new email, then a new phone. The name keeps apart those who share a household or a placeholder.
+Two records are the same person if they bear the same name and share an email, a phone or an address.
+The more they share, the more their names may differ:
+
+* with any one detail, by a slip of the keyboard in a long surname;
+* with an email or a phone, by a slip in a long first name. An address is not enough for that,
+  because Maria and Mario may well live together;
+* with an email and a second detail, by a slip in a short first name, and by any change of surname.
+
+Links chain, so a person is followed through a move, then a new email, then a new phone.
 """
 
 from __future__ import annotations
@@ -19,42 +24,57 @@ from starloom.operators.keys import key_offset
 from starloom.plans.feed_load import CUSTOMER_FIELDS
 from starloom.scratch import materialize
 
-# In a shorter name, one letter more or less makes another name rather than a misspelling.
-_SHORTEST_MISSPELT_NAME = 5
+# The letters from which on a name is long, and below which no name counts as misspelt.
+_LONG_NAME = 5
+_SHORT_NAME = 3
 
 _CONTACT = ["kind", "contact"]
 
 
-def resolve_people(parties: DataFrame, customers: DataFrame) -> DataFrame:
+def resolve_people(
+    parties: DataFrame, customers: DataFrame, guests: DataFrame | None = None
+) -> DataFrame:
     """The distinct customer records of typed party records and shop rows, with their ``person_id``.
 
-    A shop row keeps its ``customer_id``, so this is also the map from shop ids to people.
+    A shop row keeps its ``customer_id``, and a guest's its ``checkout_id``, so this is also the map
+    from those ids to people.
     """
     from_feed = parties.groupBy(*CUSTOMER_FIELDS).agg(
         F.count("*").alias("feed_rows"), F.max(F.struct("file_name", "line_no")).alias("last_seen")
     )
     tidied = {name: trimmed(F.regexp_replace(name, r"\s+", " ")) for name in CUSTOMER_FIELDS}
-    keyed = {"record_id": key_offset(["customer_id", "last_seen"])}
-    records = materialize(union_all([from_feed, customers]).withColumns(tidied | keyed), "records")
+    sources = {"last_seen": from_feed, "customer_id": customers}
+    if guests is not None:
+        sources["checkout_id"] = guests
+    keyed = {"record_id": key_offset(list(sources))}
+    records = materialize(union_all(sources.values()).withColumns(tidied | keyed), "records")
     people = with_group_id(records, "record_id", _links(records))
     return materialize(people.withColumnRenamed("group_id", "person_id"), "people")
 
 
 def golden_records(people: DataFrame) -> DataFrame:
-    """Per person, the most common spelling of the name and the newest of each contact detail.
+    """Per person, the most common spelling of each name and the newest of each contact detail.
 
-    The shop is live, so its rows are newer than any in the feed. Dummy phones are passed over.
+    A record has one vote however often it was sent, and the newer wins a tie. The shop is live, so
+    its rows are newer than any in the feed. Dummy phones are passed over.
     """
     recency = F.struct("customer_id", "last_seen")
 
     def newest(value: str, usable: Column) -> Column:
         return F.max_by(value, F.when(usable.isNotNull(), recency)).alias(value)
 
+    def elected(part: str) -> Column:
+        support = F.when(F.col("part") == part, F.struct("votes", "seen"))
+        return F.max_by("spelling", support).alias(part)
+
     names = (
-        people.groupBy("person_id", F.struct("first_name", "last_name").alias("name"))
-        .agg(F.sum(F.coalesce("feed_rows", F.lit(1))).alias("votes"), F.max(recency).alias("seen"))
+        people.groupBy("person_id", *CUSTOMER_FIELDS)
+        .agg(F.max(recency).alias("seen"))
+        .unpivot(["person_id", "seen"], ["first_name", "last_name"], "part", "spelling")
+        .groupBy("person_id", "part", "spelling")
+        .agg(F.count("*").alias("votes"), F.max("seen").alias("seen"))
         .groupBy("person_id")
-        .agg(F.max_by("name", F.struct("votes", "seen")).alias("name"))
+        .agg(elected("first_name"), elected("last_name"))
     )
     details = people.groupBy("person_id").agg(
         newest("email", F.col("email")),
@@ -64,7 +84,19 @@ def golden_records(people: DataFrame) -> DataFrame:
         F.count("customer_id").alias("shop_rows"),
         F.zeroifnull(F.sum("feed_rows")).alias("feed_rows"),
     )
-    return names.select("person_id", "name.*").join(details, "person_id")
+    return names.join(details, "person_id")
+
+
+def guest_matches(people: DataFrame) -> DataFrame:
+    """For each guest checkout its person, and where that person was known before."""
+    known_from = F.when(F.count("customer_id") > 0, "shop").when(F.count("feed_rows") > 0, "feed")
+    persons = people.groupBy("person_id").agg(
+        known_from.alias("known_from"),
+        F.min("customer_id").alias("shop_customer_id"),
+        F.count("checkout_id").alias("checkouts"),
+    )
+    guests = people.select("checkout_id", "person_id").dropna()
+    return lookup(guests, persons, "person_id").select("checkout_id", *persons.columns)
 
 
 def _links(records: DataFrame) -> DataFrame:
@@ -95,9 +127,11 @@ def _with_slips(reached: DataFrame) -> DataFrame:
     """For the contacts that come with several names, each name with one slip in either part."""
     name = F.xxhash64("given", "family")
     disputed = reached.groupBy(_CONTACT).agg((F.min(name) < F.max(name)).alias("varies"))
+    kind = F.col("kind")
+    shortest = F.when(kind.startswith("email_and"), _SHORT_NAME).when(kind != "address", _LONG_NAME)
     slips = F.concat(
-        F.transform(_slips("given"), lambda given: F.concat_ws(" ", given, "family")),
-        F.transform(_slips("family"), lambda family: F.concat_ws(" ", "given", family)),
+        F.transform(_slips("given", shortest), lambda given: F.concat_ws(" ", given, "family")),
+        F.transform(_slips("family", _LONG_NAME), lambda family: F.concat_ws(" ", "given", family)),
     )
     spellings = (
         lookup(reached, disputed.where("varies"), _CONTACT, "left_semi")
@@ -107,11 +141,11 @@ def _with_slips(reached: DataFrame) -> DataFrame:
     return materialize(spellings.select("record_id", F.explode(slips), *_CONTACT), "spellings")
 
 
-def _slips(name: str) -> Column:
-    """The name, and the name with each letter left out in turn.
+def _slips(name: str, shortest: Column | int) -> Column:
+    """The name and, if it has at least ``shortest`` letters, the name with each left out in turn.
 
     Two names have one of these in common if a letter was dropped, changed or swapped with the next.
     """
     length = F.length(name)
-    places = F.sequence(F.when(length < _SHORTEST_MISSPELT_NAME, length).otherwise(0), length)
+    places = F.sequence(F.when(length >= shortest, 0).otherwise(length), length)
     return F.transform(places, lambda at: F.concat(F.left(name, at), F.substr(name, at + 2)))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.inputs import read_tables
-from starloom.matching.golden import golden_records, resolve_people
+from starloom.matching.golden import golden_records, guest_matches, resolve_people
 from starloom.matching.identity import customer_groups, supplier_groups
 from starloom.matching.products import near_duplicates, resolve_names
+from starloom.model.channels import GUEST_CHECKOUTS
 from starloom.model.feeds import SALES
 from starloom.model.shop import CUSTOMERS, ORDERS, PRODUCTS, SUPPLIERS
 from starloom.staging.queries import party_feed_typed
@@ -37,3 +38,9 @@ def customer_golden_records(spark: SparkSession, folder: str) -> DataFrame:
     """One best record per person in feed and shop, despite misspellings, moves and new emails."""
     (customers,) = read_tables(spark, folder, CUSTOMERS)
     return golden_records(resolve_people(party_feed_typed(spark, folder), customers))
+
+
+def guest_checkout_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell which guest checkouts are one person, and which known customer that is."""
+    customers, guests = read_tables(spark, folder, CUSTOMERS, GUEST_CHECKOUTS)
+    return guest_matches(resolve_people(party_feed_typed(spark, folder), customers, guests))

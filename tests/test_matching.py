@@ -6,9 +6,10 @@ from random import Random
 
 import pytest
 
-from starloom.matching.golden import golden_records, resolve_people
+from starloom.matching.golden import golden_records, guest_matches, resolve_people
 from starloom.matching.products import near_duplicates
 from starloom.model import shop
+from starloom.model.channels import GUEST_CHECKOUTS
 from starloom.model.feeds import PARTIES
 from starloom.operators.similarity import CROWDED_BUCKET, similar_pairs
 from starloom.scratch import materialize
@@ -82,7 +83,7 @@ def people(spark):
     ]
     customers = [
         (1, "Marianne", "Brook", "M@new.example", "555 01 01", "9 Quay Yard"),
-        (2, "Mariane", "Brook", "mb@new.example", "000-000-0000", "9 quay yard"),
+        (2, "Marianne", "Broook", "mb@new.example", "000-000-0000", "9 quay yard"),
         (3, "Renée", "Oak", "r@two.example", None, "7 Mill Lane"),
         (4, "Jon", "Ash", "a@one.example", "000-000-0000", None),
         (5, "Jon", "Ash", "a@two.example", "000-000-0000", None),
@@ -109,3 +110,44 @@ def test_every_shop_row_maps_to_one_person(people):
     person_of = values(people.dropna(subset="customer_id"), "customer_id", "person_id")
     assert [key for key, _ in person_of] == [1, 2, 3, 4, 5, 6, 7]
     assert person_of[0][1] == person_of[1][1]
+
+
+def test_a_slip_in_a_first_name_needs_more_than_an_address_and_resending_is_no_vote(spark):
+    resent = [("a.csv", line, "Kathrine", "Lund", "k@example.org", None, None) for line in (2, 3)]
+    customers = [
+        (1, "Maria", "Rossi", "maria@example.org", "555-1", "2 Bay Road"),
+        (2, "Mario", "Rossi", "mario@example.org", "555-2", "2 Bay Road"),
+        (3, "Daniel", "Berg", "d1@example.org", "555-3", "4 Hill Way"),
+        (4, "Daniela", "Berg", "d2@example.org", "555-4", "4 Hill Way"),
+        (5, "Jonh", "Smith", "js@example.org", "555-5", "6 Mill End"),
+        (6, "John", "Smith", "js@example.org", "555-5", "6 Mill End"),
+        (7, "Katherine", "Lund", "k@example.org", None, None),
+    ]
+    tables = frame(spark, PARTIES.as_typed, resent), frame(spark, shop.CUSTOMERS, customers)
+    golden = golden_records(resolve_people(*tables))
+    assert values(golden, "shop_customer_id", "first_name", "shop_rows", "feed_rows") == [
+        (1, "Maria", 1, 0),
+        (2, "Mario", 1, 0),
+        (3, "Daniel", 1, 0),
+        (4, "Daniela", 1, 0),
+        (5, "John", 2, 0),
+        (7, "Katherine", 1, 2),
+    ]
+
+
+def test_guests_are_tied_to_known_customers_and_to_each_other(spark):
+    parties = frame(spark, PARTIES.as_typed, [("a.csv", 2, "Piet", "Holt", "p@example.org")])
+    customers = frame(spark, shop.CUSTOMERS, [(1, "Marianne", "Holt", "m@example.org", "555-1")])
+    guests = [
+        (1, "Mariane", "HOLT", None, "(555) 1", "Pickup Counter"),
+        (2, "Piet", "Holt", "P@example.org", None, "Pickup Counter"),
+        (3, "Ines", "Vale", None, "555-9", None),
+        (4, "ines ", "Vale", "i@example.org", "555-9", None),
+    ]
+    people = resolve_people(parties, customers, frame(spark, GUEST_CHECKOUTS, guests))
+    assert values(guest_matches(people).drop("person_id")) == [
+        (1, "shop", 1, 1),
+        (2, "feed", None, 1),
+        (3, None, None, 2),
+        (4, None, None, 2),
+    ]
