@@ -15,7 +15,7 @@ from starloom.model.shop import (
     SUPPLIERS,
 )
 from starloom.model.star import PRODUCT_VERSIONS
-from starloom.reports import baskets, customers, sales, shipping, stock
+from starloom.reports import backlog, baskets, customers, sales, shipping, stock
 from starloom.reports.order_details import publish_order_details
 from starloom.sources.extracts import TAKEN_AT
 from starloom.sources.store import Store
@@ -66,6 +66,11 @@ def order_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
     return shipping.fulfilment(*read_tables(spark, folder, ORDERS, SHIPMENTS))
 
 
+def order_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders wait for shipment per day and category, their worth and their age."""
+    return backlog.daily_backlog(*read_tables(spark, folder, ORDERS, SHIPMENTS, PRODUCTS))
+
+
 def supplier_lead_times(spark: SparkSession, folder: str) -> DataFrame:
     """How fast the orders for each supplier's products are shipped."""
     return shipping.lead_times(*read_tables(spark, folder, ORDERS, SHIPMENTS, PRODUCTS, SUPPLIERS))
@@ -78,7 +83,7 @@ def inventory_valuation(spark: SparkSession, folder: str) -> DataFrame:
 
 def stock_cover(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
     """How many days each selling product's stock will last at its recent pace."""
-    tables = read_tables(spark, folder, PRODUCTS, INVENTORY, ORDERS)
+    tables = read_tables(spark, folder, PRODUCTS, PRODUCT_VERSIONS, INVENTORY, ORDERS)
     return stock.cover(*tables, TAKEN_AT.date(), days)
 
 

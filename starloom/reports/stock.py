@@ -7,9 +7,16 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.history.as_of import with_list_price
 from starloom.history.versions import open_versions
 from starloom.operators.joins import lookup
 
+# An amount that would buy more units than this is taken for an error of entry.
+MOST_UNITS_PER_ORDER = 1_000
+
+# Units are added up in whole parts of this size, so that the sum ignores row order.
+_PARTS_PER_UNIT = 10_000
+
 
 def valuation(inventory: DataFrame, versions: DataFrame) -> DataFrame:
     """The stock per location and category at current prices.
@@ -30,25 +37,41 @@ def valuation(inventory: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def cover(
-    products: DataFrame, inventory: DataFrame, orders: DataFrame, today: date, days: int
+    products: DataFrame,
+    versions: DataFrame,
+    inventory: DataFrame,
+    orders: DataFrame,
+    today: date,
+    days: int,
 ) -> DataFrame:
-    """For each product sold in the ``days`` before ``today``, how long its stock will last.
+    """For each product ordered in the ``days`` before ``today``, how long its stock will last.
 
-    Orders carry no quantity, so the units sold are the takings, net of refunds, over the price.
+    Orders carry no quantity, so an order's units are its amount over the list price of its date, or
+    over today's price where the history has none. Refunds count against the sales. Orders without a
+    positive price, and those of an implausible amount, are counted apart and set no pace. Where no
+    units remain, ``days_of_cover`` is null.
     """
-    recent = F.col("order_date").between(today - timedelta(days), today - timedelta(1))
-    takings = orders.where(recent).groupBy("product_id").agg(F.sum("total_amount").alias("taken"))
+    period = today - timedelta(days), today - timedelta(1)
+    recent = orders.where(F.col("order_date").between(*period))
+    listed = products.select("product_id", "product_name", "price")
+    priced = with_list_price(recent, versions)
+    priced = lookup(priced, listed, "product_id", "left", keys_from=recent)
+    price = "coalesce(list_price, price)"
+    parts = F.expr(f"IF({price} > 0, total_amount * {_PARTS_PER_UNIT} DIV {price}, NULL)")
+    is_plausible = F.abs(parts) <= MOST_UNITS_PER_ORDER * _PARTS_PER_UNIT
+    sold = priced.groupBy("product_id", "product_name").agg(
+        (F.zeroifnull(F.sum(F.when(is_plausible, parts))) / _PARTS_PER_UNIT).alias("units_sold"),
+        F.count_if(parts.isNull()).alias("unpriced_orders"),
+        F.count_if(~is_plausible).alias("implausible_orders"),
+    )
     on_hand = inventory.groupBy("product_id").agg(F.sum("quantity").alias("on_hand"))
-    units_sold = F.col("taken").cast("double") / F.col("price").cast("double")
-    return (
-        products.where("price > 0")
-        .join(takings.where("taken > 0"), "product_id")
-        .join(on_hand, "product_id", "left")
-        .select(
-            "product_id",
-            "product_name",
-            F.zeroifnull("on_hand").alias("on_hand"),
-            units_sold.alias("units_sold"),
-            (F.greatest("on_hand", F.lit(0)) * days / units_sold).alias("days_of_cover"),
-        )
+    lasting = F.greatest("on_hand", F.lit(0)) * days / F.col("units_sold")
+    return sold.join(on_hand, "product_id", "left").select(
+        "product_id",
+        "product_name",
+        F.zeroifnull("on_hand").alias("on_hand"),
+        "units_sold",
+        F.when(F.col("units_sold") > 0, lasting).alias("days_of_cover"),
+        "unpriced_orders",
+        "implausible_orders",
     )

@@ -3,20 +3,22 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 from itertools import combinations
 from random import Random
 
 import pytest
 
-from starloom.model import shop
+from starloom.model import shop, star
 from starloom.quality.queries import check_table_rules
 from starloom.reports.baskets import frequent_pairs
 from starloom.reports.order_details import ORDER_DETAILS, publish_order_details
 from starloom.reports.queries import approx_amount_quantiles, approx_distinct_buyers
+from starloom.reports.stock import cover
 from starloom.sources.extracts import Extracts
 from starloom.staging.queries import approx_hot_feed_keys
 from starloom.statements import statements
-from tests.support import duck, frame, values
+from tests.support import duck, frame, utc, values
 
 SOLD = "FROM shop_orders JOIN shop_products USING (product_id)"
 
@@ -101,3 +103,23 @@ def test_table_rules_count_orphans_and_long_values(spark, odd_extracts):
     found = values(check_table_rules(spark, odd_extracts))
     checked = [row for row in found if row[2] != "too_long" or row[1] == "address"]
     assert checked == sorted(expected.fetchall())
+
+
+def test_cover_prices_each_order_as_of_its_date_and_keeps_every_product_that_sold(spark):
+    prices = {1: 20, 2: 0, 3: 5}
+    products = [(key, 1, 1, f"P{key}", None, Decimal(price), 0) for key, price in prices.items()]
+    versions = [(1, 1, 1, 1, "P1", None, Decimal(10), None, utc(2024, 12, 15))]
+    sold = [(1, 1, 40), (1, 20, 100), (1, 21, 99_999_999), (2, 1, 7), (3, 1, 5), (3, 2, -5)]
+    orders = [(0, 1, key, date(2024, 12, day), Decimal(amount)) for key, day, amount in sold]
+    tables = {
+        shop.PRODUCTS: products,
+        star.PRODUCT_VERSIONS: versions,
+        shop.INVENTORY: [(1, 1, 3, "A")],
+        shop.ORDERS: orders,
+    }
+    found = cover(*(frame(spark, *table) for table in tables.items()), date(2025, 1, 1), 90)
+    assert values(found) == [
+        (1, "P1", 3, 9.0, 30.0, 0, 1),
+        (2, "P2", 0, 0.0, None, 1, 0),
+        (3, "P3", 0, 0.0, None, 0, 0),
+    ]
