@@ -1,5 +1,9 @@
 """What SQL cannot state: how new keys are ordered, and which rows share a key or a random pick."""
 
+from collections import Counter
+from math import exp, sqrt
+
+import pyarrow.parquet as pq
 import pytest
 
 from starloom.plans import feed_queries, top_up_queries
@@ -60,3 +64,16 @@ def test_order_facts_share_one_customer_and_a_name_has_one_product(repeatable):
 def test_keys_of_the_second_run_lie_above_the_firsts(spark, odd_extracts, query, key):
     runs = [run for _, run in values(query(spark, odd_extracts), key, "load_run")]
     assert runs == sorted(runs) and set(runs) == {1, 2}
+
+
+def test_suppliers_are_drawn_evenly_and_repeatably(spark, at_scale, data_dir):
+    folder = data_dir / "sf0.1"
+    products = values(pq.read_table(folder / "shop_products.parquet"), "product_id")
+    suppliers = pq.read_table(folder / "shop_suppliers.parquet")
+    drawn = values(feed_queries.assign_random_suppliers(spark, str(folder)))
+    draws, mean = Counter(row[1:] for row in drawn), len(products) / len(suppliers)
+    assert [row[:1] for row in drawn] == products
+    assert set(draws) <= set(values(suppliers, "supplier_id", "supplier_name"))
+    assert max(draws.values()) <= mean + 6 * sqrt(mean) + 10
+    assert len(draws) >= 0.95 * (1 - exp(-mean)) * len(suppliers)
+    assert values(feed_queries.assign_random_suppliers(at_scale, str(folder))) == drawn
