@@ -39,6 +39,11 @@ class Files:
         with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def read_head(self, location: str, size: int) -> bytes:
+        system, path = self._resolve(location)
+        with closing(system.open(path)) as stream:
+            return bytes(stream.readNBytes(size))
+
     def write_text(self, location: str, text: str) -> None:
         """Create a new file; an existing one is never overwritten."""
         system, path = self._resolve(location)

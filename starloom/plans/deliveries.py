@@ -1,57 +1,116 @@
-"""Take in a delivery of both feeds: stage it, quarantine what is rejected, and load the rest."""
+"""Take in a delivery of both feeds: stage it, quarantine what is rejected, and load the rest.
+
+The store remembers the files that it has loaded in full. They are not staged again, so a folder
+that gains a file each week costs one file each week.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.concurrency import for_each, together
 from starloom.model.feeds import PARTIES, SALES, Feed
-from starloom.operators.joins import missing_from
+from starloom.model.table import Field, Table, text
+from starloom.operators.frames import union_all
+from starloom.operators.joins import lookup, missing_from
 from starloom.plans.feed_load import FeedLoad
 from starloom.quality.gate import checked_run
+from starloom.scratch import materialize
 from starloom.sources.csv import Delivery
 from starloom.sources.store import Run, Store
 from starloom.staging.cleaning import Staged, stage
 
+# A file that comes again with another fingerprint has been corrected, and counts as new.
+LOADED_FILES = Table(
+    "loaded_files",
+    (
+        text("feed", required=True),
+        text("file_name", required=True),
+        Field("fingerprint", "bigint", required=True),
+    ),
+)
+
 # Makes the load for a run and its accepted sales and party records.
 LoadFactory = Callable[[Run, DataFrame, DataFrame], FeedLoad]
 
 
+class _Offer(NamedTuple):
+    """A feed's files, and how to get the records of any of them."""
+
+    files: DataFrame
+    records_of: Callable[[DataFrame], DataFrame]
+
+
 def load_csv_once(store: Store, sales_path: str, party_path: str, make_load: LoadFactory) -> None:
-    """Load CSV files, unless exactly these files are in the store already."""
-    spark = store.spark
-    sales, parties = for_each(spark, partial(Delivery.at, spark), [sales_path, party_path])
-    mark = f"csv-{sales.fingerprint}-{parties.fingerprint}"
-    with checked_run(store, lengths=True) as run:
-        if mark in run.marks:
-            return
-        _load(run, sales.scan(SALES.columns), parties.scan(PARTIES.columns), make_load)
-        run.marks[mark] = run.number
+    """Load the CSV files that are new, or have changed in size or time. No other is opened."""
+
+    def offer(feed: Feed, path: str) -> _Offer:
+        files = Delivery.at(store.spark, path).files.select(
+            "*",
+            F.lit(feed.name).alias("feed"),
+            F.col("path").alias("file_name"),
+            F.xxhash64("length", "modificationTime").alias("fingerprint"),
+        )
+        return _Offer(files, lambda some: Delivery(some).read(feed.columns))
+
+    _load(store, offer(SALES, sales_path), offer(PARTIES, party_path), make_load)
 
 
 def load_records(
     store: Store, sales: DataFrame, parties: DataFrame, make_load: LoadFactory
 ) -> None:
-    """Load feed records that are at hand as text."""
+    """Load feed records that are at hand as text. A file is known by a hash of its records."""
+
+    def offer(feed: Feed, records: DataFrame) -> _Offer:
+        content = F.xxhash64("line_no", *(F.coalesce(name, F.lit("")) for name in feed.columns))
+        files = records.groupBy(F.lit(feed.name).alias("feed"), "file_name").agg(
+            F.bit_xor(content).alias("fingerprint")
+        )
+
+        def records_of(some: DataFrame) -> DataFrame:
+            return records if some is files else lookup(records, some, "file_name", "left_semi")
+
+        return _Offer(files, records_of)
+
+    _load(store, offer(SALES, sales), offer(PARTIES, parties), make_load)
+
+
+def _load(store: Store, sales: _Offer, parties: _Offer, make_load: LoadFactory) -> None:
+    spark = store.spark
     with checked_run(store, lengths=True) as run:
-        _load(run, sales, parties, make_load)
+        sales_files, party_files = for_each(spark, partial(_new_files, run), [sales, parties])
+        if run.holds(LOADED_FILES) and sales_files.isEmpty() and party_files.isEmpty():
+            return
+        staged_sales, staged_parties = together(
+            spark,
+            lambda: stage(sales.records_of(sales_files), SALES),
+            lambda: stage(parties.records_of(party_files), PARTIES),
+        )
+        load = make_load(run, staged_sales.accepted, staged_parties.accepted)
+        # Without a supplier and a customer, sales are loaded only in part and must come again.
+        has_parties = not staged_parties.accepted.isEmpty() or load.has_stored_parties()
+        loaded = [sales_files, party_files] if has_parties else [party_files]
+        together(
+            spark,
+            load.add_all,
+            lambda: _keep_rejects(run, staged_sales),
+            lambda: _keep_rejects(run, staged_parties),
+            lambda: run.append(LOADED_FILES, union_all(loaded)),
+        )
 
 
-def _load(run: Run, sales_text: DataFrame, party_text: DataFrame, make_load: LoadFactory) -> None:
-    sales, parties = together(
-        run.spark, lambda: stage(sales_text, SALES), lambda: stage(party_text, PARTIES)
-    )
+def _new_files(run: Run, offer: _Offer) -> DataFrame:
+    if not run.holds(LOADED_FILES):
+        return offer.files
+    return materialize(missing_from(offer.files, run.read(LOADED_FILES), LOADED_FILES.columns))
 
-    def keep_rejects(feed: Feed, staged: Staged) -> None:
-        unseen = missing_from(staged.rejected, run.read(feed.rejects), feed.as_text.columns)
-        run.append(feed.rejects, unseen)
 
-    together(
-        run.spark,
-        make_load(run, sales.accepted, parties.accepted).add_all,
-        lambda: keep_rejects(SALES, sales),
-        lambda: keep_rejects(PARTIES, parties),
-    )
+def _keep_rejects(run: Run, staged: Staged) -> None:
+    feed = staged.feed
+    unseen = missing_from(staged.rejected, run.read(feed.rejects), feed.as_text.columns)
+    run.append(feed.rejects, unseen)

@@ -93,6 +93,10 @@ class FeedLoad(ABC):
         )
         together(self.run.spark, self.add_orders_and_shipments, self.add_inventory)
 
+    def has_stored_parties(self) -> bool:
+        """Whether there is a supplier for new products and a customer for new orders."""
+        return not any(self.run.read(table).isEmpty() for table in (self.SUPPLIERS, self.CUSTOMERS))
+
     def add_catalogue(self) -> DataFrame:
         """Add categories, suppliers and products, and return the added products.
 

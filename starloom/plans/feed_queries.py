@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.concurrency import together
 from starloom.model import shop, star
-from starloom.model.feeds import PARTIES, SALES
+from starloom.model.feeds import FEEDS, PARTIES, SALES
 from starloom.model.table import Table
 from starloom.operators.joins import lookup
 from starloom.operators.picking import draw_for_each
@@ -22,7 +22,7 @@ from starloom.plans import feed_load
 from starloom.plans.calendar import add_dates, with_date
 from starloom.plans.deliveries import LoadFactory
 from starloom.plans.feed_load import DEFAULT_SEED, FeedLoad
-from starloom.plans.inspection import control_totals, with_parents
+from starloom.plans.inspection import control_totals, row_counts, with_parents
 from starloom.plans.shop_load import ShopLoad, starter_orders
 from starloom.plans.warehouse_load import WarehouseLoad, load_warehouse
 from starloom.quality.gate import checked_run
@@ -44,6 +44,26 @@ def warehouse_full_load(spark: SparkSession, folder: str) -> DataFrame:
     return control_totals(warehouse.release(), star.TABLES)
 
 
+def warehouse_second_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the files before 2024, then twice those from October 2023 on, and count what is new."""
+    feeds = dict(zip(FEEDS, read_extracts(spark, folder, SALES.as_text, PARTIES.as_text)))
+    earlier = [rows.where(f"file_name < '{feed.name}_2024-01'") for feed, rows in feeds.items()]
+    later = [rows.where(f"file_name >= '{feed.name}_2023-10'") for feed, rows in feeds.items()]
+    location = new_folder(spark, "warehouse")
+    releases = {
+        label: load_warehouse(*delivery, TAKEN_AT, location).release()
+        for label, delivery in {"rows_before": earlier, "once": later, "twice": later}.items()
+    }
+    totals = control_totals(releases["twice"], star.TABLES)
+    return totals.join(row_counts(releases, star.TABLES), "table_name").selectExpr(
+        "table_name",
+        "rows_before",
+        "once - rows_before AS rows_added",
+        "twice - once AS rows_added_again",
+        "total",
+    )
+
+
 def load_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Load one category per distinct name and description in the sales feed."""
     return _load_one(feed_load.add_categories, shop.CATEGORIES, sales_feed_typed(spark, folder))

@@ -2,148 +2,82 @@
 
 The dialect: UTF-8 with or without a byte-order mark, one header line, commas, double quotes around
 fields that hold a comma, quote or line break, and inner quotes doubled. A backslash is an ordinary
-character.
-
-Quoted line breaks keep Spark's CSV reader from splitting a file, so one huge file would be read by
-one task. Such files are read line by line instead, and their records are put together again.
+character. A file's size decides only how many tasks read it, never what is read.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
-from starloom.scratch import materialize, materialize_if_large
+from starloom.files import Files
+from starloom.operators.frames import union_all
+from starloom.sources.csv_records import QUOTED, chunks_of_files, chunks_of_lines, records_in
 
 # Session setting: a file of more bytes than this is read by several tasks.
 WHOLE_FILE_BYTES = "spark.starloom.csv.wholeFileBytes"
-DEFAULT_WHOLE_FILE_BYTES = 512 << 20
+DEFAULT_WHOLE_FILE_BYTES = 32 << 20
 
 # Holds the text of a record with the wrong number of fields, and is null for all others.
 MALFORMED = "malformed_record"
 
 _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
-_WHOLE_FILES = {"header": True, "multiLine": True, **_DIALECT}
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"'
-_SPLIT = ("file_name", "split")
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
+_NO_CHUNKS = "SELECT '' AS file_name, 0L AS before, '' AS value LIMIT 0"
+_SNIFFED_BYTES = 64 << 10
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The CSV files at one path: a file, a folder or a glob pattern.
-
-    ``fingerprint`` changes when a file is added, removed or written again.
-    """
+    """Some CSV files, listed with their ``path``, ``length`` and ``modificationTime``."""
 
-    spark: SparkSession
-    path: str
-    fingerprint: str
-    largest_file: int
+    files: DataFrame
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Delivery:
-        """List the files, without opening any."""
-        listing = spark.read.format("binaryFile").load(path)
-        digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-        ((fingerprint, largest),) = listing.agg(digest, F.max("length")).collect()
-        return cls(spark, path, fingerprint or "empty", largest or 0)
+        """List a file, a folder or a glob pattern, without opening any file."""
+        return cls(spark.read.format("binaryFile").load(path).drop("content"))
 
     def read(self, columns: Sequence[str]) -> DataFrame:
         """One row per record: ``file_name``, ``line_no``, ``columns`` and :data:`MALFORMED`."""
-        return with_line_numbers(materialize(self.scan(columns), "csv"))
-
-    def scan(self, columns: Sequence[str]) -> DataFrame:
-        """Like :meth:`read`, but lazy, and each file's ``line_no`` starts at an arbitrary number.
-
-        For callers that stage the records anyway, and then apply :func:`with_line_numbers`.
+        spark, chunks = self.files.sparkSession, []
+        for line_end, paths in self._by_line_end().items():
+            if line_end:
+                chunks.append(chunks_of_lines(spark.read.text(paths, lineSep=line_end), line_end))
+            else:
+                chunks.append(chunks_of_files(spark.read.text(paths, wholetext=True)))
+        schema = ", ".join(f"{name} string" for name in (*columns, MALFORMED))
+        fields = F.inline(F.array(F.from_csv("record", schema, _DIALECT)))
+        records = records_in(union_all(chunks or [spark.sql(_NO_CHUNKS)]))
+        return records.select("file_name", "line_no", fields)
+
+    def _by_line_end(self) -> dict[str | None, list[str]]:
+        """The files by the character at which to cut them, which is None for small ones.
+
+        Spark lists the files of any scan in this process, so their names fit here.
         """
-        limit = int(self.spark.conf.get(WHOLE_FILE_BYTES, str(DEFAULT_WHOLE_FILE_BYTES)))
-        oversized = F.col("_metadata.file_size") > limit
-        whole = self.spark.read.csv(self.path, _schema(columns), **_WHOLE_FILES).where(~oversized)
-        records = in_file_order(whole.select(_file_name(), "*"))
-        if self.largest_file <= limit:
-            return records
-        lines = self.spark.read.text(self.path, lineSep="\n").where(oversized)
-        fields = F.inline(F.array(F.from_csv("record", _schema(columns), _DIALECT)))
-        return records.unionByName(_records_of(lines).select("file_name", "line_no", fields))
-
-
-def csv_stream(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The records that land at ``path``: ``file_name``, ``columns`` and :data:`MALFORMED`."""
-    return spark.readStream.csv(path, _schema(columns), **_WHOLE_FILES).select(_file_name(), "*")
+        spark, paths = self.files.sparkSession, defaultdict(list)
+        limit = int(spark.conf.get(WHOLE_FILE_BYTES, str(DEFAULT_WHOLE_FILE_BYTES)))
+        for path, size in self.files.select("path", "length").collect():
+            line_end = None
+            if size > limit:
+                head = Files(spark).read_head(path, _SNIFFED_BYTES)
+                line_end = "\r" if head.count(b"\r") > head.count(b"\n") + 1 else "\n"
+            paths[line_end].append(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path))
+        return paths
 
 
-def in_file_order(records: DataFrame) -> DataFrame:
-    """Give freshly read records a ``line_no`` that rises by one within a file, if they lack it."""
-    if "line_no" in records.columns:
-        return records
-    fields = [name for name in records.columns if name != "file_name"]
-    return records.select("file_name", F.monotonically_increasing_id().alias("line_no"), *fields)
-
-
-def with_line_numbers(staged: DataFrame, only: str = "true") -> DataFrame:
-    """Shift the ``line_no`` of scanned and stored records, so that each file's header is line 1.
-
-    ``only`` is a condition for the records that are wanted back.
-    """
-    firsts = materialize_if_large(staged.groupBy("file_name").agg(F.min("line_no").alias("_first")))
-    shifted = F.col("line_no") - F.col("_first") + 2
-    placed = lookup(staged.where(only), firsts, "file_name", "left")
-    return placed.withColumn("line_no", shifted).drop("_first")
+def arriving_files(spark: SparkSession, path: str) -> DataFrame:
+    """A stream of the files that land at ``path``. Each batch makes a :class:`Delivery`."""
+    return spark.readStream.load(path, "binaryFile", _FILE_COLUMNS).drop("content")
 
 
 def malformation(record: Column | str, expected_fields: int) -> Column:
     """'too_short' or 'too_long' for the text of a malformed record; null for null."""
-    commas = F.regexp_count(F.regexp_replace(record, _QUOTED_FIELD, ""), F.lit(","))
+    commas = F.regexp_count(F.regexp_replace(record, f"(?<![^,]){QUOTED}", ""), F.lit(","))
     return F.when(commas + 1 < expected_fields, "too_short").when(commas.isNotNull(), "too_long")
-
-
-def _schema(columns: Sequence[str]) -> str:
-    return ", ".join(f"{name} string" for name in (*columns, MALFORMED))
-
-
-def _file_name() -> Column:
-    return F.col("_metadata.file_path").alias("file_name")
-
-
-def _records_of(text: DataFrame) -> DataFrame:
-    """Join the lines of split files into numbered records, leaving out headers and empty lines.
-
-    A line begins a record if an even number of quotes precedes it in its file. That count is the
-    sum of two: the quotes in earlier splits, and those in earlier lines of the line's own split.
-    """
-    lines = text.select(
-        _file_name(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        "value",
-        F.regexp_count("value", F.lit('"')).alias("quotes"),
-    )
-    so_far = Window.partitionBy(*_SPLIT).orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    lines = lines.withColumn("parity", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2)
-    filled = ~F.col("value").isin("", "\r")
-    # Whether a split starts inside quotes is not known yet, so records are counted for both cases.
-    begun = [F.count_if(filled & (F.col("parity") == inside)).over(so_far) for inside in (0, 1)]
-    lines = materialize(lines.withColumn("begun", F.array(*begun)), "lines")
-
-    earlier = Window.partitionBy("file_name").orderBy("split")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    begun_here = F.get("begun", F.col("inside").cast("int"))
-    splits = (
-        lines.groupBy(*_SPLIT)
-        .agg(F.sum("quotes").alias("quotes"), F.max("begun").alias("begun"))
-        .withColumn("inside", F.zeroifnull(F.sum("quotes").over(earlier)) % 2)
-        .select(*_SPLIT, "inside", F.zeroifnull(F.sum(begun_here).over(earlier)).alias("before"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "value")))
-    return (
-        lines.join(splits, list(_SPLIT))
-        .where(filled | (F.col("parity") != F.col("inside")))
-        .groupBy("file_name", (F.col("before") + begun_here).alias("line_no"))
-        .agg(F.regexp_replace(F.array_join(in_order["value"], "\n"), r"\r\z", "").alias("record"))
-        .where(F.col("line_no") > 1)
-    )

@@ -20,7 +20,7 @@ from starloom.model.table import MONEY, Field
 from starloom.operators.frames import any_of, computed_once
 from starloom.operators.sizes import spread
 from starloom.scratch import materialize
-from starloom.sources.csv import MALFORMED, in_file_order, malformation, with_line_numbers
+from starloom.sources.csv import MALFORMED, malformation
 from starloom.sources.store import Run
 
 _PARSERS = {MONEY: parse_money, "int": parse_int, "date": parse_date}
@@ -29,20 +29,17 @@ _REASONS = {MONEY: "bad_money", "int": "bad_int", "date": "bad_date"}
 
 @dataclass(frozen=True)
 class Staged:
-    """A staging table. Of records straight from CSV files, only the rejected get a ``line_no``."""
+    """A staging table."""
 
     screened: DataFrame
     feed: Feed
-    from_csv: bool
 
     @property
     def accepted(self) -> DataFrame:
-        return accepted(self.screened.drop("line_no") if self.from_csv else self.screened)
+        return accepted(self.screened)
 
     @property
     def rejected(self) -> DataFrame:
-        if self.from_csv:
-            return rejected(with_line_numbers(self.screened, only="rejected"), self.feed)
         return rejected(self.screened, self.feed)
 
 
@@ -103,9 +100,9 @@ def stage(records: DataFrame, feed: Feed, without: Sequence[str] = ()) -> Staged
 
     ``without`` names optional text fields that the load has no use for.
     """
-    dealt = spread(in_file_order(records), "file_name", "line_no")
+    dealt = spread(records, "file_name", "line_no")
     screened = materialize(screen(dealt, feed).drop(*without), f"{feed.name}-staging")
-    return Staged(screened, feed, from_csv=MALFORMED in records.columns)
+    return Staged(screened, feed)
 
 
 def quarantine(run: Run, records: DataFrame, feed: Feed) -> DataFrame:

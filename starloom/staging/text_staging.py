@@ -11,16 +11,16 @@ from starloom.concurrency import together
 from starloom.functions.text import trimmed
 from starloom.model.feeds import POSITION
 from starloom.model.table import Table, text
+from starloom.scratch import materialize
 from starloom.sources.csv import MALFORMED, Delivery, malformation
 from starloom.sources.store import Store
 
 
 def read_trimmed(delivery: Delivery, columns: Sequence[str]) -> DataFrame:
     """The records' fields without outer spaces. A record of the wrong width fails the read."""
-    # Naming all columns keeps Spark from pruning any, in which case it would not count the fields.
-    complaint = F.concat_ws(", ", F.lit("Malformed CSV record"), "file_name", *columns)
+    complaint = F.concat_ws(", ", F.lit("Malformed CSV record"), "file_name", "line_no")
     sound = F.assert_true(F.col(MALFORMED).isNull(), complaint).isNull()
-    return delivery.scan(columns).where(sound).select([trimmed(c).alias(c) for c in columns])
+    return delivery.read(columns).where(sound).select([trimmed(c).alias(c) for c in columns])
 
 
 def stage_text(
@@ -34,7 +34,8 @@ def stage_text(
     good = Table(name, (*POSITION, *map(text, columns)))
     bad = Table(f"{name}_malformed", (*good.fields, text(MALFORMED), text("reason")))
     with store.run() as run:
-        records = delivery.read(columns).withColumn("reason", malformation(MALFORMED, len(columns)))
+        reason = malformation(MALFORMED, len(columns))
+        records = materialize(delivery.read(columns).withColumn("reason", reason), "csv")
         staged, malformed = together(
             store.spark,
             lambda: run.replace(good, records.where(F.col(MALFORMED).isNull())),

@@ -10,6 +10,7 @@ from starloom.concurrency import together
 from starloom.model.feeds import SALES
 from starloom.model.table import MONEY, Field, Table, text
 from starloom.operators.joins import missing_from, within_range_of
+from starloom.sources.csv import Delivery, arriving_files
 from starloom.sources.store import Run, Store
 from starloom.staging.cleaning import stage
 from starloom.streaming.batches import start_load
@@ -33,6 +34,15 @@ def ingest_sales(records: DataFrame, store: Store, interval: str | None = None)
     return start_load(records, store, FEED_ORDERS.name, _ingest, interval)
 
 
+def ingest_sales_files(path: str, store: Store, interval: str | None = None) -> StreamingQuery:
+    """:func:`ingest_sales` for the CSV files that land at ``path``, read as the loads read them."""
+
+    def load(run: Run, files: DataFrame) -> None:
+        _ingest(run, Delivery(files).read(SALES.columns))
+
+    return start_load(arriving_files(store.spark, path), store, FEED_ORDERS.name, load, interval)
+
+
 def _ingest(run: Run, batch: DataFrame) -> None:
     staged = stage(batch, SALES, without=["category_description", "product_description"])
     orders = (

@@ -1,9 +1,12 @@
 """CSV files, databases and catalogs. All records, damaged or not, are made up for the test."""
 
+import csv
+import io
 import uuid
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -11,17 +14,20 @@ from pyspark.sql import functions as F
 
 from starloom.model import shop
 from starloom.plans.order_extract import extract_orders
+from starloom.plans.shop_load import load_shop_from_csv
+from starloom.sources import csv_records
 from starloom.sources.catalog import attach_database, inspect_schema
-from starloom.sources.csv import WHOLE_FILE_BYTES, Delivery
+from starloom.sources.csv import MALFORMED, WHOLE_FILE_BYTES, Delivery
 from starloom.sources.database import Database
 from starloom.sources.queries import shop_source_import
 from starloom.sources.store import Store
 from starloom.staging.text_staging import read_trimmed, stage_text
+from tests.feeds import party, sale
 from tests.support import frame, plan_of, values, write_csv
 
 COLUMNS = ["one", "two", "three"]
 AWKWARD = [
-    ("plain", " padded ", None),
+    ("x\r\ny\rz", " padded ", None),
     (' a, "b"', 'two\n\n"lines"\n', "back\\"),
     ("#hash", '\\"', "\t工房🎨"),
     (None, None, None),
@@ -39,11 +45,11 @@ def reader(request, spark):
     return session
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"])
 def test_csv_round_trip_bends_no_value(reader, tmp_path, line_end):
     records = AWKWARD[:4] * 60 + AWKWARD
     write_csv(tmp_path / "a.csv", records, 3, line_end)
-    write_csv(tmp_path / "header only.csv", [], 3, line_end)
+    write_csv(tmp_path / "header [only].csv", [], 3, line_end)
     found = Delivery.at(reader, str(tmp_path)).read(COLUMNS)
     assert values(found, "line_no", *COLUMNS) == [(n, *row) for n, row in enumerate(records, 2)]
 
@@ -60,6 +66,49 @@ def test_records_of_the_wrong_width_are_quarantined_with_their_text(reader, tmp_
     ]
 
 
+def test_damaged_files_give_the_same_records_whole_and_split(spark, tmp_path):
+    random, expected = Random(3), []
+    fields = ["a", "", ' 12" steel', 'x""', '"q,"', '"\n"', '"\r\n""\r"', '"a\n\n,b"c"', '""']
+    for number, line_ends in enumerate([["\n"], ["\r\n"], ["\r"], ["\n", "\r", "\r\n", "\n\n"]]):
+        lines = (",".join(random.choices(fields, k=width)) for width in [2, 3, 3, 4] * 40)
+        text = '"one\n",two' + "".join(random.choice(line_ends) + line for line in lines)
+        (tmp_path / f"{number}.csv").write_text(text, encoding="utf-8-sig", newline="")
+        records = [record for record in csv.reader(io.StringIO(text, newline="")) if record]
+        expected += [(f"{number}.csv", n, len(row) != 3) for n, row in enumerate(records[1:], 2)]
+
+    def read(whole_file_bytes: int, split_bytes: int):
+        session = spark.newSession()
+        session.conf.set(WHOLE_FILE_BYTES, whole_file_bytes)
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        return values(Delivery.at(session, str(tmp_path)).read(COLUMNS))
+
+    whole = read(1 << 20, 1 << 20)
+    assert [(row[0][-5:], row[1], row[-1] is not None) for row in whole] == expected
+    assert read(0, 101) == whole
+
+
+def test_a_field_may_span_many_splits_and_a_stray_quote_is_a_character(reader, tmp_path):
+    long = "line\n" * 2_000
+    (tmp_path / "a.csv").write_text(f'h\nRuler 12" steel,b,c\n"{long}",e,f\ng,h,i\n')
+    found = Delivery.at(reader, str(tmp_path)).read(COLUMNS)
+    assert values(found, "line_no", "one", MALFORMED) == [
+        (2, 'Ruler 12" steel', None),
+        (3, long, None),
+        (4, "g", None),
+    ]
+
+
+@pytest.mark.parametrize("rest", ["x\n", "x\n" * 3_000 + '",y\n'], ids=["never", "by accident"])
+def test_a_quote_that_is_not_closed_publishes_nothing(reader, tmp_path, monkeypatch, rest):
+    monkeypatch.setattr(csv_records, "MOST_RECORD_BYTES", 1_000)
+    paths = write_csv(tmp_path / "sales.csv", [sale()]), write_csv(tmp_path / "p.csv", [party()])
+    with open(paths[0], "a") as sales:
+        sales.write(f'Paints,"open\n{rest}')
+    with pytest.raises(Exception, match="A quote is not closed in .*sales.csv"):
+        load_shop_from_csv(reader, *paths, str(tmp_path / "shop"))
+    assert Store(reader, str(tmp_path / "shop")).release().number == 0
+
+
 def test_plain_read_fails_on_a_malformed_record_whatever_is_selected(spark, tmp_path):
     delivery = Delivery.at(spark, write_csv(tmp_path / "a.csv", [("a", "b", "c", "d")], 3))
     with pytest.raises(SparkRuntimeException, match="Malformed CSV record"):
