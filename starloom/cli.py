@@ -15,23 +15,27 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.history import merging
+from starloom.history.shop_changes import UNAPPLIED_UPDATES, apply_shop_updates
 from starloom.inputs import open_source
 from starloom.model import shop, star
 from starloom.model.feeds import FEEDS, SALES
 from starloom.model.table import Table
 from starloom.plans.chain import load_feeds_to_star
+from starloom.plans.doubles import remove_double_facts
 from starloom.plans.feed_load import DEFAULT_SEED
+from starloom.plans.held_rows import HELD_ROWS
 from starloom.plans.inspection import control_totals
+from starloom.plans.key_maps import key_map
 from starloom.plans.order_extract import ORDER_EXTRACT, extract_orders
 from starloom.plans.overwrite import upsert_members
 from starloom.plans.shop_load import load_shop_from_csv
-from starloom.plans.top_up import key_map, top_up_warehouse
+from starloom.plans.top_up import top_up_warehouse
 from starloom.plans.warehouse_load import load_warehouse_from_csv
 from starloom.queries import QUERIES
-from starloom.scratch import scratch_scope
+from starloom.scratch import materialize, scratch_scope
 from starloom.session import build_session
 from starloom.sources.catalog import attach_release, publish_views
-from starloom.sources.csv import Delivery, csv_stream
+from starloom.sources.csv import Delivery
 from starloom.sources.database import Database
 from starloom.sources.extracts import Source
 from starloom.sources.store import Store
@@ -68,6 +72,7 @@ _ARGUMENTS = {
     "--at": {"type": _moment, "default": "now", "help": "load time, ISO 8601, UTC unless stated"},
     "--seed": {"type": int, "default": DEFAULT_SEED, "help": "for random suppliers and customers"},
     "--track-changes": {"action": "store_true", "help": "also version products that changed"},
+    "--check-lengths": {"action": "store_true", "help": "hold back and list rows that don't fit"},
     "--latest-only": {"action": "store_true", "help": "merge only each product's last update"},
     "--every": {"help": "keep running, as in '5 minutes'; otherwise stop when caught up"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
@@ -110,18 +115,32 @@ def load_all(spark: SparkSession, args: Namespace) -> None:
 def load_strictly(spark: SparkSession, args: Namespace) -> None:
     """Store the typed records of the sales files that have no bad one."""
     store = Store(spark, args.store)
-    load_files_strictly(store, Delivery.at(spark, args.sales).read(SALES.columns), SALES)
-    file_report(store.release(), SALES).orderBy("loaded", "file_name").show(truncate=False)
+    records = materialize(Delivery.at(spark, args.sales).read(SALES.columns), "csv")
+    load_files_strictly(store, records, SALES)
+    report = file_report(store.release(), SALES).orderBy("loaded", "file_name")
+    print(*report.columns, sep="\t")
+    for file in report.toLocalIterator():
+        print(*file, sep="\t")
 
 
-@_command("source", "warehouse", "--at", "--track-changes")
+@_command("source", "warehouse", "--at", "--track-changes", "--check-lengths")
 def top_up(spark: SparkSession, args: Namespace) -> None:
     """Add to the warehouse what the shop has and it lacks."""
     source, store = _source(spark, args.source), Store(spark, args.warehouse)
-    top_up_warehouse(source, store, args.at, track_changes=args.track_changes)
+    top_up_warehouse(
+        source, store, args.at, track_changes=args.track_changes, check_lengths=args.check_lengths
+    )
     _show_totals(store, star.TABLES)
 
 
+@_command("warehouse")
+def remove_doubles(spark: SparkSession, args: Namespace) -> None:
+    """Remove the facts that the shop entered twice, for good."""
+    store = Store(spark, args.warehouse)
+    remove_double_facts(store)
+    _show_totals(store, [*star.TABLES, star.MERGED_FACTS])
+
+
 @_command("source", "warehouse")
 def refresh_customers(spark: SparkSession, args: Namespace) -> None:
     """Overwrite changed customer details in the warehouse, and add new emails."""
@@ -130,9 +149,19 @@ def refresh_customers(spark: SparkSession, args: Namespace) -> None:
     _show_totals(store, [star.DIM_CUSTOMER])
 
 
-@_command("updates", "warehouse", "--latest-only")
+@_command("updates", "source", "warehouse")
 def apply_updates(spark: SparkSession, args: Namespace) -> None:
-    """Merge a change log, which uses the warehouse's ids, into the product dimension."""
+    """Apply the shop's change log to the product dimension, and count what does not apply."""
+    store = Store(spark, args.warehouse)
+    updates = spark.read.schema(star.PRODUCT_UPDATES.schema).parquet(args.updates)
+    apply_shop_updates(updates, _source(spark, args.source), store)
+    _show_totals(store, [star.DIM_PRODUCT, merging.APPLIED_UPDATES])
+    store.read(UNAPPLIED_UPDATES).groupBy("reason").count().orderBy("reason").show()
+
+
+@_command("updates", "warehouse", "--latest-only")
+def merge_own_updates(spark: SparkSession, args: Namespace) -> None:
+    """Merge a change log that was written with the warehouse's own ids."""
     store = Store(spark, args.warehouse)
     merge = merging.merge_latest if args.latest_only else merging.apply_updates
     merge(store, spark.read.schema(star.PRODUCT_UPDATES.schema).parquet(args.updates))
@@ -158,8 +187,7 @@ def extract(spark: SparkSession, args: Namespace) -> None:
 @_command("sales", "store", "--every")
 def stream_sales(spark: SparkSession, args: Namespace) -> None:
     """Ingest sales CSV files as they land."""
-    records = csv_stream(spark, args.sales, SALES.columns)
-    sales.ingest_sales(records, Store(spark, args.store), args.every).awaitTermination()
+    sales.ingest_sales_files(args.sales, Store(spark, args.store), args.every).awaitTermination()
 
 
 @_command("updates", "store", "--every")
@@ -265,7 +293,7 @@ def _source(spark: SparkSession, location: str) -> Source:
 
 def _show_totals(store: Store, tables: Sequence[Table]) -> None:
     release = store.release()
-    quarantines = [feed.rejects for feed in FEEDS if release.holds(feed.rejects)]
+    quarantines = filter(release.holds, [*(feed.rejects for feed in FEEDS), HELD_ROWS])
     print(f"Release {release.number} of {store.location}")
     control_totals(release, [*tables, *quarantines]).orderBy("table_name").show(truncate=False)
 

@@ -3,6 +3,8 @@
 A change of price or description closes the open version, which keeps its old values, and opens a
 new one. Any other change overwrites the open version. The closed version and its successor are
 published together, and only the files that hold a changed version are written again.
+
+All ids here are the dimension's own. For changes under the shop's ids, see ``shop_changes``.
 """
 
 from __future__ import annotations
@@ -28,7 +30,14 @@ from starloom.scratch import materialize
 from starloom.sources.store import Release, Run, Store
 
 # The updates that the dimension has taken in, so that none is applied twice.
-APPLIED_UPDATES = Table("applied_updates", (Field("update_id", "bigint", required=True),))
+APPLIED_UPDATES = Table(
+    "applied_updates",
+    (
+        Field("update_id", "bigint", required=True),
+        Field("product_id", "bigint", required=True),
+        Field("change_ts", "timestamp", required=True),
+    ),
+)
 
 _UPDATED = ("category_id", "supplier_id", "product_description", "price")
 _SET_WHEN_OPENED = ("product_scd_id", "start_date", "origin", "origin_id")
@@ -43,18 +52,23 @@ def apply_updates(warehouse: Store, updates: DataFrame, *, null_safe: bool = Fal
     comes or goes is a change only with ``null_safe``.
     """
     with checked_run(warehouse) as run:
-        current = open_versions(run.read(DIM_PRODUCT), _VERSION)
-        distinct = updates.select("update_id", "product_id", "change_ts", *_UPDATED).distinct()
-        unseen = with_unseen_id(distinct, run.read(APPLIED_UPDATES), "update_id")
-        known = current.select("product_id", "product_name", "src_product_id", "start_date")
-        in_time = F.col("start_date").isNull() | (F.col("change_ts") >= F.col("start_date"))
-        due = lookup(unseen, known, "product_id", where=in_time, keys_from=updates)
-        due = materialize(due.drop("start_date"), "due-updates")
-        together(
-            run.spark,
-            lambda: _store_versions(run, _continued(current, due, null_safe)),
-            lambda: run.append(APPLIED_UPDATES, due),
-        )
+        apply_updates_in(run, updates, null_safe=null_safe)
+
+
+def apply_updates_in(run: Run, updates: DataFrame, *, null_safe: bool = False) -> None:
+    """:func:`apply_updates` as one step of a larger run."""
+    current = open_versions(run.read(DIM_PRODUCT), _VERSION)
+    distinct = updates.select("update_id", "product_id", "change_ts", *_UPDATED).distinct()
+    unseen = with_unseen_id(distinct, run.read(APPLIED_UPDATES), "update_id")
+    known = current.select("product_id", "product_name", "src_product_id", "start_date")
+    in_time = F.col("start_date").isNull() | (F.col("change_ts") >= F.col("start_date"))
+    due = lookup(unseen, known, "product_id", where=in_time, keys_from=updates)
+    due = materialize(due.drop("start_date"), "due-updates")
+    together(
+        run.spark,
+        lambda: _store_versions(run, _continued(current, due, null_safe)),
+        lambda: run.append(APPLIED_UPDATES, due),
+    )
 
 
 def merge_latest(warehouse: Store, updates: DataFrame) -> None:

@@ -51,17 +51,15 @@ def open_versions(versions: DataFrame, columns: Sequence[str] = ATTRIBUTES) -> D
 
 
 def product_keys_by(versions: DataFrame, column: str) -> DataFrame:
-    """For each value of ``column``, the lowest ``product_id`` that has it, and its best version.
+    """For each value of ``column``, both keys of the version that it refers to.
 
-    That is the open version if it has the value, and else the one stored last. So a renamed or
-    withdrawn product is still found under its old name.
+    That is the open version of the lowest ``product_id`` that has the value now. Only if there is
+    none does a closed version count, so that a renamed product is still found under its old name.
     """
     closed = ~F.col("current_flag").eqNullSafe(True)
-    preference = F.struct("product_id", closed, -F.col("product_scd_id"))
-    return versions.groupBy(column).agg(
-        F.min("product_id").alias("product_id"),
-        F.min_by("product_scd_id", preference).alias("product_scd_id"),
-    )
+    preference = F.struct(closed, "product_id", -F.col("product_scd_id"))
+    keys = [F.min_by(key, preference).alias(key) for key in ("product_id", "product_scd_id")]
+    return versions.groupBy(column).agg(*keys)
 
 
 def import_versions(warehouse: Store, versions: DataFrame) -> None:

@@ -8,18 +8,10 @@ from pyspark.sql import functions as F
 from starloom.history.versions import open_versions
 from starloom.model import shop, star
 from starloom.model.table import Table
-from starloom.plans.calendar import with_date
 from starloom.sources.extracts import Extracts, Source
 from starloom.sources.store import Release, Store
 
-_SAME_ROWS = {
-    shop.CATEGORIES: star.DIM_CATEGORY,
-    shop.SUPPLIERS: star.DIM_SUPPLIER,
-    shop.CUSTOMERS: star.DIM_CUSTOMER,
-    shop.EMPLOYEES: star.DIM_EMPLOYEE,
-    shop.INVENTORY: star.FACT_INVENTORY,
-    star.PRODUCT_VERSIONS: star.DIM_PRODUCT,
-}
+_SAME_ROWS = {**star.MADE_FROM, star.PRODUCT_VERSIONS: star.DIM_PRODUCT}
 
 
 class StarAsShop:
@@ -33,10 +25,6 @@ class StarAsShop:
 
     def _rows(self, table: Table) -> DataFrame:
         release = self.release
-        if table == shop.ORDERS:
-            return with_date(release, release.read(star.FACT_ORDERS), "order_date")
-        if table == shop.SHIPMENTS:
-            return with_date(release, release.read(star.FACT_SHIPMENTS), "shipment_date")
         if table == shop.PRODUCTS:
             counted = F.sum("quantity").alias("stock_quantity")
             stock = release.read(star.FACT_INVENTORY).groupBy("product_id").agg(counted)

@@ -96,3 +96,9 @@ SHIPMENTS = Table(
 )
 
 TABLES = (CATEGORIES, SUPPLIERS, CUSTOMERS, EMPLOYEES, PRODUCTS, INVENTORY, ORDERS, SHIPMENTS)
+
+
+def parents_of(table: Table) -> list[Table]:
+    """The tables that it refers to, in the order of its columns."""
+    by_name = {parent.name: parent for parent in TABLES}
+    return [by_name[field.references] for field in table.foreign_keys]

@@ -21,7 +21,7 @@ _LOAD_RUN = Field("load_run", "int", required=True)
 
 
 def source_id(table: Table) -> str:
-    """The column of a warehouse table that carries shop ids."""
+    """The column of a warehouse table that carries its rows' own shop ids."""
     return next(name for name in table.columns if name.startswith(SOURCE_PREFIX))
 
 
@@ -90,7 +90,8 @@ DIM_DATE = Table(
     natural_key="date",
 )
 
-# product_scd_id is the version that was current when the order was loaded.
+# product_scd_id is the version that was current when the order was loaded. Calendar keys do not
+# follow time, so facts carry their date as well, and are stored in its order.
 FACT_ORDERS = Table(
     "fact_orders",
     (
@@ -99,10 +100,14 @@ FACT_ORDERS = Table(
         foreign_key("product_id", "dim_product"),
         Field("product_scd_id", "bigint", references="dim_product"),
         foreign_key("order_date_id", "dim_date", "date_id"),
+        Field("order_date", "date", required=True),
         Field("total_amount", MONEY, required=True),
         _carried_id(shop.ORDERS),
+        _carried_id(shop.CUSTOMERS),
+        _carried_id(shop.PRODUCTS),
         _LOAD_RUN,
     ),
+    clustered_by=("order_date",),
 )
 
 FACT_SHIPMENTS = Table(
@@ -111,10 +116,12 @@ FACT_SHIPMENTS = Table(
         serial("shipment_id"),
         foreign_key("order_id", "fact_orders"),
         foreign_key("shipment_date_id", "dim_date", "date_id"),
+        Field("shipment_date", "date", required=True),
         text("status", 32, required=True),
         _carried_id(shop.SHIPMENTS),
         _LOAD_RUN,
     ),
+    clustered_by=("shipment_date",),
 )
 
 FACT_INVENTORY = Table(
@@ -125,6 +132,7 @@ FACT_INVENTORY = Table(
         Field("quantity", "int", required=True),
         text("location", 64, required=True),
         _carried_id(shop.INVENTORY),
+        _carried_id(shop.PRODUCTS),
         _LOAD_RUN,
     ),
 )
@@ -141,6 +149,29 @@ TABLES = (
     FACT_INVENTORY,
 )
 
+# The warehouse table that a top-up makes from each shop table.
+MADE_FROM = {
+    shop.CATEGORIES: DIM_CATEGORY,
+    shop.SUPPLIERS: DIM_SUPPLIER,
+    shop.CUSTOMERS: DIM_CUSTOMER,
+    shop.EMPLOYEES: DIM_EMPLOYEE,
+    shop.PRODUCTS: DIM_PRODUCT,
+    shop.INVENTORY: FACT_INVENTORY,
+    shop.ORDERS: FACT_ORDERS,
+    shop.SHIPMENTS: FACT_SHIPMENTS,
+}
+
+# Facts that were removed as doubles, by shop id, with the shop id and the key of the kept one.
+MERGED_FACTS = Table(
+    "merged_facts",
+    (
+        text("table_name", required=True),
+        Field("src_id", "bigint", required=True),
+        Field("kept_src_id", "bigint", required=True),
+        Field("kept_id", "bigint", required=True),
+    ),
+)
+
 # The shop's change log. A row holds all values after the update; equal ids are redeliveries.
 PRODUCT_UPDATES = Table(
     "product_updates",

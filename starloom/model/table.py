@@ -50,7 +50,8 @@ class Table:
     """A stored table.
 
     Rows of different systems are matched on its ``natural_key`` column. When files are written
-    again, rows that differ in the ``clustered_by`` columns are kept apart.
+    again, rows that differ in the ``clustered_by`` columns are kept apart. A table that is
+    clustered by a date is loaded in that order too, so that a filter on a period skips files.
     """
 
     name: str
@@ -84,6 +85,10 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.references]
 
+    @property
+    def date_column(self) -> str | None:
+        return next((name for name in self.clustered_by if self.type_of(name) == "date"), None)
+
     def type_of(self, name: str) -> str:
         return self.fields[self.columns.index(name)].type
 

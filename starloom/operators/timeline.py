@@ -80,6 +80,18 @@ class Timeline:
         shifted = F.col(name) + F.coalesce("_earlier", F.lit(0))
         return replace(self, rows=rows.withColumn(name, shifted).drop("_earlier"))
 
+    def filled_forward(self, name: str) -> Timeline:
+        """Replace each null in a column by the last value before it among its key's rows."""
+        so_far = self._within.rowsBetween(Window.unboundedPreceding, 0)
+        rows = self.rows.withColumn(name, F.last(name, ignorenulls=True).over(so_far))
+        if not self.sliced:
+            return replace(self, rows=rows)
+        last = F.max_by(name, F.when(F.isnotnull(name), F.struct(*self.order)))
+        earlier = self._across.rowsBetween(Window.unboundedPreceding, -1)
+        rows = self._joined_to_summary(rows, _earlier=F.last(last, ignorenulls=True).over(earlier))
+        filled = rows.withColumn(name, F.coalesce(name, "_earlier"))
+        return replace(self, rows=filled.drop("_earlier"))
+
     def select(self, *columns: Column | str) -> DataFrame:
         return self.rows.select(*columns)
 

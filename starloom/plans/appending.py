@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from starloom.model.table import Table
 from starloom.operators.joins import missing_from
 from starloom.operators.keys import key_offset, with_dense_key
+from starloom.operators.sizes import is_small
+from starloom.scratch import materialize
 from starloom.sources.store import Run
 
 
@@ -22,7 +24,10 @@ def append_keyed(run: Run, table: Table, rows: DataFrame, identity: Sequence[str
     last = run.last_keys(table)
     keys = {name: F.col("_offset") + last[name] for name in last if name not in rows.columns}
     numbered = rows.withColumns({"_offset": key_offset(identity), "load_run": F.lit(run.number)})
-    return run.append(table, numbered.withColumns(keys))
+    numbered = numbered.withColumns(keys)
+    if table.date_column and not is_small(rows):
+        numbered = numbered.orderBy(table.date_column, table.key)
+    return run.append(table, numbered)
 
 
 def append_densely_keyed(
@@ -41,3 +46,12 @@ def append_missing(run: Run, table: Table, rows: DataFrame) -> DataFrame:
 def append_distinct(run: Run, table: Table, rows: DataFrame) -> DataFrame:
     """Append each of ``rows`` once, unless the table has it already."""
     return append_missing(run, table, rows.distinct())
+
+
+def replace_if_changed(run: Run, table: Table, rows: DataFrame) -> None:
+    """Make the table hold exactly these distinct ``rows``. If it does, nothing is stored."""
+    if run.holds(table):
+        rows = materialize(table.conform(rows), table.name)
+        if rows.union(run.read(table)).groupBy(table.columns).count().where("count = 1").isEmpty():
+            return
+    run.replace(table, rows)

@@ -22,15 +22,15 @@ def add_dates(run: Run, rows: DataFrame, *date_columns: str) -> DataFrame:
 def with_date_id(
     release: Release, rows: DataFrame, column: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Replace the date ``column`` by ``<column>_id``. Rows without a date are left out."""
-    return lookup(rows, _days(release, column), column, keys_from=keys_from).drop(column)
+    """Add ``<column>_id`` for the date ``column``. Rows without a date are left out."""
+    return lookup(rows, _days(release, column), column, keys_from=keys_from)
 
 
 def with_date(
     release: Release, rows: DataFrame, column: str, keys_from: DataFrame | None = None
 ) -> DataFrame:
-    """Add the date ``column`` that ``<column>_id`` stands for."""
-    return lookup(rows, _days(release, column), f"{column}_id", keys_from=keys_from)
+    """Set ``column`` to the date that the calendar gives for ``<column>_id``."""
+    return lookup(rows.drop(column), _days(release, column), f"{column}_id", keys_from=keys_from)
 
 
 def _days(release: Release, column: str) -> DataFrame:

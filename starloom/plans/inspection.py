@@ -79,6 +79,47 @@ def monthly_figures(warehouse: Release) -> DataFrame:
     )
 
 
+def product_name_report(before: Release, after: Release) -> DataFrame:
+    """Per product name: what happened to it between two releases, and its versions and facts."""
+    known = before.read(star.DIM_PRODUCT).select("product_scd_id", F.lit(True).alias("known"))
+    versions = after.read(star.DIM_PRODUCT).join(known, "product_scd_id", "left")
+    orders, shipments = after.read(star.FACT_ORDERS), after.read(star.FACT_SHIPMENTS)
+    shipped = orders.join(shipments.groupBy("order_id").count(), "order_id", "left")
+    facts = (
+        union_all([shipped, after.read(star.FACT_INVENTORY)])
+        .groupBy("product_id")
+        .agg(
+            F.count("order_id").alias("orders"),
+            F.sum("total_amount").alias("amount"),
+            F.sum("count").alias("shipments"),
+            F.count("inventory_id").alias("counts"),
+        )
+    )
+    names = versions.groupBy("product_id").agg(
+        F.max_by("product_name", "product_scd_id").alias("product_name")
+    )
+    opened = F.struct("product_scd_id", "price", "product_description", "start_date")
+    is_new = F.isnotnull("product_scd_id") & F.isnull("known")
+    successor = F.when(F.max("known"), F.max(F.when(is_new, opened)))
+    action = F.when(successor.isNotNull(), "versioned").when(F.max("known"), "unchanged")
+    return (
+        union_all([versions, facts.join(names, "product_id")])
+        .groupBy("product_name")
+        .agg(
+            action.otherwise("added").alias("action"),
+            F.count("product_scd_id").alias("versions"),
+            F.count_if("current_flag").alias("current_versions"),
+            successor["price"].alias("new_price"),
+            successor["product_description"].alias("new_description"),
+            successor["start_date"].alias("new_start_date"),
+            F.zeroifnull(F.sum("orders")).alias("order_count"),
+            F.zeroifnull(F.sum("amount")).cast(MONEY_TOTAL).alias("revenue"),
+            F.zeroifnull(F.sum("shipments")).alias("shipment_count"),
+            F.zeroifnull(F.sum("counts")).alias("inventory_rows"),
+        )
+    )
+
+
 def _names(release: Release, tables: Sequence[Table]) -> DataFrame:
     """Rows that count for nothing, but keep empty tables in a summary."""
     names = [{"table_name": table.name} for table in tables]

@@ -4,186 +4,174 @@ A dimension row is missing if no stored row has its natural key; a fact is missi
 carries its shop id. A fact whose parent is unknown is not lost: a later run adds it, once the
 parent is there.
 
-Shop ids mean nothing in the warehouse. They are translated through *key maps*: tables of a
-``src_`` column of shop ids beside the warehouse keys that those stand for.
+Each shop table meets its stored counterpart once. What is missing is written down, and everything
+after that, key maps included, works on those rows alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.concurrency import for_each, together
-from starloom.history.merging import merge_snapshot_into
-from starloom.history.versions import open_versions, opened_at, product_keys_by
+from starloom.history.shop_changes import follow_shop_products
+from starloom.history.versions import opened_at
 from starloom.model import shop, star
 from starloom.model.table import Table
 from starloom.operators.joins import lookup, with_unseen_id
-from starloom.operators.picking import first_match, last_per_key
+from starloom.operators.picking import first_match
 from starloom.plans.appending import append_keyed
 from starloom.plans.calendar import add_dates, with_date_id
+from starloom.plans.held_rows import record_held_rows, within_lengths
+from starloom.plans.key_maps import fact_keys, key_map, with_warehouse_keys
 from starloom.quality.gate import checked_run
-from starloom.scratch import materialize
+from starloom.scratch import materialize, materialize_if_large
 from starloom.sources.database import Database
 from starloom.sources.extracts import Source
 from starloom.sources.store import Release, Run, Store
 
+_WITHOUT_PARENTS = (shop.CATEGORIES, shop.SUPPLIERS, shop.CUSTOMERS, shop.EMPLOYEES)
+
 
 def top_up_warehouse(
-    source: Source, warehouse: Store, load_time: datetime, *, track_changes: bool = False
+    source: Source,
+    warehouse: Store,
+    load_time: datetime,
+    *,
+    track_changes: bool = False,
+    check_lengths: bool = False,
 ) -> None:
     """Add all that the shop has and the warehouse lacks, publishing everything or nothing.
 
     With ``track_changes``, known products whose price or description changed get a new version.
+    With ``check_lengths``, rows with more text than declared are held back, never cut, and the
+    table ``held_rows`` accounts for every shop row that waits for any reason.
     """
-    spark = warehouse.spark
-    with checked_run(warehouse) as run:
-        tables = _read_shop(source)
-
-        def load_dimension(shop_table: Table, dimension: Table) -> DataFrame:
-            add_members(run, dimension, tables[shop_table])
-            return key_map(run, dimension, tables[shop_table])
-
-        def load_catalogue() -> DataFrame:
-            categories, suppliers = together(
-                spark,
-                lambda: load_dimension(shop.CATEGORIES, star.DIM_CATEGORY),
-                lambda: load_dimension(shop.SUPPLIERS, star.DIM_SUPPLIER),
-            )
-            products = translate(tables[shop.PRODUCTS], categories, suppliers)
-            add_products(run, products, load_time)
-            if track_changes:
-                _follow_product_changes(run, products, load_time)
-            return key_map(run, star.DIM_PRODUCT, tables[shop.PRODUCTS])
-
-        def load_sales() -> None:
-            add_orders(run, tables[shop.ORDERS], customer_keys, product_keys)
-            add_shipments(run, tables[shop.SHIPMENTS])
-
-        product_keys, customer_keys, _ = together(
-            spark,
-            load_catalogue,
-            lambda: load_dimension(shop.CUSTOMERS, star.DIM_CUSTOMER),
-            lambda: add_members(run, star.DIM_EMPLOYEE, tables[shop.EMPLOYEES]),
-        )
-        inventory = tables[shop.INVENTORY]
-        together(spark, load_sales, lambda: add_inventory(run, inventory, product_keys))
+    with checked_run(warehouse, lengths=check_lengths) as run:
+        tables = offered = _read_shop(source)
+        if check_lengths:
+            offered = {table: within_lengths(table, rows) for table, rows in tables.items()}
+        if track_changes:
+            follow_shop_products(run, tables, load_time)
+        _add_missing(run, offered, tables, load_time)
+        if check_lengths:
+            record_held_rows(run, tables)
 
 
 def add_members(
     run: Run, dimension: Table, shop_rows: DataFrame, *, one_per_key: bool = False
 ) -> DataFrame:
-    """Add the shop rows whose natural key the dimension lacks, and return them as stored.
+    """Add the :func:`new_members`, and return them as stored.
 
-    Keys match exactly. A null key matches nothing; its shop id keeps such a row from being added
-    twice. New rows that share a key are all added, or with ``one_per_key`` only the first.
+    New rows that share a natural key are all added, or with ``one_per_key`` only the first.
     """
     name, source_id = dimension.natural_key, star.source_id(dimension)
-    stored = run.read(dimension)
-    offered = shop_rows.withColumnRenamed(star.shop_id(source_id), source_id)
     if one_per_key:
-        firsts = first_match(offered.dropna(subset=name), name, source_id).select(source_id)
-        offered = offered.join(firsts, source_id).unionByName(offered.where(F.isnull(name)))
-    unknown = lookup(offered, stored.select(name).distinct(), name, "left_anti")
-    carried = stored.select(source_id).dropna().distinct()
-    return append_keyed(run, dimension, unknown.join(carried, source_id, "left_anti"), [source_id])
+        key = star.shop_id(source_id)
+        firsts = first_match(shop_rows.dropna(subset=name), name, key).select(key)
+        shop_rows = shop_rows.join(firsts, key).unionByName(shop_rows.where(F.isnull(name)))
+    return append_keyed(run, dimension, new_members(run, dimension, shop_rows), [source_id])
 
 
-def add_products(run: Run, products: DataFrame, load_time: datetime) -> DataFrame:
-    """Add the products whose name no version has, each as one open version.
+def new_members(release: Release, dimension: Table, shop_rows: DataFrame) -> DataFrame:
+    """The shop rows whose natural key the dimension lacks, with their id in its ``src_`` column.
 
-    Their category and supplier ids must be the warehouse's already.
+    Keys match exactly. A null key matches nothing; its shop id keeps such a row from being added
+    twice.
     """
-    origin = {"origin": F.lit("shop"), "origin_id": F.col("product_id")}
-    versions = products.withColumns({**opened_at(F.lit(load_time)), **origin})
-    return add_members(run, star.DIM_PRODUCT, versions)
-
-
-def add_orders(run: Run, orders: DataFrame, *key_maps: DataFrame) -> DataFrame:
-    """Add the new orders whose customer and product the ``key_maps`` know, and their dates."""
-    new = translate(new_facts(run, star.FACT_ORDERS, orders), *key_maps)
-    return append_dated(run, star.FACT_ORDERS, materialize(new, "orders"), "order_date")
-
-
-def add_shipments(run: Run, shipments: DataFrame) -> DataFrame:
-    """Add the new shipments that have a date and a loaded order, and their dates."""
-    dated = new_facts(run, star.FACT_SHIPMENTS, shipments.dropna(subset="shipment_date"))
-    new = translate(dated, run.read(star.FACT_ORDERS).select("src_order_id", "order_id"))
-    return append_dated(run, star.FACT_SHIPMENTS, materialize(new, "shipments"), "shipment_date")
-
-
-def add_inventory(run: Run, inventory: DataFrame, product_keys: DataFrame) -> DataFrame:
-    """Add the new inventory rows whose product is known."""
-    new = translate(new_facts(run, star.FACT_INVENTORY, inventory), product_keys)
-    return append_keyed(run, star.FACT_INVENTORY, new, ["src_inventory_id"])
+    name, source_id = dimension.natural_key, star.source_id(dimension)
+    stored = release.read(dimension)
+    offered = shop_rows.withColumnRenamed(star.shop_id(source_id), source_id)
+    unknown = lookup(offered, stored.select(name).distinct(), name, "left_anti")
+    return unknown.join(stored.select(source_id).dropna().distinct(), source_id, "left_anti")
 
 
-def key_map(release: Release, dimension: Table, shop_rows: DataFrame) -> DataFrame:
-    """Map each shop row to the member that was made from it, or else to the first of its name."""
-    name, source_id = dimension.natural_key, star.source_id(dimension)
+def new_facts(release: Release, fact: Table, shop_rows: DataFrame) -> DataFrame:
+    """The shop rows that no stored fact stands for, with their id in its ``src_`` column.
 
-    def members_by(column: str, label: str) -> DataFrame:
-        stored = release.read(dimension).dropna(subset=column)
-        if dimension is star.DIM_PRODUCT:
-            members = product_keys_by(stored, column)
-        else:
-            members = first_match(stored, column, dimension.key)
-        return members.select(column, F.struct(dimension.serials).alias(label))
+    Without a date, a shipment is no fact yet.
+    """
+    source_id = star.source_id(fact)
+    offered = shop_rows.withColumnRenamed(fact.key, source_id)
+    if fact.date_column:
+        offered = offered.where(F.isnotnull(fact.date_column))
+    if not release.holds(fact):
+        return offered
+    return materialize(with_unseen_id(offered, fact_keys(release, fact), source_id), "new-facts")
 
-    ids = shop_rows.select(F.col(star.shop_id(source_id)).alias(source_id), name)
-    found = (
-        lookup(ids, members_by(name, "namesake"), name, "left")
-        .join(members_by(source_id, "own"), source_id, "left")
-        .select(source_id, F.coalesce("own", "namesake").alias("member"))
-    )
-    return materialize(found.where("member IS NOT NULL").select(source_id, "member.*"), "key-map")
 
+def append_products(
+    run: Run, new: DataFrame, load_time: datetime, *key_maps: DataFrame
+) -> DataFrame:
+    """Store the :func:`new_members` whose category and supplier are known, as open versions."""
+    origin = {"origin": F.lit("shop"), "origin_id": F.col("src_product_id")}
+    versions = with_warehouse_keys(new, key_maps, "inner")
+    versions = versions.withColumns({**opened_at(F.lit(load_time)), **origin})
+    return append_keyed(run, star.DIM_PRODUCT, versions, ["src_product_id"])
 
-def shared_keys(members: DataFrame, key: str, *carried: str) -> DataFrame:
-    """The key map of a dimension that uses the shop's own ids, from one row per member."""
-    return members.select(F.col(key).alias(f"{star.SOURCE_PREFIX}{key}"), key, *carried)
 
+def add_facts(run: Run, fact: Table, shop_rows: DataFrame, *key_maps: DataFrame) -> DataFrame:
+    """Add the :func:`new_facts` whose parents the ``key_maps`` know, and return them as stored."""
+    return _append_known(run, fact, new_facts(run, fact, shop_rows), *key_maps)
 
-def shared_order_keys(source: Source) -> tuple[DataFrame, DataFrame]:
-    """The customer and product key maps of such a warehouse. Only open versions take orders."""
-    current = open_versions(source.read(star.PRODUCT_VERSIONS), [])
-    return (
-        shared_keys(source.read(shop.CUSTOMERS), "customer_id"),
-        shared_keys(current, "product_id", "product_scd_id"),
-    )
 
+def append_facts(run: Run, fact: Table, rows: DataFrame) -> DataFrame:
+    """Store rows that have their parents' keys, after adding their dates to the calendar."""
+    if fact.date_column:
+        if run.holds(fact) and rows.isEmpty():
+            return fact.empty(run.spark)
+        add_dates(run, rows, fact.date_column)
+        rows = with_date_id(run, rows, fact.date_column)
+    return append_keyed(run, fact, rows, [star.source_id(fact)])
 
-def translate(rows: DataFrame, *key_maps: DataFrame) -> DataFrame:
-    """Replace shop ids by warehouse keys, leaving out the rows that have an unknown id."""
-    source_ids = [keys.columns[0] for keys in key_maps]
-    return with_warehouse_keys(rows, key_maps, "inner").drop(*source_ids)
 
+def _append_known(run: Run, fact: Table, new: DataFrame, *key_maps: DataFrame) -> DataFrame:
+    known = with_warehouse_keys(new, key_maps, "inner")
+    return append_facts(run, fact, materialize_if_large(known) if fact.date_column else known)
 
-def with_warehouse_keys(rows: DataFrame, key_maps: Sequence[DataFrame], how: str) -> DataFrame:
-    """Move the shop ids to ``src_`` columns, and join the keys that they stand for."""
-    source_ids = [keys.columns[0] for keys in key_maps]
-    joined = renamed = rows.withColumnsRenamed({star.shop_id(name): name for name in source_ids})
-    for source_id, keys in zip(source_ids, key_maps):
-        joined = lookup(joined, keys, source_id, how, keys_from=renamed)
-    return joined
 
+def _add_missing(
+    run: Run,
+    offered: Mapping[Table, DataFrame],
+    tables: Mapping[Table, DataFrame],
+    load_time: datetime,
+) -> None:
+    """Add the ``offered`` rows. A parent is looked for in all of the shop's ``tables``."""
+
+    def find_or_add(table: Table) -> DataFrame | None:
+        """Rows without parents are added at once. For the others, None says that none is new."""
+        target = star.MADE_FROM[table]
+        if table in _WITHOUT_PARENTS:
+            add_members(run, target, offered[table])
+            return None
+        if target is star.DIM_PRODUCT:
+            new = materialize(new_members(run, target, offered[table]), "new-products")
+        else:
+            new = new_facts(run, target, offered[table])
+        return None if run.holds(target) and new.isEmpty() else new
 
-def new_facts(release: Release, fact: Table, shop_rows: DataFrame) -> DataFrame:
-    """The shop rows whose id no stored fact carries, with that id in its ``src_`` column."""
-    source_id = star.source_id(fact)
-    offered = shop_rows.withColumnRenamed(fact.key, source_id)
-    return with_unseen_id(offered, release.read(fact), source_id)
+    def keys_of(parent: Table, used_by: DataFrame) -> DataFrame:
+        if parent is shop.ORDERS:
+            return fact_keys(run, star.FACT_ORDERS)
+        return key_map(run, star.MADE_FROM[parent], tables[parent], used_by=used_by)
 
+    def add(*in_order: Table) -> None:
+        for table in in_order:
+            if (new := missing[table]) is None:
+                continue
+            key_maps = for_each(run.spark, partial(keys_of, used_by=new), shop.parents_of(table))
+            if table is shop.PRODUCTS:
+                append_products(run, new, load_time, *key_maps)
+            else:
+                _append_known(run, star.MADE_FROM[table], new, *key_maps)
 
-def append_dated(run: Run, fact: Table, rows: DataFrame, date_column: str) -> DataFrame:
-    """Add the missing dates to the calendar, and then the facts. ``rows`` is read twice."""
-    if run.holds(fact) and rows.isEmpty():
-        return fact.empty(run.spark)
-    add_dates(run, rows, date_column)
-    return append_keyed(run, fact, with_date_id(run, rows, date_column), [star.source_id(fact)])
+    missing = dict(zip(shop.TABLES, for_each(run.spark, find_or_add, shop.TABLES)))
+    add(shop.PRODUCTS)
+    together(run.spark, lambda: add(shop.ORDERS, shop.SHIPMENTS), lambda: add(shop.INVENTORY))
 
 
 def _read_shop(source: Source) -> dict[Table, DataFrame]:
@@ -192,10 +180,3 @@ def _read_shop(source: Source) -> dict[Table, DataFrame]:
         frames = for_each(source.spark, lambda table: materialize(source.read(table)), shop.TABLES)
         return dict(zip(shop.TABLES, frames))
     return {table: source.read(table) for table in shop.TABLES}
-
-
-def _follow_product_changes(run: Run, products: DataFrame, load_time: datetime) -> None:
-    """Of several shop products that stand for one warehouse product, the oldest speaks for it."""
-    keys = key_map(run, star.DIM_PRODUCT, products).drop("product_scd_id")
-    matched = translate(products.withColumn("seniority", -F.col("product_id")), keys)
-    merge_snapshot_into(run, last_per_key(matched, ["product_id"], ["seniority"]), load_time)

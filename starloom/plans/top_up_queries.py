@@ -8,11 +8,12 @@ the shop's ids, as that extract does.
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.history.shop_changes import apply_shop_updates, update_outcomes
 from starloom.history.versions import import_versions
 from starloom.model import shop, star
 from starloom.model.feeds import PARTIES, SALES
@@ -21,7 +22,10 @@ from starloom.operators.picking import last_per_key
 from starloom.plans import feed_load, top_up
 from starloom.plans.appending import append_densely_keyed, append_keyed
 from starloom.plans.calendar import with_date
-from starloom.plans.inspection import row_counts, with_parents
+from starloom.plans.doubles import fact_lineage, remove_double_facts
+from starloom.plans.held_rows import HELD_ROWS
+from starloom.plans.inspection import product_name_report, row_counts, with_parents
+from starloom.plans.key_maps import fact_keys, shared_keys, shared_order_keys
 from starloom.plans.overwrite import member_changes, upsert_members
 from starloom.plans.warehouse_load import load_warehouse
 from starloom.quality.gate import checked_run
@@ -41,9 +45,7 @@ KEYED_ORDERS = Table(
 
 def warehouse_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Top up a warehouse built from the feeds, twice, and count the rows that each run added."""
-    source = Extracts(spark, folder)
-    sales, parties = source.read(SALES.as_text), source.read(PARTIES.as_text)
-    warehouse = load_warehouse(sales, parties, TAKEN_AT, new_folder(spark, "warehouse"))
+    source, warehouse = _loaded_from_feeds(spark, folder)
     releases = {"rows_before": warehouse.release()}
     for label in ("once", "twice"):
         top_up.top_up_warehouse(source, warehouse, TAKEN_AT)
@@ -56,6 +58,39 @@ def warehouse_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def warehouse_top_up_with_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Top up a loaded warehouse twice, giving known products that changed a new version."""
+    source, warehouse = _loaded_from_feeds(spark, folder)
+    before = warehouse.release()
+    for _ in range(2):
+        top_up.top_up_warehouse(source, warehouse, TAKEN_AT + timedelta(1), track_changes=True)
+    return product_name_report(before, warehouse.release())
+
+
+def warehouse_apply_shop_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the shop's change log to a topped-up warehouse, and tell what became of each update."""
+    source, warehouse = _loaded_from_feeds(spark, folder)
+    top_up.top_up_warehouse(source, warehouse, TAKEN_AT)
+    apply_shop_updates(source.read(star.PRODUCT_UPDATES), source, warehouse)
+    return update_outcomes(warehouse.release())
+
+
+def warehouse_top_up_held_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Top up an empty warehouse within its declared lengths, and list the rows that are held."""
+    warehouse = Store.fresh(spark, "warehouse")
+    top_up.top_up_warehouse(Extracts(spark, folder), warehouse, TAKEN_AT, check_lengths=True)
+    return warehouse.read(HELD_ROWS).drop("record")
+
+
+def warehouse_remove_double_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove the facts that the shop entered twice, top up again, and show what stands for each."""
+    source, warehouse = Extracts(spark, folder), Store.fresh(spark, "warehouse")
+    top_up.top_up_warehouse(source, warehouse, TAKEN_AT)
+    remove_double_facts(warehouse)
+    top_up.top_up_warehouse(source, warehouse, TAKEN_AT)
+    return fact_lineage(warehouse.release())
+
+
 def increment_dim_category(spark: SparkSession, folder: str) -> DataFrame:
     """Add the shop's categories whose name the warehouse lacks."""
     (categories,) = read_extracts(spark, folder, shop.CATEGORIES)
@@ -89,10 +124,10 @@ def increment_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     source, warehouse = Extracts(spark, folder), Store.fresh(spark, "warehouse")
     import_versions(warehouse, source.read(star.PRODUCT_VERSIONS))
     parents = {shop.CATEGORIES: ["category_name"], shop.SUPPLIERS: ["supplier_name"]}
-    key_maps = [top_up.shared_keys(source.read(parent), parent.key) for parent in parents]
+    key_maps = [shared_keys(source.read(parent), parent.key) for parent in parents]
     with checked_run(warehouse) as run:
-        products = top_up.translate(source.read(shop.PRODUCTS), *key_maps)
-        added = top_up.add_products(run, products, TAKEN_AT)
+        new = top_up.new_members(run, star.DIM_PRODUCT, source.read(shop.PRODUCTS))
+        added = top_up.append_products(run, new, TAKEN_AT, *key_maps)
     return with_parents(source, added, parents).select(
         "src_product_id",
         "product_scd_id",
@@ -110,10 +145,10 @@ def increment_dim_product(spark: SparkSession, folder: str) -> DataFrame:
 def increment_fact_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the order facts in two runs, resolving customer, current product version and date."""
     source, warehouse = Extracts(spark, folder), Store.fresh(spark, "warehouse")
-    key_maps = top_up.shared_order_keys(source)
+    key_maps = shared_order_keys(source)
     for orders in _as_seen_by_two_runs(source.read(shop.ORDERS)):
         with checked_run(warehouse) as run:
-            top_up.add_orders(run, orders, *key_maps)
+            top_up.add_facts(run, star.FACT_ORDERS, orders, *key_maps)
     facts = run.read(star.FACT_ORDERS)
     names = {shop.CUSTOMERS: ["email"], star.PRODUCT_VERSIONS: ["product_name"]}
     return with_date(run, with_parents(source, facts, names), "order_date", keys_from=facts).select(
@@ -133,8 +168,9 @@ def increment_fact_shipments(spark: SparkSession, folder: str) -> DataFrame:
     source, warehouse = Extracts(spark, folder), Store.fresh(spark, "warehouse")
     for orders in _as_seen_by_two_runs(source.read(shop.ORDERS)):
         with checked_run(warehouse) as run:
-            top_up.add_orders(run, orders)
-            top_up.add_shipments(run, source.read(shop.SHIPMENTS))
+            top_up.add_facts(run, star.FACT_ORDERS, orders)
+            order_keys = fact_keys(run, star.FACT_ORDERS)
+            top_up.add_facts(run, star.FACT_SHIPMENTS, source.read(shop.SHIPMENTS), order_keys)
     facts = run.read(star.FACT_SHIPMENTS)
     tied = with_parents(run, facts, {star.FACT_ORDERS: ["src_order_id"]})
     return with_date(run, tied, "shipment_date", keys_from=facts).select(
@@ -148,8 +184,8 @@ def increment_fact_inventory(spark: SparkSession, folder: str) -> DataFrame:
     current = source.read(star.PRODUCT_VERSIONS).where("current_flag").select("product_id")
     for known in (current, current.union(source.read(shop.PRODUCTS).select("product_id"))):
         with checked_run(warehouse) as run:
-            product_keys = top_up.shared_keys(known.distinct(), "product_id")
-            top_up.add_inventory(run, source.read(shop.INVENTORY), product_keys)
+            product_keys = shared_keys(known.distinct(), "product_id")
+            top_up.add_facts(run, star.FACT_INVENTORY, source.read(shop.INVENTORY), product_keys)
     return warehouse.read(star.FACT_INVENTORY).select(
         "src_inventory_id", "inventory_id", "load_run", "product_id", "quantity", "location"
     )
@@ -177,6 +213,12 @@ def surrogate_keys_dense(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(KEYED_ORDERS).selectExpr("order_id", "load_run AS load_no", "order_key")
 
 
+def _loaded_from_feeds(spark: SparkSession, folder: str) -> tuple[Extracts, Store]:
+    source = Extracts(spark, folder)
+    sales, parties = source.read(SALES.as_text), source.read(PARTIES.as_text)
+    return source, load_warehouse(sales, parties, TAKEN_AT, new_folder(spark, "warehouse"))
+
+
 def _increment(
     dimension: Table,
     add_from_feed: Callable[[Run, Table, DataFrame], DataFrame],

@@ -98,5 +98,5 @@ class WarehouseLoad(FeedLoad):
         dated = with_date_id(self.run, shipments, "shipment_date")
         dated = with_date_id(self.run, dated, "order_date", keys_from=shipments)
         orders = first_match(self.run.read(star.FACT_ORDERS), _ORDER, "order_id")
-        tied = lookup(dated, orders, _ORDER).drop(*_ORDER)
+        tied = lookup(dated, orders, _ORDER).drop(*_ORDER, "order_date")
         return append_missing(self.run, star.FACT_SHIPMENTS, tied)

@@ -49,7 +49,7 @@ def test_every_other_command_fills_its_tables(spark, odd_extracts, tmp_path):
     )
     store = Store(spark, str(tmp_path / "store"))
     commands = {
-        "fact_orders": ["load-warehouse", sales, parties],
+        "fact_orders": ["load-warehouse", "--at", "2025-01-01", sales, parties],
         "sales_records": ["load-strictly", sales],
         "feed_orders": ["stream-sales", sales],
         "product_history": ["stream-history", updates],
@@ -57,14 +57,23 @@ def test_every_other_command_fills_its_tables(spark, odd_extracts, tmp_path):
         "overdue_orders": ["stream-overdue", orders, shipments],
         "shipment_status": ["stream-status", shipments],
         "dim_customer": ["refresh-customers", odd_extracts],
-        "fact_inventory": ["top-up", odd_extracts],
+        "fact_inventory": ["top-up", "--at", "2025-01-01", odd_extracts],
         "dim_product": ["compact"],
     }
     for number, (table, command) in enumerate(commands.items(), 1):
         main([*command, store.location])
         assert store.release().number == number and not store.release().read_named(table).isEmpty()
     main(["extract", odd_extracts, store.location, "2024-01-01", "2024-12-31"])
-    main(["apply-updates", updates, store.location])
+    main(["apply-updates", updates, odd_extracts, store.location])
+    main(["remove-doubles", store.location])
     main(["publish", store.location, "published"])
     assert spark.table("published.fact_orders").count() == store.read(star.FACT_ORDERS).count()
-    assert {"order_extract", "applied_updates"} <= set(store.release().table_names)
+    for table in ("order_extract", "applied_updates", "unapplied_updates", "merged_facts"):
+        assert not store.release().read_named(table).isEmpty()
+
+
+def test_strict_load_shows_every_refused_file(spark, tmp_path, capsys):
+    for number in range(25):
+        write_csv(tmp_path / "sales" / f"{number}.csv", [sale(price="?")])
+    main(["load-strictly", str(tmp_path / "sales"), str(tmp_path / "store")])
+    assert capsys.readouterr().out.count(".csv\t1\t1\t2\tFalse") == 25

@@ -1,5 +1,6 @@
 """What the loads do on reruns, after stops and with later deliveries."""
 
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -98,6 +99,19 @@ def test_later_delivery_adds_only_what_is_new(spark, store):
     assert set(periods) == {(NOW, star.OPEN_END, True)}
 
 
+def test_files_that_are_loaded_are_not_opened_again(spark, store, tmp_path):
+    old = Path(write_csv(tmp_path / "sales" / "1.csv", [sale()]))
+    paths = str(tmp_path / "sales"), write_csv(tmp_path / "party.csv", [party()])
+    load_shop_from_csv(spark, *paths, store.location)
+    # The file is corrupted on purpose, keeping its size and time: reading it would fail the load.
+    before = old.stat()
+    old.write_bytes(b'"'.ljust(before.st_size))
+    os.utime(old, ns=(before.st_atime_ns, before.st_mtime_ns))
+    write_csv(tmp_path / "sales" / "2.csv", [sale("Easel")])
+    load_shop_from_csv(spark, *paths, store.location)
+    assert values(store.read(shop.PRODUCTS), "product_name") == [("Easel",), ("Ink",)]
+
+
 def test_without_parties_there_are_no_products_and_no_facts(spark, store):
     parties = delivered(spark, PARTIES, blank=[party(" ")])
     load_warehouse(delivered(spark, SALES, one=[sale()]), parties, NOW, store.location)
@@ -105,6 +119,10 @@ def test_without_parties_there_are_no_products_and_no_facts(spark, store):
     assert filled == {"dim_category": 1, "dim_date": 2}
     assert all(store.release().holds(table) for table in star.TABLES)
 
+    parties = delivered(spark, PARTIES, sound=[party()])
+    load_warehouse(delivered(spark, SALES, one=[sale()]), parties, NOW, store.location)
+    assert store.read(star.FACT_ORDERS).count() == 1
+
 
 def test_calendar_of_order_dates_leaves_out_shipments_on_other_days(spark, store):
     sales = delivered(spark, SALES, one=[sale(), sale(shipped="1/3/2024")])
@@ -144,7 +162,7 @@ def test_top_up_waits_for_parents_and_keeps_stored_facts(spark, store, tmp_path,
 
     later = small_shop(spark, tmp_path / "later", price=6, customers=[1, 2])
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(top_up, "add_shipments", stop)
+        patch.setattr(top_up, "add_dates", stop)
         top_up.top_up_warehouse(later, store, NOW)
     assert store.release().number == 1
     for _ in range(2):
