@@ -120,20 +120,26 @@ class Run(Release):
         self.rewrite(table, keys, lambda held: held.join(keys, key, "left_anti").unionByName(rows))
 
     def rewrite(
-        self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame]
+        self,
+        table: Table,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        among: str = "true",
     ) -> None:
         """Replace the files that hold any of ``keys`` by what ``change`` makes of their rows.
 
         ``keys`` has one column, in which no value of the table is hot. The new files are sorted
         by it, so that a later change to nearby keys again touches only a few of them. A small
-        table is not searched but rewritten whole.
+        table is not searched but rewritten whole. ``among`` is a condition that all rows with
+        these keys meet, so that the search can skip files.
         """
         (key,) = keys.columns
         stored = self.read(table)
         if is_small(stored):
             touched = self._contents(table).parts
         else:
-            placed = within_range_of(stored.select(key, "_metadata.file_path"), keys, key)
+            placed = stored.where(among).select(key, "_metadata.file_path")
+            placed = within_range_of(placed, keys, key)
             holding = placed.join(keys.distinct(), key, "left_semi").select("file_path").distinct()
             touched = [_relative(row.file_path) for row in holding.collect()]
         rows = change(self._take_out(table, touched))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.model.table import Table
+from starloom.quality.gate import checked_run
 from starloom.scratch import materialize
 from starloom.sources.store import Run, Store
 
@@ -33,13 +34,13 @@ def start_load(
 ) -> StreamingQuery:
     """Load a batch every ``interval`` or, without one, load what has arrived and stop.
 
-    A batch's number is published together with its rows. If Spark replays the batch after a stop,
-    the number is found and nothing is loaded twice. The checkpoint lies inside the store, because
-    the numbers of one mean nothing without the other.
+    A batch's number is published together with its rows, once their keys and references are
+    checked. If Spark replays the batch after a stop, the number is found and nothing is loaded
+    twice. The checkpoint lies inside the store, because neither means anything without the other.
     """
 
     def load_once(batch: DataFrame, number: int) -> None:
-        with store.run() as run:
+        with checked_run(store) as run:
             if number <= run.marks.get(name, -1):
                 return
             load(run, batch)

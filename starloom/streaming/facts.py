@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.concurrency import together
 from starloom.model import shop
 from starloom.model.star import FACT_ORDERS
 from starloom.model.table import Table, text
 from starloom.operators.frames import union_all
 from starloom.operators.joins import lookup
-from starloom.plans.calendar import with_date
-from starloom.plans.top_up import append_dated, new_facts, with_warehouse_keys
+from starloom.operators.picking import last_per_key
+from starloom.plans.key_maps import with_warehouse_keys
+from starloom.plans.top_up import append_facts, new_facts
+from starloom.quality.gate import checked_run
 from starloom.scratch import materialize
 from starloom.sources.store import Release, Run, Store
 from starloom.streaming.batches import start_load
@@ -30,20 +31,24 @@ def load_order_facts(
     warehouse: Store,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Add each order to the facts, or park it if a key map lacks its customer or product."""
-    add = partial(_add_known, key_maps=(customer_keys, product_keys))
+    """Add each order to the facts, or park it if a key map lacks its customer or product.
+
+    An order that is sent again, in the same batch or a later one, is still stored only once.
+    """
 
     def load(run: Run, batch: DataFrame) -> None:
-        run.append(PARKED_ORDERS, add(run, batch))
+        once = last_per_key(batch, ["order_id"], shop.ORDERS.attributes)
+        _load_or_park(run, once, (customer_keys, product_keys))
 
     return start_load(orders, warehouse, FACT_ORDERS.name, load, interval)
 
 
 def retry_parked(warehouse: Store, customer_keys: DataFrame, product_keys: DataFrame) -> None:
     """Move the parked orders whose customer and product are known by now to the facts."""
-    with warehouse.run() as run:
+    with checked_run(warehouse) as run:
         parked = run.read(PARKED_ORDERS).drop("reason")
-        run.replace(PARKED_ORDERS, _add_known(run, parked, (customer_keys, product_keys)))
+        if not parked.isEmpty():
+            _load_or_park(run, parked, (customer_keys, product_keys))
 
 
 def order_outcomes(warehouse: Release, customers: DataFrame) -> DataFrame:
@@ -53,9 +58,10 @@ def order_outcomes(warehouse: Release, customers: DataFrame) -> DataFrame:
     parked = warehouse.read(PARKED_ORDERS).selectExpr(
         "order_id AS src_order_id", "reason AS outcome", "order_date", "total_amount"
     )
-    return union_all([with_date(warehouse, named, "order_date", keys_from=facts), parked]).select(
+    return union_all([named, parked]).select(
         "src_order_id",
         "outcome",
+        "load_run",
         "order_id",
         "email",
         "product_scd_id",
@@ -64,14 +70,23 @@ def order_outcomes(warehouse: Release, customers: DataFrame) -> DataFrame:
     )
 
 
-def _add_known(run: Run, orders: DataFrame, key_maps: tuple[DataFrame, DataFrame]) -> DataFrame:
-    """Add the orders that can be loaded and are not yet, and return those that cannot."""
+def _load_or_park(run: Run, orders: DataFrame, key_maps: tuple[DataFrame, DataFrame]) -> None:
+    """Afterwards each of these distinct orders is either a fact or parked, never both."""
     new = new_facts(run, FACT_ORDERS, orders)
     resolved = materialize(with_warehouse_keys(new, key_maps, "left"), "orders")
     reason = F.when(F.isnull("customer_id"), "no_customer")
     reason = reason.when(F.isnull("product_id"), "no_product")
-    append_dated(run, FACT_ORDERS, resolved.where(reason.isNull()), "order_date")
     shop_ids = [F.col(f"src_{key}").alias(key) for key in ("order_id", "customer_id", "product_id")]
-    return resolved.where(reason.isNotNull()).select(
+    waiting = resolved.where(reason.isNotNull()).select(
         *shop_ids, "order_date", "total_amount", reason.alias("reason")
     )
+    ids = orders.select("order_id")
+
+    def parked_anew(held: DataFrame) -> DataFrame:
+        return held.join(ids, "order_id", "left_anti").unionByName(waiting)
+
+    together(
+        run.spark,
+        lambda: append_facts(run, FACT_ORDERS, resolved.where(reason.isNull())),
+        lambda: run.rewrite(PARKED_ORDERS, ids, parked_anew),
+    )

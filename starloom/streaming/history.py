@@ -1,8 +1,12 @@
-"""Keep a versioned product table up to date from the live change log."""
+"""Keep a versioned product table up to date from the live change log.
+
+A batch costs what it changes. Updates that follow their product's last one are merged against its
+open version alone. Only a product with a late update is replayed, from a stored log.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,12 +14,12 @@ from starloom.concurrency import together
 from starloom.history.replay import replay_updates
 from starloom.model.star import PRODUCT_UPDATES
 from starloom.model.table import MONEY, Field, Table, text
-from starloom.operators.joins import lookup, with_unseen_id
+from starloom.operators.joins import likely_matches, lookup, with_unseen_id
 from starloom.scratch import materialize, materialize_if_large
 from starloom.sources.store import Run, Store
 from starloom.streaming.batches import start_load
 
-# A version is named after the update that opened it.
+# A version is named after the update that opened it, and remembers the last that it took in.
 PRODUCT_HISTORY = Table(
     "product_history",
     (
@@ -28,55 +32,86 @@ PRODUCT_HISTORY = Table(
         Field("start_date", "timestamp", required=True),
         Field("end_date", "timestamp", required=True),
         Field("current_flag", "boolean", required=True),
+        Field("last_update", "struct<change_ts:timestamp,update_id:bigint>", required=True),
     ),
+    clustered_by=("current_flag",),
 )
 
+UPDATE_LOG = Table(PRODUCT_UPDATES.name, PRODUCT_UPDATES.fields, clustered_by=("product_id",))
+
+_STATE = [name for name in PRODUCT_UPDATES.columns if name != "logged_ts"]
+
 
 def track_product_history(
     updates: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Merge updates into the stored history, even when they come late or twice.
-
-    A late update can split, join or reopen old versions. So the distinct updates are stored too,
-    and a product's history is replayed from the version that its earliest new update falls into.
-    """
+    """Merge updates into the stored history, even when they come late or twice."""
     return start_load(updates, store, PRODUCT_HISTORY.name, _merge, interval)
 
 
 def _merge(run: Run, batch: DataFrame) -> None:
-    unseen = with_unseen_id(batch.distinct(), run.read(PRODUCT_UPDATES), "update_id")
-    openers = run.read(PRODUCT_HISTORY).selectExpr(
-        "product_id", "start_date AS change_ts", "update_id"
-    )
-    restarts = materialize(_restarts(run.append(PRODUCT_UPDATES, unseen), openers), "restarts")
+    history = run.read(PRODUCT_HISTORY).withColumnRenamed("start_date", "change_ts")
+    current = history.where("current_flag").select(*_STATE, "last_update")
+    reached = current.select("product_id", "last_update")
+    offered = lookup(batch.distinct(), reached, "product_id", "left", keys_from=batch)
+    is_late = (_place() <= F.col("last_update")).eqNullSafe(True)
+    offered = materialize(offered.withColumn("is_late", is_late), "updates")
 
-    def from_restart(updates: DataFrame) -> DataFrame:
-        since = F.struct("change_ts", "update_id") >= F.col("restart")
-        tails = lookup(updates, restarts, "product_id", "left_semi", where=since)
-        return materialize_if_large(tails, "tails")
+    new, late = offered.where("NOT is_late"), offered.where("is_late")
+    if any_late := not late.isEmpty():
+        late = materialize(with_unseen_id(late, run.read(UPDATE_LOG), "update_id"), "late")
+        any_late = not late.isEmpty()
+    run.append(UPDATE_LOG, new.unionByName(late).orderBy("product_id", "update_id"))
 
-    log = run.read(PRODUCT_UPDATES).drop("logged_ts")
-    stale, replayed = together(
+    stale = current.join(new.select("product_id").distinct(), "product_id", "left_semi")
+    states = stale.unionByName(_as_states(new))
+    if any_late:
+        restarts = materialize(_restarts(late, history), "restarts")
+        outdated, logged = together(
+            run.spark,
+            lambda: _since(history, restarts).select(stale.columns),
+            lambda: _as_states(_since(run.read(UPDATE_LOG), restarts)),
+        )
+        stale = stale.unionByName(outdated)
+        states = lookup(states, restarts, "product_id", "left_anti", keys_from=new)
+        states = states.unionByName(logged)
+    keys, versions = together(
         run.spark,
-        lambda: from_restart(openers).select("update_id"),
-        lambda: materialize_if_large(replay_updates(from_restart(log)), "replayed"),
+        lambda: materialize_if_large(stale.select("update_id"), "stale"),
+        lambda: materialize(replay_updates(materialize_if_large(states)), "replayed"),
     )
+    opened = versions.where("current_flag")
     run.rewrite(
         PRODUCT_HISTORY,
-        stale,
-        lambda held: held.join(stale, "update_id", "left_anti").unionByName(replayed),
+        keys,
+        lambda held: held.join(keys, "update_id", "left_anti").unionByName(opened),
+        among="true" if any_late else "current_flag",
     )
+    run.append(PRODUCT_HISTORY, versions.where("NOT current_flag"))
+
 
+def _place() -> Column:
+    return F.struct("change_ts", "update_id")
 
-def _restarts(new: DataFrame, openers: DataFrame) -> DataFrame:
-    """Per product, the last opener before its earliest new update, or else that update itself."""
-    place = F.struct("change_ts", "update_id")
-    earliest = new.groupBy("product_id").agg(F.min(place).alias("earliest"))
+
+def _as_states(updates: DataFrame) -> DataFrame:
+    return updates.select(*_STATE, _place().alias("last_update"))
+
+
+def _restarts(late: DataFrame, history: DataFrame) -> DataFrame:
+    """A late update can split, join or reopen versions, from the one that it falls into on."""
+    earliest = late.groupBy("product_id").agg(F.min(_place()).alias("earliest"))
+    openers = likely_matches(history, late, "product_id")
     before = (
-        lookup(openers, earliest, "product_id", where=place < F.col("earliest"))
+        lookup(openers, earliest, "product_id", where=_place() < F.col("earliest"))
         .groupBy("product_id")
-        .agg(F.max(place).alias("opener"))
+        .agg(F.max(_place()).alias("opener"))
     )
     return earliest.join(before, "product_id", "left").select(
         "product_id", F.coalesce("opener", "earliest").alias("restart")
     )
+
+
+def _since(rows: DataFrame, restarts: DataFrame) -> DataFrame:
+    nearby = likely_matches(rows, restarts, "product_id")
+    return lookup(nearby, restarts, "product_id", "left_semi", where=_place() >= F.col("restart"))

@@ -8,6 +8,7 @@ from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
@@ -17,13 +18,12 @@ from pyspark.errors import StreamingQueryException
 from starloom.history.replay import replay_updates
 from starloom.model.feeds import SALES
 from starloom.model.shop import ORDERS, PRODUCTS, SHIPMENTS
-from starloom.model.star import FACT_ORDERS, PRODUCT_UPDATES
-from starloom.sources.csv import csv_stream
+from starloom.model.star import DIM_CUSTOMER, FACT_ORDERS, PRODUCT_UPDATES
 from starloom.sources.store import Store
 from starloom.streaming import batches, facts, history, overdue, sales, totals
 from tests.feeds import sale
 from tests.odd_shop import odd_tables
-from tests.support import arrow_table, frame, values, write_csv
+from tests.support import arrow_table, frame, utc, values, write_csv
 
 TABLES = odd_tables()
 BATCHES = 3
@@ -111,17 +111,73 @@ def test_overdue_orders(store, replay):
 def test_product_history(spark, store, replay):
     replay(partial(history.track_product_history, store=store), PRODUCT_UPDATES)
     at_once = replay_updates(frame(spark, PRODUCT_UPDATES, set(TABLES[PRODUCT_UPDATES])))
-    stored = store.read(history.PRODUCT_HISTORY)
+    stored = store.read(history.PRODUCT_HISTORY).drop("last_update")
     assert values(stored) == values(at_once, *stored.columns)
 
 
-def test_orders_become_facts_or_wait_until_their_parents_are_known(store, replay):
-    def key_maps(customers, products):
+@pytest.fixture
+def land(store, tmp_path):
+    """Let rows arrive as one more file, and return the stream of that table."""
+
+    def arrive(table, rows):
+        number = len(list(tmp_path.glob("landed-*")))
+        pq.write_table(arrow_table(table, rows), tmp_path / f"landed-{number}.parquet")
+        return batches.landing_stream(store.spark, table, str(tmp_path / "landed-*"))
+
+    return arrive
+
+
+def test_updates_in_order_need_neither_the_log_nor_closed_versions(store, land):
+    def apply(*days):
+        rows = [(day, 1, 1, 1, Decimal(day), None, *[utc(2025, 1, day)] * 2) for day in days]
+        history.track_product_history(land(PRODUCT_UPDATES, rows), store).awaitTermination()
+        return store.read(history.PRODUCT_HISTORY).select("*", "_metadata.file_path")
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(batches, "COMPACT_EVERY", 50)
+        closed = values(apply(1, 2, 3).where("NOT current_flag"), "update_id", "file_path")
+        # The log is corrupted on purpose, so that reading it would fail the batch.
+        for name in store.read(history.UPDATE_LOG).inputFiles():
+            Path(name.removeprefix("file://")).write_bytes(b"corrupted")
+        versions = apply(4, 5)
+    assert values(versions, "update_id", "file_path")[:2] == closed
+    assert values(versions, "price", "current_flag") == [(day, day == 5) for day in range(1, 6)]
+
+
+@pytest.fixture
+def key_maps(store):
+    def make(customers, products):
         return [
             frame(store.spark, f"src_{key} bigint, {key} bigint", [(n, n + 100) for n in known])
             for key, known in (("customer_id", customers), ("product_id", products))
         ]
 
+    return make
+
+
+def test_a_resent_order_ends_as_one_fact(store, land, key_maps):
+    def send(order_ids, customers):
+        orders = land(ORDERS, [(n, n, 1, date(2024, 1, 1), Decimal(1)) for n in order_ids])
+        facts.load_order_facts(orders, *key_maps(customers, [1]), store).awaitTermination()
+
+    send([1, 1, 2, 2, 3], customers=[1])
+    send([1, 2, 3], customers=[1, 2])
+    assert values(store.read(facts.PARKED_ORDERS), "order_id") == [(3,)]
+    facts.retry_parked(store, *key_maps([1, 2, 3], [1]))
+    assert values(store.read(FACT_ORDERS), "src_order_id") == [(1,), (2,), (3,)]
+    assert store.read(facts.PARKED_ORDERS).isEmpty()
+
+
+def test_a_batch_with_a_broken_reference_is_not_published(store, land, key_maps):
+    with store.run() as run:
+        run.append(DIM_CUSTOMER, DIM_CUSTOMER.empty(store.spark))
+    orders = land(ORDERS, [(1, 1, 1, date(2024, 1, 1), Decimal(1))])
+    with pytest.raises(StreamingQueryException, match="customer_id: no_parent"):
+        facts.load_order_facts(orders, *key_maps([1], [1]), store).awaitTermination()
+    assert store.release().number == 1
+
+
+def test_orders_become_facts_or_wait_until_their_parents_are_known(store, replay, key_maps):
     def check(customers, products):
         parked = sorted(
             (*order, "no_product" if order[1] in customers else "no_customer")
@@ -149,8 +205,7 @@ def test_sales_files_are_ingested_once_and_bad_records_quarantined(store, tmp_pa
     for files in deliveries:
         for name, records in files.items():
             write_csv(tmp_path / "landing" / name, records)
-        records = csv_stream(store.spark, str(tmp_path / "landing"), SALES.columns)
-        sales.ingest_sales(records, store).awaitTermination()
+        sales.ingest_sales_files(str(tmp_path / "landing"), store).awaitTermination()
     orders = store.read(sales.FEED_ORDERS)
     assert values(orders.selectExpr("order_date", "total_amount", "right(first_file, 5)")) == [
         (date(20, 1, 1), Decimal(25), "3.csv"),
