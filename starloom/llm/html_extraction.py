@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.markup import Line, are_parts_of_one_text, text_lines
+from starloom.llm.markup import MOST_LINKED, Line, are_parts_of_one_text, text_lines
 
 # Lines per block.
 WINDOW = 3
@@ -23,9 +23,6 @@ WINDOW = 3
 # The characters in a block that make a surge. On a page that has less, its highest block does.
 SURGE = 80
 
-# A line that has more than this share of its text in links counts as blank.
-_MOST_LINKED = 0.5
-
 # Text counts this many times where the page itself calls it an article, or gives it the title.
 _ARTICLE_WEIGHT = 4
 _TITLE_WEIGHT = 4
@@ -92,7 +89,8 @@ def _laid_out(lines: list[Line]) -> list[Line | None]:
 
 
 def _length(line: Line | None) -> int:
-    if not line or line.link_share > _MOST_LINKED and not (line.in_article and line.tag == "h1"):
+    """Navigation counts as blank. An article's title is often a link to the article itself."""
+    if not line or line.link_share > MOST_LINKED and not (line.in_article and line.tag == "h1"):
         return 0
     return len(line.text) * (_ARTICLE_WEIGHT if line.in_article else 1)
 

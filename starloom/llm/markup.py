@@ -51,6 +51,9 @@ _FURNITURE_WORDS = re.compile(
 # A class such as "has-sidebar" or "tag-cookies" tells about the content, and marks no furniture.
 _QUALIFIERS = _words("has no with without is tag category")
 
+# A line that has more than this share of its text in links is navigation.
+MOST_LINKED = 0.5
+
 _TAG = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"""
     r"""|(/?)([a-zA-Z][^\s/<>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])*+)(?:>|\Z))""",
@@ -72,6 +75,8 @@ class Line(NamedTuple):
 
 
 class _Element:
+    """An element, with the nearest block, container, article and furniture at or above it."""
+
     def __init__(self, tag: str, attributes: dict[str, str], parent: _Element | None) -> None:
         self.tag, self.parent = tag, parent
         self.kind = attributes.get("class") or attributes.get("id", "").rstrip(string.digits)
@@ -81,11 +86,27 @@ class _Element:
         is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
         self.article = self if is_article else parent and parent.article
         self.furniture = self if _is_furniture(tag, attributes) else parent and parent.furniture
-        self.has_blocks = self.has_paragraphs = self.holds_main = self.holds_title = False
-        self.breaks = self.characters = 0
+        # What stands directly in it, and what stands anywhere below it.
+        self.breaks, self.has_paragraphs = 0, False
+        self.lines = self.characters = 0
+        self.holds_main, self.holds_title = "main" in (tag, attributes.get("role")), tag == "h1"
+        self.holds_layout = False
+        # The outermost container at or above it that holds just one line.
+        self.wrapper: _Element | None = None
+
+    def hand_up(self) -> None:
+        parent = self.parent
+        parent.lines += self.lines
+        parent.holds_main |= self.holds_main
+        parent.holds_layout |= self.holds_layout or self is self.container and self.lines > 1
+        if self.furniture is not self:
+            parent.characters += self.characters
+            parent.holds_title |= self.holds_title
 
 
 class _Siblings(NamedTuple):
+    """The flow of like elements side by side that hold one line each."""
+
     container: _Element
     tag: str
     kind: str
@@ -93,13 +114,20 @@ class _Siblings(NamedTuple):
 
 def text_lines(html: str) -> list[Line]:
     """The lines that are no furniture, with references decoded and white space made single."""
-    found = _Reader().read(html)
-    total = sum(len(text) * (1 - links) for text, links, _ in found)
-    for text, links, element in found:
-        if element.furniture:
-            element.furniture.characters += len(text) * (1 - links)
-            element.furniture.holds_title |= element.block.tag == "h1"
+    reader = _Reader()
+    found = reader.read(html)
+    for text, links, block in found:
+        block.lines += max(block.breaks, 1)
+        block.characters += len(text) * (1 - links)
+        block.holds_layout |= links > MOST_LINKED
+    for element in reversed(reader.elements):
+        element.hand_up()
+    for element in reader.elements:
+        wraps = element is element.container and element.lines == 1
+        element.wrapper = element.parent.wrapper or (element if wraps else None)
+
     lines: list[Line] = []
+    total = sum(len(text) * (1 - links) for text, links, _ in found)
     for text, links, block in found:
         if _is_content(block, total):
             flow = _flow_of(block)
@@ -113,6 +141,7 @@ class _Reader:
     """Follows which elements are open, closing them much as a browser does."""
 
     def __init__(self) -> None:
+        self.elements: list[_Element] = []
         self._top, self._open = _Element("html", {}, None), Counter()
         self._lines: list[tuple[str, float, _Element]] = []
         self._pieces: list[str] = []
@@ -152,7 +181,6 @@ class _Reader:
             self._end_line()
             while tag in _ENDED_BY.get(self._top.block.tag, ()):
                 self._close(self._top.block.tag)
-            self._top.block.has_blocks = True
             if self._top.block.tag == "td":
                 self._top.container = self._top.block.container = self._top.block
             self._top.container.has_paragraphs |= tag == "p"
@@ -160,8 +188,7 @@ class _Reader:
             named = {key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(attributes)}
             self._top = _Element(tag, named, self._top)
             self._open[tag] += 1
-            if self._top.furniture and "main" in (tag, named.get("role")):
-                self._top.furniture.holds_main = True
+            self.elements.append(self._top)
 
     def _close(self, tag: str) -> None:
         if tag in _BLOCKS:
@@ -204,13 +231,21 @@ def _is_content(block: _Element, page_characters: float) -> bool:
 
 
 def _flow_of(block: _Element) -> object:
-    """All of an article is one flow. So are like containers side by side that hold only text."""
+    """All of an article is one flow, and otherwise the lines of one container.
+
+    Some pages wrap each paragraph by itself. Such wrappers are the flow of the container around
+    them if it holds nothing else; among other things, only those of one kind belong together.
+    """
     if block.article:
         return block.article
-    lays_out = block is block.container or block.tag == "td" and not block.container.has_paragraphs
-    if not lays_out or block.has_blocks or not block.parent:
+    if block.tag == "td" and not block.container.has_paragraphs:
+        return block if block.lines > 1 else _Siblings(block.container, block.tag, block.kind)
+    if not block.wrapper:
         return block.container
-    return block if block.breaks > 1 else _Siblings(block.parent.container, block.tag, block.kind)
+    around = block.wrapper.parent.container
+    if around.has_paragraphs or around.holds_layout or around.tag in ("html", "body"):
+        return _Siblings(around, block.wrapper.tag, block.wrapper.kind)
+    return around
 
 
 def _stands_in(flow: object, container: object) -> bool:

@@ -34,6 +34,8 @@ LAYOUTS = {
     f"{TWO}<br>End.</td><td>{OTHER}</td></tr></table>",
     "paragraphs as divs": f"<div>{OTHER}</div><div><h1>Title</h1><div>{ONE}</div><h2>Ok.</h2>"
     f"<div>{TWO}</div><div>End.</div></div>",
+    "wrapped paragraphs": f"{MENU}<div><div class=a><h2>Title</h2></div><div class=b><p>{ONE}</div>"
+    f"<div><div><p>Ok.</div></div><div id=c>{TWO}</div><div>End.</div></div><div><p>{OTHER}</div>",
     "breaks": f"<div><h1>Title</h1></div><div id=a>{ONE}<br><br>Ok.<br/>{TWO}<hr>End.</div>"
     f"<div id=b>{OTHER}</div>",
     "interrupted": f"<div><h1>Title</h1><p>{ONE}<div><p>{OTHER}</div><p>Ok.<ul><li>{TWO}</ul>"
