@@ -21,9 +21,9 @@ class Boosting(NamedTuple):
     learning_rate: float = 0.1
     bins: int = 128
     least_leaf_rows: int = 5
-    shrinkage: float = 2.0
+    shrinkage: float = 1.0
     # The loss that a split must save. It keeps trees from chasing a few wrong labels.
-    least_gain: float = 4.0
+    least_gain: float = 0.5
 
 
 class Forest(NamedTuple):
