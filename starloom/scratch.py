@@ -77,9 +77,10 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise ValueError(f"Set {SHARED_FOLDER} to a folder that all executors can reach")
-    return _local_folder()
+    return _local_folder().name
 
 
 @cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="starloom-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """For a session on one machine that names no folder. It goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="starloom-", ignore_cleanup_errors=True)
