@@ -30,8 +30,6 @@ from starloom.scratch import materialize
 # A longer conversation comes in parts of about this size, which different tasks format.
 PART_BYTES = 1 << 20
 
-_TURNS_PER_TASK = 4096
-
 FORMATTED = (
     "conv_id bigint, part array<bigint>, text string, "
     "loss_spans array<struct<start: bigint, end: bigint>>"
@@ -85,35 +83,43 @@ def format_chats(
     """One row per conversation: its ``text``, and in code points the ``loss_spans`` to train on.
 
     ``part`` is null for a whole conversation. One above ``part_bytes`` has several rows of whole
-    turns instead, whose texts in the order of ``part`` make up the conversation.
+    turns instead, whose texts in the order of ``part`` make up the conversation. Where they are cut
+    may differ from run to run.
     """
-    size = (row_bytes() + F.octet_length(or_empty("role"))).alias("size")
+    number = F.col("turn").cast("bigint").alias("number")
     rows = turns.select(
         F.struct(F.col("conv_id").cast("bigint").alias("conv_id")).alias("key"),
-        F.col("turn").cast("bigint"),
-        or_empty("role"),
-        or_empty("text"),
-        size,
+        F.struct(number.isNull(), number, or_empty("role"), or_empty("text")).alias("turn"),
+        (row_bytes() + F.octet_length(or_empty("role"))).alias("size"),
     )
-    totals = rows.groupBy("key").agg(F.sum("size").alias("total"))
-    long = materialize(totals.where(F.col("total") > part_bytes), "long-chats")
-    stretch = F.coalesce(F.expr(f"turn DIV {_TURNS_PER_TASK}"), F.lit(1 << 62))
-    rows = lookup(rows, long, "key", "left")
-    rows = rows.withColumn("stretch", F.when(F.col("total").isNotNull(), stretch))
-
-    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
-    so_far = Window.partitionBy("key", "stretch").orderBy(turn)
+    so_far = Window.partitionBy("key", "stretch").orderBy("turn")
     before = F.sum("size").over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
     part = F.when(F.col("stretch").isNotNull(), F.array("stretch", F.floor(before / part_bytes)))
     parts = (
-        rows.withColumn("part", part)
+        _with_stretch(rows, part_bytes)
+        .withColumn("part", part)
         .groupBy("key", "stretch", "part")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.sum("size").alias("size"))
+        .agg(F.sort_array(F.collect_list("turn")).alias("turns"), F.sum("size").alias("size"))
         .select("key.conv_id", "part", "turns", "size")
     )
     return parts.mapInArrow(partial(_format_batches, template=template), FORMATTED)
 
 
+def _with_stretch(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Cut the long conversations into ranges of turns, numbered in order. Others get null."""
+    totals = rows.groupBy("key").agg(F.sum("size").alias("total"))
+    long = materialize(totals.where(F.col("total") > part_bytes).select("key"), "long-chats")
+    whole = rows.withColumn("stretch", F.lit(None).cast("bigint"))
+    if long.isEmpty():
+        return whole
+    # Where a row was read parts those that are equal. Range bounds are drawn anew for every
+    # execution, so the ranges are written down.
+    marked = rows.withColumn("stretch", F.spark_partition_id())
+    ranged = lookup(marked, long, "key", "left_semi").repartitionByRange("key", "turn", "stretch")
+    cut = materialize(ranged.withColumn("stretch", F.spark_partition_id()), "stretches")
+    return lookup(whole, long, "key", "left_anti").unionByName(cut)
+
+
 def _format_batches(
     batches: Iterator[pa.RecordBatch], template: Template
 ) -> Iterator[pa.RecordBatch]:

@@ -66,6 +66,15 @@ def test_a_huge_conversation_comes_in_parts_that_read_back_whole(either_spark):
     ]
 
 
+def test_copies_of_one_turn_are_shared_among_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    formatted = format_chats(turns(session, [(1, None, "user", "hi")] * 3_000), part_bytes=500_000)
+    parts = formatted.collect()
+    assert len({part.part[0] for part in parts}) > 1
+    assert "".join(part.text for part in parts) == "### user:\nhi</turn>\n" * 3_000
+
+
 def test_no_turns(spark):
     assert digest_chats(format_chats(turns(spark, []))).isEmpty()
 
