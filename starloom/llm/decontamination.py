@@ -83,14 +83,16 @@ def contamination(
         find_passages(index, benchmark, window, slop)
         .groupBy(F.struct("doc_id").alias("key"))
         .agg(
-            _united(F.collect_set(F.struct("start", "end"))).alias("spans"),
+            F.sort_array(F.collect_set(F.struct("start", "end"))["start"]).alias("starts"),
+            F.sort_array(F.collect_set(F.struct("start", "end"))["end"]).alias("ends"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
+    hits = materialize(hits, "hits").withColumn("spans", _united(F.col("starts"), F.col("ends")))
     rows = indexed_documents(index).withColumn("key", F.struct("doc_id"))
     spans, items = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))
     n_hit = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
-    found = lookup(rows, materialize(hits, "hits"), "key", "left")
+    found = lookup(rows, hits, "key", "left")
     return found.select("doc_id", "n_words", spans, n_hit.alias("n_hit"), items)
 
 
@@ -111,17 +113,14 @@ def _stored_index(docs: DataFrame) -> DataFrame:
     return store_index(build_index(docs), scratch_folder(docs.sparkSession, "index"))
 
 
-def _united(spans: Column) -> Column:
-    """Sorted spans, with those that overlap or touch made one."""
+def _united(starts: Column, ends: Column) -> Column:
+    """The union of spans, from their starts and their ends, each sorted by itself.
 
-    def add(united: Column, span: Column) -> Column:
-        last = F.element_at(united, -1)
-        longer = last.withField("end", F.greatest(last.end, span.end))
-        extended = F.array_append(F.slice(united, 1, F.size(united) - 1), longer)
-        return F.when(span.start <= last.end, extended).otherwise(F.array_append(united, span))
-
-    ordered = F.sort_array(spans)
-    return F.aggregate(ordered, F.slice(ordered, 1, 1), add)
+    It has a gap wherever the n-th end comes before the next start.
+    """
+    firsts = F.filter(starts, lambda start, n: ~(start <= F.get(ends, n - 1)).eqNullSafe(True))
+    lasts = F.filter(ends, lambda end, n: ~(F.get(starts, n + 1) <= end).eqNullSafe(True))
+    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
 
 
 def _search(index: DataFrame, items: pa.Table, window: int, slop: int) -> DataFrame:

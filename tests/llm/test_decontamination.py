@@ -76,6 +76,12 @@ def test_spans_items_and_odd_rows(either_spark):
     assert kept.columns == docs.columns and values(kept, "doc_id") == [(2,), (4,), (5,)]
 
 
+def test_a_very_long_text_with_very_many_hits(spark):
+    docs = documents(spark, [(1, "the end " * 200_000)])
+    found = contamination(docs, frame(spark, BENCHMARK, [(1, "The")]))
+    assert values(found.selectExpr("n_hit", "size(spans)")) == [(200_000, 200_000)]
+
+
 def test_too_many_ids_to_broadcast_are_dropped_all_the_same(at_scale, monkeypatch):
     monkeypatch.setattr(document_tables, "MOST_BROADCAST_IDS", 0)
     docs = documents(at_scale, [(1, "a b"), (2, "b a"), (None, "c")])
