@@ -49,7 +49,7 @@ def main_text(html: str) -> str:
         return ""
 
     def weight(stretch: slice) -> int:
-        has_title = any(line.tag == "h1" for line in lines[stretch])
+        has_title = any(line.is_title for line in lines[stretch])
         return sum(lengths[stretch]) * (_TITLE_WEIGHT if has_title else 1)
 
     def flow(stretch: slice) -> object:
@@ -81,7 +81,7 @@ def _laid_out(lines: list[Line]) -> list[Line | None]:
     """Put a block of blank lines before each flow of text. A title stays with what follows it."""
     spaced: list[Line | None] = []
     for before, line in zip([None, *lines], lines):
-        leads_in = before and before.tag == "h1" and not before.in_article
+        leads_in = before and before.is_title and not before.in_article
         if not before or before.container != line.container and not leads_in:
             spaced += [None] * WINDOW
         spaced.append(line)
@@ -90,7 +90,7 @@ def _laid_out(lines: list[Line]) -> list[Line | None]:
 
 def _length(line: Line | None) -> int:
     """Navigation counts as blank. An article's title is often a link to the article itself."""
-    if not line or line.link_share > MOST_LINKED and not (line.in_article and line.tag == "h1"):
+    if not line or line.link_share > MOST_LINKED and not (line.in_article and line.is_title):
         return 0
     return len(line.text) * (_ARTICLE_WEIGHT if line.in_article else 1)
 

@@ -72,6 +72,7 @@ class Line(NamedTuple):
     container: object
     in_article: bool
     tag: str
+    is_title: bool = False
 
 
 class _Element:
@@ -134,7 +135,8 @@ def text_lines(html: str) -> list[Line]:
             if lines and lines[-1].tag in _HEADINGS and _stands_in(flow, lines[-1].container):
                 lines[-1] = lines[-1]._replace(container=flow)
             lines.append(Line(text, links, flow, bool(block.article), block.tag))
-    return lines
+    titles = _title_lines(lines, reader.title)
+    return [line._replace(is_title=True) if n in titles else line for n, line in enumerate(lines)]
 
 
 class _Reader:
@@ -142,6 +144,7 @@ class _Reader:
 
     def __init__(self) -> None:
         self.elements: list[_Element] = []
+        self.title = ""
         self._top, self._open = _Element("html", {}, None), Counter()
         self._lines: list[tuple[str, float, _Element]] = []
         self._pieces: list[str] = []
@@ -158,8 +161,10 @@ class _Reader:
                 self._top.block.breaks += 1
             elif closing:
                 self._close(tag)
-            elif tag in _RAW_TEXT:
-                at = at if attributes.endswith("/") else _RAW_TEXT_END[tag].search(html, at).end()
+            elif tag in _RAW_TEXT and not attributes.endswith("/"):
+                end, at = _RAW_TEXT_END[tag].search(html, at).span()
+                if tag == "title" and not self.title:
+                    self.title = " ".join(unescape(html[match.end() : end]).split())
             elif tag and tag not in _VOID:
                 self._start(tag, attributes)
         self._add(html[at:])
@@ -230,6 +235,16 @@ def _is_content(block: _Element, page_characters: float) -> bool:
     return wraps and around.characters > page_characters / 2
 
 
+def _title_lines(lines: list[Line], title: str) -> set[int]:
+    """The line that repeats most of the page's title, a heading if possible, or else every h1."""
+    repeats = [
+        (line.tag not in _HEADINGS, number)
+        for number, line in enumerate(lines)
+        if 2 * len(line.text) > len(title) and line.text in title
+    ]
+    return {min(repeats)[1]} if repeats else {n for n, line in enumerate(lines) if line.tag == "h1"}
+
+
 def _flow_of(block: _Element) -> object:
     """All of an article is one flow, and otherwise the lines of one container.
 

@@ -58,6 +58,11 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(LAYOUTS[layout].replace("><", ">\n\n\n\n<")) == ARTICLE
 
 
+def test_the_title_of_the_page_tells_a_short_article_from_a_longer_notice():
+    page = f"<title>Short news | Site</title><div><h1>Site</h1><p>{ONE}</div>{MENU}"
+    assert main_text(f"{page}<div><h2>Short news</h2><p>{TWO}</div>") == f"Short news {TWO}"
+
+
 def test_references_white_space_and_inline_markup():
     html = "<P title='a>b'>a&amp;lt;b \n\t<b>c</b>d&#233; 1 < 2<!-- <p>x --><button>y</button>!"
     assert main_text(html) == "a&lt;b cdé 1 < 2!"
