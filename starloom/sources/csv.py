@@ -64,10 +64,7 @@ class Delivery:
         spark, paths = self.files.sparkSession, defaultdict(list)
         limit = int(spark.conf.get(WHOLE_FILE_BYTES, str(DEFAULT_WHOLE_FILE_BYTES)))
         for path, size in self.files.select("path", "length").collect():
-            line_end = None
-            if size > limit:
-                head = Files(spark).read_head(path, _SNIFFED_BYTES)
-                line_end = "\r" if head.count(b"\r") > head.count(b"\n") + 1 else "\n"
+            line_end = _usual_line_end(Files(spark), path) if size > limit else None
             paths[line_end].append(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path))
         return paths
 
@@ -81,3 +78,9 @@ def malformation(record: Column | str, expected_fields: int) -> Column:
     """'too_short' or 'too_long' for the text of a malformed record; null for null."""
     commas = F.regexp_count(F.regexp_replace(record, f"(?<![^,]){QUOTED}", ""), F.lit(","))
     return F.when(commas + 1 < expected_fields, "too_short").when(commas.isNotNull(), "too_long")
+
+
+def _usual_line_end(files: Files, path: str) -> str:
+    """The character that cuts a file into short lines. A compressed file is cut at line feeds."""
+    head = re.sub(f"(?<![^,\r\n]){QUOTED}".encode(), b"", files.read_head(path, _SNIFFED_BYTES))
+    return "\r" if b"\0" not in head and head.count(b"\r") > 2 * head.count(b"\n") else "\n"
