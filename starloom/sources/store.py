@@ -238,6 +238,7 @@ class Store:
         self.spark = spark
         self.location = location.rstrip("/")
         self.files = Files(spark)
+        self._last_seen = 0
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str) -> Store:
@@ -271,8 +272,15 @@ class Store:
             run._publish(self._release_path(run.number))
 
     def _latest_number(self) -> int:
-        name = self.files.last_name(f"{self.location}/_releases/*.json")
-        return int(name.removesuffix(".json")) if name else 0
+        """Releases are listed only once. After that it is enough to look for the next ones."""
+        number = self._last_seen
+        if not number or not self.files.exists(self._release_path(number)):
+            name = self.files.last_name(f"{self.location}/_releases/*.json")
+            number = int(name.removesuffix(".json")) if name else 0
+        while self.files.exists(self._release_path(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
 
     def _release_path(self, number: int) -> str:
         return f"{self.location}/_releases/{number:010d}.json"

@@ -35,6 +35,15 @@ def test_writes_show_only_once_published_and_old_releases_stay(spark, store):
     assert values(store.release(1).read(NOTES)) == [(1, "first")]
 
 
+def test_a_reader_follows_the_releases_of_another_writer_without_listing_them(store, monkeypatch):
+    add(store, NOTES, [(1, "first")])
+    assert store.release().number == 1
+    monkeypatch.setattr(store.files, "last_name", lambda _: pytest.fail("Releases were listed"))
+    for key in (2, 3):
+        add(Store(store.spark, store.location), NOTES, [(key, "later")])
+    assert store.release().number == 3
+
+
 def test_failed_run_leaves_no_trace(spark, store):
     add(store, NOTES, [(1, "kept")])
     before = data_files(store)
