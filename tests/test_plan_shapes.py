@@ -3,10 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from starloom.model.star import PRODUCT_UPDATES
 from starloom.queries import QUERIES
+from starloom.sources.store import Store
+from starloom.streaming.batches import landing_stream
+from starloom.streaming.history import track_product_history
 from tests.support import plan_of
 
+SERIAL_OR_QUADRATIC = "CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython"
+
 # Queries that do all their work lazily, with the most shuffles that each may take.
 SHUFFLES = {
     "sales_feed_typed": 0,
@@ -34,10 +41,31 @@ def plan(at_scale, odd_extracts, capsys):
 @pytest.mark.parametrize("name", SHUFFLES)
 def test_plan_stays_parallel_and_shuffles_little(plan, name):
     text = plan(name)
-    assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", text)
+    assert not re.search(SERIAL_OR_QUADRATIC, text)
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.MULTILINE)) <= SHUFFLES[name]
 
 
+def stream_history(spark, folder):
+    updates = landing_stream(spark, PRODUCT_UPDATES, f"{folder}/product_updates*")
+    track_product_history(updates, Store.fresh(spark, "stream")).awaitTermination()
+
+
+@pytest.mark.parametrize("job", [QUERIES["warehouse_apply_shop_updates"], stream_history])
+def test_every_write_of_a_load_merge_or_stream_stays_parallel(
+    at_scale, odd_extracts, monkeypatch, capsys, job
+):
+    write = DataFrameWriter.parquet
+
+    def explained(writer, path):
+        writer._df.explain()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    job(at_scale, odd_extracts)
+    plans = capsys.readouterr().out
+    assert "Exchange" in plans and not re.search(SERIAL_OR_QUADRATIC, plans)
+
+
 def test_fields_are_parsed_once_and_unused_ones_not_read(plan):
     text = plan("sales_amount_mismatch")
     assert text.count("RLIKE") == 6 and "description" not in text
