@@ -140,6 +140,13 @@ def test_odd_rows_and_very_long_texts(spark):
     assert [doc_id for (doc_id,) in values(kept, "doc_id")] == [None, 1, 1, 3, 4, 5, 6, 6]
 
 
+def test_copies_of_one_text_are_spread_over_groups_that_have_nothing_else(spark):
+    docs = documents(spark, [(n, prose(0, 50)) for n in range(300)] + [(300, "")])
+    members, pairs = similar_pairs(docs, tuning=TINY)
+    assert values(members) == [*((n, 46, 0) for n in range(300)), (300, 0, 300)]
+    assert pairs.isEmpty()
+
+
 def test_empty_table_and_bad_threshold(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="threshold"):
