@@ -12,7 +12,8 @@ frequent than it is. That changes the order alike for all texts, and so never th
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from starloom.llm.words import GOLDEN_GAMMA, NOT_SPACE, find_words, mix
 GROUP_BYTES = 6 << 20
 
 _GROUPS_PER_BUCKET = 2
+_KEYS_AT_ONCE = 3 << 20
 
 # Takes the ids of a group's documents, their shingles end to end, the offsets of each document's,
 # and the frequency level of each shingle.
@@ -89,12 +91,17 @@ def summarize_sets(
         listed = sent.filter(pc.is_valid(sent["doc_id"]))
         answered = sent.filter(pc.is_null(sent["doc_id"])).sort_by("bucket")
         shingles, offsets = sets_of(held, listed)
-        levels = _joined(answered["levels"], np.uint8)[np.unique_inverse(shingles).inverse_indices]
+        _, places = np.unique(shingles, return_inverse=True)
+        levels = _joined(answered["levels"], np.uint8)[places]
         return summary(listed["doc_id"].to_numpy(), shingles, offsets, levels)
 
     questions = beside_texts(wanted, ask, "asker bigint, bucket bigint, keys binary, counts binary")
-    answers = dealt_by(questions, "bucket").groupBy("bucket")
-    answers = answers.applyInArrow(_answers, "group bigint, bucket bigint, levels binary")
+    answers = (
+        dealt_by(questions, "bucket")
+        .withColumn("counts", F.explode(F.array("counts", F.lit(None))))
+        .sortWithinPartitions("bucket", F.isnull("counts"))
+        .mapInArrow(_answers, "group bigint, bucket bigint, levels binary")
+    )
     return beside_texts(wanted.unionByName(answers, allowMissingColumns=True), summarize, schema)
 
 
@@ -134,22 +141,53 @@ def _questions(group: int, shingles: np.ndarray, buckets: int) -> pa.Table:
     )
 
 
-def _answers(questions: pa.Table) -> pa.Table:
-    numbers = np.unique_inverse(_joined(questions["keys"], np.uint32)).inverse_indices
-    levels = frequency_level(np.bincount(numbers, _joined(questions["counts"], np.uint32)))
-    bounds = offsets_of(pc.binary_length(questions["keys"]).to_numpy() // 4)
-    return pa.table(
-        {
-            "group": questions["asker"],
-            "bucket": questions["bucket"],
-            "levels": _cut(levels[numbers], bounds),
-        }
-    )
+def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A bucket's questions stream by twice: with counts to be added up, then to be answered.
+
+    So a task holds only the bucket's distinct keys, even if every group asks for one of them.
+    """
+    for _, runs in groupby(_runs(batches), lambda run: run["bucket"][0].as_py()):
+        for is_repeat, turn in groupby(runs, lambda run: run["counts"].null_count > 0):
+            if not is_repeat:
+                keys, totals = _added_up(turn)
+                levels = frequency_level(totals)
+                continue
+            for run in turn:
+                found = levels[np.searchsorted(keys, _joined(run["keys"], np.uint32))]
+                bounds = offsets_of(pc.binary_length(run["keys"]).to_numpy() // keys.itemsize)
+                columns = [run["asker"], run["bucket"], _cut(found, bounds)]
+                yield pa.record_batch(columns, names=["group", "bucket", "levels"])
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut the batches wherever the bucket changes, or its questions start over."""
+    for batch in batches:
+        is_repeat = batch["counts"].is_null().to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(run_heads(batch["bucket"].to_numpy(), is_repeat))
+        yield from (batch[start:end] for start, end in pairwise([*starts, len(batch)]))
+
+
+def _added_up(runs: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and their totals. Merging waits until the keys have doubled."""
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = map(np.concatenate, zip(*parts))
+        distinct, numbers = np.unique(keys, return_inverse=True)
+        return distinct, np.bincount(numbers, counts)
+
+    held, room = [], _KEYS_AT_ONCE
+    for run in runs:
+        held.append((_joined(run["keys"], np.uint32), _joined(run["counts"], np.uint32)))
+        room -= len(held[-1][0])
+        if room < 0:
+            held = [merged(held)]
+            room = len(held[0][0])
+    return merged(held)
 
 
 def _cut(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return strings(values, bounds * values.itemsize).view(pa.binary())
 
 
-def _joined(pieces: pa.ChunkedArray, kind: type) -> np.ndarray:
+def _joined(pieces: pa.Array | pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(pieces.to_pylist()), kind)

@@ -3,9 +3,11 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.llm import jaccard_join
+from starloom.llm import jaccard_join, shingles
 from starloom.llm.jaccard_join import (
     JoinTuning,
     drop_near_duplicates,
@@ -86,6 +88,18 @@ def test_frequent_tokens_are_only_indexed_in_combinations_and_not_too_many():
     assert len(found) < 3 * len(tokens)
 
 
+def test_frequencies_count_all_texts_however_the_questions_are_batched(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "_KEYS_AT_ONCE", 10)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    docs = documents(session, [(n, f"all pair{n // 2} own{n}") for n in range(64)])
+    chosen = docs.select("doc_id", shingles.text_key(), F.lit(1).alias("bytes"))
+    found = shingles.summarize_sets(
+        docs, chosen, 1, lambda *sets: pa.table({"level": sets[-1].astype(int)}), "level bigint", 5
+    )
+    assert values(found) == [(shingles.frequency_level(n),) for n in (1, 2, 64) for _ in range(64)]
+
+
 def test_overlaps_and_spanning_links():
     chance = np.random.default_rng(0)
     sets = [chance.choice(9_000, 4_000, replace=False).astype(np.uint64) for _ in range(5)]
