@@ -54,6 +54,9 @@ _QUALIFIERS = _words("has no with without is tag category")
 # A line that has more than this share of its text in links is navigation.
 MOST_LINKED = 0.5
 
+# The characters of text that a true form or page header may have.
+_MOST_IN_FORM_OR_HEADER = 1_000
+
 _TAG = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"""
     r"""|(/?)([a-zA-Z][^\s/<>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])*+)(?:>|\Z))""",
@@ -229,10 +232,12 @@ def _is_content(block: _Element, page_characters: float) -> bool:
     around = block.furniture
     if not around or around.holds_main:
         return True
-    if around.tag == "header" or "header" in around.kind:
-        return block.tag in _HEADINGS and bool(around.article) and not around.parent.furniture
-    wraps = around.holds_title or around.tag == "form" and around.characters > 500
-    return wraps and around.characters > page_characters / 2
+    is_header = around.tag == "header" or "header" in around.kind
+    if is_header and around.article and not around.parent.furniture:
+        return block.tag in _HEADINGS
+    may_wrap = around.holds_title or around.tag == "form"
+    least = _MOST_IN_FORM_OR_HEADER if is_header or not around.holds_title else 0
+    return may_wrap and around.characters > max(page_characters / 2, least)
 
 
 def _title_lines(lines: list[Line], title: str) -> set[int]:

@@ -63,6 +63,11 @@ def test_the_title_of_the_page_tells_a_short_article_from_a_longer_notice():
     assert main_text(f"{page}<div><h2>Short news</h2><p>{TWO}</div>") == f"Short news {TWO}"
 
 
+def test_a_page_inside_an_element_named_like_a_header_keeps_its_text():
+    assert main_text(f"<div class=fixed-header><h1>T</h1><p>{ONE * 4}</div>") == f"T {ONE * 4}"
+    assert main_text(f"<div class=fixed-header><h1>Site</h1><p>{OTHER}</div>") == ""
+
+
 def test_references_white_space_and_inline_markup():
     html = "<P title='a>b'>a&amp;lt;b \n\t<b>c</b>d&#233; 1 < 2<!-- <p>x --><button>y</button>!"
     assert main_text(html) == "a&lt;b cdé 1 < 2!"
