@@ -14,7 +14,9 @@ from starloom.concurrency import together
 from starloom.history.replay import replay_updates
 from starloom.model.star import PRODUCT_UPDATES
 from starloom.model.table import MONEY, Field, Table, text
+from starloom.operators.frames import union_all
 from starloom.operators.joins import likely_matches, lookup, with_unseen_id
+from starloom.operators.sizes import is_small
 from starloom.scratch import materialize, materialize_if_large
 from starloom.sources.store import Run, Store
 from starloom.streaming.batches import start_load
@@ -50,43 +52,51 @@ def track_product_history(
 
 
 def _merge(run: Run, batch: DataFrame) -> None:
+    log = run.read(UPDATE_LOG)
     history = run.read(PRODUCT_HISTORY).withColumnRenamed("start_date", "change_ts")
-    current = history.where("current_flag").select(*_STATE, "last_update")
-    reached = current.select("product_id", "last_update")
-    offered = lookup(batch.distinct(), reached, "product_id", "left", keys_from=batch)
-    is_late = (_place() <= F.col("last_update")).eqNullSafe(True)
-    offered = materialize(offered.withColumn("is_late", is_late), "updates")
+    version = F.struct(*_STATE, "last_update").alias("open")
+    current = history.where("current_flag").select("product_id", version)
+    offered = materialize(lookup(batch.distinct(), current, "product_id", "left", keys_from=batch))
 
-    new, late = offered.where("NOT is_late"), offered.where("is_late")
+    # Only an update that does not follow its product's last one can have been seen before.
+    is_late = (_place() <= F.col("open.last_update")).eqNullSafe(True)
+    new, late = offered.where(~is_late), offered.where(is_late)
     if any_late := not late.isEmpty():
-        late = materialize(with_unseen_id(late, run.read(UPDATE_LOG), "update_id"), "late")
-        any_late = not late.isEmpty()
-    run.append(UPDATE_LOG, new.unionByName(late).orderBy("product_id", "update_id"))
-
-    stale = current.join(new.select("product_id").distinct(), "product_id", "left_semi")
-    states = stale.unionByName(_as_states(new))
-    if any_late:
-        restarts = materialize(_restarts(late, history), "restarts")
-        outdated, logged = together(
-            run.spark,
-            lambda: _since(history, restarts).select(stale.columns),
-            lambda: _as_states(_since(run.read(UPDATE_LOG), restarts)),
-        )
-        stale = stale.unionByName(outdated)
-        states = lookup(states, restarts, "product_id", "left_anti", keys_from=new)
-        states = states.unionByName(logged)
-    keys, versions = together(
-        run.spark,
-        lambda: materialize_if_large(stale.select("update_id"), "stale"),
-        lambda: materialize(replay_updates(materialize_if_large(states)), "replayed"),
-    )
-    opened = versions.where("current_flag")
-    run.rewrite(
-        PRODUCT_HISTORY,
-        keys,
-        lambda held: held.join(keys, "update_id", "left_anti").unionByName(opened),
-        among="true" if any_late else "current_flag",
-    )
+        late = materialize_if_large(with_unseen_id(late, log, "update_id"), "late")
+    unseen = new.unionByName(late)
+
+    def revise() -> None:
+        seeds = new.where("open IS NOT NULL").select("open.*").distinct()
+        steps = _marked(seeds, stale=True, replayed=True).unionByName(_as_steps(new))
+        if any_late:
+            restarts = materialize(_restarts(late, history), "restarts")
+            outdated = _marked(_since(history, restarts), stale=True, replayed=False)
+            logged = _since(_as_steps(log).union(_as_steps(unseen)), restarts)
+            in_order = lookup(steps, restarts, "product_id", "left_anti", keys_from=new)
+            steps = union_all([in_order, outdated, logged])
+        _store_replayed(run, materialize(steps, "steps"))
+
+    by_product = unseen if is_small(unseen) else unseen.orderBy("product_id", "update_id")
+    together(run.spark, revise, lambda: run.append(UPDATE_LOG, by_product))
+
+
+def _store_replayed(run: Run, steps: DataFrame) -> None:
+    """Put the versions that the ``replayed`` steps make in the place of the ``stale`` ones."""
+    stale = steps.where("stale").select("update_id")
+    versions = replay_updates(steps.where("replayed").drop("stale", "replayed"))
+
+    def rewrite(added: DataFrame, among: str = "true") -> None:
+        def change(held: DataFrame) -> DataFrame:
+            return held.join(stale, "update_id", "left_anti").unionByName(added)
+
+        run.rewrite(PRODUCT_HISTORY, stale, change, among)
+
+    if is_small(steps) and is_small(run.read(PRODUCT_HISTORY)):
+        rewrite(versions)
+        return
+    # In files of their own, closed versions are read again only for a late update.
+    versions, all_open = materialize(versions, "replayed"), steps.where("NOT replayed").isEmpty()
+    rewrite(versions.where("current_flag"), "current_flag" if all_open else "true")
     run.append(PRODUCT_HISTORY, versions.where("NOT current_flag"))
 
 
@@ -94,8 +104,13 @@ def _place() -> Column:
     return F.struct("change_ts", "update_id")
 
 
-def _as_states(updates: DataFrame) -> DataFrame:
-    return updates.select(*_STATE, _place().alias("last_update"))
+def _as_steps(updates: DataFrame) -> DataFrame:
+    return _marked(updates.withColumn("last_update", _place()), stale=False, replayed=True)
+
+
+def _marked(states: DataFrame, *, stale: bool, replayed: bool) -> DataFrame:
+    marks = F.lit(stale).alias("stale"), F.lit(replayed).alias("replayed")
+    return states.select(*_STATE, "last_update", *marks)
 
 
 def _restarts(late: DataFrame, history: DataFrame) -> DataFrame:
