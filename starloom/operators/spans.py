@@ -54,9 +54,10 @@ def span_lookup(rows: DataFrame, spans: DataFrame, key: str, day: Column, how: s
     out day by day, so that a key that is hot on both sides does not cost rows times spans.
     """
     covered = (F.col("first_day") <= day) & (day < F.col("end_day"))
-    busy = materialize(crowded_keys(spans, [key], MANY_SPANS), "crowded-keys")
+    busy = crowded_keys(spans, [key], MANY_SPANS)
     if busy.isEmpty():
         return lookup(rows, spans, key, how, where=covered)
+    busy = materialize(busy, "crowded-keys")
     ((first, last),) = rows.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).collect()
 
     def marked(side: DataFrame) -> DataFrame:
