@@ -1,7 +1,7 @@
 """One best record per person, from the customers of the party feed and of the shop.
 
-Two records are the same person if they bear the same name and share an email, a phone or an address.
-The more they share, the more their names may differ:
+Two records are the same person if they bear the same name and share an email, a phone or an
+address. The more they share, the more their names may differ:
 
 * with any one detail, by a slip of the keyboard in a long surname;
 * with an email or a phone, by a slip in a long first name. An address is not enough for that,
