@@ -153,7 +153,9 @@ def _answers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 levels = frequency_level(totals)
                 continue
             for run in turn:
-                found = levels[np.searchsorted(keys, _joined(run["keys"], np.uint32))]
+                # Searching in sorted order is several times faster.
+                asked, places = np.unique(_joined(run["keys"], np.uint32), return_inverse=True)
+                found = levels[np.searchsorted(keys, asked)][places]
                 bounds = offsets_of(pc.binary_length(run["keys"]).to_numpy() // keys.itemsize)
                 columns = [run["asker"], run["bucket"], _cut(found, bounds)]
                 yield pa.record_batch(columns, names=["group", "bucket", "levels"])
