@@ -13,12 +13,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import lists, offsets_of, owners_of, ranges, strings, structs, text_slices
 from starloom.llm.documents import dealt_by, group_count, or_empty, row_bytes
 from starloom.llm.tokenizing import Encoder
+from starloom.operators.joins import lookup
+from starloom.scratch import materialize
 
 # Text per group. Only the last few sequences of a group are poorly filled.
 GROUP_BYTES = 6 << 20
@@ -75,7 +77,7 @@ def pack_documents(
     seed: int = 0,
     group_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
-    """One row per sequence, the same for any partitioning of ``docs``.
+    """One row per sequence.
 
     ``token_ids`` holds ``length`` little-endian 32-bit ids, of which all after the first
     ``n_tokens`` are padding. ``pieces`` tells, in order, which document each stretch comes from:
@@ -83,10 +85,9 @@ def pack_documents(
 
     Every document ends in ``end_id``, so a null or empty text is one token. Each row is packed,
     whether its id is null or repeated. Other columns are ignored; no rows give no sequences.
+    How ``docs`` is partitioned matters only for a row whose repeats would overfill a group.
     """
-    groups = group_count(docs, row_bytes(), group_bytes)
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(groups)).alias("group")
-    rows = docs.select(group, F.col("doc_id").cast("bigint"), or_empty("text"))
+    rows = random_groups(docs, seed, group_bytes)
     # A worker keeps a broadcast value between tasks, and with it the words its encoder has met.
     shared = docs.sparkSession.sparkContext.broadcast(
         {"definition": Path(tokenizer_file).read_text(encoding="utf-8")}
@@ -104,6 +105,34 @@ def pack_documents(
     return dealt_by(rows, "group").groupBy("group").applyInArrow(pack_group, SEQUENCES)
 
 
+def random_groups(docs: DataFrame, seed: int, group_bytes: int) -> DataFrame:
+    """Each ``doc_id`` and ``text`` with a ``group`` that has about ``group_bytes`` of text.
+
+    The group is drawn by a hash of the row. Equal rows that are too many for one group are
+    numbered within the partition that they were read from, and each number draws for itself.
+    """
+    rows = docs.select(F.col("doc_id").cast("bigint"), or_empty("text"))
+    rows = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
+    loads = (
+        rows.groupBy("draw")
+        .agg(F.sum(row_bytes()).alias("bytes"), F.count("*").alias("repeats"))
+        .groupBy(F.expr(f"if(repeats > 1 AND bytes > {group_bytes}, draw, NULL) AS draw"))
+        .agg(F.sum("bytes").alias("bytes"))
+    )
+    loads = materialize(loads, "loads")
+    overfull = loads.select("draw").dropna()
+    if not overfull.isEmpty():
+        repeat = F.row_number().over(Window.partitionBy("draw", "origin").orderBy("draw"))
+        redrawn = (
+            lookup(rows.withColumn("origin", F.spark_partition_id()), overfull, "draw", "left_semi")
+            .withColumn("draw", F.xxhash64("draw", "origin", repeat))
+            .drop("origin")
+        )
+        rows = lookup(rows, overfull, "draw", "left_anti").unionByName(redrawn)
+    group = F.pmod("draw", F.lit(group_count(loads, "bytes", group_bytes)))
+    return rows.select(group.alias("group"), "doc_id", "text")
+
+
 def _tokenized(texts: pa.Array, encoder: Encoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     ids, counts = [], []
     for rows in text_slices(texts):

@@ -1,6 +1,6 @@
 import json
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starloom.llm.packing import default_tokenizer, first_fit_decreasing, pack_documents
+from starloom.llm.packing import (
+    default_tokenizer,
+    first_fit_decreasing,
+    pack_documents,
+    random_groups,
+)
 from starloom.llm.tokenizing import Encoder
 from tests.llm.corpus import documents, prose
 from tests.support import values
@@ -88,3 +93,14 @@ def test_repeated_rows_null_ids_and_no_rows(spark):
     (sequence,) = pack_documents(docs, default_tokenizer()).collect()
     assert [piece.doc_id for piece in sequence.pieces] == [1, 1, None]
     assert pack_documents(documents(spark, []), default_tokenizer()).isEmpty()
+
+
+def test_a_row_that_fills_most_of_the_table_is_spread_over_all_groups(either_spark):
+    rows = [(None, prose(0, 10))] * 2_000 + [(n, prose(n, 10)) for n in range(1_000)]
+    docs = documents(either_spark, rows)
+    sizes = Counter(values(random_groups(docs, 0, 50_000), "group"))
+    assert len(sizes) > 15 and max(sizes.values()) < 1.5 * len(rows) / len(sizes)
+
+    sequences = pack_documents(docs, default_tokenizer(), group_bytes=50_000).collect()
+    packed = Counter(piece.doc_id for sequence in sequences for piece in sequence.pieces)
+    assert packed == Counter(doc_id for doc_id, _ in rows)
