@@ -6,7 +6,8 @@ capture looks up its host's parent domains and its path's prefixes, and an as-of
 the intervals of each, the last one that began by the day of the fetch.
 
 An entry is a domain, which covers its subdomains, or a host with a path, which covers whole path
-segments below it. Scheme, user, port, query, a leading "www." and case do not matter.
+segments below it. Scheme, user, port, query, a leading "www." and case do not matter. Nor do the
+other ways to spell an address: percent escapes, backslashes, "." and ".." segments, and Punycode.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from starloom.operators.joins import lookup
 from starloom.scratch import materialize
 
 _ADDRESS = (
-    r"^\s*+(?:[a-z][a-z0-9+.-]*+://|//)?+(?:[^/?#@]*+@)?+"
-    r"(?:www\.)?+(\[[^\]]*+\]|[^/?#:\s]*+)(?::\d*+)?+([^?#\s]*+)"
+    r"^\s*+(?:[a-z][a-z0-9+.-]*+://|//)?+(?:[^/?#]*@)?+"
+    r"(\[[^\]]*+\]|[^/?#:\s]*+)(?::\d*+)?+([^?#\s]*+)"
 )
+_WALK = "struct<depth: int, kept: array<string>, most: int>"
 _SECONDS_A_DAY = 86_400
 
 
@@ -34,6 +36,7 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     added and removed on one day, it is listed. An entry has at most one row per day in the window.
     """
     host, path = _address(F.col("entry"))
+    path = _leading_segments(path, F.size(path))
     entry = F.when(host != "", F.concat_ws("/", F.regexp_replace(host, r"^\*?\.", ""), path))
     days = (
         changes.select("list_name", entry.alias("entry"), F.col("day").cast("date"), "listed")
@@ -70,9 +73,11 @@ def judge_captures(
     visit = F.struct("url", F.date_from_unix_date(epoch_day.cast("int")).alias("day"))
     rows = captures.select("page_id", "url", "fetched_at", visit.alias("visit"))
 
+    most_labels, most_segments = _deepest(histories)
     host, path = _address(F.col("visit.url"))
+    path = _leading_segments(path, F.lit(most_segments))
     parsed = computed_once(rows.select("visit"), {"host": host, "path": path})
-    covering = _covering_entries(F.col("host"), F.col("path"), *_deepest(histories))
+    covering = _covering_entries(F.col("host"), F.col("path"), most_labels)
     asked = parsed.select("visit", F.explode(covering).alias("entry"))
 
     day = F.col("visit.day")
@@ -95,9 +100,32 @@ def judge_captures(
 
 
 def _address(url: Column) -> tuple[Column, Column]:
-    """The host, and the segments of the path."""
-    host, path = (F.regexp_extract(F.lower(url), _ADDRESS, group) for group in (1, 2))
-    return F.rtrim(host, F.lit(".")), F.array_remove(F.split(path, "/"), "")
+    """The host in ASCII, and the segments of the path."""
+    # Browsers read a backslash as a slash, and skip tabs and line ends.
+    url = F.translate(F.lower(url), "\\\t\r\n", "/")
+    host, path = (_unescaped(F.regexp_extract(url, _ADDRESS, group)) for group in (1, 2))
+    host = F.coalesce(F.try_reflect(F.lit("java.net.IDN"), F.lit("toASCII"), host), host)
+    host = F.regexp_replace(F.rtrim(host, F.lit(".")), r"^www\.(?=[^.]*+\.)", "")
+    return host, F.array_remove(F.array_remove(F.split(path, "/"), ""), ".")
+
+
+def _unescaped(part: Column) -> Column:
+    """Decode percent escapes. A plus, and a percent sign that begins no escape, stay."""
+    part = F.regexp_replace(part, r"%(?![0-9a-f]{2})", "%25")
+    return F.lower(F.url_decode(F.replace(part, F.lit("+"), F.lit("%2b"))))
+
+
+def _leading_segments(path: Column, most: Column) -> Column:
+    """The first ``most`` segments that are left when each ".." has taken the one before it."""
+
+    def step(walked: Column, segment: Column) -> Column:
+        depth = F.greatest(walked.depth + F.when(segment == "..", -1).otherwise(1), F.lit(0))
+        kept = F.slice(F.array_append(walked.kept, segment), 1, F.least(depth, walked.most))
+        return F.struct(depth.alias("depth"), kept.alias("kept"), walked.most.alias("most"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.slice(path, 1, 0).alias("kept"), most.alias("most"))
+    resolved = F.aggregate(path, start.cast(_WALK), step).kept
+    return F.when(F.array_contains(path, ".."), resolved).otherwise(F.slice(path, 1, most))
 
 
 def _deepest(histories: DataFrame) -> tuple[int, int]:
@@ -108,14 +136,11 @@ def _deepest(histories: DataFrame) -> tuple[int, int]:
     return most[0] or 0, most[1] or 0
 
 
-def _covering_entries(host: Column, path: Column, most_labels: int, most_segments: int) -> Column:
+def _covering_entries(host: Column, path: Column, most_labels: int) -> Column:
     domains = F.transform(
         F.slice(F.split(host, r"\."), 1, most_labels),
         lambda _, dots: F.call_function("substring_index", host, F.lit("."), -dots - 1),
     )
     is_address = host.rlike(r"^[\d.]++$|^\[")
-    prefixes = F.transform(
-        F.slice(path, 1, most_segments),
-        lambda _, last: F.concat_ws("/", host, F.slice(path, 1, last + 1)),
-    )
+    prefixes = F.transform(path, lambda _, last: F.concat_ws("/", host, F.slice(path, 1, last + 1)))
     return F.concat(F.when(is_address, F.array(host)).otherwise(domains), prefixes)

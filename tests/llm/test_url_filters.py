@@ -55,6 +55,28 @@ def test_the_longest_active_entry_decides(either_spark):
     assert found == [(n, entry, blocked) for n, (_, entry, blocked) in enumerate(cases)]
 
 
+def test_another_spelling_of_a_listed_address_is_judged_alike(spark):
+    listed = ["a.example", "b.example/x/../ad", "b.example/c++", "bücher.example", "www.org"]
+    cases = [
+        ("http://me@fine.example@a.example/", "a.example"),
+        ("http://a.example\\@fine.example/", "a.example"),
+        ("http://%41.exam\tple/", "a.example"),
+        ("http://b.example/%41d/100%", "b.example/ad"),
+        ("http://b.example/../x/y/%2e%2e/.././ad", "b.example/ad"),
+        ("http://b.example/" + "x/" * 100_000 + "../" * 100_000 + "ad", "b.example/ad"),
+        ("http://b.example/ad/../news", None),
+        ("http://b.example/c%2B+/", "b.example/c++"),
+        ("http://www.xn--bcher-kva.example/", "xn--bcher-kva.example"),
+        ("http://shop.B%C3%9Ccher。example/", "xn--bcher-kva.example"),
+        ("http://" + "ü" * 100_000 + ".a.example/%ff", "a.example"),
+        ("http://www.org/", "www.org"),
+        ("http://other.org/", None),
+    ]
+    captures = [(n, url, utc(2024, 1, 2)) for n, (url, _) in enumerate(cases)]
+    found = judged(spark, captures, [("spam", entry, day(1), True) for entry in listed])
+    assert values(found, "page_id", "entry") == [(n, entry) for n, (_, entry) in enumerate(cases)]
+
+
 def test_captures_meet_the_lists_of_their_own_day_also_on_a_hot_host(at_scale):
     chance, hosts = random.Random(0), ["hot.example"] * 5 + [f"h{n}.example" for n in range(5)]
     changes = [
