@@ -6,12 +6,13 @@ Patterns are Java regular expressions over a normalised sentence: lower case, Am
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 # From the fewest to the most conditions on reuse.
 CATEGORIES = ("public_domain", "permissive", "copyleft", "non_commercial", "proprietary")
 
-# Every known sentence has one of these in it before it is normalised.
+# Only a sentence that has one of these in it is normalised and looked up.
 LEGAL_STEMS = (
     "licen",
     "copyright",
@@ -26,8 +27,15 @@ LEGAL_STEMS = (
     "cc0",
     "cc-by",
     "cc by",
+    "acknowledg",
+    "misrepresent",
 )
 
+# A sentence that is not known still counts as legal if it has one of these words.
+LEGAL_WORDS = r"(?:sub)?licens\w*|copyright\w*|redistributions?|warrant(?:y|ies)|[al]?gpl\w*"
+
+_CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
 _VERSION = r" (?:version )?"
 _AS_PUBLISHED = r"(?: \w?gpl)?(?: as published by the free software foundation)?(?: either)?"
 
@@ -38,25 +46,41 @@ def _gnu(name: str, short: str, version: str) -> str:
 
 
 def _creative_commons(*terms: str) -> str:
-    spelled = {"nc": "non ?commercial", "nd": r"no ?deriv\w*", "sa": "share ?alike"}
+    spelled = {"nc": "non ?commercial", "nd": r"no ?deriv\w*+", "sa": "share ?alike"}
     named = "".join(f" (?:{term}|{spelled[term]})" for term in terms)
     further = "|".join(f"{term}|{words}" for term, words in spelled.items())
-    return rf"(?:cc by|creative commons attribution){named}(?! (?:{further})\b)"
+    attribution = "cc by|creative commons attribution|creativecommons org licenses by"
+    return rf"(?:{attribution}){named}(?! (?:{further})\b)"
+
+
+def _creative_commons_version(version: str) -> str:
+    last_words = " by| nc| nd| sa|attribution|commercial|alike|derivs|derivatives|works"
+    return rf"(?<=(?:{last_words}) )(?:license )?(?:version )?{re.escape(version)}"
 
 
 SENTENCES = {
     "all_rights_reserved": "all rights reserved",
     "no_copying": "(?:may not|no part of .{0,60} may) be (?:reproduced|copied) .{0,200}permission",
     "public_domain": "(?:released|dedicated|placed|is) (?:in|into|to) the public domain",
-    "names_cc0": "cc0|creative commons zero",
+    "names_cc0": "cc0|creative commons zero|creativecommons org publicdomain zero",
     "names_unlicense": "unlicense|free and unencumbered software",
-    "names_mit": "mit license|license (?:identifier )?mit|licensed under (?:the )?mit",
+    "names_mit": "mit license|(?:license|identifier|org licenses|licensed under(?: the)?) mit",
     "names_isc": "isc license|license (?:identifier )?isc",
     "names_bsd_2": "bsd 2 clause|(?:2 clause|simplified) bsd",
     "names_bsd_3": "bsd 3 clause|(?:3 clause|new|modified|revised) bsd",
-    "names_apache_2": rf"apache(?: software)?(?: license)?{_VERSION}2",
+    "names_bsd_4": "bsd 4 clause|(?:4 clause|original) bsd",
+    "names_zlib": "zlib license|license (?:identifier )?zlib",
+    "names_boost": r"boost software license|bsl 1\.0",
+    "names_artistic_2": rf"artistic(?: license)?{_VERSION}2",
+    "names_apache_2": rf"apache(?: software| org licenses)?(?: license)?{_VERSION}2",
+    "names_mpl_1_1": rf"(?:mozilla public license|mpl){_VERSION}1\.1",
     "names_mpl_2": rf"(?:mozilla public license|mpl){_VERSION}2",
+    "names_epl_1": rf"(?:eclipse public license|epl){_VERSION}1",
     "names_epl_2": rf"(?:eclipse public license|epl){_VERSION}2",
+    "names_eupl_1_2": rf"(?:european union public license|eupl){_VERSION}1\.2",
+    "names_odbl": "open database license|odbl",
+    "names_gfdl_1_2": rf"(?:free documentation license|gfdl){_VERSION}1\.2",
+    "names_gfdl_1_3": rf"(?:free documentation license|gfdl){_VERSION}1\.3",
     "names_gpl_2": _gnu("gnu", "gpl", "2"),
     "names_gpl_3": _gnu("gnu", "gpl", "3"),
     "names_lgpl_2_1": _gnu("lesser", "lgpl", r"2\.1"),
@@ -69,13 +93,18 @@ SENTENCES = {
     "names_cc_by_nc": _creative_commons("nc"),
     "names_cc_by_nc_sa": _creative_commons("nc", "sa"),
     "names_cc_by_nc_nd": _creative_commons("nc", "nd"),
+    **{f"cc_{number}": _creative_commons_version(number) for number in _CREATIVE_COMMONS_VERSIONS},
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice .{0,40}shall be included",
     "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain",
     "bsd_binary": "redistributions in binary form must reproduce",
+    "bsd_advertising": "all advertising materials mentioning features or use of this software",
     "bsd_no_endorse": "used to endorse or promote products derived from this software",
+    "zlib_grant": "permission is granted to anyone to use this software for any purpose",
+    "zlib_origin": "the origin of this software must not be misrepresented",
+    "zlib_altered": "altered source versions must be plainly marked as such",
     "use_in_compliance": "may not use this file except in compliance with the license",
     "where_to_obtain": "you (?:may obtain|should have received) a copy of the",
     "as_is": "(?:provided|distributed) .{0,60}as is|without any warranty",
@@ -100,10 +129,23 @@ def _gnu_rules(license: str, sentence: str) -> tuple[Rule, Rule]:
     )
 
 
+def _creative_commons_rules(license: str, category: str, sentence: str) -> list[Rule]:
+    """A notice that gives no version is named without one."""
+    versioned = [
+        Rule(f"{license}-{number}", category, (sentence, f"cc_{number}"))
+        for number in _CREATIVE_COMMONS_VERSIONS
+    ]
+    return [*versioned, Rule(license, category, (sentence,))]
+
+
+_BSD = ("bsd_grant", "bsd_source", "bsd_binary")
+
 # A rule takes the sentences that it matches from the rules after it, so longer ones come first.
 RULES = (
-    Rule("BSD-3-Clause", "permissive", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_no_endorse")),
-    Rule("BSD-2-Clause", "permissive", ("bsd_grant", "bsd_source", "bsd_binary")),
+    Rule("BSD-4-Clause", "permissive", (*_BSD, "bsd_advertising")),
+    Rule("BSD-3-Clause", "permissive", (*_BSD, "bsd_no_endorse")),
+    Rule("BSD-2-Clause", "permissive", _BSD),
+    Rule("Zlib", "permissive", ("zlib_grant", "zlib_origin", "zlib_altered")),
     Rule("MIT", "permissive", ("mit_grant", "mit_notice")),
     Rule("MIT-0", "permissive", ("mit_grant", "as_is")),
     Rule("ISC", "permissive", ("isc_grant", "as_is")),
@@ -112,22 +154,32 @@ RULES = (
     *_gnu_rules("LGPL-2.1", "names_lgpl_2_1"),
     *_gnu_rules("GPL-3.0", "names_gpl_3"),
     *_gnu_rules("GPL-2.0", "names_gpl_2"),
+    *_gnu_rules("GFDL-1.3", "names_gfdl_1_3"),
+    *_gnu_rules("GFDL-1.2", "names_gfdl_1_2"),
     Rule("Unlicense", "public_domain", ("names_unlicense", "public_domain")),
     Rule("Unlicense", "public_domain", ("names_unlicense",)),
     Rule("MIT", "permissive", ("names_mit",)),
     Rule("ISC", "permissive", ("names_isc",)),
     Rule("BSD-2-Clause", "permissive", ("names_bsd_2",)),
     Rule("BSD-3-Clause", "permissive", ("names_bsd_3",)),
+    Rule("BSD-4-Clause", "permissive", ("names_bsd_4",)),
+    Rule("Zlib", "permissive", ("names_zlib",)),
+    Rule("BSL-1.0", "permissive", ("names_boost",)),
+    Rule("Artistic-2.0", "permissive", ("names_artistic_2",)),
     Rule("Apache-2.0", "permissive", ("names_apache_2",)),
+    Rule("MPL-1.1", "copyleft", ("names_mpl_1_1",)),
     Rule("MPL-2.0", "copyleft", ("names_mpl_2",)),
+    Rule("EPL-1.0", "copyleft", ("names_epl_1",)),
     Rule("EPL-2.0", "copyleft", ("names_epl_2",)),
+    Rule("EUPL-1.2", "copyleft", ("names_eupl_1_2",)),
+    Rule("ODbL-1.0", "copyleft", ("names_odbl",)),
     Rule("CC0-1.0", "public_domain", ("names_cc0",)),
-    Rule("CC-BY", "permissive", ("names_cc_by",)),
-    Rule("CC-BY-SA", "copyleft", ("names_cc_by_sa",)),
-    Rule("CC-BY-ND", "proprietary", ("names_cc_by_nd",)),
-    Rule("CC-BY-NC", "non_commercial", ("names_cc_by_nc",)),
-    Rule("CC-BY-NC-SA", "non_commercial", ("names_cc_by_nc_sa",)),
-    Rule("CC-BY-NC-ND", "proprietary", ("names_cc_by_nc_nd",)),
+    *_creative_commons_rules("CC-BY", "permissive", "names_cc_by"),
+    *_creative_commons_rules("CC-BY-SA", "copyleft", "names_cc_by_sa"),
+    *_creative_commons_rules("CC-BY-ND", "proprietary", "names_cc_by_nd"),
+    *_creative_commons_rules("CC-BY-NC", "non_commercial", "names_cc_by_nc"),
+    *_creative_commons_rules("CC-BY-NC-SA", "non_commercial", "names_cc_by_nc_sa"),
+    *_creative_commons_rules("CC-BY-NC-ND", "proprietary", "names_cc_by_nc_nd"),
     Rule("Public-Domain", "public_domain", ("public_domain",), last_resort=True),
     Rule("All-Rights-Reserved", "proprietary", ("no_copying",)),
     Rule("All-Rights-Reserved", "proprietary", ("all_rights_reserved",), last_resort=True),

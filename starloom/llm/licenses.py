@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.documents import or_empty
-from starloom.llm.license_rules import CATEGORIES, LEGAL_STEMS, RULES, SENTENCES, Rule
+from starloom.llm.license_rules import CATEGORIES, LEGAL_STEMS, LEGAL_WORDS, RULES, SENTENCES, Rule
 from starloom.operators.frames import any_of, computed_once
 
 # Stands for a sentence with a legal word that is not known. It parts the sentences around it, so a
@@ -31,7 +31,10 @@ _NORMALISATION = (
     (r"licenc", "licens"),
     (r"\bv(?:er)? ?(?=\d)", "version "),
     # What a sentence denies does not count.
-    (r"\b(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available) under .*", ""),
+    (
+        r"\b(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available) under .*",
+        "not licensed",
+    ),
 )
 
 
@@ -88,7 +91,8 @@ def _identifiers(sentence: Column, known: Mapping[str, str]) -> Column:
         ]
     )
     found = F.array_sort(F.filter(located, lambda one: one.at > 0))["identifier"]
-    return F.when(F.size(found) > 0, found).otherwise(F.lit([UNKNOWN]))
+    unknown = F.when(sentence.rlike(rf"\b(?:{LEGAL_WORDS})\b"), F.lit([UNKNOWN]))
+    return F.coalesce(F.nullif(found, F.array()), unknown, F.array())
 
 
 def _matched_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
@@ -114,4 +118,6 @@ def _matched_rules(identifiers: Column, rules: Sequence[Rule]) -> Column:
         return F.when(holds, state(unread, F.array_append(now.matched, rule))).otherwise(now)
 
     sequence = F.concat(F.lit("<"), F.array_join(identifiers, "><"), F.lit(">"))
-    return F.aggregate(listed, state(sequence, F.slice(listed, 1, 0)), apply).matched
+    nothing = F.slice(listed, 1, 0)
+    matched = F.aggregate(listed, state(sequence, nothing), apply).matched
+    return F.when(F.size(identifiers) > 0, matched).otherwise(nothing)

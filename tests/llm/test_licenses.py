@@ -14,6 +14,13 @@ BSD = """/* Copyright (c) 2020 Nobody, Inc. All rights reserved.
 ENDORSEMENT = """ * 3. Its name may not be used to endorse or promote products
  *    derived from this software without specific prior written permission.
 """
+ADVERTISING = """ * 3. All advertising materials mentioning features or use of this software
+ *    must display the following acknowledgement: It includes software by Nobody.
+"""
+ZLIB = """Permission is granted to anyone to use this software for any purpose:
+1. The origin of this software must not be misrepresented. An acknowledgment would be appreciated.
+2. Altered source versions must be plainly marked as such, and must not be misrepresented."""
+GFDL = "Under the GNU Free Documentation License, Version 1.3 or any later version."
 GRANT = "Permission is hereby granted, free of charge, to any person obtaining a copy. "
 NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
 GPL = """# You can redistribute it under the terms of the GNU
@@ -26,14 +33,26 @@ CASES = [
     (GRANT + "An aside. " + NOTICE, ["MIT"], "permissive"),
     (NOTICE + GRANT, [], "unknown"),
     (GRANT + "This licence is void on Sundays. " + NOTICE, [], "unknown"),
+    (BSD + ADVERTISING + ENDORSEMENT, ["BSD-4-Clause"], "permissive"),
+    (ZLIB, ["Zlib"], "permissive"),
+    (GFDL, ["GFDL-1.3-or-later"], "copyleft"),
     (GPL, ["GPL-2.0-or-later"], "copyleft"),
     ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
     ("Under the GNU Lesser General Public Licence v. 2.1.", ["LGPL-2.1-only"], "copyleft"),
     ("SPDX-License-Identifier: AGPL-3.0-or-later", ["AGPL-3.0-or-later"], "copyleft"),
     ("GPLv3+", ["GPL-3.0-or-later"], "copyleft"),
     ("junk | junk\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
-    ("Released under the MIT License.\nArt: CC BY-NC 4.0.", ["CC-BY-NC", "MIT"], "non_commercial"),
-    ("Creative Commons Attribution-ShareAlike 4.0", ["CC-BY-SA"], "copyleft"),
+    (
+        "Released under the MIT License.\nArt: CC BY-NC 4.0.",
+        ["CC-BY-NC-4.0", "MIT"],
+        "non_commercial",
+    ),
+    ("Creative Commons Attribution-ShareAlike 4.0", ["CC-BY-SA-4.0"], "copyleft"),
+    ("See https://creativecommons.org/licenses/by-nc-nd/2.5/", ["CC-BY-NC-ND-2.5"], "proprietary"),
+    ("Photo: CC BY, in edition 3.0 of the book", ["CC-BY"], "permissive"),
+    ("http://www.apache.org/licenses/LICENSE-2.0", ["Apache-2.0"], "permissive"),
+    ("SPDX-License-Identifier: MIT", ["MIT"], "permissive"),
+    ("A reliable friend reserved the domain, with my permission.", [], "none"),
     ("ALL RIGHTS RESERVED", ["All-Rights-Reserved"], "proprietary"),
     ("This is not licensed under the MIT License.", [], "unknown"),
     ("Sie kam mit dem Zug.", [], "none"),

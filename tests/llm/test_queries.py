@@ -64,7 +64,7 @@ def test_packed_pieces_hold_every_token_once(spark, folder):
 def test_licence_lines_are_found(spark, folder):
     lines = {
         "Apache License": "Apache-2.0",
-        "CC BY-NC": "CC-BY-NC",
+        "CC BY-NC 4.0": "CC-BY-NC-4.0",
         "General Public License, version 3": "GPL-3.0-only",
         "MIT License": "MIT",
     }
