@@ -124,6 +124,7 @@ def text_lines(html: str) -> list[Line]:
         block.lines += max(block.breaks, 1)
         block.characters += len(text) * (1 - links)
         block.holds_layout |= links > MOST_LINKED
+        block.holds_title |= block.tag in _HEADINGS and _repeats(text, reader.title)
     for element in reversed(reader.elements):
         element.hand_up()
     for element in reader.elements:
@@ -240,12 +241,16 @@ def _is_content(block: _Element, page_characters: float) -> bool:
     return may_wrap and around.characters > max(page_characters / 2, least)
 
 
+def _repeats(text: str, title: str) -> bool:
+    return 2 * len(text) > len(title) and text in title
+
+
 def _title_lines(lines: list[Line], title: str) -> set[int]:
     """The line that repeats most of the page's title, a heading if possible, or else every h1."""
     repeats = [
         (line.tag not in _HEADINGS, number)
         for number, line in enumerate(lines)
-        if 2 * len(line.text) > len(title) and line.text in title
+        if _repeats(line.text, title)
     ]
     return {min(repeats)[1]} if repeats else {n for n, line in enumerate(lines) if line.tag == "h1"}
 

@@ -68,6 +68,12 @@ def test_a_page_inside_an_element_named_like_a_header_keeps_its_text():
     assert main_text(f"<div class=fixed-header><h1>Site</h1><p>{OTHER}</div>") == ""
 
 
+def test_a_post_inside_a_widget_is_known_by_the_title_of_the_page():
+    post = f"<div class='widget Blog'><h3>Long news</h3><p>{ONE}</div>"
+    profile = f"<div class='widget Profile'><h3>About me</h3><p>{OTHER}</div>"
+    assert main_text(f"<title>Site: Long news</title>{post}{profile}") == f"Long news {ONE}"
+
+
 def test_references_white_space_and_inline_markup():
     html = "<P title='a>b'>a&amp;lt;b \n\t<b>c</b>d&#233; 1 < 2<!-- <p>x --><button>y</button>!"
     assert main_text(html) == "a&lt;b cdé 1 < 2!"
