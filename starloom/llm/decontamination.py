@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import offsets_of, owners_of, ranges, run_heads, slices
-from starloom.llm.documents import group_count, row_bytes, without_ids
+from starloom.llm.documents import group_count, row_bytes, row_hash, without_ids
 from starloom.llm.positional_index import (
     Matches,
     Phrases,
@@ -35,7 +35,7 @@ WINDOW = 10
 # The text of the items that are broadcast and searched together.
 BLOCK_BYTES = 2 << 20
 
-_PASSAGES = "doc_id bigint, item_id string, start bigint, end bigint"
+_PASSAGES = "doc_id bigint, item_id string, start bigint, end bigint, row_hash bigint"
 _MATCHES_AT_ONCE = 1 << 20
 
 
@@ -57,7 +57,8 @@ def find_passages(
     """Stretches of words, from ``start`` up to ``end``, that ``doc_id`` has of ``item_id``.
 
     With a ``slop``, that many other words may stand between the words of a phrase. Matches of one
-    item that overlap make one stretch. ``item_id`` comes back as text.
+    item that overlap make one stretch. ``item_id`` comes back as text. Where documents share an id,
+    ``row_hash`` tells which of them is meant.
     """
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     items = materialize(items, "items")
@@ -75,13 +76,14 @@ def contamination(
     """For each row: ``doc_id``, ``n_words``, the hit ``spans``, ``n_hit`` and ``item_ids``.
 
     Spans count in words and do not overlap; ``item_ids`` is sorted as text. A null text has no
-    words. An item without an id hits like any other, but is not listed. Rows that share an id, or
-    have none, share their hits. Other columns are ignored, and an empty benchmark hits nothing.
+    words. An item without an id hits like any other, but is not listed. Each row is judged by its
+    own text, also if its id is null or repeated. Other columns are ignored, and an empty benchmark
+    hits nothing.
     """
-    index = _stored_index(docs)
+    index, key = _stored_index(docs), F.struct("doc_id", "row_hash").alias("key")
     hits = (
         find_passages(index, benchmark, window, slop)
-        .groupBy(F.struct("doc_id").alias("key"))
+        .groupBy(key)
         .agg(
             F.sort_array(F.collect_set(F.struct("start", "end"))["start"]).alias("starts"),
             F.sort_array(F.collect_set(F.struct("start", "end"))["end"]).alias("ends"),
@@ -89,7 +91,7 @@ def contamination(
         )
     )
     hits = materialize(hits, "hits").withColumn("spans", _united(F.col("starts"), F.col("ends")))
-    rows = indexed_documents(index).withColumn("key", F.struct("doc_id"))
+    rows = indexed_documents(index).select("doc_id", "n_words", key)
     spans, items = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))
     n_hit = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
     found = lookup(rows, hits, "key", "left")
@@ -99,14 +101,9 @@ def contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, slop: int = 0
 ) -> DataFrame:
-    """The rows, with all their columns, whose id has no hit.
-
-    A row without an id cannot be told from a contaminated one that has none, so then all such go.
-    """
+    """The rows, with all their columns, whose own text has no hit. Ids may be null or repeat."""
     passages = find_passages(_stored_index(docs), benchmark, window, slop)
-    if not passages.where(F.col("doc_id").isNull()).isEmpty():
-        docs = docs.where(F.col("doc_id").isNotNull())
-    return without_ids(docs, passages)
+    return without_ids(docs, row_hash(), passages.select("row_hash"))
 
 
 def _stored_index(docs: DataFrame) -> DataFrame:
@@ -135,8 +132,15 @@ def _search(index: DataFrame, items: pa.Table, window: int, slop: int) -> DataFr
                 for stretches in _by_item(matches, windows):
                     found = _merged(np.hstack([found, stretches]))
             doc, item, start, end = found
-            columns = [shard.doc_ids.take(doc), item_ids.take(item), start, end]
-            yield pa.record_batch(columns, names=["doc_id", "item_id", "start", "end"])
+            yield pa.record_batch(
+                {
+                    "doc_id": shard.doc_ids.take(doc),
+                    "item_id": item_ids.take(item),
+                    "start": start,
+                    "end": end,
+                    "row_hash": shard.row_hashes.take(doc),
+                }
+            )
 
     passages = materialize(index.mapInArrow(search, _PASSAGES), "passages")
     shared.destroy()

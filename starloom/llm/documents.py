@@ -14,7 +14,7 @@ from starloom.scratch import materialize
 # What a row costs in a task's memory besides its text, so that groups of empty texts stay bounded.
 _ROW_BYTES = 256
 
-# Up to this many ids, eight bytes each, are broadcast rather than having all texts shuffled.
+# Up to this many ids or hashes, eight bytes each, are broadcast so that no text is shuffled.
 MOST_BROADCAST_IDS = 500_000
 
 
@@ -30,6 +30,11 @@ def row_bytes(text: str = "text") -> Column:
     return F.octet_length(or_empty(text)).cast("bigint") + _ROW_BYTES
 
 
+def row_hash() -> Column:
+    """Tells apart the rows that share an id, or have none, unless their texts are equal too."""
+    return F.xxhash64(F.col("doc_id").cast("bigint"), or_empty("text")).alias("row_hash")
+
+
 def group_count(rows: DataFrame, size: Column | str, group_size: int) -> int:
     """How many groups it takes for the ``size`` of their rows to add up to ``group_size`` each."""
     (total,) = rows.agg(F.sum(size)).first()
@@ -41,10 +46,10 @@ def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def without_ids(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``doc_id`` is not in ``dropped``."""
-    ids = materialize(dropped.select("doc_id").distinct(), "dropped")
-    packed = docs.select("doc_id", F.struct("*").alias("row"))
+def without_ids(docs: DataFrame, identity: Column, dropped: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose ``identity`` is not in the one column ``dropped``."""
+    ids = materialize(dropped.toDF("id").distinct(), "dropped")
+    packed = docs.select(identity.alias("id"), F.struct("*").alias("row"))
     if ids.count() <= MOST_BROADCAST_IDS:
-        return packed.join(F.broadcast(ids), "doc_id", "left_anti").select("row.*")
-    return lookup(packed, ids, "doc_id", "left_anti").select("row.*")
+        return packed.join(F.broadcast(ids), "id", "left_anti").select("row.*")
+    return lookup(packed, ids, "id", "left_anti").select("row.*")

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.documents import row_bytes, without_ids
+from starloom.llm.documents import or_empty, row_bytes, without_ids
 from starloom.llm.shingles import GROUP_BYTES, frequency_level, summarize_sets, text_key
 from starloom.llm.signatures import signatures
 from starloom.llm.tiles import verified_links
@@ -94,7 +94,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows, with all their columns, that have the lowest id of their group, or no id."""
     groups = near_duplicate_groups(docs, words, threshold)
-    return without_ids(docs, groups.where("doc_id <> component_id"))
+    copies = groups.where("doc_id <> component_id").select("doc_id")
+    return without_ids(docs, F.col("doc_id"), copies)
 
 
 def _exactly(threshold: float) -> Fraction:
@@ -108,16 +109,16 @@ def _indexed(
     docs: DataFrame, words: int, threshold: Fraction, tuning: JoinTuning
 ) -> tuple[DataFrame, DataFrame]:
     """The members of all classes, and one set with its signatures for each class."""
-    keyed = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("bigint"),
-        F.struct(text_key(), row_bytes().alias("bytes")).alias("text"),
-    )
-    keyed = keyed.groupBy("doc_id").agg(F.max("text").alias("text")).select("doc_id", "text.*")
-    keyed = materialize(keyed, "text-keys")
+    rows = docs.select(F.col("doc_id").cast("bigint"), or_empty("text")).where("doc_id IS NOT NULL")
+    text = F.struct(text_key(), row_bytes().alias("bytes")).alias("text")
+    keyed = rows.select("doc_id", text).groupBy("doc_id")
+    keyed = keyed.agg(F.max("text").alias("text"), F.count("*").alias("repeats"))
+    keyed = materialize(keyed.select("doc_id", "text.*", "repeats"), "text-keys")
+    rows = _one_per_id(rows, keyed.where("repeats > 1").select("doc_id", "text_key"))
     chosen = keyed.groupBy("text_key").agg(F.min("doc_id").alias("doc_id"), F.sum("bytes"))
     chosen = materialize(chosen.toDF("text_key", "doc_id", "bytes"), "classes")
     summary = partial(_signed_sets, threshold=threshold, class_bounds=tuning.class_bounds)
-    sets = summarize_sets(docs, chosen, words, summary, _SETS, tuning.group_bytes)
+    sets = summarize_sets(rows, chosen, words, summary, _SETS, tuning.group_bytes)
     sets = materialize(sets, "sets")
 
     classes = chosen.join(sets, "doc_id").selectExpr("text_key", "doc_id AS class_id", "n_shingles")
@@ -127,6 +128,15 @@ def _indexed(
     return materialize(members, "members"), sets
 
 
+def _one_per_id(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Leave each ``repeated`` id one row, with its ``text_key``, so that no id crowds a group."""
+    if repeated.isEmpty():
+        return rows
+    standing = lookup(rows.select("*", text_key()), repeated, repeated.columns, "left_semi")
+    others = lookup(rows, repeated.select("doc_id"), "doc_id", "left_anti")
+    return others.unionByName(standing.drop("text_key").distinct())
+
+
 def _signed_sets(
     ids: np.ndarray,
     shingles: np.ndarray,

@@ -33,12 +33,13 @@ from starloom.llm.arrays import (
     slices,
     small_batches,
 )
+from starloom.llm.documents import row_hash
 from starloom.llm.words import ALPHANUMERIC, find_words
 
 # ``terms`` are parted by spaces. ``term_counts`` and ``positions`` are 32-bit integers, and a
 # position counts words from the start of the shard.
 INDEX = (
-    "doc_ids array<bigint>, doc_words array<bigint>, "
+    "doc_ids array<bigint>, row_hashes array<bigint>, doc_words array<bigint>, "
     "terms string, term_counts binary, positions binary"
 )
 
@@ -73,7 +74,7 @@ def build_index(docs: DataFrame, shard_bytes: int = SLICE_BYTES) -> DataFrame:
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_shard_row, small_batches(batches, "text", shard_bytes))
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(shards, INDEX)
+    return docs.select(F.col("doc_id").cast("bigint"), row_hash(), "text").mapInArrow(shards, INDEX)
 
 
 def store_index(index: DataFrame, folder: str) -> DataFrame:
@@ -87,8 +88,9 @@ def read_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
-    """``doc_id`` and ``n_words`` of each indexed row. No postings are read."""
-    return index.select(F.inline(F.arrays_zip("doc_ids", "doc_words"))).toDF("doc_id", "n_words")
+    """``doc_id``, ``row_hash`` and ``n_words`` of each indexed row. No postings are read."""
+    rows = index.select(F.inline(F.arrays_zip("doc_ids", "row_hashes", "doc_words")))
+    return rows.toDF("doc_id", "row_hash", "n_words")
 
 
 class Shard:
@@ -96,6 +98,7 @@ class Shard:
 
     def __init__(self, batch: pa.RecordBatch, row: int) -> None:
         self.doc_ids = batch["doc_ids"][row].values
+        self.row_hashes = batch["row_hashes"][row].values
         self._doc_offsets = offsets_of(batch["doc_words"][row].values.to_numpy())
         self._terms = pc.split_pattern(batch["terms"][row], " ").values
         self._counts = np.frombuffer(batch["term_counts"][row].as_py(), "<u4").astype(np.int64)
@@ -194,6 +197,7 @@ def _shard_row(docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "doc_ids": lists(docs["doc_id"], [0, len(docs)]),
+            "row_hashes": lists(docs["row_hash"], [0, len(docs)]),
             "doc_words": lists(np.diff(words.firsts), [0, len(docs)]),
             "terms": pc.binary_join(lists(terms, [0, len(terms)]), " "),
             "term_counts": [np.bincount(numbers).astype("<u4").tobytes()],

@@ -66,14 +66,14 @@ def summarize_sets(
 ) -> DataFrame:
     """Apply ``summary`` to the sets of the ``chosen`` texts, with frequencies among all of them.
 
-    ``chosen`` has one row per distinct text: its ``text_key``, one ``doc_id`` that has it, and the
-    ``bytes`` of all its copies.
+    ``docs`` has one row per id. ``chosen`` has one per distinct text: its ``text_key``, one
+    ``doc_id`` that has it, and the ``bytes`` of all its copies.
     """
     groups = group_count(chosen, "bytes", group_bytes)
     buckets = -(-groups // _GROUPS_PER_BUCKET)
-    group = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(groups)).alias("group")
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(groups)).alias("group")
     # Dealing by id spreads the copies of a text over all groups. Each picks its chosen ones.
-    texts = docs.where(F.col("doc_id").isNotNull()).select(group, text_key(), "text")
+    texts = docs.select(group, text_key(), "text")
     wanted = chosen.select(group, "doc_id", "text_key")
 
     def beside_texts(rows: DataFrame, apply: Callable, result: str) -> DataFrame:

@@ -40,7 +40,7 @@ def test_a_stored_index_finds_what_brute_force_finds(spark, tmp_path, slop):
             for doc_id, text in docs:
                 for match in minimal_matches(text.split(), words[first : first + 4], slop):
                     expected |= {(doc_id, str(item_id), word) for word in match}
-    hit = [(doc, item, word) for doc, item, *span in values(found) for word in range(*span)]
+    hit = [(doc, item, word) for doc, item, *span, _ in values(found) for word in range(*span)]
     assert sorted(hit) == sorted(expected)
 
 
@@ -76,6 +76,17 @@ def test_spans_items_and_odd_rows(either_spark):
     assert kept.columns == docs.columns and values(kept, "doc_id") == [(2,), (4,), (5,)]
 
 
+def test_a_clean_row_stays_clean_beside_a_contaminated_one_with_its_id(either_spark):
+    rows = [(doc_id, text) for doc_id in (None, 1) for text in ("clean", "x a b c", None)]
+    docs, benchmark = documents(either_spark, rows), frame(either_spark, BENCHMARK, [(1, "a b c")])
+    assert values(contamination(docs, benchmark), "doc_id", "n_words", "n_hit") == [
+        (doc_id, *counts) for doc_id in (None, 1) for counts in ((0, 0), (1, 0), (4, 3))
+    ]
+    assert values(drop_contaminated(docs, benchmark), "doc_id", "text") == [
+        (doc_id, text) for doc_id in (None, 1) for text in (None, "clean")
+    ]
+
+
 def test_a_very_long_text_with_very_many_hits(spark):
     docs = documents(spark, [(1, "the end " * 200_000)])
     found = contamination(docs, frame(spark, BENCHMARK, [(1, "The")]))

@@ -161,6 +161,20 @@ def test_copies_of_one_text_are_spread_over_groups_that_have_nothing_else(spark)
     assert pairs.isEmpty()
 
 
+def test_an_id_that_fills_most_of_the_table_is_shingled_from_one_row(either_spark, monkeypatch):
+    shingled, summarize = [], jaccard_join.summarize_sets
+
+    def recording(rows, *arguments):
+        shingled.extend(values(rows, "doc_id"))
+        return summarize(rows, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "summarize_sets", recording)
+    rows = [(1, f"{prose(0, 80)} own{n % 3}") for n in range(900)] + [(2, prose(0, 80)), (3, "x")]
+    members, pairs = similar_pairs(documents(either_spark, rows))
+    assert shingled == values(members, "doc_id") == [(1,), (2,), (3,)]
+    assert values(pairs) == [(1, 2, 76, 77)]
+
+
 def test_empty_table_and_bad_threshold(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
     with pytest.raises(ValueError, match="threshold"):
