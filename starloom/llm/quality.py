@@ -6,11 +6,14 @@ scoring needs no shuffle. Only the text enters a score.
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.files import Files
 from starloom.llm.arrays import lists
 from starloom.llm.boosting import Boosting, Forest, fit_forest
 from starloom.llm.text_statistics import STATISTICS, text_statistics
@@ -50,6 +53,21 @@ def train_quality_model(
     return fit_forest(rows.reshape(-1, len(STATISTICS)), examples["quality"].to_numpy(), settings)
 
 
+def store_quality_model(spark: SparkSession, model: Forest, file: str) -> None:
+    """Write the model to a new file, so that later corpora can be scored without any labels."""
+    arrays = {name: np.asarray(array).tolist() for name, array in model._asdict().items()}
+    Files(spark).write_text(file, json.dumps({"statistics": list(STATISTICS), **arrays}))
+
+
+def read_quality_model(spark: SparkSession, file: str) -> Forest:
+    """A stored model. One that was fitted on other statistics than today's is refused."""
+    stored = json.loads(Files(spark).read_text(file))
+    if stored.pop("statistics") != list(STATISTICS):
+        raise ValueError(f"{file} was fitted on other statistics, and must be trained again")
+    bias = stored.pop("bias")
+    return Forest(bias=bias, **{name: np.array(array) for name, array in stored.items()})
+
+
 def quality_score(model: Forest, text: Column | str = "text") -> Column:
     """How likely the text is to be labelled 1. A null text scores as an empty one does."""
 

@@ -3,7 +3,13 @@ import pyarrow as pa
 import pytest
 
 from starloom.llm.boosting import Boosting, fit_forest
-from starloom.llm.quality import drop_low_quality, quality_score, train_quality_model
+from starloom.llm.quality import (
+    drop_low_quality,
+    quality_score,
+    read_quality_model,
+    store_quality_model,
+    train_quality_model,
+)
 from starloom.llm.text_statistics import STATISTICS, text_statistics
 from tests.llm.corpus import documents, prose
 from tests.support import frame, values
@@ -62,6 +68,20 @@ def test_junk_goes_and_clean_documents_stay(either_spark, most_examples):
     assert values(kept, "doc_id") == [(None,), (1,), *((n,) for n in range(300) if n % 3)]
 
 
+def test_a_stored_model_scores_alike_unless_its_statistics_differ(spark, tmp_path):
+    docs, file = documents(spark, enumerate(TEXTS)), tmp_path / "model"
+    model = train_quality_model(docs, frame(spark, LABELS, KNOWN))
+    store_quality_model(spark, model, str(file))
+    stored = read_quality_model(spark, str(file))
+    scores = [values(docs.select("doc_id", quality_score(one))) for one in (model, stored)]
+    assert scores[0] == scores[1]
+
+    older = tmp_path / "older"
+    older.write_text(file.read_text().replace("symbol_share", "sign_share"))
+    with pytest.raises(ValueError, match="other statistics"):
+        read_quality_model(spark, str(older))
+
+
 def test_the_end_of_a_very_long_text_counts():
     clean = "word " * 600_000
     found = text_statistics(pa.array([clean, clean + "$" * len(clean)]))
