@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.markup import MOST_LINKED, Line, are_parts_of_one_text, text_lines
+from starloom.llm.markup import MOST_LINKED
+from starloom.llm.page_lines import Line, are_parts_of_one_text, text_lines
 
 # Lines per block.
 WINDOW = 3
@@ -32,10 +33,11 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Replace the ``html`` column by the page's ``text`` and its length ``n_chars``.
 
     Blocks are joined by single spaces. A null page, or one without an article, gives an empty text.
-    Each row is handled by itself, whatever its length. Other columns stay, except any that have
-    the names of the two new ones.
+    Bytes that are no UTF-8 become U+FFFD. Each row is handled by itself, whatever its length.
+    Other columns stay, except any that have the names of the two new ones.
     """
-    extracted = pages.withColumn("text", F.arrow_udf(_main_texts, "string")(html))
+    source = F.col(html).cast("binary")
+    extracted = pages.withColumn("text", F.arrow_udf(_main_texts, "string")(source))
     extracted = extracted.withColumn("n_chars", F.length("text").cast("bigint"))
     return extracted if html == "text" else extracted.drop(html)
 
@@ -48,9 +50,12 @@ def main_text(html: str) -> str:
     if not stretches:
         return ""
 
-    def weight(stretch: slice) -> int:
+    def weight(stretch: slice) -> tuple[bool, int]:
+        """A title with several full paragraphs outweighs any amount of text without one."""
         has_title = any(line.is_title for line in lines[stretch])
-        return sum(lengths[stretch]) * (_TITLE_WEIGHT if has_title else 1)
+        paragraphs = sum(len(line.text) >= SURGE and not line.is_title for line in lines[stretch])
+        total = sum(lengths[stretch]) * (_TITLE_WEIGHT if has_title else 1)
+        return has_title and paragraphs > 1, total
 
     def flow(stretch: slice) -> object:
         return lines[stretch.stop - 1].container
@@ -96,4 +101,5 @@ def _length(line: Line | None) -> int:
 
 
 def _main_texts(pages: pa.Array) -> pa.Array:
-    return pa.array([main_text(page.as_py() or "") for page in pages], pa.string())
+    decoded = ((page.as_py() or b"").decode(errors="replace") for page in pages)
+    return pa.array([main_text(page) for page in decoded], pa.string())

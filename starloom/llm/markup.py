@@ -1,18 +1,19 @@
-"""Strip a page's markup, leaving one line of text per block.
+"""Strip a page's markup, leaving one line of text per block and the elements around each.
 
-Code, forms and page furniture go with their content. They are known by their tags, their roles and
-the words in their classes and ids. Each line remembers the container that it stood in, so that the
-layout's boundaries can still be seen in the text. Any input is accepted, in linear time.
+Scripts, styles and inline furniture go with their content. Any input is accepted, in linear time.
 """
 
 from __future__ import annotations
 
 import re
 import string
+import sys
 from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
+from starloom.llm.furniture import is_hidden, is_named_advert, is_named_furniture
+
 
 def _words(listed: str) -> frozenset[str]:
     return frozenset(listed.split())
@@ -21,8 +22,8 @@ def _words(listed: str) -> frozenset[str]:
 # Elements by what they mean for the text.
 _RAW_TEXT = _words("script style title textarea iframe noscript noembed noframes")
 _VOID = _words("area base br col embed hr img input link meta param source track wbr")
-_HEADINGS = _words("h1 h2 h3 h4 h5 h6")
-_PROSE = _HEADINGS | _words(
+HEADINGS = _words("h1 h2 h3 h4 h5 h6")
+_PROSE = HEADINGS | _words(
     "p pre blockquote ul ol li dl dt dd figure figcaption address hgroup details summary "
     "table caption thead tbody tfoot tr th td"
 )
@@ -33,30 +34,18 @@ _FURNITURE_TAGS = _FURNITURE_BLOCKS | _words("button select template svg canvas
 _ENDED_BY = {
     **dict.fromkeys(("td", "th"), _words("td th tr")),
     **dict.fromkeys(("dt", "dd"), _words("dt dd")),
-    **dict.fromkeys(_HEADINGS, _HEADINGS | {"p"}),
+    **dict.fromkeys(HEADINGS, HEADINGS | {"p"}),
     "li": _words("li"),
     "tr": _words("tr"),
     "p": _BLOCKS,
 }
 
-# Words in a class, id or role that mark page furniture.
-_FURNITURE_WORDS = re.compile(
-    r"ads?|adsense|advert\w*|alert(dialog)?|aside|banners?|breadcrumbs?|byline|comments?(list)?"
-    r"|complementary|consent|contentinfo|cookies?(bar)?|copyright|dialog|discussion|disqus"
-    r"|foot(er)?|gdpr|header|legal|login|masthead|menu(bar|s)?|modal|nav(bar|igation)?|newsletter"
-    r"|notices?|pager|pagination|popup|promo(s|tion)?|recommended|related|repl(y|ies)|respond"
-    r"|responses|search|share|sharing|side(bar)?|signup|social|sponsor(ed|s)?|subscribe|teasers?"
-    r"|(tool|top)bar|trending|widgets?"
-)
-# A class such as "has-sidebar" or "tag-cookies" tells about the content, and marks no furniture.
-_QUALIFIERS = _words("has no with without is tag category")
+# What an article shows between its paragraphs.
+_EXHIBITS = _words("pre blockquote figcaption caption th td")
 
 # A line that has more than this share of its text in links is navigation.
 MOST_LINKED = 0.5
 
-# The characters of text that a true form or page header may have.
-_MOST_IN_FORM_OR_HEADER = 1_000
-
 _TAG = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"""
     r"""|(/?)([a-zA-Z][^\s/<>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^<>])*+)(?:>|\Z))""",
@@ -64,25 +53,13 @@ _TAG = re.compile(
 )
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 
-class Line(NamedTuple):
-    text: str
-    link_share: float
-    # Equal for the lines of one flow of text.
-    container: object
-    in_article: bool
-    tag: str
-    is_title: bool = False
 
-
-class _Element:
+class Element:
     """An element, with the nearest block, container, article and furniture at or above it."""
 
-    def __init__(self, tag: str, attributes: dict[str, str], parent: _Element | None) -> None:
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, attributes: dict[str, str], parent: Element | None) -> None:
+        self.tag, self.attributes, self.parent = tag, attributes, parent
         self.kind = attributes.get("class") or attributes.get("id", "").rstrip(string.digits)
         self.block = self if tag in _BLOCKS else parent.block
         self.container = self if tag in _CONTAINERS else parent.container
@@ -93,68 +70,71 @@ class _Element:
         # What stands directly in it, and what stands anywhere below it.
         self.breaks, self.has_paragraphs = 0, False
         self.lines = self.characters = 0
+        self.first_line, self.last_line = sys.maxsize, -1
         self.holds_main, self.holds_title = "main" in (tag, attributes.get("role")), tag == "h1"
-        self.holds_layout = False
-        # The outermost container at or above it that holds just one line.
-        self.wrapper: _Element | None = None
+        self.holds_layout = self.holds_running_text = False
 
     def hand_up(self) -> None:
         parent = self.parent
         parent.lines += self.lines
+        parent.first_line = min(parent.first_line, self.first_line)
+        parent.last_line = max(parent.last_line, self.last_line)
         parent.holds_main |= self.holds_main
         parent.holds_layout |= self.holds_layout or self is self.container and self.lines > 1
         if self.furniture is not self:
             parent.characters += self.characters
             parent.holds_title |= self.holds_title
+            parent.holds_running_text |= self.holds_running_text
 
 
-class _Siblings(NamedTuple):
-    """The flow of like elements side by side that hold one line each."""
+class Text(NamedTuple):
+    text: str
+    link_share: float
+    block: Element
+
 
-    container: _Element
-    tag: str
-    kind: str
+class Page(NamedTuple):
+    title: str
+    texts: list[Text]
+    # In page order, so each comes after its parent.
+    elements: list[Element]
+    # All that are not in links.
+    characters: float
 
 
-def text_lines(html: str) -> list[Line]:
-    """The lines that are no furniture, with references decoded and white space made single."""
+def read_page(html: str) -> Page:
+    """The text of each block, with references decoded and white space made single."""
     reader = _Reader()
-    found = reader.read(html)
-    for text, links, block in found:
+    texts = reader.read(html)
+    for number, (text, links, block) in enumerate(texts):
         block.lines += max(block.breaks, 1)
+        block.first_line, block.last_line = min(block.first_line, number), number
         block.characters += len(text) * (1 - links)
         block.holds_layout |= links > MOST_LINKED
-        block.holds_title |= block.tag in _HEADINGS and _repeats(text, reader.title)
+        block.holds_title |= block.tag in HEADINGS and repeats_title(text, reader.title)
+        block.holds_running_text |= block.tag not in _EXHIBITS
     for element in reversed(reader.elements):
         element.hand_up()
-    for element in reader.elements:
-        wraps = element is element.container and element.lines == 1
-        element.wrapper = element.parent.wrapper or (element if wraps else None)
-
-    lines: list[Line] = []
-    total = sum(len(text) * (1 - links) for text, links, _ in found)
-    for text, links, block in found:
-        if _is_content(block, total):
-            flow = _flow_of(block)
-            if lines and lines[-1].tag in _HEADINGS and _stands_in(flow, lines[-1].container):
-                lines[-1] = lines[-1]._replace(container=flow)
-            lines.append(Line(text, links, flow, bool(block.article), block.tag))
-    titles = _title_lines(lines, reader.title)
-    return [line._replace(is_title=True) if n in titles else line for n, line in enumerate(lines)]
+    characters = sum(len(text) * (1 - links) for text, links, _ in texts)
+    return Page(reader.title, texts, reader.elements, characters)
+
+
+def repeats_title(text: str, title: str) -> bool:
+    return 2 * len(text) > len(title) and text in title
 
 
 class _Reader:
     """Follows which elements are open, closing them much as a browser does."""
 
     def __init__(self) -> None:
-        self.elements: list[_Element] = []
+        self.elements: list[Element] = []
         self.title = ""
-        self._top, self._open = _Element("html", {}, None), Counter()
-        self._lines: list[tuple[str, float, _Element]] = []
+        self._top, self._open = Element("html", {}, None), Counter()
+        self._lines: list[Text] = []
         self._pieces: list[str] = []
         self._linked = 0
 
-    def read(self, html: str) -> list[tuple[str, float, _Element]]:
+    def read(self, html: str) -> list[Text]:
         at = 0
         while match := _TAG.search(html, at):
             self._add(html[at : match.start()])
@@ -182,7 +162,7 @@ class _Reader:
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self._lines.append((text, min(self._linked / len(text), 1), self._top.block))
+            self._lines.append(Text(text, min(self._linked / len(text), 1), self._top.block))
         self._pieces, self._linked = [], 0
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -195,7 +175,7 @@ class _Reader:
             self._top.container.has_paragraphs |= tag == "p"
         if not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
             named = {key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(attributes)}
-            self._top = _Element(tag, named, self._top)
+            self._top = Element(tag, named, self._top)
             self._open[tag] += 1
             self.elements.append(self._top)
 
@@ -215,74 +195,9 @@ def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        return True
-    # Inline classes style words, as in highlighted code, and a heading's id repeats its text.
-    if tag not in _BLOCKS or tag in _HEADINGS:
-        return False
-    names = " ".join(attributes.get(key, "") for key in ("class", "id", "role")).split()
-    for name in names:
-        words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if _QUALIFIERS.isdisjoint(words) and any(map(_FURNITURE_WORDS.fullmatch, words)):
-            return True
-    return False
-
-
-def _is_content(block: _Element, page_characters: float) -> bool:
-    """An article keeps the title in its header. What wraps the page is furniture in name only."""
-    around = block.furniture
-    if not around or around.holds_main:
+    if is_hidden(attributes):
         return True
-    is_header = around.tag == "header" or "header" in around.kind
-    if is_header and around.article and not around.parent.furniture:
-        return block.tag in _HEADINGS
-    may_wrap = around.holds_title or around.tag == "form"
-    least = _MOST_IN_FORM_OR_HEADER if is_header or not around.holds_title else 0
-    return may_wrap and around.characters > max(page_characters / 2, least)
-
-
-def _repeats(text: str, title: str) -> bool:
-    return 2 * len(text) > len(title) and text in title
-
-
-def _title_lines(lines: list[Line], title: str) -> set[int]:
-    """The line that repeats most of the page's title, a heading if possible, or else every h1."""
-    repeats = [
-        (line.tag not in _HEADINGS, number)
-        for number, line in enumerate(lines)
-        if _repeats(line.text, title)
-    ]
-    return {min(repeats)[1]} if repeats else {n for n, line in enumerate(lines) if line.tag == "h1"}
-
-
-def _flow_of(block: _Element) -> object:
-    """All of an article is one flow, and otherwise the lines of one container.
-
-    Some pages wrap each paragraph by itself. Such wrappers are the flow of the container around
-    them if it holds nothing else; among other things, only those of one kind belong together.
-    """
-    if block.article:
-        return block.article
-    if block.tag == "td" and not block.container.has_paragraphs:
-        return block if block.lines > 1 else _Siblings(block.container, block.tag, block.kind)
-    if not block.wrapper:
-        return block.container
-    around = block.wrapper.parent.container
-    if around.has_paragraphs or around.holds_layout or around.tag in ("html", "body"):
-        return _Siblings(around, block.wrapper.tag, block.wrapper.kind)
-    return around
-
-
-def _stands_in(flow: object, container: object) -> bool:
-    return isinstance(flow, _Siblings) and flow.container is container
-
-
-def are_parts_of_one_text(container: object, other: object) -> bool:
-    """Whether two flows are one, or are sections of the same kind side by side."""
-    if container == other:
-        return True
-    if not isinstance(container, _Element) or not isinstance(other, _Element):
-        return False
-    if (container.parent, container.tag, container.kind) != (other.parent, other.tag, other.kind):
-        return False
-    return container.tag == "section" or container.tag == "div" and bool(container.kind)
+    # Most inline classes style words, as in highlighted code, and a heading's id repeats its text.
+    if tag not in _BLOCKS:
+        return "class" in attributes and is_named_advert({"class": attributes["class"]})
+    return tag not in HEADINGS and is_named_furniture(attributes)

@@ -18,6 +18,8 @@ ONE, TWO, OTHER = prose(1, 60), prose(2, 40), prose(3, 25)
 BODY = f"<h1>Title</h1><p>{ONE}</p><p>Ok.</p><p>{TWO}</p><p>End.</p>"
 ARTICLE = f"Title {ONE} Ok. {TWO} End."
 MENU = "<ul>" + "<li><a href='/'>A section of the site</a></li>" * 30 + "</ul>"
+PARAGRAPHS = BODY.removeprefix("<h1>Title</h1>")
+REMARKS = f"<p>{OTHER}</p>" * 60
 COMMENTS = f"<div><b>Reader</b><p>{prose(4, 120)}</p></div>" * 6
 
 LAYOUTS = {
@@ -48,6 +50,26 @@ LAYOUTS = {
     "wrapped in a form": f"<form><div class=menu>{OTHER}</div><div>{BODY}</div></form>",
     "named like furniture": f"<div class=sidebar-layout><main>{BODY}</main><nav>{OTHER}</nav>",
     "teasers": f"<div>{BODY}</div><div><article><p>{OTHER}</article></div>",
+    "long comments": f"<div class=a1>{BODY}</div><div class=b2>{REMARKS}</div>",
+    "comments as articles": f"<div>{BODY}</div><div><article>{REMARKS}</article></div>",
+    "comments under a heading": f"<div>{BODY}<h3>12 comments</h3>{REMARKS}<h3>Leave a reply</h3>",
+    "comments in the article": f"<article>{BODY}<div><b>Reader comments</b>{COMMENTS}</div>",
+    "further reading": f"<article>{BODY}<div><div><h3>Related articles</h3></div>{MENU}</div>",
+    "inline adverts": f"<article>{BODY}<span class=ad>{OTHER}</span><ins class=adsbygoogle>x</ins>",
+    "labelled adverts": f"<article><h1>Title</h1><div><small>Advertisement</small><p>{OTHER}</div>"
+    f"<div><p>- Advertisement -</p>{PARAGRAPHS}</div><div aria-label=Sponsored>{OTHER}</div>",
+    "boxes of links": f"<article>{BODY}<div><a href=x>{OTHER}</a></div><p aria-hidden=true>x",
+    "numbered parts": f"<div><h1>Title</h1><div class=part1><p>{ONE}<p>Ok.</div>"
+    f"<div class=x1><p>{OTHER}<p>{OTHER}</div><div class=part2><p>{TWO}<p>End.</div></div>",
+    "lead and body": f"<div><h1>Title</h1><p>{ONE}</p><div class=story-body><p>Ok.<p>{TWO}<p>End.",
+    "wrapped exhibits": f"<div><h1>Title</h1><p>{ONE}</p><div><table><tr><td>Ok.</table></div>"
+    f"<div class=code><div><pre>{TWO}</pre></div></div><ul><li><div>End.</div></ul></div>",
+    "nested sections": f"<section id=a><h1>Title</h1><p>{ONE}</p><section id=b><h2>Ok.</h2>"
+    f"<p>{TWO}</p><section id=c><h3>End.</h3></section></section><section>{REMARKS}</section>",
+    "nested divs": f"<div class=sect><h1>Title</h1><p>{ONE}</p><div class=sect><h2>Ok.</h2>"
+    f"<p>{TWO}<p>End.</div><div class=x><h2>Other</h2><p>{OTHER}</div></div>",
+    "sections below the title": f"<main><h1>Title</h1><section id=one><p>{ONE}<p>Ok.</section>"
+    f"<section id=two><p>{TWO}<p>End.</section></main>",
 }
 
 
@@ -74,6 +96,20 @@ def test_a_post_inside_a_widget_is_known_by_the_title_of_the_page():
     assert main_text(f"<title>Site: Long news</title>{post}{profile}") == f"Long news {ONE}"
 
 
+@pytest.mark.parametrize("header", ["header", "div class=entry-header"])
+def test_the_header_of_a_post_gives_its_title_and_that_of_the_site_does_not(header):
+    heading = f"<{header}><h1>Long news</h1><p>By Someone</p></{header.split()[0]}>"
+    title, post = "<title>Long news | Site</title>", f"<div><p>{ONE}<p>{TWO}</div>"
+    assert main_text(f"{title}<div>{heading}{post}</div>") == f"Long news {ONE} {TWO}"
+    assert main_text(f"{title}<body>{heading}{post}") == f"{ONE} {TWO}"
+
+
+def test_a_section_about_comments_is_no_trailer():
+    page = f"<div><h1>T</h1><p>{ONE}<h2>Comments</h2><p>{TWO}<h2>Names</h2><p>End.</div>"
+    assert main_text(page) == f"T {ONE} Comments {TWO} Names End."
+    assert main_text(f"<div><h1>T</h1><h4>3 comments</h4><p>{ONE}</div>").endswith(ONE)
+
+
 def test_references_white_space_and_inline_markup():
     html = "<P title='a>b'>a&amp;lt;b \n\t<b>c</b>d&#233; 1 < 2<!-- <p>x --><button>y</button>!"
     assert main_text(html) == "a&lt;b cdé 1 < 2!"
@@ -94,6 +130,8 @@ def test_stretches_run_from_the_foot_of_a_surge_to_its_dive():
 @given(
     st.lists(
         st.sampled_from(["x", " ", "&", "<", ">", "'", "<!--", "<div class=ad>", "<a href=x>"])
+        | st.sampled_from(["<h2>Comments</h2>", "<p>Advertisement</p>", "<div class=body>"])
+        | st.sampled_from(["<title>x</title>", "<section>", "</section>", "<pre>"])
         | st.builds(
             "<{}{}>".format,
             st.sampled_from(["", "/"]),
@@ -113,6 +151,19 @@ def test_broken_pages_take_linear_time(piece):
     assert time.process_time() - began < 10
 
 
+@pytest.mark.parametrize("piece", ["<p>a<h3>Comments<h3>b", "<div>a<h3>Comments", "<li><div>x"])
+def test_many_labels_and_deep_lists_take_linear_time(piece):
+    began = time.process_time()
+    main_text(piece * 20_000)
+    assert time.process_time() - began < 10
+
+
+def test_bytes_that_are_no_utf8_are_replaced(spark):
+    # A made-up page in Latin-1.
+    pages = spark.sql("SELECT CAST(X'3C703E636166E9' AS string) AS html")
+    assert values(extract_main_text(pages)) == [("caf\ufffd", 4)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long = "<p>word" * 100_000
     rows = [(1, None, "old", 1), (2, "", "old", 1), (None, long), (3, "<p>é😀"), (3, "<p>é😀")]
