@@ -34,6 +34,14 @@ LEGAL_STEMS = (
 # A sentence that is not known still counts as legal if it has one of these words.
 LEGAL_WORDS = r"(?:sub)?licens\w*|copyright\w*|redistributions?|warrant(?:y|ies)|[al]?gpl\w*"
 
+# The sentences in which a licence's own text names another one that it may be exchanged for.
+CROSS_REFERENCES = (
+    "secondary license means",
+    "refer to the ordinary gnu general public license",
+    "cc by sa means",
+    "may republish an mmc",
+)
+
 _CREATIVE_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 _VERSION = r" (?:version )?"
@@ -81,8 +89,10 @@ SENTENCES = {
     "names_odbl": "open database license|odbl",
     "names_gfdl_1_2": rf"(?:free documentation license|gfdl){_VERSION}1\.2",
     "names_gfdl_1_3": rf"(?:free documentation license|gfdl){_VERSION}1\.3",
+    "names_gpl_1": _gnu("gnu", "gpl", "1"),
     "names_gpl_2": _gnu("gnu", "gpl", "2"),
     "names_gpl_3": _gnu("gnu", "gpl", "3"),
+    "names_lgpl_2": _gnu("(?:library|lesser)", "lgpl", r"2(?!\.1)"),
     "names_lgpl_2_1": _gnu("lesser", "lgpl", r"2\.1"),
     "names_lgpl_3": _gnu("lesser", "lgpl", "3"),
     "names_agpl_3": _gnu("affero", "agpl", "3"),
@@ -94,6 +104,7 @@ SENTENCES = {
     "names_cc_by_nc_sa": _creative_commons("nc", "sa"),
     "names_cc_by_nc_nd": _creative_commons("nc", "nd"),
     **{f"cc_{number}": _creative_commons_version(number) for number in _CREATIVE_COMMONS_VERSIONS},
+    "apache_terms": "use reproduction and distribution as defined by sections 1 through 9",
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice .{0,40}shall be included",
     "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any",
@@ -152,8 +163,10 @@ RULES = (
     *_gnu_rules("AGPL-3.0", "names_agpl_3"),
     *_gnu_rules("LGPL-3.0", "names_lgpl_3"),
     *_gnu_rules("LGPL-2.1", "names_lgpl_2_1"),
+    *_gnu_rules("LGPL-2.0", "names_lgpl_2"),
     *_gnu_rules("GPL-3.0", "names_gpl_3"),
     *_gnu_rules("GPL-2.0", "names_gpl_2"),
+    *_gnu_rules("GPL-1.0", "names_gpl_1"),
     *_gnu_rules("GFDL-1.3", "names_gfdl_1_3"),
     *_gnu_rules("GFDL-1.2", "names_gfdl_1_2"),
     Rule("Unlicense", "public_domain", ("names_unlicense", "public_domain")),
@@ -167,6 +180,7 @@ RULES = (
     Rule("BSL-1.0", "permissive", ("names_boost",)),
     Rule("Artistic-2.0", "permissive", ("names_artistic_2",)),
     Rule("Apache-2.0", "permissive", ("names_apache_2",)),
+    Rule("Apache-2.0", "permissive", ("apache_terms",)),
     Rule("MPL-1.1", "copyleft", ("names_mpl_1_1",)),
     Rule("MPL-2.0", "copyleft", ("names_mpl_2",)),
     Rule("EPL-1.0", "copyleft", ("names_epl_1",)),

@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.documents import or_empty
-from starloom.llm.license_rules import CATEGORIES, LEGAL_STEMS, LEGAL_WORDS, RULES, SENTENCES, Rule
+from starloom.llm.license_rules import (
+    CATEGORIES,
+    CROSS_REFERENCES,
+    LEGAL_STEMS,
+    LEGAL_WORDS,
+    RULES,
+    SENTENCES,
+    Rule,
+)
 from starloom.operators.frames import any_of, computed_once
 
 # Stands for a sentence with a legal word that is not known. It parts the sentences around it, so a
@@ -30,11 +38,12 @@ _NORMALISATION = (
     (r"[^a-z0-9.]+", " "),
     (r"licenc", "licens"),
     (r"\bv(?:er)? ?(?=\d)", "version "),
-    # What a sentence denies does not count.
+    # What a sentence denies, or only refers to, does not count.
     (
         r"\b(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available) under .*",
         "not licensed",
     ),
+    (rf"^(?=.*?(?:{'|'.join(CROSS_REFERENCES)})).*", "another license"),
 )
 
 

@@ -26,6 +26,16 @@ NOTICE = "The above copyright notice and this permission notice shall be include
 GPL = """# You can redistribute it under the terms of the GNU
 # General Public License as published by the Free Software Foundation; either version 2 of the
 # License, or (at your option) any later version."""
+MPL = """Mozilla Public License Version 2.0
+
+"Secondary License" means either the GNU General Public License, Version 2.0, or the GNU Affero
+General Public License, Version 3.0."""
+APACHE = """Apache License
+
+Version 2.0
+
+"License" shall mean the terms for use, reproduction, and distribution as defined by Sections 1
+through 9 of this document."""
 
 CASES = [
     (BSD, ["BSD-2-Clause"], "permissive"),
@@ -40,6 +50,10 @@ CASES = [
     ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
     ("Under the GNU Lesser General Public Licence v. 2.1.", ["LGPL-2.1-only"], "copyleft"),
     ("SPDX-License-Identifier: AGPL-3.0-or-later", ["AGPL-3.0-or-later"], "copyleft"),
+    (MPL, ["MPL-2.0"], "copyleft"),
+    (APACHE, ["Apache-2.0"], "permissive"),
+    (GPL.replace("# General", "# Library General"), ["LGPL-2.0-or-later"], "copyleft"),
+    ("SPDX-License-Identifier: GPL-1.0+", ["GPL-1.0-or-later"], "copyleft"),
     ("GPLv3+", ["GPL-3.0-or-later"], "copyleft"),
     ("junk | junk\nLicensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
     (
