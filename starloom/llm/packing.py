@@ -74,6 +74,7 @@ def pack_documents(
     length: int = 1024,
     end_id: int = 0,
     pad_id: int = 0,
+    pad_powers_of_two: bool = True,
     seed: int = 0,
     group_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
@@ -82,6 +83,8 @@ def pack_documents(
     ``token_ids`` holds ``length`` little-endian 32-bit ids, of which all after the first
     ``n_tokens`` are padding. ``pieces`` tells, in order, which document each stretch comes from:
     ``start`` counts in the document's ``doc_tokens`` ids, and ``offset`` in the sequence.
+    Without ``pad_powers_of_two``, a sequence whose ``n_tokens`` is a power of two gets no padding,
+    for trainers that batch sequences by such lengths.
 
     Every document ends in ``end_id``, so a null or empty text is one token. Each row is packed,
     whether its id is null or repeated. Other columns are ignored; no rows give no sequences.
@@ -100,7 +103,7 @@ def pack_documents(
         doc_ids, texts = table["doc_id"].combine_chunks(), table["text"].combine_chunks()
         ids, doc_tokens = _tokenized(texts, shared.value["encoder"], end_id)
         first_id = table["group"][0].as_py() << 32
-        return _sequences(doc_ids, ids, doc_tokens, first_id, length, pad_id)
+        return _sequences(doc_ids, ids, doc_tokens, first_id, length, pad_id, pad_powers_of_two)
 
     return dealt_by(rows, "group").groupBy("group").applyInArrow(pack_group, SEQUENCES)
 
@@ -149,6 +152,7 @@ def _sequences(
     first_id: int,
     length: int,
     pad_id: int,
+    pad_powers_of_two: bool,
 ) -> pa.Table:
     pieces_per_doc = -(-doc_tokens // length)
     doc, start = owners_of(pieces_per_doc), length * ranges(0, pieces_per_doc)
@@ -160,12 +164,14 @@ def _sequences(
     first_piece, filled = offsets_of(np.bincount(sequence)), offsets_of(size)
     offset = filled[:-1] - filled[first_piece[sequence]]
 
-    padded = np.full((len(first_piece) - 1, length), pad_id, "<u4")
+    n_tokens = np.diff(filled[first_piece])
+    is_padded = pad_powers_of_two | (np.bitwise_count(n_tokens) > 1)
+    bounds = offsets_of(np.where(is_padded, length, n_tokens))
+    padded = np.full(bounds[-1], pad_id, "<u4")
     source = offsets_of(doc_tokens)[doc] + start
-    for row, at, origin, count in zip(sequence, offset, source, size):
-        padded[row, at : at + count] = ids[origin : origin + count]
+    for at, origin, count in zip(bounds[sequence] + offset, source, size):
+        padded[at : at + count] = ids[origin : origin + count]
 
-    bounds = np.arange(len(padded) + 1) * length * ID_BYTES
     pieces = structs(
         doc_id=doc_ids.take(doc),
         start=start,
@@ -175,9 +181,9 @@ def _sequences(
     )
     return pa.table(
         {
-            "sequence_id": first_id + np.arange(len(padded)),
-            "n_tokens": np.diff(filled[first_piece]),
-            "token_ids": strings(padded, bounds).view(pa.binary()),
+            "sequence_id": first_id + np.arange(len(n_tokens)),
+            "n_tokens": n_tokens,
+            "token_ids": strings(padded, bounds * ID_BYTES).view(pa.binary()),
             "pieces": lists(pieces, first_piece),
         }
     )

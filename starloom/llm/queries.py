@@ -30,7 +30,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and list where each piece went."""
     docs = read_table(spark, folder, "documents")
-    sequences = pack_documents(docs, default_tokenizer(), length=1024, end_id=0)
+    sequences = pack_documents(
+        docs, default_tokenizer(), length=1024, end_id=0, pad_powers_of_two=False
+    )
     pieces = sequences.select("sequence_id", "token_ids", F.inline("pieces"))
     ids = F.substring("token_ids", F.col("offset") * ID_BYTES + 1, F.col("length") * ID_BYTES)
     checksum = F.crc32(ids).alias("ids_crc32")

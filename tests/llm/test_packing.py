@@ -78,6 +78,15 @@ def test_documents_can_be_put_together_again_from_well_filled_sequences(spark, t
     assert sum(sequence.n_tokens for sequence in sequences) > 0.97 * 128 * len(sequences)
 
 
+@pytest.mark.parametrize("words, width", [(0, 1), (3, 4), (4, 16), (15, 16)])
+def test_a_sequence_whose_length_is_a_power_of_two_can_go_unpadded(spark, tokenizer, words, width):
+    options = {"length": 16, "pad_id": 7, "pad_powers_of_two": False}
+    docs = documents(spark, [(1, " the" * words)])
+    (sequence,) = pack_documents(docs, default_tokenizer(), **options).collect()
+    ids = tokenizer.encode(" the" * words, add_special_tokens=False).ids + [0]
+    assert np.frombuffer(sequence.token_ids, "<u4").tolist() == ids + [7] * (width - words - 1)
+
+
 def test_groups_follow_the_seed_and_not_the_partitioning(spark):
     docs = documents(spark, [(n, prose(n, 10)) for n in range(100)])
 
