@@ -13,9 +13,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets adaptive execution split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A load runs many small jobs. These let them share generated code, not compile it again.
+    # A load runs many small jobs. A larger cache spares them compiling the same code again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of each column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
