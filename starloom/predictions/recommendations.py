@@ -12,17 +12,27 @@ products can be found among a few leaders of a few categories.
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.concurrency import together
-from starloom.functions.scores import exact_sum
-from starloom.operators.frames import in_both_orders
+from starloom.operators.frames import in_both_orders, union_all
 from starloom.operators.joins import blocked_join, lookup
 from starloom.operators.keys import with_dense_key
 from starloom.operators.timeline import Timeline
+from starloom.predictions import reach
 from starloom.scratch import materialize
 
+# Customers are scored in groups of about this many purchases.
+GROUP_PURCHASES = 100_000
+
+# A group is told the shares of this many places per recommendation. Deeper ones count as in reach.
+_KNOWN_PLACES = 4
+
+# Executors need not have the library installed.
+cloudpickle.register_pickle_by_value(reach)
+
 
 def recommend(orders: DataFrame, count: int) -> DataFrame:
     """``count`` products for each customer of ``orders``, which carry their ``category_id``.
@@ -41,7 +51,7 @@ def recommend(orders: DataFrame, count: int) -> DataFrame:
         lambda: _shelves(buyers),
         lambda: _category_steps(bought),
     )
-    places = _places_in_reach(bought, steps, shelves.where("place = 1"), count)
+    places = _places_in_reach(bought, steps, shelves, count)
     scored = (
         lookup(places, shelves, ["category_id", "place"])
         .selectExpr("customer_id", "product_id", "liking * share AS score")
@@ -79,37 +89,39 @@ def _shelves(buyers: DataFrame) -> DataFrame:
 
 
 def _places_in_reach(
-    bought: DataFrame, steps: DataFrame, leaders: DataFrame, count: int
+    bought: DataFrame, steps: DataFrame, shelves: DataFrame, count: int
 ) -> DataFrame:
     """For each customer, the places on the shelves that can be among their ``count`` best.
 
-    Take the categories in the order of their leaders' scores. Every earlier one from which the
-    customer has bought nothing offers a leader that beats all of this category. So only the
-    positions left over can go to it, and only the customer's own purchases can push those down.
+    Nearly every category leads to nearly every other, so a row for each customer and step would be
+    hundreds per customer. Instead each group of customers gets the steps from its categories once,
+    with the top of the shelves that they lead to, and adds up the likings in its own task.
     """
-    tastes = bought.groupBy("customer_id", "category_id").agg(F.count("*").alias("owned"))
-    chances = lookup(steps, leaders, "category_id").selectExpr(
-        "category_id", "target", "count / purchases AS chance"
+    known = _KNOWN_PLACES * count
+    tops = shelves.where(F.col("place") <= known).groupBy(F.col("category_id").alias("target"))
+    tops = tops.agg(
+        F.min_by("product_id", "place").alias("product_id"),
+        F.sort_array(F.collect_list("share"), asc=False).alias("shares"),
     )
-    likings = (
-        blocked_join(tastes, materialize(chances, "chances"), "category_id")
-        .selectExpr("customer_id", "target AS category_id", "0L AS owned", "owned * chance AS part")
-        .union(tastes.withColumn("part", F.lit(0.0)))
-        .groupBy("customer_id", "category_id")
-        .agg(F.sum("owned").alias("owned"), exact_sum(F.col("part")).alias("liking"))
-        .where("liking > 0")
+    chances = lookup(steps.dropna(), shelves.where("place = 1"), "category_id").selectExpr(
+        "category_id", "target", "count / purchases AS chance"
     )
-    # A customer has one row per category here, however much they buy.
-    best_first = Window.partitionBy("customer_id").orderBy(F.expr("-liking * share"), "product_id")
-    earlier = best_first.rowsBetween(Window.unboundedPreceding, -1)
-    taken = F.count_if(F.col("owned") == 0).over(earlier)
-    reach = (
-        lookup(likings, leaders, "category_id", keys_from=bought)
-        .select("customer_id", "category_id", "liking", "owned", (count - taken).alias("left"))
-        .where("left > 0")
+    chances = materialize(chances, "chances")
+    # With very many categories the groups grow, so that copied steps never outnumber purchases.
+    groups = 1 + bought.count() // max(GROUP_PURCHASES, chances.count())
+    grouped = bought.withColumn("group", F.pmod(F.xxhash64("customer_id"), F.lit(groups)))
+    tastes = grouped.groupBy("group", "customer_id", "category_id").agg(F.count("*").alias("owned"))
+    visited = materialize(grouped.select("group", "category_id").distinct(), "visited")
+    ways = blocked_join(visited, chances, "category_id")
+    model = union_all([ways, ways.select("group", "target").distinct().join(tops, "target")])
+
+    layout = tastes.selectExpr("customer_id", "category_id", "0D AS liking", "0L AS depth").schema
+    together_with_model = tastes.groupBy("group").cogroup(model.groupBy("group"))
+    depths = together_with_model.applyInArrow(
+        lambda own, learned: reach.shelf_depths(own, learned, count, known), layout.toNullable()
     )
-    return materialize(reach, "reach").selectExpr(
-        "customer_id", "category_id", "liking", "explode(sequence(1, left + owned)) AS place"
+    return materialize(depths, "reach").selectExpr(
+        "customer_id", "category_id", "liking", "explode(sequence(1, depth)) AS place"
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.model.shop import ORDERS, PRODUCTS, SHIPMENTS
 from starloom.model.star import PRODUCT_VERSIONS
-from starloom.predictions import queries
+from starloom.predictions import queries, recommendations
 from starloom.predictions.categories import suggest_categories
 from starloom.predictions.demand import weekly_forecast
 from starloom.predictions.elasticity import price_elasticities
@@ -161,6 +161,28 @@ def test_recommendations_are_those_of_scoring_every_product(spark):
     assert values(recommend(frame(spark, layout, rows), 10)) == expected
 
 
+def test_rows_in_flight_do_not_multiply_customers_by_categories(spark, monkeypatch):
+    random, made = np.random.default_rng(5), {}
+    rows = [
+        (customer, product, product % 40, date(2024, 1, 1) + timedelta(turn))
+        for customer in range(2_000)
+        for turn, product in enumerate((random.random(6) ** 3 * 2_000).astype(int).tolist())
+    ]
+    layout = "customer_id bigint, product_id bigint, category_id bigint, order_date date"
+    in_one_group = values(recommend(frame(spark, layout, rows), 10))
+
+    def watch(name):
+        step = getattr(recommendations, name)
+        monkeypatch.setattr(recommendations, name, lambda *args: made.setdefault(name, step(*args)))
+
+    watch("blocked_join")
+    watch("_places_in_reach")
+    monkeypatch.setattr(recommendations, "GROUP_PURCHASES", 3_000, raising=False)
+    assert values(recommend(frame(spark, layout, rows), 10)) == in_one_group
+    assert made["blocked_join"].count() <= len(rows)
+    assert made["_places_in_reach"].count() <= 2 * len(in_one_group)
+
+
 def test_a_term_that_tells_only_a_little_still_decides(spark):
     layout = "product_id bigint, category_id bigint, product_name string, "
     layout += "product_description string, price decimal(10,2)"
