@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.model import star
 from starloom.model.table import MONEY_TOTAL, Table
+from starloom.operators.bitmaps import bit_of, numbers_in, word_of
 from starloom.operators.frames import small_frame, union_all
 from starloom.operators.joins import lookup
 from starloom.sources.extracts import Source
@@ -60,22 +61,40 @@ def with_parents(source: Source, rows: DataFrame, wanted: Mapping[Table, list[st
 
 
 def monthly_figures(warehouse: Release) -> DataFrame:
-    """Orders, revenue, shipments and distinct product names per month of order, from the star."""
+    """Orders, revenue, shipments and distinct product names per month of order, from the star.
+
+    No order carries its product's name along: the names meet one bitmap of months per product.
+    """
     facts = warehouse.read(star.FACT_ORDERS).selectExpr(
         "order_id", "product_scd_id", "order_date_id AS date_id", "total_amount"
     )
+    calendar = {star.DIM_DATE: ["year", "month"]}
+    orders = with_parents(warehouse, facts.dropna(subset="product_scd_id"), calendar)
+    orders = orders.withColumn("period", F.expr("year * 12 + month - 1"))
+    sold = orders.groupBy("product_scd_id", word_of("period").alias("word")).agg(
+        F.bit_or(bit_of("period")).alias("bits")
+    )
+    names = (
+        sold.join(warehouse.read(star.DIM_PRODUCT), "product_scd_id")
+        .groupBy("product_name", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .select("product_name", F.explode(numbers_in("word", "bits")).alias("period"))
+        .groupBy("period")
+        .agg(F.count("product_name").alias("product_names"))
+    )
     shipped = warehouse.read(star.FACT_SHIPMENTS).groupBy("order_id").count()
-    wanted = {star.DIM_DATE: ["year", "month"], star.DIM_PRODUCT: ["product_name"]}
     return (
-        with_parents(warehouse, facts, wanted)
-        .join(shipped, "order_id", "left")
-        .groupBy("year", "month")
+        orders.join(shipped, "order_id", "left")
+        .groupBy("period")
         .agg(
+            F.expr("int(period DIV 12)").alias("year"),
+            F.expr("period % 12 + 1").alias("month"),
             F.count("*").alias("order_count"),
             F.sum("total_amount").alias("revenue"),
             F.sum(F.zeroifnull("count")).alias("shipment_count"),
-            F.count_distinct("product_name").alias("product_names"),
         )
+        .join(names, "period")
+        .drop("period")
     )
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from starloom.files import Files
 from starloom.operators.frames import union_all
-from starloom.sources.csv_records import QUOTED, chunks_of_files, chunks_of_lines, records_in
+from starloom.sources.csv_records import chunks_of_files, chunks_of_lines, records_in
+from starloom.sources.csv_splits import QUOTED
 
 # Session setting: a file of more bytes than this is read by several tasks.
 WHOLE_FILE_BYTES = "spark.starloom.csv.wholeFileBytes"

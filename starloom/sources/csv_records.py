@@ -7,33 +7,32 @@ record so long that its quote must have been closed by accident.
 
 Both readers here yield *chunks*: text that begins and ends between two records, with the number of
 records ``before`` it in its file. A small file is one chunk. A large one is read line by line by
-many tasks, and only the lines of a quoted line break are put together again.
+many tasks, and only the lines of a quoted line break are put together again. Its text stays in the
+task that read it, apart from the few records that lie across the end of a split.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from functools import partial
+
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup
 from starloom.scratch import materialize
+from starloom.sources import csv_splits
+from starloom.sources.csv_splits import ALL_CLOSED, RECORD, UNCLOSED, Split
 
 MOST_RECORD_BYTES = 8 << 20
 
-QUOTED = r'"(?:[^"]++|"")*+"'
-
-_FIELD = rf'(?:{QUOTED}|"[\s\S]*+)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-_ALL_CLOSED = rf'\A(?:(?:{QUOTED}|(?!"))[^,\r\n]*+[,\r\n]?+)*+\z'
-
-_UNCLOSED = "A quote is not closed in "
-_SPLIT = ["file_name", "split"]
+# Executors need not have the library installed.
+cloudpickle.register_pickle_by_value(csv_splits)
 
 
 def records_in(chunks: DataFrame) -> DataFrame:
     """``file_name``, ``line_no`` and the text of each ``record`` after the header, which is 1."""
     listed = chunks.select(
-        "file_name", "before", F.regexp_extract_all("value", F.lit(_RECORD), 0).alias("records")
+        "file_name", "before", F.regexp_extract_all("value", F.lit(RECORD), 0).alias("records")
     )
     records = listed.select(
         "file_name",
@@ -41,9 +40,9 @@ def records_in(chunks: DataFrame) -> DataFrame:
         F.size("records").alias("count"),
         F.posexplode_outer("records").alias("place", "record"),
     )
-    runs_on = (F.col("place") == F.col("count") - 1) & ~F.col("record").rlike(_ALL_CLOSED)
+    runs_on = (F.col("place") == F.col("count") - 1) & ~F.col("record").rlike(ALL_CLOSED)
     is_sound = ~runs_on & (F.octet_length("record") <= MOST_RECORD_BYTES)
-    complaint = F.raise_error(F.concat(F.lit(_UNCLOSED), "file_name"))
+    complaint = F.raise_error(F.concat(F.lit(UNCLOSED), "file_name"))
     line_no = F.when(~is_sound, complaint).otherwise(F.col("before") + F.col("place") + 1)
     return records.select("file_name", line_no.alias("line_no"), "record").where("line_no > 1")
 
@@ -54,98 +53,67 @@ def chunks_of_files(files: DataFrame) -> DataFrame:
     return files.select(_file_name(), F.lit(0).cast("bigint").alias("before"), unmarked)
 
 
-def chunks_of_lines(text: DataFrame, line_end: str) -> DataFrame:
-    """From a text scan that cuts files at every ``line_end``."""
-    lines = _placed(text.withColumn("value", F.concat("value", F.lit(line_end))))
-    is_whole = ~F.col("starts_quoted") & ~F.col("ends_quoted")
-    broken = lines.where(~is_whole)
-    largest = broken.groupBy("file_name", "chunk").agg(
-        F.sum(F.octet_length("value")).alias("size"), F.min("ends_quoted").alias("stays_open")
-    )
-    if faulty := largest.where(f"stays_open OR size > 2 * {MOST_RECORD_BYTES}").first():
-        raise ValueError(_UNCLOSED + faulty.file_name)
-    in_order = F.sort_array(F.collect_list(F.struct("split", "place", "value")))["value"]
-    mended = broken.groupBy("file_name", "chunk").agg(
-        F.min("before").alias("before"), F.array_join(in_order, "").alias("value")
-    )
-    return lines.where(is_whole).select("file_name", "before", "value").union(mended.drop("chunk"))
-
+def chunks_of_lines(text: DataFrame, line_end: str, *, splittable: bool = True) -> DataFrame:
+    """From a text scan that cuts files at every ``line_end``.
 
-def _placed(text: DataFrame) -> DataFrame:
-    """Whether each line starts and ends in quotes, the records ``before`` it, and its ``chunk``.
-
-    A task cannot know whether its split starts in quotes, so it follows both cases, in arrays of
-    two. Then the splits of a file are chained in the same way, and each picks the case that holds.
+    Files that are ``splittable`` are read once more beforehand, to learn how each split starts.
     """
-    cases = [F.col("value"), F.concat(F.lit('"'), "value")]
+    start = F.col("_metadata.file_block_start")
     lines = text.select(
         _file_name(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        "value",
-        F.array([~line.rlike(_ALL_CLOSED) for line in cases]).alias("leads_to"),
-        F.array([F.regexp_count(cases[n], F.lit(_RECORD)) - n for n in (0, 1)]).alias("begins"),
-    )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("place")
-    for quoted in (False, True):
-        lines = _followed(lines, in_split, quoted).withColumnRenamed("state", f"if_{quoted}")
-    lines = lines.withColumn("cases", F.array("if_False", "if_True"))
-    lines = materialize(lines.select(*_SPLIT, "place", "value", "cases"), "lines")
-
-    last = F.max_by("cases", "place")
-    splits = lines.groupBy(*_SPLIT).agg(
-        last["ends_quoted"].alias("leads_to"),
-        last["begun"].alias("begins"),
-        last["chunk"].alias("last_chunks"),
+        start.alias("start"),
+        (start + F.col("_metadata.file_block_length")).alias("end"),
+        F.concat("value", F.lit(line_end)).cast("binary").alias("value"),
     )
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    case = F.col("state.starts_quoted").cast("int")
-    last_chunk = F.col("state.before") + F.get("last_chunks", case)
-    splits = _followed(splits, in_file, quoted=False).select(
-        *_SPLIT,
-        case.alias("case"),
-        F.col("state.before").alias("earlier"),
-        F.max(last_chunk).over(in_file.rowsBetween(Window.unboundedPreceding, -1)).alias("open"),
-    )
-    state = F.get("cases", F.col("case"))
-    return lookup(lines, materialize(splits, "splits"), _SPLIT).select(
-        *_SPLIT,
-        "place",
-        "value",
-        state["starts_quoted"].alias("starts_quoted"),
-        state["ends_quoted"].alias("ends_quoted"),
-        (F.col("earlier") + state["before"]).alias("before"),
-        F.coalesce(F.col("earlier") + state["chunk"], "open").alias("chunk"),
-    )
-
-
-def _followed(steps: DataFrame, in_order: WindowSpec, quoted: bool) -> DataFrame:
-    """Add the ``state`` at each of some steps, the first of which starts ``quoted`` or not.
-
-    For both ways in which a step may start, ``leads_to`` says whether it ends in quotes and
-    ``begins`` how many records begin in it. So a step settles the state, keeps it or flips it. A
-    chunk is named by the number of records before it.
+    states, torn = {}, []
+    if splittable:
+        lines = _with_fixed_splits(lines)
+        states, torn = _chained(lines)
+    follow = partial(csv_splits.pieces, states=states, most_bytes=2 * MOST_RECORD_BYTES)
+    chunks = lines.mapInArrow(follow, csv_splits.PIECES)
+    if torn:
+        names = [f"{file_name} {start}" for file_name, start, _ in torn]
+        nearby = lines.where(F.concat_ws(" ", "file_name", "start").isin(names))
+        mended = _mended(nearby.mapInArrow(follow, csv_splits.PIECES).where("NOT is_whole"))
+        chunks = chunks.where("is_whole").select(mended.columns).union(mended)
+    return chunks.select("file_name", "before", F.col("value").cast("string"))
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """Spark sizes splits anew for every job, by the cores at hand. Those of an RDD are fixed."""
+    spark, rows = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
+def _chained(lines: DataFrame) -> tuple[dict[Split, tuple[bool, int]], list[Split]]:
+    """Whether each split starts in quotes and after how many records, and those that cut a record.
+
+    Spark plans the splits of any scan in this process, so a few numbers for each fit here.
     """
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    from_plain, from_quoted = F.col("leads_to")[0], F.col("leads_to")[1]
-    flipped = F.col("_flipped")
-    settled = F.last(F.when(from_plain == from_quoted, from_plain != flipped), True).over(so_far)
-    begins = F.get("begins", F.col("_starts").cast("int"))
-    before = F.col("_begun") - begins
-    state = F.struct(
-        F.col("_starts").alias("starts_quoted"),
-        F.col("_ends").alias("ends_quoted"),
-        F.col("_begun").alias("begun"),
-        before.alias("before"),
-        F.max(F.when(~F.col("_starts"), before)).over(so_far).alias("chunk"),
-    )
-    return (
-        steps.withColumn("_flipped", F.count_if(from_plain & ~from_quoted).over(so_far) % 2 == 1)
-        .withColumn("_ends", F.coalesce(settled, F.lit(quoted)) != flipped)
-        .withColumn("_starts", F.lag("_ends", 1, quoted).over(in_order))
-        .withColumn("_begun", F.sum(begins).over(so_far))
-        .select(*steps.columns, state.alias("state"))
-    )
+    states, torn, reached = {}, [], {}
+    summaries = lines.mapInArrow(csv_splits.summaries, csv_splits.SUMMARIES).collect()
+    for file_name, start, end, leads_to, begins in sorted(summaries):
+        quoted, before = states[file_name, start, end] = reached.get(file_name, (False, 0))
+        reached[file_name] = leads_to[quoted], before + begins[quoted]
+        if quoted or leads_to[quoted]:
+            torn.append((file_name, start, end))
+    for file_name, (quoted, _) in reached.items():
+        if quoted:
+            raise ValueError(UNCLOSED + file_name)
+    return states, torn
+
+
+def _mended(pieces: DataFrame) -> DataFrame:
+    """Join the pieces of the chunks that lie across splits. A split has two of them at most."""
+    in_file = Window.partitionBy("file_name").orderBy("start", "opens")
+    numbered = pieces.withColumn("chunk", F.count_if("opens").over(in_file))
+    chunks = materialize(numbered, "torn-records").groupBy("file_name", "chunk")
+    sizes = chunks.agg(F.sum(F.length("value")).alias("size"))
+    if faulty := sizes.where(F.col("size") > 2 * MOST_RECORD_BYTES).first():
+        raise ValueError(UNCLOSED + faulty.file_name)
+    placed = F.struct("start", F.col("value").cast("string").alias("text"))
+    text = F.array_join(F.sort_array(F.collect_list(placed))["text"], "").cast("binary")
+    return chunks.agg(F.min("before").alias("before"), text.alias("value")).drop("chunk")
 
 
 def _file_name() -> Column:

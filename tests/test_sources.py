@@ -8,6 +8,7 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
@@ -98,6 +99,19 @@ def test_a_field_may_span_many_splits_and_a_stray_quote_is_a_character(reader, t
     ]
 
 
+def test_a_large_file_is_not_copied_and_keeps_its_splits(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(WHOLE_FILE_BYTES, 10)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 9_001)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    records = AWKWARD[:4] * 500
+    found = Delivery.at(session, write_csv(tmp_path / "a.csv", records, 3)).read(COLUMNS)
+    session.conf.set("spark.sql.files.maxPartitionBytes", 5_003)
+    assert values(found, "line_no", *COLUMNS) == [(n, *row) for n, row in enumerate(records, 2)]
+    copies = [path for path in found.inputFiles() if path.endswith(".parquet")]
+    assert 0 < sum(pq.read_metadata(path).num_rows for path in copies) <= 10
+
+
 @pytest.mark.parametrize("rest", ["x\n", "x\n" * 3_000 + '",y\n'], ids=["never", "by accident"])
 def test_a_quote_that_is_not_closed_publishes_nothing(reader, tmp_path, monkeypatch, rest):
     monkeypatch.setattr(csv_records, "MOST_RECORD_BYTES", 1_000)
