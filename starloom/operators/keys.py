@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import array_literal
+from starloom.operators.frames import any_of, array_literal
 from starloom.operators.joins import lookup
 from starloom.scratch import materialize
 
@@ -27,9 +27,30 @@ def key_offset(identity: Sequence[str]) -> Column:
     It takes one shuffle and no second pass, and depends only on the values: a retried task, or a
     cluster of another size, gives the same numbers.
     """
-    lane = F.pmod(F.xxhash64(*identity), F.lit(KEY_LANES))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(*identity))
-    return (turn.cast("bigint") - 1) * KEY_LANES + lane + 1
+    lane = _lane(identity)
+    return _offset(lane, F.row_number().over(Window.partitionBy(lane).orderBy(*identity)))
+
+
+def with_parent_key(
+    rows: DataFrame, name: str, identity: Sequence[str], details: Sequence[str], after: int
+) -> DataFrame:
+    """The rows that differ in ``identity`` or ``details``, with the nulls of their key filled.
+
+    Rows of one ``identity`` have one parent, and share ``after`` plus the :func:`key_offset` that
+    it has among the new parents. ``is_first`` marks one row of each new parent. Dropping copies,
+    numbering the parents and tying the rows to them take one shuffle together.
+    """
+    in_lane = Window.partitionBy("_lane").orderBy(*identity, *details)
+
+    def changes(columns: Sequence[str]) -> Column:
+        return any_of(~F.col(column).eqNullSafe(F.lag(column).over(in_lane)) for column in columns)
+
+    leads = changes(["_lane", *identity])
+    marks = {"is_first": leads & F.isnull(name), "_differs": leads | changes(details)}
+    marked = rows.withColumn("_lane", _lane(identity)).withColumns(marks).where("_differs")
+    turn = F.count_if("is_first").over(in_lane.rowsBetween(Window.unboundedPreceding, 0))
+    key = F.coalesce(name, _offset(F.col("_lane"), turn) + after)
+    return marked.withColumn(name, key).drop("_lane", "_differs")
 
 
 def with_dense_key(
@@ -62,3 +83,11 @@ def with_descending_rank(rows: DataFrame, name: str, value: str, key: str) -> Da
     placed = with_dense_key(rows, "_place", [F.desc(value), key])
     ranks = placed.groupBy(value).agg(F.min("_place").alias(name))
     return lookup(placed.drop("_place"), ranks, value).select(*rows.columns, name)
+
+
+def _lane(identity: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*identity), F.lit(KEY_LANES))
+
+
+def _offset(lane: Column, turn: Column) -> Column:
+    return (turn.cast("bigint") - 1) * KEY_LANES + lane + 1

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 from starloom.concurrency import together
 from starloom.model.table import Table
 from starloom.operators.joins import lookup, missing_from
+from starloom.operators.keys import with_parent_key
 from starloom.operators.picking import first_match, pick_one
+from starloom.operators.skew import hot_keys
 from starloom.plans.appending import append_distinct, append_keyed, append_missing
-from starloom.scratch import materialize
+from starloom.scratch import materialize, materialize_if_large
 from starloom.sources.store import Run
 
 DEFAULT_SEED = 42
@@ -77,6 +79,9 @@ class FeedLoad(ABC):
     EMPLOYEES: ClassVar[Table]
     PRODUCTS: ClassVar[Table]
     INVENTORY: ClassVar[Table]
+    ORDERS: ClassVar[Table]
+    # What tells one order of the feed from another.
+    ORDER_IDENTITY: ClassVar[list[str]]
 
     run: Run
     sales: DataFrame
@@ -121,10 +126,33 @@ class FeedLoad(ABC):
         return append_missing(self.run, self.INVENTORY, counts.drop("product_scd_id"))
 
     def add_orders_and_shipments(self) -> tuple[DataFrame, DataFrame]:
-        """Both come from the same records, and share one lookup of their products."""
-        shipments = materialize(self.per_product(*ORDER_FIELDS, *_SHIPMENT_FIELDS), "shipments")
-        orders = shipments.drop(*_SHIPMENT_FIELDS).distinct()
-        return self.add_orders(orders), self.add_shipments(shipments.drop("product_scd_id"))
+        """Both come from the same records, which get their product's and order's keys once."""
+        records = materialize(self._with_order_ids(), "shipments")
+        orders = self.add_orders(records.where("is_first").drop("is_first", *_SHIPMENT_FIELDS))
+        shipments = records.select(*_SHIPMENT_FIELDS, "order_id")
+        if orders.isEmpty():
+            # Without a customer no new order is stored, and its shipments must wait too.
+            last = self.run.last_keys(self.ORDERS)["order_id"]
+            shipments = shipments.where(F.col("order_id") <= last)
+        return orders, self.add_shipments(shipments)
+
+    def _with_order_ids(self) -> DataFrame:
+        """The distinct shipments, each with the id that its order has or is going to get."""
+        run, identity = self.run, self.ORDER_IDENTITY
+        sales = self.sales.withColumnsRenamed(_SALES_NAMES)
+        records = sales.select("product_name", *ORDER_FIELDS, *_SHIPMENT_FIELDS)
+        # Numbering drops copies anyway, but masses of one record must not meet in one task.
+        if hot_keys(records, ["product_name", *ORDER_FIELDS]):
+            records = records.distinct()
+        resolved = lookup(records, self.product_keys(), "product_name", keys_from=sales)
+        records = self.with_order_identity(resolved.drop("product_name"))
+        if run.holds(self.ORDERS):
+            stored = first_match(run.read(self.ORDERS), identity, "order_id")
+            records = lookup(materialize_if_large(records), stored, identity, "left")
+        else:
+            records = records.withColumn("order_id", F.lit(None).cast("bigint"))
+        last = run.last_keys(self.ORDERS)["order_id"]
+        return with_parent_key(records, "order_id", identity, _SHIPMENT_FIELDS, last)
 
     def per_product(self, *fields: str) -> DataFrame:
         """The distinct values of the sales' ``fields``, each with the keys of its product."""
@@ -135,13 +163,17 @@ class FeedLoad(ABC):
         """Add what orders refer to, products aside."""
         add_customers(self.run, self.CUSTOMERS, self.parties)
 
+    def with_order_identity(self, orders: DataFrame) -> DataFrame:
+        """Add the columns of ``ORDER_IDENTITY`` that are no field of the feed."""
+        return orders
+
     @abstractmethod
     def add_orders(self, orders: DataFrame) -> DataFrame:
         """Add those of the distinct ``orders`` that are new, and return them as stored."""
 
     @abstractmethod
     def add_shipments(self, shipments: DataFrame) -> DataFrame:
-        """Likewise for the distinct ``shipments``. Each belongs to the order of its own record."""
+        """Likewise for the distinct ``shipments``, which carry their ``order_id``."""
 
     def product_state(self) -> dict[str, Column]:
         """The columns of a new product that the feeds have no field for."""

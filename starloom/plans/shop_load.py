@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.model import shop
-from starloom.operators.joins import lookup, missing_from
-from starloom.operators.picking import draw_for_each, first_match
+from starloom.operators.joins import missing_from
+from starloom.operators.picking import draw_for_each
 from starloom.plans.appending import append_keyed, append_missing
 from starloom.plans.deliveries import load_csv_once
 from starloom.plans.feed_load import DEFAULT_SEED, FeedLoad
@@ -35,6 +35,8 @@ class ShopLoad(FeedLoad):
     EMPLOYEES = shop.EMPLOYEES
     PRODUCTS = shop.PRODUCTS
     INVENTORY = shop.INVENTORY
+    ORDERS = shop.ORDERS
+    ORDER_IDENTITY = _ORDER
 
     def add_orders(self, orders: DataFrame) -> DataFrame:
         """The feeds don't say who ordered, so each new order gets a random customer."""
@@ -45,9 +47,7 @@ class ShopLoad(FeedLoad):
 
     def add_shipments(self, shipments: DataFrame) -> DataFrame:
         """A shipment may have no date yet."""
-        orders = first_match(self.run.read(shop.ORDERS), _ORDER, "order_id")
-        tied = lookup(shipments, orders, _ORDER).drop(*_ORDER)
-        return append_missing(self.run, shop.SHIPMENTS, tied)
+        return append_missing(self.run, shop.SHIPMENTS, shipments)
 
 
 def starter_orders(sales: DataFrame, parties: DataFrame, count: int) -> DataFrame:

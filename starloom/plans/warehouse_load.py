@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from starloom.concurrency import together
 from starloom.history.versions import opened_at, product_keys_by
 from starloom.model import star
-from starloom.operators.joins import lookup, missing_from
-from starloom.operators.picking import first_match
+from starloom.operators.joins import missing_from
 from starloom.plans.appending import append_keyed, append_missing
 from starloom.plans.calendar import add_dates, with_date_id
 from starloom.plans.deliveries import load_csv_once, load_records
@@ -69,6 +68,8 @@ class WarehouseLoad(FeedLoad):
     EMPLOYEES = star.DIM_EMPLOYEE
     PRODUCTS = star.DIM_PRODUCT
     INVENTORY = star.FACT_INVENTORY
+    ORDERS = star.FACT_ORDERS
+    ORDER_IDENTITY = _ORDER
 
     load_time: datetime
     calendar_from: Sequence[str] = _ALL_DATES
@@ -86,9 +87,14 @@ class WarehouseLoad(FeedLoad):
             lambda: add_dates(self.run, self.sales, *self.calendar_from),
         )
 
+    def with_order_identity(self, orders: DataFrame) -> DataFrame:
+        if "order_date_id" in orders.columns:
+            return orders
+        return with_date_id(self.run, orders, "order_date", keys_from=self.sales)
+
     def add_orders(self, orders: DataFrame) -> DataFrame:
         """The feeds don't say who ordered, so all new orders share one random customer."""
-        dated = with_date_id(self.run, orders, "order_date", keys_from=self.sales)
+        dated = self.with_order_identity(orders)
         new = missing_from(dated, self.run.read(star.FACT_ORDERS), _ORDER)
         placed = self.with_one_random(new, star.DIM_CUSTOMER)
         return append_keyed(self.run, star.FACT_ORDERS, placed, _ORDER)
@@ -96,7 +102,5 @@ class WarehouseLoad(FeedLoad):
     def add_shipments(self, shipments: DataFrame) -> DataFrame:
         """Without a date, a shipment is no fact yet."""
         dated = with_date_id(self.run, shipments, "shipment_date")
-        dated = with_date_id(self.run, dated, "order_date", keys_from=shipments)
-        orders = first_match(self.run.read(star.FACT_ORDERS), _ORDER, "order_id")
-        tied = lookup(dated, orders, _ORDER).drop(*_ORDER, "order_date")
+        tied = dated.select("shipment_date", "status", "shipment_date_id", "order_id")
         return append_missing(self.run, star.FACT_SHIPMENTS, tied)
