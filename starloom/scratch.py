@@ -36,15 +36,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
+def materialize(rows: DataFrame, purpose: str = "rows", **options: str) -> DataFrame:
     """Write ``rows`` to a :func:`scratch_folder` and return the written table.
 
     This cuts the lineage and fixes values that depend on partitioning. Unlike a checkpoint, it
-    also gives the planner the true size, and lets readers skip columns.
+    also gives the planner the true size, and lets readers skip columns. ``options`` go to the
+    Parquet writer.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -32,6 +32,9 @@ _FILE_COLUMNS = "path string, modificationTime timestamp, length long, content b
 _NO_CHUNKS = "SELECT '' AS file_name, 0L AS before, '' AS value LIMIT 0"
 _SNIFFED_BYTES = 64 << 10
 
+# Such a file has one split, and holds about this many times its size in text.
+_GZIP, _GZIP_RATIO = ".gz", 10
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -47,9 +50,10 @@ class Delivery:
     def read(self, columns: Sequence[str]) -> DataFrame:
         """One row per record: ``file_name``, ``line_no``, ``columns`` and :data:`MALFORMED`."""
         spark, chunks = self.files.sparkSession, []
-        for line_end, paths in self._by_line_end().items():
+        for (line_end, splittable), paths in self._by_line_end().items():
             if line_end:
-                chunks.append(chunks_of_lines(spark.read.text(paths, lineSep=line_end), line_end))
+                lines = spark.read.text(paths, lineSep=line_end)
+                chunks.append(chunks_of_lines(lines, line_end, splittable=splittable))
             else:
                 chunks.append(chunks_of_files(spark.read.text(paths, wholetext=True)))
         schema = ", ".join(f"{name} string" for name in (*columns, MALFORMED))
@@ -57,16 +61,18 @@ class Delivery:
         records = records_in(union_all(chunks or [spark.sql(_NO_CHUNKS)]))
         return records.select("file_name", "line_no", fields)
 
-    def _by_line_end(self) -> dict[str | None, list[str]]:
-        """The files by the character at which to cut them, which is None for small ones.
+    def _by_line_end(self) -> dict[tuple[str | None, bool], list[str]]:
+        """The files by the character to cut them at, None for small ones, and by being splittable.
 
         Spark lists the files of any scan in this process, so their names fit here.
         """
         spark, paths = self.files.sparkSession, defaultdict(list)
         limit = int(spark.conf.get(WHOLE_FILE_BYTES, str(DEFAULT_WHOLE_FILE_BYTES)))
         for path, size in self.files.select("path", "length").collect():
-            line_end = _usual_line_end(Files(spark), path) if size > limit else None
-            paths[line_end].append(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path))
+            splittable = not path.endswith(_GZIP)
+            text_size = size if splittable else size * _GZIP_RATIO
+            line_end = _usual_line_end(Files(spark), path) if text_size > limit else None
+            paths[line_end, splittable].append(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path))
         return paths
 
 

@@ -30,6 +30,9 @@ from starloom.scratch import new_folder, scratch_scope
 # Compaction merges the files below this size.
 SMALL_FILE_BYTES = 32 << 20
 
+# Keys and text take far less room in Zstandard than in Spark's default, Snappy.
+PARQUET_CODEC = "zstd"
+
 
 class ConcurrentRunError(RuntimeError):
     """Another run published while this one was working."""
@@ -180,7 +183,7 @@ class Run(Release):
         folder = f"{table.name}/{uuid.uuid4().hex}"
         (path,) = self._paths([folder])
         self._made.append(path)
-        table.conform(rows).write.parquet(path)
+        table.conform(rows).write.option("compression", PARQUET_CODEC).parquet(path)
         stored = self._scan(table, [folder])
         if contents.parts and stored.isEmpty():
             self._files.remove(path)

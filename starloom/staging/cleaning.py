@@ -21,7 +21,7 @@ from starloom.operators.frames import any_of, computed_once
 from starloom.operators.sizes import spread
 from starloom.scratch import materialize
 from starloom.sources.csv import MALFORMED, malformation
-from starloom.sources.store import Run
+from starloom.sources.store import PARQUET_CODEC, Run
 
 _PARSERS = {MONEY: parse_money, "int": parse_int, "date": parse_date}
 _REASONS = {MONEY: "bad_money", "int": "bad_int", "date": "bad_date"}
@@ -101,8 +101,8 @@ def stage(records: DataFrame, feed: Feed, without: Sequence[str] = ()) -> Staged
     ``without`` names optional text fields that the load has no use for.
     """
     dealt = spread(records, "file_name", "line_no")
-    screened = materialize(screen(dealt, feed).drop(*without), f"{feed.name}-staging")
-    return Staged(screened, feed)
+    screened = screen(dealt, feed).drop(*without)
+    return Staged(materialize(screened, f"{feed.name}-staging", compression=PARQUET_CODEC), feed)
 
 
 def quarantine(run: Run, records: DataFrame, feed: Feed) -> DataFrame:
