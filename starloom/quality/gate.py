@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.model.table import Table
+from starloom.operators.bitmaps import bit_of, word_of
 from starloom.operators.frames import union_all
 from starloom.operators.joins import likely_matches
 from starloom.quality.constraints import summarise, value_faults, violations
@@ -57,11 +58,12 @@ def checked_run(store: Store, *, lengths: bool = False) -> Iterator[Run]:
 
 
 def _faults(run: Run, added: dict[Table, DataFrame]) -> DataFrame:
-    """The key values that no row holds, and the primary keys that several do.
+    """The bitmap words with a key value that no row holds, or a primary key that several do.
 
     Every added row counts as a holder of its own keys and asks for those that it refers to. A row
     with a faulty value asks for a key that does not exist. So one scan of each table and one
-    aggregation check all rules, and a key that millions of facts refer to leaves each task once.
+    aggregation check all rules, and a key that millions of facts refer to leaves each task once,
+    in one row with its neighbours.
     """
     primary = [_KeyColumn(table.name, table.key) for table in added]
     references = {table: _references(table, run) for table in added}
@@ -87,12 +89,17 @@ def _faults(run: Run, added: dict[Table, DataFrame]) -> DataFrame:
         return likely_matches(run.earlier(key.table).selectExpr(*held), used, "value")
 
     continued = [key for key in keys if run.continues(key.table)]
+    bit = bit_of("value")
     return (
         union_all([*map(tally_added, added), *map(tally_earlier, continued)])
         .where("value IS NOT NULL")
-        .groupBy("key", "value")
-        .agg(F.sum("holders").alias("holders"))
-        .where(f"holders = 0 OR holders > 1 AND key < {len(primary)}")
+        .groupBy("key", word_of("value"))
+        .agg(
+            F.bit_or(bit).alias("named"),
+            F.bit_or(bit * F.col("holders")).alias("held"),
+            F.sum("holders").alias("holders"),
+        )
+        .where(f"named != held OR holders > bit_count(held) AND key < {len(primary)}")
     )
 
 
