@@ -5,9 +5,13 @@ Ids are mostly close together. Where they are not, a bitmap has one row per id a
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import with_unseen_id, within_range_of
+from starloom.operators.sizes import is_small
+from starloom.scratch import materialize
+
 
 def word_of(column: str) -> Column:
     """Which word of a bitmap holds the number."""
@@ -23,3 +27,19 @@ def numbers_in(word: str, bits: str) -> Column:
     """An array of the numbers whose ``bits`` are set in a ``word``."""
     numbers = f"sequence({word} * 64, {word} * 64 + 63)"
     return F.expr(f"filter({numbers}, number -> getbit({bits}, int(number & 63)) = 1)")
+
+
+def without_stored_ids(rows: DataFrame, stored: DataFrame, column: str) -> DataFrame:
+    """:func:`with_unseen_id` for large tables. If no stored id is in their range, ``rows`` itself.
+
+    The stored ids become a bitmap. While that is small enough to broadcast, no row is shuffled.
+    """
+    stored = stored.select(column)
+    if is_small(stored) or is_small(rows):
+        return with_unseen_id(rows, stored, column)
+    nearby = within_range_of(stored, rows, column).groupBy(word_of(column).alias("_word"))
+    words = materialize(nearby.agg(F.bit_or(bit_of(column)).alias("_bits")), "stored-ids")
+    if words.isEmpty():
+        return rows
+    is_set = F.col("_bits").bitwiseAND(bit_of(column)) != 0
+    return rows.join(words, (word_of(column) == F.col("_word")) & is_set, "left_anti")

@@ -35,8 +35,9 @@ def key_map(
     """
     name, source_id = dimension.natural_key, star.source_id(dimension)
     stored, shop_id = release.read(dimension), star.shop_id(source_id)
+    used = shop_rows
     if used_by is not None:
-        shop_rows = shop_rows.join(used_by.select(shop_id).distinct(), shop_id, "left_semi")
+        used = shop_rows.join(used_by.select(shop_id).distinct(), shop_id, "left_semi")
 
     def members_by(rows: DataFrame, column: str, label: str) -> DataFrame:
         rows = rows.dropna(subset=column)
@@ -47,9 +48,9 @@ def key_map(
         return members.select(column, F.struct(dimension.serials).alias(label))
 
     named = stored.where(F.isnull(source_id)) if feed_names_only else stored
-    ids = shop_rows.select(F.col(shop_id).alias(source_id), name)
+    ids = used.select(F.col(shop_id).alias(source_id), name)
     found = (
-        lookup(ids, members_by(named, name, "namesake"), name, "left")
+        lookup(ids, members_by(named, name, "namesake"), name, "left", keys_from=shop_rows)
         .join(members_by(stored, source_id, "own"), source_id, "left")
         .select(source_id, F.coalesce("own", "namesake").alias("member"))
     )

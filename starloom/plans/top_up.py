@@ -22,7 +22,8 @@ from starloom.history.shop_changes import follow_shop_products
 from starloom.history.versions import opened_at
 from starloom.model import shop, star
 from starloom.model.table import Table
-from starloom.operators.joins import lookup, with_unseen_id
+from starloom.operators.bitmaps import without_stored_ids
+from starloom.operators.joins import lookup
 from starloom.operators.picking import first_match
 from starloom.plans.appending import append_keyed
 from starloom.plans.calendar import add_dates, with_date_id
@@ -101,7 +102,8 @@ def new_facts(release: Release, fact: Table, shop_rows: DataFrame) -> DataFrame:
         offered = offered.where(F.isnotnull(fact.date_column))
     if not release.holds(fact):
         return offered
-    return materialize(with_unseen_id(offered, fact_keys(release, fact), source_id), "new-facts")
+    new = without_stored_ids(offered, fact_keys(release, fact), source_id)
+    return offered if new is offered else materialize(new, "new-facts")
 
 
 def append_products(
